@@ -1,0 +1,196 @@
+"""All suffixes of a corpus, ordered by their first bytes.
+
+A sample gives cut keys that divide the order into ranges of equal size; a key frequent enough to fill
+several ranges is dealt over them. A Spark row per character would cost ten times the sorting itself, so
+each task ships its suffixes as one row per range, and each range is then sorted by one task.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crosscut.functions.text import FINGERPRINT_BYTES
+from crosscut.operators.substrings.blocks import FINDINGS, PADDING, SUFFIX_FIELDS, Block, KeyFormat
+from crosscut.operators.substrings.corpus import Corpus, overlapping_tiles
+
+KEY_BYTES = 32
+
+# Texts that agree in a whole key agree in at least this window's worth of context, whatever their script.
+MAX_WINDOW = KEY_BYTES // 4 + 1
+
+_SAMPLES_PER_RANGE = 100
+_PACKS = "range int, records binary"
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+
+@dataclass(frozen=True)
+class TaskSizes:
+    """How much one task holds at a time. The sizes shape the work, never the result."""
+
+    tile_characters: int = 16_000
+    suffixes_per_range: int = 250_000
+    max_fan_out: int = 4_000
+    block_bytes: int = 64_000_000
+
+
+@dataclass(frozen=True)
+class SuffixCutter:
+    """Turns tiles of text into suffix records.
+
+    With a ``window`` above 1 it keeps only the minimizers, the place with the smallest hash among each
+    ``window`` consecutive ones (Schleimer, Wilkerson and Aiken, *Winnowing*, 2003). Two texts that share a
+    stretch then both keep the same place among its first ``window``.
+    """
+
+    header: int
+    key_bytes: int
+    window: int
+    sizes: TaskSizes
+
+    @property
+    def dtype(self) -> np.dtype:
+        return np.dtype([("key", f"S{self.header + self.key_bytes}"), *SUFFIX_FIELDS])
+
+    def tiles(self, corpus: Corpus) -> DataFrame:
+        """Pieces of text, each in charge of its places ``first`` to ``end`` and with context around them."""
+        stride = self.sizes.tile_characters
+        pieces = overlapping_tiles("text", stride, self.window + max(self.key_bytes, 2 * self.window))
+        return (
+            corpus.texts.where("role != 0 AND text != ''")
+            .select(*corpus.scope, "holder", "text_no", "role", F.length("text").alias("length"), F.posexplode(pieces))
+            .selectExpr(
+                "* EXCEPT (pos, col)",
+                "col AS tile",
+                f"pos * {stride} AS offset",
+                f"IF(pos = 0, 0, {self.window}) AS first",
+                f"least(length(col), {stride + self.window}) AS end",
+            )
+            .repartition(corpus.tasks, "text_no", "offset")
+            # A fixed order makes a retried task produce the very same packs.
+            .sortWithinPartitions("text_no", "offset")
+        )
+
+    def records(self, batches: Iterable[pa.RecordBatch], one_in: int) -> Iterator[np.ndarray]:
+        """The suffixes of tiles, or one in so many of them, a few ranges' worth at a time."""
+        for batch in batches:
+            chunk = np.cumsum(batch["end"].to_numpy()) // (4 * self.sizes.suffixes_per_range)
+            bounds = np.flatnonzero(np.diff(chunk, prepend=-1, append=-1))
+            for low, high in zip(bounds, bounds[1:]):
+                yield self._cut(batch[low:high], one_in)
+
+    def _cut(self, tiles: pa.RecordBatch, one_in: int) -> np.ndarray:
+        tile_of = {name: tiles[name].to_numpy() for name in tiles.schema.names if name not in ("tile", "scope")}
+        texts, lengths = tiles["tile"].to_pylist(), pc.utf8_length(tiles["tile"]).to_numpy()
+        tile = np.repeat(np.arange(len(texts)), lengths)
+        place = np.arange(len(tile)) - (np.cumsum(lengths) - lengths)[tile]
+        context = self._context_hashes(np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32))
+        wanted = (place >= tile_of["first"][tile]) & (place < tile_of["end"][tile])
+        if self.window > 1:
+            minimizers = sliding_window_view(context, self.window).argmin(axis=1) + np.arange(len(tile))
+            wanted &= np.bincount(minimizers, minlength=len(context))[: len(tile)] > 0
+        picks = np.flatnonzero(wanted)
+        if one_in > 1:
+            picks = picks[np.random.default_rng([tile_of["text_no"][0], tile_of["offset"][0]]).random(len(picks)) * one_in < 1]
+        tile = tile[picks]
+
+        gap = bytes([PADDING]) * self.key_bytes
+        data = np.frombuffer(gap.join([*map(str.encode, texts), b""]), np.uint8)
+        keys = sliding_window_view(data, self.key_bytes)[np.flatnonzero((data & 0xC0 != 0x80) & (data != PADDING))[picks]]
+        if self.header:
+            scopes = np.frombuffer(b"".join(tiles["scope"].to_pylist()), np.uint8).reshape(-1, self.header)
+            keys = np.hstack([scopes[tile], keys])
+        start = tile_of["offset"][tile] + place[picks]
+        fields = {name: tile_of[name][tile] for name in ("holder", "text_no", "role")}
+        fields |= {
+            "key": keys.view(self.dtype["key"])[:, 0],
+            "start": start,
+            "rest": tile_of["length"][tile] - start,
+            "before": np.where(start >= self.window, context[picks - self.window].view(np.int64), ~fields["text_no"]),
+        }
+        return np.rec.fromarrays([fields[name] for name in self.dtype.names], self.dtype).view(np.ndarray)
+
+    def _context_hashes(self, characters: np.ndarray) -> np.ndarray:
+        """A hash of the ``window`` characters from each place, and ``window - 1`` fillers after the last."""
+        padded = np.pad(characters, (0, 2 * self.window - 2))
+        hashes = np.zeros(len(characters) + self.window - 1, np.uint64)
+        for shift in range(self.window):
+            hashes = (hashes + padded[shift : shift + len(hashes)]) * _MIXER
+        return hashes
+
+
+def scan_suffixes(
+    corpus: Corpus, scan: Callable[[Block], pa.Table], sizes: TaskSizes, window: int = 1, key_bytes: int = KEY_BYTES
+) -> DataFrame:
+    """The findings of ``scan`` in each range of the sorted suffixes."""
+    cutter = SuffixCutter(FINGERPRINT_BYTES * len(corpus.scope), key_bytes, window, sizes)
+    tiles, suffixes = cutter.tiles(corpus), 2 * corpus.characters // (window + 1)
+    ranges = math.ceil(suffixes / sizes.suffixes_per_range) or 1
+    if ranges > 1:
+        ranges = math.ceil(ranges / corpus.tasks) * corpus.tasks
+    # With too many ranges a row would hold few suffixes, so those are reached in two shuffles.
+    fan_out = ranges if ranges <= sizes.max_fan_out else math.ceil(math.sqrt(ranges))
+
+    def deal(cuts: np.ndarray, sampled_for: int | None = None) -> DataFrame:
+        one_in = suffixes // (sampled_for * _SAMPLES_PER_RANGE) if sampled_for else 1
+        return tiles.mapInArrow(lambda batches: (_pack(part, cuts) for part in cutter.records(batches, one_in)), _PACKS)
+
+    def sort_and_scan(group: pa.Table) -> pa.Table:
+        records = _unpack(group, cutter.dtype)
+        records = records.take(np.argsort(np.ascontiguousarray(records["key"])))
+        key_type, key_data = pa.binary(cutter.dtype["key"].itemsize), pa.py_buffer(records["key"].tobytes())
+        columns = {name: records[name] for name, _ in SUFFIX_FIELDS}
+        columns["key"] = pa.Array.from_buffers(key_type, len(records), [None, key_data])
+        columns["depth"] = np.zeros(len(records), np.int32)
+        return scan(Block(pa.table(columns), KeyFormat(cutter.header), is_whole=ranges == 1))
+
+    cuts = np.empty(0, cutter.dtype["key"])
+    if fan_out > 1:
+        cuts = _even_cuts(_unpack(deal(cuts, sampled_for=fan_out).toArrow(), cutter.dtype), fan_out)
+    packs = deal(cuts)
+    if fan_out < ranges:
+        packs = _subdivide(packs, deal(cuts, sampled_for=ranges), fan_out, cutter.dtype)
+    return packs.repartitionById(min(ranges, corpus.tasks), "range").groupBy("range").applyInArrow(sort_and_scan, FINDINGS)
+
+
+def _subdivide(packs: DataFrame, sample: DataFrame, parts: int, dtype: np.dtype) -> DataFrame:
+    """Split each range into ``parts``, in as many lanes that each get a copy of the range's own cuts."""
+
+    def choose_cuts(group: pa.Table) -> pa.Table:
+        return pa.table({"range": group["range"][:1], "records": [_even_cuts(_unpack(group, dtype), parts).tobytes()]})
+
+    def split(key: tuple[pa.Scalar, ...], lane: pa.Table, cuts: pa.Table) -> pa.Table:
+        return pa.table(_pack(_unpack(lane, dtype), _unpack(cuts, dtype["key"]), first_range=key[0].as_py() * parts))
+
+    lanes = packs.withColumn("lane", F.pmod(F.hash("records"), F.lit(parts)))
+    cuts = sample.groupBy("range").applyInArrow(choose_cuts, _PACKS)
+    copies = cuts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return lanes.groupBy("range", "lane").cogroup(copies.groupBy("range", "lane")).applyInArrow(split, _PACKS)
+
+
+def _even_cuts(sample: np.ndarray, parts: int) -> np.ndarray:
+    keys = np.sort(sample["key"])
+    return keys[np.arange(1, parts) * len(keys) // parts] if len(keys) else keys
+
+
+def _pack(records: np.ndarray, cuts: np.ndarray, first_range: int = 0) -> pa.RecordBatch:
+    number = np.searchsorted(cuts, records["key"])
+    if (cuts[1:] == cuts[:-1]).any():
+        choices = np.searchsorted(cuts, records["key"], side="right") - number + 1
+        scatter = (records["text_no"].astype(np.uint64) * _MIXER + records["start"].astype(np.uint64)) * _MIXER
+        number += (scatter >> 32).astype(np.int64) % choices
+    ordered = records.take(np.argsort(number.astype(np.min_scalar_type(len(cuts))), kind="stable"))
+    sizes = np.bincount(number)
+    filled, ends = np.flatnonzero(sizes), np.cumsum(sizes)
+    blobs = [ordered[ends[at] - sizes[at] : ends[at]].tobytes() for at in filled]
+    return pa.record_batch({"range": pa.array(first_range + filled, pa.int32()), "records": pa.array(blobs, pa.binary())})
+
+
+def _unpack(packs: pa.Table, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(blob.as_buffer() for blob in packs["records"]), dtype)
