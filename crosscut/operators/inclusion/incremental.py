@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crosscut.functions.columns import column_at
 from crosscut.operators.inclusion.signatures import Signatures
 from crosscut.sources.batch_log import BatchLog
 
@@ -70,5 +71,5 @@ class DeliveryLedger:
 
 
 def _as_cells(rows: DataFrame, name_column: str) -> DataFrame:
-    texts = rows.select([rows[index].cast("string").alias(name) for index, name in enumerate(rows.columns)])
+    texts = rows.select([column_at(rows, index).cast("string").alias(name) for index, name in enumerate(rows.columns)])
     return texts.unpivot([], None, name_column, "value")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from crosscut.functions.columns import column_at
 from crosscut.operators.inclusion.signatures import Signatures, inclusions
 from crosscut.operators.inclusion.table_set import TableSet
 from crosscut.operators.partitioning import task_count
@@ -22,7 +23,7 @@ MAX_BROADCAST_WITNESSES = 4_000_000
 
 def estimate_distinct(rows: DataFrame) -> DataFrame:
     """``(column_name, value_count, distinct_estimate)`` for each text column, from one scan."""
-    texts = [(field.name, rows[index]) for index, field in enumerate(rows.schema) if field.dataType == StringType()]
+    texts = [(field.name, column_at(rows, index)) for index, field in enumerate(rows.schema) if field.dataType == StringType()]
     summaries = [
         F.struct(
             F.lit(name).alias("column_name"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from crosscut import storage
+from crosscut.functions.columns import column_at
 from crosscut.functions.parsing import is_blank, split_fields
 from crosscut.functions.text import as_text
 from crosscut.sources.lines import marked_lines, scan_files
@@ -52,7 +53,7 @@ class TableSet:
 
         def rows_of(table: Table) -> DataFrame:
             frame = frames[table.name]
-            texts = [as_text(frame[index], field.dataType) for index, field in atomic[table.name]]
+            texts = [as_text(column_at(frame, index), field.dataType) for index, field in atomic[table.name]]
             return frame.select(F.lit(table.first_id), F.lit(len(texts)), F.array(*texts))
 
         if not tables:

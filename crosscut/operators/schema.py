@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crosscut.functions.columns import column_at
 from crosscut.functions.parsing import parse_as
 from crosscut.sources.tables import as_struct
 
@@ -32,7 +33,7 @@ def conform(rows: DataFrame, schema: T.StructType | str) -> Screened:
     renamed = rows.toDF(*target.names)
     converted, checks = [], []
     for position, (found, wanted) in enumerate(zip(rows.schema, target)):
-        value = renamed[position]
+        value = column_at(renamed, position)
         is_text = isinstance(found.dataType, T.StringType)
         result = parse_as(value, wanted.dataType) if is_text else value.try_cast(wanted.dataType)
         converted.append(result.alias(wanted.name))

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosscut.functions.columns import column_at
 from crosscut.functions.numbers import is_known, scale_and_shift
 from crosscut.functions.text import describe_record, sentence
 from crosscut.operators import hooks, ranking
@@ -122,7 +123,7 @@ def widen_with_constants(spark: SparkSession, data_dir: str) -> DataFrame:
         "tag",
         "factor",
         "flag",
-        employees[1].cast("string").alias("age_text"),
+        column_at(employees, 1).cast("string").alias("age_text"),
         scale_and_shift(F.col("age"), 2, 0.5).alias("age_scaled"),
     )
 

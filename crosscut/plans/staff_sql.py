@@ -67,7 +67,7 @@ FROM {_PAID} QUALIFY salary_rank <= 3
 """
 
 SALARY_RANKING = """
-SELECT rank() OVER (ORDER BY nullif(salary, 'NaN'::DOUBLE) DESC NULLS LAST) AS salary_rank, * FROM employees
+SELECT rank() OVER (ORDER BY IF(isnan(salary), NULL, salary) DESC NULLS LAST) AS salary_rank, * FROM employees
 """
 
 NAME_LIST_SCREENING = """
@@ -110,5 +110,5 @@ COMPANY_PAY_SUMMARIES = """
 SELECT company, count(*) AS head_count,
        (quantile_disc(known, 0.5) - quantile_disc(-known, 0.5)) / 2 AS median_salary,
        max(known) - max(known, 2)[2] AS lead_over_second
-FROM (SELECT company, nullif(salary, 'NaN'::DOUBLE) AS known FROM employees) GROUP BY company
+FROM (SELECT company, IF(isnan(salary), NULL, salary) AS known FROM employees) GROUP BY company
 """
