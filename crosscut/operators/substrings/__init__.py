@@ -5,7 +5,8 @@ the input, no two texts are ever compared: in sorted order a suffix has most in
 neighbours (Manber and Myers, *Suffix Arrays*, 1993), so the searches are distributed sorts.
 
 * ``corpus``: the numbered texts, and access to places in them.
-* ``suffix_ranges``: all suffixes, ordered by their first bytes.
+* ``keys``: the sort keys of suffixes.
+* ``ranges``: the sort itself.
 * ``blocks``: what a task reads off its stretch of a sorted order.
 * ``search``: the passes that follow long matches to their end.
 * ``matches``, ``repeats`` and ``support``: the operators.

@@ -1,0 +1,112 @@
+"""A range-partitioned sort of very many very small rows, each range read by one function call.
+
+A sample gives cut keys that divide the order into ranges of equal size; a key frequent enough to fill
+several ranges is dealt over them. A Spark row per character would cost several times the sorting itself,
+so each task ships its suffixes as one Arrow table per range.
+"""
+
+import math
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crosscut.operators.substrings.blocks import FINDINGS, Block, KeyFormat
+from crosscut.operators.substrings.corpus import Corpus
+from crosscut.storage import materialize
+
+PACKS = "range int, suffixes binary"
+
+# Turns a table of keyed suffixes into rows of PACKS.
+Packer = Callable[[pa.Table], pa.RecordBatch]
+
+# Applies a packer to all suffixes, or to one in so many of them.
+SuffixSource = Callable[[Packer, int], DataFrame]
+
+_SAMPLES_PER_RANGE = 64
+
+
+def read_in_order(
+    source: SuffixSource, count: int, size: int, key_format: KeyFormat, read: Callable[[Block], pa.Table], corpus: Corpus
+) -> DataFrame:
+    """The findings of ``read`` in each range of about ``count`` suffixes that take ``size`` bytes in all."""
+    ranges = math.ceil(size / corpus.sizes.block_bytes)
+    ranges = math.ceil(ranges / corpus.tasks) * corpus.tasks if ranges > 1 else 1
+    # With too many ranges a pack would hold few suffixes, so those are reached in two shuffles.
+    fan_out = ranges if ranges <= corpus.sizes.max_fan_out else math.ceil(math.sqrt(ranges))
+
+    def sample(cuts: list[bytes], parts: int) -> DataFrame:
+        return source(partial(_pack, cuts=cuts), max(1, count // (parts * _SAMPLES_PER_RANGE)))
+
+    def sort_and_read(packs: pa.Table) -> pa.Table:
+        return read(Block(_unpack(packs), key_format, is_whole=ranges == 1))
+
+    cuts = _even_cuts(sample([], fan_out).toArrow(), fan_out) if fan_out > 1 else []
+    packs = source(partial(_pack, cuts=cuts), 1)
+    if fan_out < ranges:
+        packs = _subdivide(packs, sample(cuts, ranges), fan_out)
+    by_range = packs.repartitionById(min(ranges, corpus.tasks), "range").groupBy("range")
+    return by_range.applyInArrow(sort_and_read, FINDINGS)
+
+
+def _subdivide(packs: DataFrame, sample: DataFrame, parts: int) -> DataFrame:
+    """Split each range into ``parts``, in as many lanes that each get a copy of the range's own cuts."""
+
+    def choose_cuts(group: pa.Table) -> pa.Table:
+        return pa.table({"range": group["range"][:1], "cuts": [_even_cuts(group, parts)]})
+
+    def split(lane: pa.Table, own: pa.Table) -> pa.Table:
+        if not len(lane):
+            return lane.drop_columns("lane")
+        cuts = own["cuts"].combine_chunks().flatten().to_pylist()
+        return pa.table(_pack(_unpack(lane), cuts, first_range=lane["range"][0].as_py() * parts))
+
+    lanes = packs.withColumn("lane", F.spark_partition_id() % parts)
+    cuts = materialize(sample.groupBy("range").applyInArrow(choose_cuts, "range int, cuts array<binary>"))
+    copies = cuts.withColumn("lane", F.expr(f"explode(sequence(0, {parts - 1}))"))
+    return lanes.groupBy("range", "lane").cogroup(copies.groupBy("range", "lane")).applyInArrow(split, PACKS)
+
+
+def _even_cuts(sample_packs: pa.Table, parts: int) -> list[bytes]:
+    if not len(sample_packs):
+        return []
+    keys = _unpack(sample_packs)["key"].sort()
+    return keys.take(np.arange(1, parts) * len(keys) // parts).to_pylist()
+
+
+def _pack(suffixes: pa.Table, cuts: list[bytes], first_range: int = 0) -> pa.RecordBatch:
+    number = _range_numbers(suffixes, cuts)
+    ordered = suffixes.take(np.argsort(number.astype(np.min_scalar_type(len(cuts))), kind="stable"))
+    sizes = np.bincount(number)
+    filled, starts = np.flatnonzero(sizes), np.cumsum(sizes) - sizes
+    tables = pa.array((_serialize(ordered.slice(starts[at], sizes[at])) for at in filled), pa.binary())
+    return pa.record_batch({"range": pa.array(first_range + filled, pa.int32()), "suffixes": tables})
+
+
+def _range_numbers(suffixes: pa.Table, cuts: list[bytes]) -> np.ndarray:
+    column = suffixes["key"].combine_chunks()
+    if pa.types.is_fixed_size_binary(column.type):
+        keys = np.frombuffer(column.buffers()[1], f"S{column.type.byte_width}", len(column))
+    else:
+        keys = column.to_numpy(zero_copy_only=False)
+    bounds = np.array(cuts, keys.dtype)
+    number = np.searchsorted(bounds, keys)
+    if len(set(cuts)) < len(cuts):
+        # By the suffix's place and not by chance, so that a retried task deals the same way.
+        scatter = suffixes["holder"].to_numpy() ^ (suffixes["text_no"].to_numpy() + suffixes["start"].to_numpy())
+        number += (scatter * 0x5851F42D4C957F2D >> 32) % (np.searchsorted(bounds, keys, "right") - number + 1)
+    return number
+
+
+def _serialize(suffixes: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, suffixes.schema) as stream:
+        stream.write_table(suffixes)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(packs: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(pack.as_buffer()).read_all() for pack in packs["suffixes"])

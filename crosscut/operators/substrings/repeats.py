@@ -1,5 +1,7 @@
 """Stretches of a given length that recur across ids: as motifs, as pairs of ids, and as families."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,10 @@ from crosscut.operators.components import connected_components
 from crosscut.operators.joins import group_pairs, lookup
 from crosscut.operators.partitioning import task_count
 from crosscut.operators.substrings.blocks import Block
-from crosscut.operators.substrings.corpus import Corpus, cut, overlapping_tiles
+from crosscut.operators.substrings.corpus import DEFAULT_SIZES, Corpus, TaskSizes, overlapping_tiles
+from crosscut.operators.substrings.keys import KEY_BYTES, MAX_WINDOW, openings_near
 from crosscut.operators.substrings.pairwise import longest_common_substring
-from crosscut.operators.substrings.suffix_ranges import KEY_BYTES, MAX_WINDOW, TaskSizes, scan_suffixes
+from crosscut.operators.substrings.search import scan_suffixes
 from crosscut.storage import materialize
 
 # Spark finds a substring by counting characters from the start, so motifs are cut from short tiles.
@@ -31,42 +34,39 @@ def frequent_motifs(texts: DataFrame, length: int, min_ids: int) -> DataFrame:
     )
 
 
-def _distinct_texts(texts: DataFrame, min_length: int) -> tuple[Corpus, DataFrame]:
+def _distinct_texts(texts: DataFrame, min_length: int, sizes: TaskSizes) -> tuple[Corpus, DataFrame]:
     """The texts that are long enough, once each with their least ``id``, and ``(id, text_no)`` for all."""
     long_texts = texts.where(F.length("text") >= min_length).withColumn("digest", fingerprint("text"))
-    corpus = Corpus.of(long_texts.groupBy("digest", "text").agg(F.min("id").alias("id")), holder=F.col("digest"))
+    corpus = Corpus.of(long_texts.groupBy("digest", "text").agg(F.min("id").alias("id")), F.col("digest"), sizes)
     numbers = corpus.texts.selectExpr("digest", "text_no", "id AS least_id")
     return corpus, long_texts.select("id", "digest").distinct().join(numbers, "digest").drop("digest")
 
 
-def _match_openings(corpus: Corpus, length: int, sizes: TaskSizes) -> DataFrame:
+def _match_openings(corpus: Corpus, length: int) -> DataFrame:
     """``(text_no, opening, before)`` rows among which every match of at least ``length`` has its two starts.
 
     ``opening`` is the fingerprint of the first ``length`` characters, and ``before`` the preceding
     character, if any. The sort needs only the minimizers, since a match starts just before one.
     """
+    if length < 2:
+        raise ValueError("The least length of a match must be 2 or more")
     window = max(1, min(length - KEY_BYTES + 1, MAX_WINDOW))
-    seeds = scan_suffixes(corpus, Block.ties, sizes, window, min(length, KEY_BYTES))
-    starts = seeds.selectExpr(
-        "text_no", "start + depth + rest AS end", f"explode(sequence(greatest(start - {window - 1}, 0), start)) AS start"
-    )
-    keyed = corpus.with_keys(
-        starts.where(F.col("start") + length <= F.col("end")).drop("end"),
-        lambda body, place: F.struct(
-            fingerprint(cut(body, place["start"], length)).alias("opening"),
-            F.when(place["start"] > 0, cut(body, place["start"] - 1, 1)).alias("before"),
-        ),
+    seeds = scan_suffixes(corpus, Block.ties, window, min(length - window, KEY_BYTES))
+    openings = corpus.at_places(
+        seeds.select("text_no", "start", "depth", "rest"),
+        partial(openings_near, length=length, window=window),
+        "text_no long, opening binary, before string",
     )
-    return materialize(keyed.select("text_no", "key.*").distinct())
+    return materialize(openings.distinct())
 
 
-def threshold_pairs(texts: DataFrame, min_length: int, sizes: TaskSizes = TaskSizes()) -> DataFrame:
+def threshold_pairs(texts: DataFrame, min_length: int, sizes: TaskSizes = DEFAULT_SIZES) -> DataFrame:
     """``(left_id, right_id, match_length)`` for each two ids that share at least ``min_length`` characters.
 
     Two texts meet only where a match of theirs starts, not all along it, and only then are they compared.
     """
-    corpus, owners = _distinct_texts(texts, min_length)
-    text_pairs = group_pairs(_match_openings(corpus, min_length, sizes), "opening", "text_no", unlike="before")
+    corpus, owners = _distinct_texts(texts, min_length, sizes)
+    text_pairs = group_pairs(_match_openings(corpus, min_length), "opening", "text_no", unlike="before")
     measured = (
         text_pairs.select("left", "right")
         .distinct()
@@ -90,13 +90,13 @@ def threshold_pairs(texts: DataFrame, min_length: int, sizes: TaskSizes = TaskSi
     )
 
 
-def families(texts: DataFrame, min_length: int, sizes: TaskSizes = TaskSizes()) -> DataFrame:
+def families(texts: DataFrame, min_length: int, sizes: TaskSizes = DEFAULT_SIZES) -> DataFrame:
     """``(id, family_id, family_size)``: the ids linked, through any chain, by ``min_length`` shared characters.
 
     The ids that share a stretch are each linked to the least of them, not to one another.
     """
-    corpus, owners = _distinct_texts(texts, min_length)
-    openings = _match_openings(corpus, min_length, sizes).join(corpus.texts.select("text_no", "id"), "text_no")
+    corpus, owners = _distinct_texts(texts, min_length, sizes)
+    openings = _match_openings(corpus, min_length).join(corpus.texts.select("text_no", "id"), "text_no")
     hubs = openings.groupBy("opening").agg(F.min("id").alias("least_id"))
     links = lookup(openings, hubs, "opening").select("id", "least_id").union(owners.select("id", "least_id"))
     return connected_components(links.union(texts.select("id", "id"))).toDF("id", "family_id", "family_size")

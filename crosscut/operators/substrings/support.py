@@ -2,7 +2,7 @@
 
 from bisect import bisect_left
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,26 +12,25 @@ from pyspark.sql import functions as F
 from crosscut.functions.numbers import number_array
 from crosscut.functions.text import fingerprint
 from crosscut.operators.substrings.blocks import MATCH, SEED, Block
-from crosscut.operators.substrings.corpus import Corpus
-from crosscut.operators.substrings.search import Reader, Search, pile_up
-from crosscut.operators.substrings.suffix_ranges import TaskSizes
+from crosscut.operators.substrings.corpus import DEFAULT_SIZES, Corpus, TaskSizes
+from crosscut.operators.substrings.search import Search, pile_up
 
 
-def longest_by_support(texts: DataFrame, supports: Sequence[int], sizes: TaskSizes = TaskSizes()) -> DataFrame:
+def longest_by_support(texts: DataFrame, supports: Sequence[int], sizes: TaskSizes = DEFAULT_SIZES) -> DataFrame:
     """``(min_support, shared_text, match_length)`` for each of ``supports`` that there are enough ids for."""
     supports = sorted(set(supports))
     if supports[0] < 2:
         raise ValueError("A shared substring has a support of at least 2")
     copy_no = F.row_number().over(Window.partitionBy(fingerprint("text")).orderBy("id"))
     enough_copies = texts.distinct().withColumn("copy_no", copy_no).where(F.col("copy_no") <= supports[-1])
-    corpus = Corpus.of(enough_copies, holder=F.col("id"))
-    search, reader = Search(corpus, sizes), Reader(lambda block: _deepest_runs(block, supports), supports[-1])
+    corpus = Corpus.of(enough_copies, F.col("id"), sizes)
+    search, find = Search(corpus, reach=supports[-1]), partial(_deepest_runs, supports=supports)
 
-    found, all_seeds = search.first_pass(reader)
+    found, all_seeds = search.first_pass(find)
     seeds = all_seeds
     while seeds.size and (step := search.next_step(seeds)):
         # Each answer now lies within one step of a known depth, so all seeds go on from those few depths.
-        reached = search.later_pass(seeds, step, reader).groupBy("partner_no").agg(F.max("depth").alias("depth"))
+        reached = search.later_pass(seeds, step, find).groupBy("partner_no").agg(F.max("depth").alias("depth"))
         depths = reached.agg(F.collect_set("depth")).scalar()
         resumed = (
             all_seeds.rows.withColumn("known", F.explode(depths))
@@ -40,7 +39,7 @@ def longest_by_support(texts: DataFrame, supports: Sequence[int], sizes: TaskSiz
         )
         seeds = pile_up(resumed)[SEED]
     if seeds.size:
-        found = found.unionByName(search.later_pass(seeds, None, reader))
+        found = found.unionByName(search.later_pass(seeds, None, find))
 
     best = (
         found.groupBy(F.col("partner_no").alias("min_support"))

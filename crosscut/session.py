@@ -22,7 +22,8 @@ def build_session(
     """Start a session. Whatever is not given is left to ``spark-submit`` and the cluster's defaults."""
     builder = SparkSession.builder.appName("crosscut").config(map={**SETTINGS, **(settings or {})})
     if master:
-        builder = builder.master(master)
+        # Unix sockets to the Python workers beat loopback TCP, but need shorter paths than clusters tend to have.
+        builder = builder.master(master).config("spark.python.unix.domain.socket.enabled", master.startswith("local"))
     if partitions:
         builder = builder.config("spark.sql.shuffle.partitions", partitions)
     return builder.getOrCreate()

@@ -12,13 +12,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from crosscut.operators.substrings import matches, pairwise, repeats
-from crosscut.operators.substrings.suffix_ranges import TaskSizes
+from crosscut.operators.substrings.corpus import TaskSizes
 from crosscut.operators.substrings.support import longest_by_support
 from crosscut.plans import genes
 from tests.helpers import rows_of, stored_rows
 
 # Small enough that a few thousand characters need many tiles, two shuffles, and several passes and blocks.
-CRAMPED = TaskSizes(tile_characters=50, suffixes_per_range=150, max_fan_out=8, block_bytes=40_000)
+CRAMPED = TaskSizes(tile_characters=50, chunk_characters=400, block_bytes=3_000, max_fan_out=40)
 
 with_both_sizes = pytest.mark.parametrize("sizes", [TaskSizes(), CRAMPED], ids=["roomy", "cramped"])
 
@@ -172,6 +172,21 @@ def test_best_match_within_groups(spark, rows):
         assert_best_matches([row[1:] for row in found if row[0] == team], [row[1:] for row in grouped if row[0] == team])
 
 
+@pytest.mark.parametrize("partners", [1, 3])
+def test_families_of_near_copies_across_many_range_edges(spark, partners):
+    draw, families = random.Random(partners), []
+    for family in range(30):
+        # Each family has letters of its own, so it can be checked by itself.
+        alphabet = [chr(33 + 3 * family + letter) for letter in range(3)]
+        parent = draw.choices(alphabet, k=600)
+        children = ("".join(draw.choice(alphabet) if draw.random() < 0.01 else x for x in parent) for _ in range(8))
+        families.append([(f"{family}/{number}", text) for number, text in enumerate(children)])
+    found = matches.top_partners(frame(spark, sum(families, [])), partners, CRAMPED)
+    best = {owner: others.values() for rows in families for owner, others in scores(rows).items()}
+    expected = [(owner, length) for owner in best for length in sorted(best[owner])[-partners:]]
+    assert sorted(rows_of(found.select("id", "match_length"))) == sorted(expected)
+
+
 @with_each_corpus
 @pytest.mark.parametrize("every", [2, 40])
 def test_probes_match_only_the_collection(spark, rows, every):
