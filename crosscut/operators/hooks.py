@@ -85,8 +85,8 @@ def map_groups(
     if not measured["groups"]:
         return apply(rows)
     same_key = F.col(key).eqNullSafe(F.col("_key"))
-    large = large.select("_key")
-    return apply(rows.join(large, same_key, "left_anti")).unionByName(oversized(rows.join(large, same_key, "left_semi")))
+    ordinary, outsized = (rows.join(large.select("_key"), same_key, how) for how in ("left_anti", "left_semi"))
+    return apply(ordinary).unionByName(oversized(outsized))
 
 
 def fold(

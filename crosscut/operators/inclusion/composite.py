@@ -84,8 +84,9 @@ def _null_patterns(tables: TableSet, matches: list[Match]) -> list[set[int]] | N
     None if there are too many to list; the search then goes on one arity at a time.
     """
     dep_ids = number_array(sorted({dep_id for match in matches for dep_id, _ in match}), "int")
-    null_ids = "filter(ids, id -> id - first_id BETWEEN 0 AND width - 1 AND ifnull(get(fields, id - first_id), '') = '')"
-    found = tables.rows.withColumn("ids", dep_ids).selectExpr(null_ids).distinct().limit(MAX_NULL_PATTERNS + 1).collect()
+    is_null = "id - first_id BETWEEN 0 AND width - 1 AND ifnull(get(fields, id - first_id), '') = ''"
+    patterns = tables.rows.withColumn("ids", dep_ids).selectExpr(f"filter(ids, id -> {is_null})").distinct()
+    found = patterns.limit(MAX_NULL_PATTERNS + 1).collect()
     return None if len(found) > MAX_NULL_PATTERNS else [set(row[0]) for row in found]
 
 
@@ -126,13 +127,15 @@ def _test(tables: TableSet, table_of: dict[int, Table], matches: list[Match]) ->
         [(index, *map(number_of.get, _sides(match))) for index, match in enumerate(matches)],
         "index int, dep_id int, ref_id int",
     )
-    # Lengths keep the fields of a tuple apart, and a null field makes the whole tuple null.
-    encoded = """aggregate(transform(ids, id -> nullif(get(fields, id - first_id), '')), '',
-                           (text, field) -> concat(text, octet_length(field), ':', field))"""
-    tuples = (
-        tables.rows.join(F.broadcast(projections), "first_id")
-        .selectExpr("column_id", f"explode(array({encoded})) AS value")
-        .dropna()
-    )
+    tuples = _tuples(tables.rows.join(F.broadcast(projections), "first_id"), max(map(len, matches)))
     found = inclusions(Signatures(len(number_of)).count(tuples)).join(F.broadcast(wanted), ["dep_id", "ref_id"])
     return [matches[row["index"]] for row in found.select("index").collect()]
+
+
+def _tuples(projected: DataFrame, max_arity: int) -> DataFrame:
+    """``(column_id, value)`` for the rows whose fields at ``ids`` are all filled; lengths keep the fields apart."""
+    slots = range(max_arity)
+    field = "IF({0} < size(ids), nullif(get(fields, ids[{0}] - first_id), ''), '') AS field_{0}"
+    encoded = " || ".join(f"octet_length(field_{slot}) || ':' || field_{slot}" for slot in slots)
+    picked = projected.selectExpr("column_id", f"inline(array(struct({', '.join(map(field.format, slots))})))")
+    return picked.dropna().selectExpr("column_id", f"{encoded} AS value")

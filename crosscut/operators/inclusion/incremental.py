@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from crosscut.functions.columns import column_at
 from crosscut.operators.inclusion.signatures import Signatures
 from crosscut.sources.batch_log import BatchLog
+from crosscut.sources.tables import from_records
+
+_CELLS = "column string, value string"
 
 
 class DeliveryLedger:
@@ -19,7 +22,7 @@ class DeliveryLedger:
 
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str]):
         self.columns = list(columns)
-        self._log = BatchLog(spark, folder, "dep_column string, value string")
+        self._log = BatchLog(spark, folder, _CELLS)
 
     def merged(self) -> list[str]:
         """The names of the finished deliveries."""
@@ -33,36 +36,38 @@ class DeliveryLedger:
         if any(name > delivery for name in finished):
             raise ValueError(f"Delivery {delivery} is older than {max(finished)}, which is already merged")
         known = self._log.scan(list(finished.values()))
-        values = _as_cells(rows.select(self.columns), "dep_column")
-        # A null per column is never known, so it marks the delivery even if it brings nothing new.
-        marked = values.select("dep_column", F.expr("explode(array(value, NULL)) AS value"))
-        self._log.append(delivery, marked.distinct().join(known, ["dep_column", "value"], "left_anti"))
+        new = _as_cells(rows.select(self.columns)).distinct().join(known, ["column", "value"], "left_anti")
+        # A null per column marks the delivery even if it brings nothing new.
+        marks = from_records(rows.sparkSession, [(column, None) for column in self.columns], _CELLS)
+        self._log.append(delivery, new.union(marks.coalesce(1)))
 
     def history(self, referenced: Mapping[str, DataFrame]) -> DataFrame:
         """How each dependent column stood against each column of the referenced tables after each delivery."""
         targets = [(table, column) for table, rows in referenced.items() for column in rows.columns]
         signatures = Signatures(len(targets))
-        numbered = (
-            _as_cells(rows.toDF(*(str(targets.index((table, column))) for column in rows.columns)), "column_id")
-            for table, rows in referenced.items()
-        )
-        holders = reduce(DataFrame.union, numbered).groupBy("value").agg(signatures.aggregate("int(column_id)").alias("signature"))
-        target_list = F.array(*(F.struct(F.lit(table).alias("table"), F.lit(column).alias("column")) for table, column in targets))
+
+        def numbered_cells(table: str) -> DataFrame:
+            numbers = (str(number) for number, target in enumerate(targets) if target[0] == table)
+            return _as_cells(referenced[table].toDF(*numbers))
+
+        cells = reduce(DataFrame.union, map(numbered_cells, referenced))
+        holders = cells.groupBy("value").agg(signatures.aggregate("int(column)").alias("signature"))
         so_far = Window.partitionBy("dep_column", "ref").orderBy("batch")
         return (
             self._log.read()
+            .withColumnRenamed("column", "dep_column")
             .join(holders, "value", "left")
             .groupBy("batch", "dep_column", "signature")
             .agg(F.count("value").alias("new"))
             .select("*", signatures.members().alias("holders"))
-            .select("*", F.posexplode(target_list).alias("ref_id", "ref"))
+            .select("*", F.posexplode(F.lit([list(target) for target in targets])).alias("ref_id", "ref"))
             .groupBy("batch", "dep_column", "ref")
             .agg(F.sum("new").alias("new"), F.expr("sum(IF(array_contains(holders, ref_id), 0, new)) AS missing"))
             .select(
                 F.col("batch").alias("delivery"),
                 "dep_column",
-                F.col("ref.table").alias("ref_table"),
-                F.col("ref.column").alias("ref_column"),
+                F.col("ref")[0].alias("ref_table"),
+                F.col("ref")[1].alias("ref_column"),
                 F.sum("new").over(so_far).alias("dep_values"),
                 F.sum("missing").over(so_far).alias("missing_values"),
             )
@@ -70,6 +75,6 @@ class DeliveryLedger:
         )
 
 
-def _as_cells(rows: DataFrame, name_column: str) -> DataFrame:
+def _as_cells(rows: DataFrame) -> DataFrame:
     texts = rows.select([column_at(rows, index).cast("string").alias(name) for index, name in enumerate(rows.columns)])
-    return texts.unpivot([], None, name_column, "value")
+    return texts.unpivot([], None, "column", "value")

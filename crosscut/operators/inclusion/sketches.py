@@ -3,37 +3,38 @@
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from crosscut.functions.columns import column_at
 from crosscut.operators.inclusion.signatures import Signatures, inclusions
 from crosscut.operators.inclusion.table_set import TableSet
+from crosscut.operators.joins import broadcast_if_small
 from crosscut.operators.partitioning import task_count
-from crosscut.storage import materialize_measured
 
 # Sketches keep 2**14 entries, for a standard error under 1%.
 SKETCH_BITS = 14
 
 # If a tenth of a column's values are missing from another, this many all hit with a chance of 2e-12.
 WITNESSES = 256
-MAX_BROADCAST_WITNESSES = 4_000_000
 
 
 def estimate_distinct(rows: DataFrame) -> DataFrame:
     """``(column_name, value_count, distinct_estimate)`` for each text column, from one scan."""
-    texts = [(field.name, column_at(rows, index)) for index, field in enumerate(rows.schema) if field.dataType == StringType()]
-    summaries = [
-        F.struct(
+
+    def summary(name: str, text: Column) -> Column:
+        # The sketch would skip the empty string, but not its hash.
+        sketch = F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), SKETCH_BITS)
+        return F.struct(
             F.lit(name).alias("column_name"),
             F.count(text).alias("value_count"),
-            # The sketch would skip the empty string, but not its hash.
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), SKETCH_BITS)).alias(
-                "distinct_estimate"
-            ),
+            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
         )
-        for name, text in texts
+
+    summaries = [
+        summary(name, column_at(rows, position))
+        for position, (name, data_type) in enumerate(rows.dtypes)
+        if data_type == "string"
     ]
     return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
@@ -75,8 +76,6 @@ def screen_inclusions(tables: TableSet, witnesses: int = WITNESSES) -> DataFrame
 
     place = F.dense_rank().over(Window.partitionBy("column_id").orderBy("value"))
     drawn = hashed.mapInPandas(smallest_per_task, hashed.schema).withColumn("place", place)
-    sample, measured = materialize_measured(drawn.where(F.col("place") <= witnesses).select("value").distinct(), size=F.count("*"))
-    if measured["size"] <= MAX_BROADCAST_WITNESSES:
-        sample = F.broadcast(sample)
+    sample = broadcast_if_small(drawn.where(F.col("place") <= witnesses).select("value").distinct())
     sighted = hashed.join(sample, "value", "left_semi")
     return inclusions(Signatures(tables.column_count).count(sighted)).drop("dep_values")

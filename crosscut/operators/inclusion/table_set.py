@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,7 +24,7 @@ MAX_COLUMNS = 100_000
 @dataclass(frozen=True)
 class Table:
     name: str
-    columns: tuple[str | None, ...]
+    columns: tuple[str, ...]
     first_id: int
 
     @property
@@ -74,7 +75,8 @@ class TableSet:
         Files to which ``table_name`` gives the same name are parts of one table.
         """
         paths = storage.list_files(spark, folder)
-        first_lines = [(storage.base_name(path), storage.first_line(spark, path)) for path in paths]
+        with ThreadPoolExecutor() as pool:
+            first_lines = list(pool.map(lambda path: (storage.base_name(path), storage.first_line(spark, path)), paths))
         headers = from_records(spark, first_lines, "file_name string, line string").dropna()
         lines = marked_lines(scan_files(spark, paths)).where("NOT is_header")
         return cls._parse(headers, lines, separator, table_name)
@@ -87,7 +89,7 @@ class TableSet:
         files = headers.select("file_name", fields).limit(MAX_COLUMNS + 1).collect()
         if len(files) > MAX_COLUMNS:
             raise ValueError(f"More than {MAX_COLUMNS} files; profile them in parts")
-        schemas: dict[str, list[str | None]] = {}
+        schemas: dict[str, list[str]] = {}
         for file_name, columns in files:
             if schemas.setdefault(table_name(file_name), columns) != columns:
                 raise ValueError(f"{file_name} has another header than the other parts of its table")
@@ -130,7 +132,7 @@ class TableSet:
     def describe(self, column_id: str) -> Column:
         """The struct ``(table, position, name)`` for a column of ids; positions count from 1."""
         catalog = [
-            {"table": table.name, "position": position, "name": name}
+            {"table": table.name, "position": position, "name": name or None}
             for table in self.tables
             for position, name in enumerate(table.columns, 1)
         ]
@@ -148,7 +150,7 @@ class TableSet:
         return described.selectExpr(*places, "* EXCEPT (dep, ref, dep_id, ref_id)")
 
 
-def _number(schemas: Mapping[str, Sequence[str | None]]) -> tuple[Table, ...]:
+def _number(schemas: Mapping[str, Sequence[str]]) -> tuple[Table, ...]:
     tables, next_id = [], 0
     for name in sorted(schemas):
         tables.append(Table(name, tuple(schemas[name]), next_id))

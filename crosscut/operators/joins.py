@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds much of a table.
 
-No join here carries a broadcast hint. Spark broadcasts a side once it has found it to be under
-``spark.sql.autoBroadcastJoinThreshold``, and shuffles both sides otherwise.
+A side is broadcast only once its size is known to be small, be it to Spark or to ``broadcast_if_small``.
+Otherwise both sides are shuffled.
 """
 
 import math
@@ -11,8 +11,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosscut.operators.partitioning import task_count
+from crosscut.storage import materialize_measured
 
 TILE_SIDE = 1_000
+MAX_BROADCAST_BYTES = 64_000_000
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Checkpoint and measure ``table``, and mark it for broadcast if it is small.
+
+    Adaptive execution would find that out too, but only after it has shuffled the large side.
+    """
+    stored, measured = materialize_measured(table, size=F.expr("sum(octet_length(string(struct(*))) + 32)"))
+    return F.broadcast(stored) if (measured["size"] or 0) <= MAX_BROADCAST_BYTES else stored
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -72,7 +83,7 @@ def group_pairs(
         lookup(members, blocks.withColumns({"first": through - own, "total": total}), [group, "kind"])
         .withColumn("other", F.expr("explode(sequence(0, total - 1))"))
         .where("kind[0] IS NULL OR other < first OR other >= first + own")
-        .select(group, F.col(member).alias("member"), (F.col("first") + F.pmod(F.xxhash64(member), own)).alias("block"), "other")
+        .withColumns({"member": F.col(member), "block": F.col("first") + F.pmod(F.xxhash64(member), own)})
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         # A fixed width, as Spark would merge the tiles by their input size, not by their output.
         .repartition(task_count(members.sparkSession), group, "low", "high")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosscut.operators.joins import both_directions, group_pairs, lookup
+from crosscut.operators.joins import both_directions, broadcast_if_small, group_pairs, lookup
 from crosscut.storage import materialize, materialize_measured
 
 # An element in more sets than this is too common to link its sets two by two.
@@ -31,9 +31,9 @@ def subsets(rows: DataFrame) -> DataFrame:
         sets.selectExpr("set AS superset", "size AS superset_size"),
         "superset",
     )
-    candidates = candidates.where("size <= superset_size").drop("element")
+    candidates = broadcast_if_small(candidates.where("size <= superset_size").drop("element"))
     return (
-        lookup(members.drop("reach"), candidates, "set")
+        members.join(candidates, "set")
         .join(holders, ["superset", "element"], "left_semi")
         .groupBy("set", "superset", "size", "superset_size")
         .count()

@@ -30,7 +30,9 @@ _SAMPLES_PER_RANGE = 64
 
 
 def read_in_order(
-    source: SuffixSource, count: int, size: int, key_format: KeyFormat, read: Callable[[Block], pa.Table], corpus: Corpus
+    source: SuffixSource, count: int, size: int, key_format: KeyFormat, read: Callable[
+        [Block], pa.Table
+    ], corpus: Corpus
 ) -> DataFrame:
     """The findings of ``read`` in each range of about ``count`` suffixes that take ``size`` bytes in all."""
     ranges = math.ceil(size / corpus.sizes.block_bytes)

@@ -53,10 +53,11 @@ def cross_validate_depths(rows: DataFrame, key: str, max_depth: int, folds: int
         trees = list(pool.map(train_without, range(folds)))
 
     def hits(depth: int) -> Column:
-        prediction = F.coalesce(*(F.when(F.col("fold") == fold, tree.predict(depth)) for fold, tree in enumerate(trees)))
-        return F.count_if(prediction == F.col("label"))
+        by_fold = (F.when(F.col("fold") == fold, tree.predict(depth)) for fold, tree in enumerate(trees))
+        return F.count_if(F.coalesce(*by_fold) == F.col("label"))
 
-    totals = folded.agg(F.count("*").alias("scored_rows"), F.array(*map(hits, range(1, max_depth + 1))).alias("all_hits"))
+    all_hits = F.array(*map(hits, range(1, max_depth + 1)))
+    totals = folded.agg(F.count("*").alias("scored_rows"), all_hits.alias("all_hits"))
     return totals.selectExpr("*", "posexplode(all_hits) AS (index, hits)").selectExpr(
         "index + 1 AS max_depth",
         "scored_rows",

@@ -1,6 +1,6 @@
 """Category codes and the tree trained on them, kept together as one model."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -50,7 +50,12 @@ class TreeModel:
             raise NothingToLearn("There is no training row")
         encoding = encoding or dense_encoding(rows)
         learner = DecisionTreeClassifier(featuresCol="indexed_features", maxDepth=max_depth, maxBins=BINS, seed=0)
-        return cls(PipelineModel([*encoding.stages, learner.fit(encoding.transform(rows))]))
+        # MLlib reads its input four times before it starts on the tree.
+        encoded = encoding.transform(rows).select("label", "indexed_features").persist()
+        try:
+            return cls(PipelineModel([*encoding.stages, learner.fit(encoded)]))
+        finally:
+            encoded.unpersist()
 
     @classmethod
     def load(cls, folder: str) -> "TreeModel":
@@ -80,17 +85,17 @@ class TreeModel:
         slots, category_maps = self._slots(), codes.categoryMaps
 
         def convert(node) -> Node:
-            leaf = {"prediction": node.prediction(), "label_counts": tuple(node.impurityStats().stats())}
+            leaf = Node(node.prediction(), label_counts=tuple(node.impurityStats().stats()))
             if not node.numDescendants():
-                return Node(**leaf)
+                return leaf
             split = node.split()
             index = split.featureIndex()
-            if index in category_maps:
-                left_codes = set(split.leftCategories())
-                test = {"left_values": tuple(sorted(v for v, code in category_maps[index].items() if code in left_codes))}
-            else:
-                test = {"threshold": split.threshold()}
-            return Node(slot=slots[index], left=convert(node.leftChild()), right=convert(node.rightChild()), **test, **leaf)
+            inner = replace(leaf, slot=slots[index], left=convert(node.leftChild()), right=convert(node.rightChild()))
+            if index not in category_maps:
+                return replace(inner, threshold=split.threshold())
+            left_codes = set(split.leftCategories())
+            left_values = sorted(value for value, code in category_maps[index].items() if code in left_codes)
+            return replace(inner, left_values=tuple(left_values))
 
         # PySpark wraps the model but not its nodes.
         return convert(tree._java_obj.rootNode())

@@ -47,7 +47,8 @@ def split_candidates(rows: DataFrame, bins: int = BINS, rank_error: float = 0.00
 
     One scan that shuffles only sketches; a theta sketch counts exactly until it is full.
     """
-    cuts = F.percentile_approx("value", number_array((cut / bins for cut in range(1, bins)), "double"), round(1 / rank_error))
+    levels = number_array((cut / bins for cut in range(1, bins)), "double")
+    cuts = F.percentile_approx("value", levels, accuracy=int(1 / rank_error))
     return (
         rows.select(F.posexplode("features").alias("slot", "value"))
         .groupBy("slot")

@@ -1,6 +1,6 @@
 """Loads, checks and reports of the campus tables: ``students``, ``courses`` and ``enrollments``."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,11 +47,12 @@ def campus_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "campus-files")
 
     def reloaded(table: str) -> DataFrame:
-        rows = through_headerless_files(load_table(spark, data_dir, table).select(*FILE_COLUMNS[table]), f"{folder}/{table}")
+        exported = load_table(spark, data_dir, table).select(*FILE_COLUMNS[table])
+        rows = through_headerless_files(exported, f"{folder}/{table}")
         fields = (F.col(name).alias(f"field_{position}") for position, name in enumerate(rows.columns, 1))
         return rows.select(F.lit(table).alias("table_name"), *fields)
 
-    return reduce(lambda stacked, rows: stacked.unionByName(rows, allowMissingColumns=True), map(reloaded, FILE_COLUMNS))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(reloaded, FILE_COLUMNS))
 
 
 def conform_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +65,9 @@ def student_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students beyond their third semester, by hashed name and supervisor; unreadable semesters are quarantined."""
     folder = new_folder(spark, "register")
     register = through_headerless_files(load_table(spark, data_dir, "students"), f"{folder}/input")
-    typed = conform(register, "id string, name string, semester int, supervisor string").quarantine(f"{folder}/quarantine")
-    return typed.where(_is_senior(F.col("semester"))).select(pseudonym(F.col("name")).alias("hashed_name"), "supervisor")
+    typed = conform(register, "id string, name string, semester int, supervisor string")
+    seniors = typed.quarantine(f"{folder}/quarantine").where(_is_senior(F.col("semester")))
+    return seniors.select(pseudonym(F.col("name")).alias("hashed_name"), "supervisor")
 
 
 def stamp_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +78,8 @@ def stamp_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dates_fill_and_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrollments with missing credits filled and a follow-up date. The text filler leaves timestamps null."""
-    filled = load_table(spark, data_dir, "enrollments").fillna("no_null_value", ["credits", "enrolled_at", "received_at"])
-    return filled.select(
+    enrollments = load_table(spark, data_dir, "enrollments")
+    return enrollments.fillna("no_null_value", ["credits", "enrolled_at", "received_at"]).select(
         "student_id",
         "course_id",
         "credits",
@@ -157,7 +159,7 @@ def teacher_senior_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("id").alias("student_id"))
         .agg(F.bool_or(_is_senior(parse_int(F.col("semester")))).alias("is_senior"))
     )
-    teaching = load_table(spark, data_dir, "courses").where("teacher IS NOT NULL").selectExpr("id AS course_id", "teacher")
+    teaching = load_table(spark, data_dir, "courses").selectExpr("id AS course_id", "teacher").dropna(subset="teacher")
     taught = joins.lookup(load_table(spark, data_dir, "enrollments"), teaching.distinct(), "course_id")
     reach = (
         joins.lookup(taught.select("teacher", "student_id").distinct(), students, "student_id")
@@ -183,7 +185,8 @@ def ind_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that break one of the ``DECLARED_DEPENDENCIES``, and how many rows hold each."""
 
     def check(table: str, column: str, target: str) -> DataFrame:
-        missing = violations(load_table(spark, data_dir, table).select(column), load_table(spark, data_dir, target).select("id"))
+        dependent = load_table(spark, data_dir, table).select(column)
+        missing = violations(dependent, load_table(spark, data_dir, target).select("id"))
         return missing.select(F.lit(table).alias("dep_table"), F.lit(column).alias("dep_column"), "*")
 
     return reduce(DataFrame.union, (check(*dependency) for dependency in DECLARED_DEPENDENCIES))

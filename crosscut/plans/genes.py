@@ -107,7 +107,9 @@ def longest_gene_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
         load_table(spark, data_dir, "student_genes")
         .where("id IS NOT NULL AND gene IS NOT NULL")
         .groupBy("id")
-        .agg(longest("gene").alias("gene"), F.max(F.length("gene")).alias("gene_length"), F.count("*").alias("row_count"))
+        .agg(
+            longest("gene").alias("gene"), F.max(F.length("gene")).alias("gene_length"), F.count("*").alias("row_count")
+        )
     )
 
 
@@ -147,5 +149,7 @@ def gene_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         }
 
     genes = load_table(spark, data_dir, "student_genes").where("gene IS NOT NULL")
-    summaries = genes.selectExpr("gene AS alphabet", "bigint(length(gene)) AS total_length", "length(gene) AS max_length")
+    summaries = genes.selectExpr(
+        "gene AS alphabet", "bigint(length(gene)) AS total_length", "length(gene) AS max_length"
+    )
     return hooks.fold(summaries, merge, initial={"alphabet": "", "total_length": 0, "max_length": 0})

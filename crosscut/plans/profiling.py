@@ -31,7 +31,8 @@ def in_files(tables: TableSet, pairs: DataFrame) -> DataFrame:
 
 
 def _export(spark: SparkSession, data_dir: str) -> TableSet:
-    return TableSet.from_lines(export_headers(spark, data_dir), use_all_cores(load_table(spark, data_dir, "export_lines")))
+    lines = use_all_cores(load_table(spark, data_dir, "export_lines"))
+    return TableSet.from_lines(export_headers(spark, data_dir), lines)
 
 
 def _restored_export(spark: SparkSession, data_dir: str) -> str:
@@ -64,7 +65,7 @@ def folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ind_discover_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inclusion dependency between single columns of the warehouse, whatever their types."""
-    tables = TableSet.from_frames({name: load_table(spark, data_dir, name) for name in WAREHOUSE_TABLES})
+    tables = TableSet.from_frames({name: use_all_cores(load_table(spark, data_dir, name)) for name in WAREHOUSE_TABLES})
     return tables.locate(unary.exact_inclusions(tables)).select("dep_table", "dep_column", "ref_table", "ref_column")
 
 

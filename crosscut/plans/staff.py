@@ -46,19 +46,24 @@ def load_staff_files(spark: SparkSession, folder: str, output: str) -> DataFrame
     return delimited.load_checked(lines.marked_lines(lines.scan_folder(spark, folder)), STAFF_SCHEMA, output).accepted
 
 
+def restore_staff_files(spark: SparkSession, data_dir: str) -> str:
+    """Write ``employee_lines`` to a new folder as the files they came from, and return the folder."""
+    delivered, folder = load_table(spark, data_dir, "employee_lines"), new_folder(spark, "staff-files")
+    lines.restore_files(delivered.where("line_no != 1"), folder, headers=delivered.where("line_no = 1"))
+    return folder
+
+
 def employee_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore ``employee_lines`` as files and run ``load_staff_files`` on them."""
-    folder = new_folder(spark, "staff-load")
-    lines.restore_files(load_table(spark, data_dir, "employee_lines"), f"{folder}/input")
-    return load_staff_files(spark, f"{folder}/input", f"{folder}/staff")
+    return load_staff_files(spark, restore_staff_files(spark, data_dir), new_folder(spark, "staff-load"))
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The types that each delivered file's columns really have, to see which files break the schema."""
     delivered = load_table(spark, data_dir, "employee_lines")
     first_lines = delivered.groupBy("file_name").agg(F.min("line_no").alias("first_line_no"))
-    marked = lookup(use_all_cores(delivered), first_lines, "file_name").withColumn("is_header", F.expr("line_no = first_line_no"))
-    return delimited.infer_types(marked)
+    placed = lookup(use_all_cores(delivered), first_lines, "file_name")
+    return delimited.infer_types(placed.withColumn("is_header", F.expr("line_no = first_line_no")))
 
 
 def formats_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +85,9 @@ def senior_top_salaries(spark: SparkSession, data_dir: str, selection: str = SEN
 def company_top_earners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's top earner, in order of falling salary and with its rank."""
     paid = _employees(spark, data_dir).where(is_known("salary"))
-    tops = paid.groupBy("company").agg(holder_of_highest("name", "salary").alias("name"), highest_known("salary").alias("salary"))
+    tops = paid.groupBy("company").agg(
+        holder_of_highest("name", "salary").alias("name"), highest_known("salary").alias("salary")
+    )
     return ranking.ranked(materialize(tops), "salary", "salary_rank").select(*tops.columns, "salary_rank")
 
 
@@ -112,7 +119,8 @@ def records_as_table(spark: SparkSession, data_dir: str, people: Iterable[Person
     """For each of the caller's ``people``, the number of employees with the same name and age."""
     wanted = from_records(spark, people, "name string, surname string, age int")
     namesakes = _employees(spark, data_dir).join(wanted, ["name", "age"], "left_semi").groupBy("name", "age").count()
-    return wanted.join(namesakes, ["name", "age"], "left").select(*wanted.columns, F.zeroifnull("count").alias("employee_count"))
+    found = wanted.join(namesakes, ["name", "age"], "left")
+    return found.select(*wanted.columns, F.zeroifnull("count").alias("employee_count"))
 
 
 def widen_with_constants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from crosscut.operators.trees.features import with_vectors
 from crosscut.operators.trees.model import TreeModel
 from crosscut.plans.campus import ENROLLMENT_KEY, ENROLLMENT_VERSION
 from crosscut.plans.profiling import PLACES, export_headers, in_files
-from crosscut.plans.staff import STAFF_SCHEMA
+from crosscut.plans.staff import STAFF_SCHEMA, restore_staff_files
 from crosscut.plans.trees import SLOTS, usable_points
-from crosscut.sources.lines import restore_files, with_original_names
+from crosscut.sources.lines import with_original_names
 from crosscut.sources.tables import load_table
 from crosscut.storage import new_folder
 from crosscut.streaming.inclusion import InclusionMonitor
@@ -54,8 +54,7 @@ def daily_enrollments(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
 
 def stream_employee_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the staff files as they arrive, and report each file's accepted and rejected lines."""
-    inbox = new_folder(spark, "staff-inbox")
-    restore_files(load_table(spark, data_dir, "employee_lines"), inbox)
+    inbox = restore_staff_files(spark, data_dir)
     ingest = CheckedIngest(spark, new_folder(spark, "staff-ingest"), STAFF_SCHEMA)
     lines = with_original_names(ingest.catch_up(in_batches(spark, inbox, BATCHES).text(inbox)))
     return lines.groupBy("file_name").agg(

@@ -66,7 +66,7 @@ def classify_libsvm_files(spark: SparkSession, path: str, output: str) -> DataFr
     ``output`` receives the ``model``, its readable ``rules``, the ``held_out`` rows with their
     predictions and the ``quarantine`` of lines that could not be used.
     """
-    lines = use_all_cores(spark.read.text(path)).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+    lines = use_all_cores(spark.read.text(path)).selectExpr("monotonically_increasing_id() AS line_id", "value AS line")
     rows = parse_libsvm(lines, features.is_class_label).quarantine(f"{output}/quarantine")
     rows = features.mark_training(store_table(rows, f"{output}/vectors"), "line_id")
     model = TreeModel.fit(rows.where("is_train"), sparse_encoding(rows))
@@ -78,7 +78,9 @@ def classify_libsvm_files(spark: SparkSession, path: str, output: str) -> DataFr
     return evaluation.holdout_errors(predictions).withColumnRenamed("row_count", "line_count")
 
 
-@_empty_without_training_rows("label double, line_count bigint, test_count bigint, wrong_count bigint, test_error double")
+@_empty_without_training_rows(
+    "label double, line_count bigint, test_count bigint, wrong_count bigint, test_error double"
+)
 def tree_classify_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ``libsvm_lines`` out as text files and run ``classify_libsvm_files`` on them."""
     folder = new_folder(spark, "libsvm-tree")
@@ -89,7 +91,8 @@ def tree_classify_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
 def libsvm_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid lines as labelled vectors, quarantine the broken ones, and list the stored entries."""
     folder = new_folder(spark, "libsvm-load")
-    vectors = parse_libsvm(use_all_cores(load_table(spark, data_dir, "libsvm_lines"))).quarantine(f"{folder}/quarantine")
+    lines = use_all_cores(load_table(spark, data_dir, "libsvm_lines"))
+    vectors = parse_libsvm(lines).quarantine(f"{folder}/quarantine")
     entries = vector_entries(store_table(vectors, f"{folder}/vectors"))
     return entries.select("line_id", "slot", "label", "feature_value", "vector_size")
 
@@ -107,7 +110,9 @@ def feature_index_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category codes of the unlabelled points, flagging values that no usable point has."""
     codes = features.fit_category_codes(_usable_vectors(spark, data_dir))
     slots = features.indexed_slots(_unlabeled_vectors(spark, data_dir), "point_id", codes).where("categories > 0")
-    return slots.selectExpr("point_id", "slot", "int(indexed_value) AS category_code", "indexed_value = categories AS is_unseen")
+    return slots.selectExpr(
+        "point_id", "slot", "int(indexed_value) AS category_code", "indexed_value = categories AS is_unseen"
+    )
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

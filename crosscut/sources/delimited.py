@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crosscut.functions.parsing import is_blank, parse_as, split_fields
+from crosscut.functions.parsing import empty_to_null, is_blank, parse_as, split_fields
 from crosscut.operators.schema import Screened
 from crosscut.sources.tables import as_struct
 
@@ -53,7 +53,7 @@ def check_lines(lines: DataFrame, schema: T.StructType | str, separator: str = "
     """
     columns = as_struct(schema).fields
     fields = F.col("fields")
-    texts = [F.get(fields, position) for position in range(len(columns))]
+    texts = [empty_to_null(F.get(fields, position)) for position in range(len(columns))]
     values = [parse_as(text, column.dataType) for text, column in zip(texts, columns)]
     fits = [text.isNull() | value.isNotNull() for text, value in zip(texts, values)]
     status = (
@@ -96,7 +96,7 @@ def infer_types(lines: DataFrame, separator: str = ",") -> DataFrame:
     Every value votes for the narrowest type that holds it and the widest vote wins, so any number of
     files takes one scan and one small aggregate.
     """
-    value, is_header = F.col("value"), F.col("is_header")
+    value, is_header = empty_to_null(F.col("value")), F.col("is_header")
     vote = F.coalesce(
         *(F.when(parse_as(value, data_type).isNotNull(), width) for width, data_type in enumerate(INFERRED_TYPES))
     )

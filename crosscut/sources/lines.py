@@ -70,11 +70,12 @@ def restore_files(
     misread them; ``original_name`` undoes both.
     """
     spark = lines.sparkSession
-    placed = lines.selectExpr("file_name", f"line_no div {lines_per_volume} AS volume", "line_no", "line")
+    placed = lines.selectExpr("file_name", f"greatest(line_no, 0) div {lines_per_volume} AS volume", "line_no", "line")
     if headers is not None:
-        first_volumes = headers.selectExpr("file_name", "0L AS volume", "line")
-        later_volumes = placed.where("volume != 0").select("file_name", "volume").distinct().join(headers, "file_name")
-        placed = placed.unionByName(first_volumes.unionByName(later_volumes), allowMissingColumns=True)
+        headers = headers.select("file_name", "line")
+        later_volumes = placed.where(F.col("line_no") >= lines_per_volume).select("file_name", "volume").distinct()
+        volume_headers = headers.withColumn("volume", F.lit(0)).unionByName(later_volumes.join(headers, "file_name"))
+        placed = placed.unionByName(volume_headers, allowMissingColumns=True)
 
     staging = f"{folder}/_staging"
     (

@@ -45,7 +45,8 @@ def advance_state(batch: DataFrame) -> None:
 
 def in_batches(spark: SparkSession, folder: str, batches: int) -> DataStreamReader:
     """A reader that takes about ``batches`` batches to get through the files now in ``folder``."""
-    return spark.readStream.option("maxFilesPerTrigger", math.ceil(len(storage.list_files(spark, folder)) / batches) or 1)
+    files = len(storage.list_files(spark, folder))
+    return spark.readStream.option("maxFilesPerTrigger", math.ceil(files / batches) or 1)
 
 
 def replay(scan: DataFrame, folder: str, batches: int) -> DataFrame:

@@ -42,7 +42,9 @@ class Corrections(StreamJob):
     The table itself decides between versions, so the query holds no state and no row is ever too late.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str], version: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str], version: Sequence[str]
+    ):
         super().__init__(spark, folder)
         self.table = UpsertTable(BatchLog(spark, f"{folder}/table", schema), keys, precedence=version)
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", schema)

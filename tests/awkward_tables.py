@@ -5,7 +5,7 @@ import random
 from datetime import datetime, timedelta
 
 TEXTS = [None, "", " ", "Orveth", "Kaluna", "kaluna ", 'say "hi"', "a,b;c", "ends\\", '\\"', "two\nlines", "cr\r\nlf"]
-TEXTS += ["#note", "NULL", "é", "é", "\U0001f600", "￿", "\t"]
+TEXTS += ["#note", "NULL", "é", "e\u0301", "\U0001f600", "\uffff", "\t"]
 NUMBERS = [None, "", "4", "07", "+4", "-3", " 5", "4.0", "IV", "3", "2147483647", "2147483648", "٤", "6\n"]
 STUDENT_IDS = [None, "", "1", "01", " 1", "2", "3", "9", "10", "x"]
 COURSE_IDS = [None, "", "KV-1", "kv-1", "KV-1 ", "KV-2", "KV-3", "it's", "a,b"]
@@ -29,7 +29,9 @@ def _staff_lines(draw: random.Random) -> list[tuple]:
     rows = []
     for number, name in enumerate(FILE_NAMES):
         header = draw.choice(["Name,Age,Salary,Company", '"Name","Age","Salary","Company"'])
-        lines = [_delimited(draw, ",", words, ages[: number + 1], salaries[: number + 1], words) for _ in range(8 * number)]
+        lines = [
+            _delimited(draw, ",", words, ages[: number + 1], salaries[: number + 1], words) for _ in range(8 * number)
+        ]
         rows += [(name, line_no, line) for line_no, line in enumerate([header, *lines, *[header] * (number == 5)], 1)]
     return rows
 
@@ -40,7 +42,9 @@ def _export(draw: random.Random) -> dict[str, list[tuple]]:
     headers = ['"id";"note"', "kind;target;note;note", "only;a header", 'a.b;;"größe"', *["id"] * 5]
     contents = [
         [f"{key};" for key in keys],
-        [f"key;{key};x" for key in keys[:12]] + [_delimited(draw, ";", ["other", ""], notes, notes, notes) for _ in range(80)],
+        [f"key;{key};x" for key in keys[:12]] + [
+            _delimited(draw, ";", ["other", ""], notes, notes, notes) for _ in range(80)
+        ],
         [],
         [_delimited(draw, ";", keys[:4], [""], notes) for _ in range(30)] + [headers[3]],
         *([_delimited(draw, ";", keys[:size] + notes[:size]) for _ in range(12)] for size in range(1, 6)),

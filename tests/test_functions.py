@@ -22,14 +22,20 @@ def test_integers_are_a_sign_and_ascii_digits_within_range(spark):
 
 
 def test_doubles_are_decimals_or_nan(spark):
-    texts = spark.createDataFrame([(text,) for text in ("6.25E4", "-.5", "NaN", "nan", "5d", " 1", "Infinity")], "text string")
-    assert bag(texts.select(parse_as(F.col("text"), T.DoubleType()))) == bag([(62500.0,), (-0.5,), (math.nan,), *[(None,)] * 4])
+    texts = spark.createDataFrame(
+        [(text,) for text in ("6.25E4", "-.5", "NaN", "nan", "5d", " 1", "Infinity")], "text string"
+    )
+    assert bag(texts.select(parse_as(F.col("text"), T.DoubleType()))) == bag(
+        [(62500.0,), (-0.5,), (math.nan,), *[(None,)] * 4]
+    )
 
 
 def test_fields_are_split_outside_quotes_only(spark):
     cases = {
-        "a;;b;": ["a", None, "b", None],
-        '"a;b";"";" "': ["a;b", None, " "],
+        "a;;b;": ["a", "", "b", ""],
+        '"a;b";"";" "': ["a;b", "", " "],
+        '"a";b\\;""': ["a", "b\\", ""],
+        '5" disk;"a"b': ['5" disk', '"a"b'],
         r'"say \"x\";";"ends\\";raw\\': ['say "x";', "ends\\", r"raw\\"],
         '"' + r"\"x" * 20_000 + '"': ['"x' * 20_000],
     }

@@ -7,6 +7,7 @@ from itertools import combinations, permutations
 
 import pytest
 
+from crosscut.operators import joins
 from crosscut.operators.inclusion import composite, sketches, unary
 from crosscut.operators.inclusion.incremental import DeliveryLedger
 from crosscut.operators.inclusion.table_set import TableSet
@@ -17,8 +18,12 @@ from tests.helpers import bag, rows_of, stored_rows
 
 def table_set(spark, tables: dict[str, list[tuple]]) -> TableSet:
     headers = [(name, ";".join(["column"] * len(rows[0]))) for name, rows in tables.items()]
-    lines = [(name, ";".join("" if v is None else str(v) for v in row)) for name, rows in tables.items() for row in rows]
-    return TableSet.from_lines(*(from_records(spark, part, "file_name string, line string") for part in (headers, lines)))
+    lines = [
+        (name, ";".join("" if v is None else str(v) for v in row)) for name, rows in tables.items() for row in rows
+    ]
+    return TableSet.from_lines(
+        *(from_records(spark, part, "file_name string, line string") for part in (headers, lines))
+    )
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +45,9 @@ def test_a_folder_of_files(spark, tmp_path):
     (tmp_path / "empty.csv").touch()
     found = profiling.inclusions_in_folder(spark, str(tmp_path)).selectExpr("dep_column", "ref_file", "ref_column")
     ids = [("dept.csv", "id"), ("staff", "id")]
-    assert bag(found) == bag([("boss", "staff", "dept"), *((dep, *ref) for dep in ("id", "dept", "boss") for ref in ids)])
+    assert bag(found) == bag(
+        [("boss", "staff", "dept"), *((dep, *ref) for dep in ("id", "dept", "boss") for ref in ids)]
+    )
 
 
 def test_a_missing_folder_has_no_tables(spark, tmp_path):
@@ -49,10 +56,18 @@ def test_a_missing_folder_has_no_tables(spark, tmp_path):
 
 
 def test_typed_values_compare_by_their_text(spark):
-    typed = from_records(spark, [(1, 1.0, 1e7, datetime(2024, 1, 2, 3, 4, 5, 600_000), [1])], "whole int, one double, large double, `a.t` timestamp_ntz, nested array<int>")
-    texts = from_records(spark, [("1", "1.0", "10000000.0", "2024-01-02 03:04:05.6")], "a string, b string, c string, d string")
+    typed = from_records(
+        spark,
+        [(1, 1.0, 1e7, datetime(2024, 1, 2, 3, 4, 5, 600_000), [1])],
+        "whole int, one double, large double, `a.t` timestamp_ntz, nested array<int>",
+    )
+    texts = from_records(
+        spark, [("1", "1.0", "10000000.0", "2024-01-02 03:04:05.6")], "a string, b string, c string, d string"
+    )
     tables = TableSet.from_frames({"typed": typed, "texts": texts})
-    found = tables.locate(unary.exact_inclusions(tables)).where("dep_table = 'typed'").select("dep_column", "ref_column")
+    found = (
+        tables.locate(unary.exact_inclusions(tables)).where("dep_table = 'typed'").select("dep_column", "ref_column")
+    )
     assert bag(found) == bag([("whole", "a"), ("one", "b"), ("large", "c"), ("a.t", "d")])
 
 
@@ -60,7 +75,9 @@ def test_typed_values_compare_by_their_text(spark):
 def test_schemas_wider_than_one_bitmap_word_and_than_a_bitmap(spark, width):
     draw = random.Random(width)
     columns = [draw.choices(range(number % 50, number % 50 + 4), k=4) for number in range(width)]
-    expected = [(a, b, len(set(columns[a]))) for a, b in permutations(range(width), 2) if set(columns[a]) <= set(columns[b])]
+    expected = [
+        (a, b, len(set(columns[a]))) for a, b in permutations(range(width), 2) if set(columns[a]) <= set(columns[b])
+    ]
     assert bag(unary.exact_inclusions(table_set(spark, {"wide": list(zip(*columns))}))) == bag(expected)
 
 
@@ -76,7 +93,9 @@ def maximal_matches(tables: dict[str, list[tuple]]) -> list[tuple]:
             for left in combinations(dep_columns, arity):
                 for right in permutations(ref_columns, arity):
                     match = frozenset(zip(left, right))
-                    if all(match - {pair} in holding for pair in match) and set() < tuples(dep, left) <= tuples(ref, right):
+                    if all(match - {pair} in holding for pair in match) and set() < tuples(dep, left) <= tuples(
+                        ref, right
+                    ):
                         holding.add(match)
         for match in holding:
             if len(match) > 1 and not any(match < other for other in holding):
@@ -108,9 +127,9 @@ def test_a_wide_copy_is_found_without_visiting_its_subsets(spark):
     assert rows_of(found) == [("some", positions, "all", positions, 22)]
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 10**6])
+@pytest.mark.parametrize("max_broadcast", [0, 10**8])
 def test_screening_misses_nothing_and_adds_only_near_misses(spark, monkeypatch, medium_dir, value_sets, max_broadcast):
-    monkeypatch.setattr(sketches, "MAX_BROADCAST_WITNESSES", max_broadcast)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast)
     shares = {(*a, *b): len(value_sets[a] & value_sets[b]) / len(value_sets[a]) for a, b in permutations(value_sets, 2)}
     found = bag(profiling.ind_approximate(spark, medium_dir))
     assert all(found[pair] == 1 for pair, share in shares.items() if share == 1)
@@ -128,7 +147,9 @@ def test_estimated_overlap(spark, medium_dir, value_sets):
 
 
 def test_sketches_stay_accurate_once_they_overflow(spark):
-    frames = {"a": spark.range(300_000).selectExpr("string(id)"), "b": spark.range(100_000, 400_000).selectExpr("string(id)")}
+    frames = {
+        "a": spark.range(300_000).selectExpr("string(id)"), "b": spark.range(100_000, 400_000).selectExpr("string(id)")
+    }
     assert sketches.estimate_similarity(TableSet.from_frames(frames)).first().similarity == pytest.approx(0.5, abs=0.02)
     assert sketches.estimate_distinct(frames["a"]).first().distinct_estimate == pytest.approx(300_000, rel=0.03)
 

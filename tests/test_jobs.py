@@ -26,14 +26,22 @@ def test_the_age_selection_is_the_callers_sql(spark, small_dir):
 
 
 def test_oversized_companies_get_the_same_summary(spark, tmp_path, small_dir):
-    employees = [*awkward_tables.build()["employees"], *[("x", 1, None, "unpaid")] * 20, *[("x", 1, None, "one paid")] * 20]
+    employees = [
+        *awkward_tables.build()["employees"], *[("x", 1, None, "unpaid")] * 20, *[("x", 1, None, "one paid")] * 20
+    ]
     data_dir = write_tables(tmp_path, small_dir, employees=[*employees, ("x", 1, 5.0, "one paid")])
-    assert_matches_sql(staff.company_pay_summaries(spark, data_dir, max_group_rows=15), staff_sql.COMPANY_PAY_SUMMARIES, data_dir)
+    assert_matches_sql(
+        staff.company_pay_summaries(spark, data_dir, max_group_rows=15), staff_sql.COMPANY_PAY_SUMMARIES, data_dir
+    )
 
 
 def test_pseudonyms(spark, tmp_path, small_dir):
     students = awkward_tables.build()["students"]
-    seniors = [(name or None, supervisor or None) for _, name, semester, supervisor in students if semester in ("4", "07", "+4", "2147483647")]
+    seniors = [
+        (name or None, supervisor or None)
+        for _, name, semester, supervisor in students
+        if semester in ("4", "07", "+4", "2147483647")
+    ]
     expected = from_records(spark, seniors, "name string, supervisor string")
     found = campus.student_pseudonyms(spark, write_tables(tmp_path, small_dir, students=students))
     assert bag(found) == bag(expected.select(pseudonym(expected["name"]), "supervisor"))
@@ -69,14 +77,24 @@ def test_distinct_estimates(spark, medium_dir):
 def test_monthly_merge_resumes_from_its_state(spark, tmp_path, small_dir):
     tables = {name: awkward_tables.build()[name] for name in ("students", "courses", "enrollments")}
     january = [row for row in tables["enrollments"] if row[4] and row[4].month == 1]
-    campus.ind_incremental(spark, write_tables(tmp_path, small_dir, **tables | {"enrollments": january}), f"{tmp_path}/state")
+    campus.ind_incremental(
+        spark, write_tables(tmp_path, small_dir, **tables | {"enrollments": january}), f"{tmp_path}/state"
+    )
     data_dir = write_tables(tmp_path, small_dir, **tables)
-    assert_matches_sql(campus.ind_incremental(spark, data_dir, f"{tmp_path}/state"), campus_sql.IND_INCREMENTAL, data_dir)
+    assert_matches_sql(
+        campus.ind_incremental(spark, data_dir, f"{tmp_path}/state"), campus_sql.IND_INCREMENTAL, data_dir
+    )
 
 
 @pytest.mark.parametrize(
     "job",
-    [staff.name_list_screening, staff.company_counters, staff.record_greetings, campus.dates_fill_and_shift, profiling.ind_partial],
+    [
+        staff.name_list_screening,
+        staff.company_counters,
+        staff.record_greetings,
+        campus.dates_fill_and_shift,
+        profiling.ind_partial,
+    ],
 )
 def test_one_scan_and_no_python(spark, small_dir, job):
     plan = physical_plan(job(spark, small_dir))
@@ -84,7 +102,12 @@ def test_one_scan_and_no_python(spark, small_dir, job):
 
 
 @pytest.mark.parametrize(
-    "job", [campus.student_topic_grid, campus.supervisor_peer_pairs, profiling.approx_column_overlap, genes.lcs_threshold_pairs]
+    "job", [
+        campus.student_topic_grid,
+        campus.supervisor_peer_pairs,
+        profiling.approx_column_overlap,
+        genes.lcs_threshold_pairs,
+    ]
 )
 def test_pairs_come_from_equi_joins(spark, small_dir, job):
     assert not re.search("Cartesian|NestedLoop", physical_plan(job(spark, small_dir)))
@@ -103,7 +126,9 @@ def test_the_suite_stores_every_result(spark, tmp_path, small_dir):
 
 
 def test_options():
-    options = cli.parse_options(["stray", "--cores", "3", "--par", "1", "--path", "data", "--partitions", "5", "--verbose"])
+    options = cli.parse_options(
+        ["stray", "--cores", "3", "--par", "1", "--path", "data", "--partitions", "5", "--verbose"]
+    )
     assert (options.path, options.master, options.partitions) == ("data", "local[3]", 5)
     assert cli.parse_options(["--path", "data", "--cores", "3", "--master", "yarn"]).master == "yarn"
 

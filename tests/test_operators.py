@@ -51,7 +51,9 @@ def test_pairs_of_a_group_larger_than_a_tile(spark):
 def test_alike_members_are_not_paired(spark):
     members = [(0, number, number % 3 or None) for number in range(30)]
     pairs = joins.group_pairs(from_records(spark, members, "team int, id int, sort int"), "team", "id", "sort", 4)
-    assert bag(pairs) == bag((0, a, b) for (_, a, one), (_, b, other) in combinations(members, 2) if not one or one != other)
+    assert bag(pairs) == bag(
+        (0, a, b) for (_, a, one), (_, b, other) in combinations(members, 2) if not one or one != other
+    )
 
 
 def test_a_row_counts_for_the_first_condition_only(spark):
@@ -64,7 +66,9 @@ def test_a_row_counts_for_the_first_condition_only(spark):
 
 def test_ranked_rows_arrive_in_order_and_a_huge_tie_stays_spread_out(spark):
     draw = random.Random(0)
-    values = [7.0] * 2000 + [draw.uniform(-50, 50) for _ in range(2000)] + [None, math.nan, math.inf, -math.inf, 0.0, -0.0]
+    values = [7.0] * 2000 + [draw.uniform(-50, 50) for _ in range(2000)] + [
+        None, math.nan, math.inf, -math.inf, 0.0, -0.0
+    ]
     draw.shuffle(values)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         result = ranking.ranked(spark.createDataFrame([(value,) for value in values], "value double"), "value", "rank")
@@ -78,14 +82,18 @@ def test_ranked_rows_arrive_in_order_and_a_huge_tie_stays_spread_out(spark):
 
 def test_running_totals_cross_blocks(spark):
     rows = [(team, float(value), value % 5) for team in ("a", None) for value in range(300)]
-    totals = ranking.running_totals(from_records(spark, rows, "team string, value double, n int"), ["team"], "value", ["n"])
+    totals = ranking.running_totals(
+        from_records(spark, rows, "team string, value double, n int"), ["team"], "value", ["n"]
+    )
     assert bag(totals) == bag((*row, sum(value % 5 for value in range(int(row[1]) + 1)), 600) for row in rows)
 
 
 def test_a_group_function_sees_a_whole_group_across_arrow_batches(spark):
     rows = spark.range(1000).selectExpr("nullif(id % 3, 0) AS key", "id")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 16}):
-        sums = hooks.map_groups(rows, "key", lambda key, group: {"key": key, "sum": sum(row["id"] for row in group)}, "key long, sum long")
+        sums = hooks.map_groups(
+            rows, "key", lambda key, group: {"key": key, "sum": sum(row["id"] for row in group)}, "key long, sum long"
+        )
         assert bag(sums) == bag(rows.groupBy("key").sum("id"))
 
 
@@ -102,7 +110,9 @@ def test_fold_merges_in_a_tree_and_counts_the_initial_value_once(spark):
 def memberships():
     draw = random.Random(4)
     rows = [(f"set {draw.randrange(40)}", f"element {draw.randrange(60)}") for _ in range(150)]
-    return rows + [(f"set {number}", f"common {hub}") for hub in range(4) for number in range(55) if draw.random() < 0.5]
+    return rows + [
+        (f"set {number}", f"common {hub}") for hub in range(4) for number in range(55) if draw.random() < 0.5
+    ]
 
 
 def contents(memberships) -> dict[str, set[str]]:
@@ -126,7 +136,9 @@ def test_closest_sets_are_exact_however_common_elements_are(spark, memberships,
 
 def test_subsets(spark, memberships):
     elements = contents(memberships)
-    expected = [(a, b, len(elements[a]), len(elements[b])) for a, b in permutations(elements, 2) if elements[a] <= elements[b]]
+    expected = [
+        (a, b, len(elements[a]), len(elements[b])) for a, b in permutations(elements, 2) if elements[a] <= elements[b]
+    ]
     assert bag(sets.subsets(from_records(spark, memberships, "name string, element string"))) == bag(expected)
 
 

@@ -57,7 +57,9 @@ def test_a_file_of_the_wrong_width_is_refused_whichever_columns_are_used(spark,
 
 def test_a_load_keeps_rejected_lines_with_their_file(spark, tmp_path):
     (tmp_path / "a.csv").write_text('Name,Age\nAda,+7\n\nName,Age\n"Bo, Jr.",\nCy,7.0\nDi\n')
-    loaded = delimited.load_checked(lines.marked_lines(lines.scan_folder(spark, str(tmp_path))), "name string, age int", f"{tmp_path}/out")
+    loaded = delimited.load_checked(
+        lines.marked_lines(lines.scan_folder(spark, str(tmp_path))), "name string, age int", f"{tmp_path}/out"
+    )
     assert bag(loaded.accepted) == bag([("Ada", 7), ("Bo, Jr.", None)])
     assert bag(loaded.rejected) == bag([("a.csv", "Name,Age"), ("a.csv", "Cy,7.0"), ("a.csv", "Di")])
 
@@ -85,7 +87,9 @@ def test_listing_skips_subfolders_and_markers(spark, tmp_path):
 
 
 def test_long_files_are_restored_as_volumes_with_headers(spark, tmp_path):
-    stored = from_records(spark, [("big.csv", no, f"row {no}") for no in range(9, 1, -1)], "file_name string, line_no long, line string")
+    stored = from_records(
+        spark, [("big.csv", no, f"row {no}") for no in range(9, 1, -1)], "file_name string, line_no long, line string"
+    )
     headers = from_records(spark, [("big.csv", "head"), ("bare", "only")], "file_name string, line string")
     lines.restore_files(stored, str(tmp_path), headers, lines_per_volume=6)
     files = {storage.base_name(path) for path in storage.list_files(spark, str(tmp_path))}
@@ -114,7 +118,10 @@ def test_libsvm_lines_become_sparse_vectors(spark):
 
 @pytest.mark.parametrize("slice_by", ['"number"', 'CAST("text" AS VARCHAR(3))'])
 def test_database_slices_are_disjoint_and_complete(spark, slice_by):
-    rows = [(number % 7 or None, text) for number, text in enumerate([None, "", "a", "a ", "a\t", "it's", "é", "long text"] * 5)]
+    rows = [
+        (number % 7 or None, text)
+        for number, text in enumerate([None, "", "a", "a ", "a\t", "it's", "é", "long text"] * 5)
+    ]
     with database.embedded_database(spark) as scratch:
         database.write_table(from_records(spark, rows, "number int, text string"), scratch, "sample")
         table = database.read_table(spark, scratch, "sample", slice_by, slices=4)

@@ -89,7 +89,9 @@ def test_a_broken_dependency_returns_when_its_values_arrive(spark, folder, deliv
         ([(1, "c"), (0, "b"), (2, "b")], [(0, 1, 3), (1, 0, 3), (2, 0, 1), (2, 1, 1)]),
     ]
     for cells, holding in steps:
-        assert bag(InclusionMonitor(spark, folder).catch_up(deliver(cells, "column_id int, value string"))) == bag(holding)
+        assert bag(InclusionMonitor(spark, folder).catch_up(deliver(cells, "column_id int, value string"))) == bag(
+            holding
+        )
         lose_last_commit(folder)
 
 

@@ -34,7 +34,9 @@ def related_texts(seed: int, alphabet: str) -> list[tuple[str, str]]:
     for _ in range(28):
         parent = draw.choice(texts)
         low, high = sorted(draw.choices(range(len(parent)), k=2))
-        edits = [parent, parent[:low] + fresh(1) + parent[low + 1 :], fresh(30) + parent[low:high] + fresh(30), parent[low:]]
+        edits = [
+            parent, parent[:low] + fresh(1) + parent[low + 1 :], fresh(30) + parent[low:high] + fresh(30), parent[low:]
+        ]
         texts.append(draw.choice(edits))
     rows = [(str(draw.randrange(30)), text) for text in texts]
     return [*rows, rows[0], ("loner", "?!?!"), ("loner", "?!?!?")]
@@ -56,7 +58,7 @@ def dominated_texts() -> list[tuple[str, str]]:
 CORPORA = {
     "genes": related_texts(1, "ACGT"),
     # Characters that share their first or last UTF-8 bytes, a zero byte and a byte order mark.
-    "unicode": related_texts(2, "a\0\néèĩ€₭\U0001d6d9\U0001d6da﻿"),
+    "unicode": related_texts(2, "a\0\néèĩ€₭\U0001d6d9\U0001d6da\ufeff"),
     "periodic": periodic_texts(),
     "dominated": dominated_texts(),
 }
@@ -169,7 +171,9 @@ def test_best_match_within_groups(spark, rows):
     texts = spark.createDataFrame(grouped, "team int, id string, text string")
     found = matches.best_match(texts, "team", CRAMPED).select("team", "id", "shared_text", "match_length").collect()
     for team in (0, 1, 2, 7):
-        assert_best_matches([row[1:] for row in found if row[0] == team], [row[1:] for row in grouped if row[0] == team])
+        assert_best_matches(
+            [row[1:] for row in found if row[0] == team], [row[1:] for row in grouped if row[0] == team]
+        )
 
 
 @pytest.mark.parametrize("partners", [1, 3])

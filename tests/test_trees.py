@@ -105,7 +105,9 @@ def test_rules_describe_the_rows_that_reach_them(spark, medium_dir, usable):
             assert node.threshold is None and node.left_values is None
             return counts.max()
         values = usable.features[:, node.slot]
-        left = np.isin(values, np.array(node.left_values.split(","), float)) if node.left_values else values <= node.threshold
+        left = np.isin(
+            values, np.array(node.left_values.split(","), float)
+        ) if node.left_values else values <= node.threshold
         return hits_below(f"{path}L", reaching & left) + hits_below(f"{path}R", reaching & ~left)
 
     accuracy = hits_below("T", np.full(len(usable.ids), True)) / len(usable.ids)
