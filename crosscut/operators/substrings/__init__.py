@@ -9,5 +9,5 @@ neighbours (Manber and Myers, *Suffix Arrays*, 1993), so the searches are distri
 * ``ranges``: the sort itself.
 * ``blocks``: what a task reads off its stretch of a sorted order.
 * ``search``: the passes that follow long matches to their end.
-* ``matches``, ``repeats`` and ``support``: the operators.
+* ``matches``, ``groups``, ``repeats`` and ``support``: the operators.
 """

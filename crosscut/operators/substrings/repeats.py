@@ -8,27 +8,26 @@ from pyspark.sql import functions as F
 from crosscut.functions.text import fingerprint
 from crosscut.operators.components import connected_components
 from crosscut.operators.joins import group_pairs, lookup
-from crosscut.operators.partitioning import task_count
 from crosscut.operators.substrings.blocks import Block
-from crosscut.operators.substrings.corpus import DEFAULT_SIZES, Corpus, TaskSizes, overlapping_tiles
-from crosscut.operators.substrings.keys import KEY_BYTES, MAX_WINDOW, openings_near
+from crosscut.operators.substrings.corpus import DEFAULT_SIZES, Corpus, TaskSizes
+from crosscut.operators.substrings.keys import KEY_BYTES, MAX_WINDOW, motifs_at, openings_near
 from crosscut.operators.substrings.pairwise import longest_common_substring
 from crosscut.operators.substrings.search import scan_suffixes
 from crosscut.storage import materialize
 
-# Spark finds a substring by counting characters from the start, so motifs are cut from short tiles.
-_MOTIFS_PER_TILE = 32
 
+def frequent_motifs(texts: DataFrame, length: int, min_ids: int, sizes: TaskSizes = DEFAULT_SIZES) -> DataFrame:
+    """``(motif, id_count, occurrence_count)`` for the substrings of ``length`` in at least ``min_ids`` ids.
 
-def frequent_motifs(texts: DataFrame, length: int, min_ids: int) -> DataFrame:
-    """``(motif, id_count, occurrence_count)`` for the substrings of ``length`` in at least ``min_ids`` ids."""
+    Nearly all substrings are rarer than that. The suffix sort weeds those out, and the rest are counted.
+    """
+    corpus = Corpus.of(texts.distinct(), F.col("id"), sizes)
+    crowded = scan_suffixes(corpus, lambda block: block.crowds(min_ids), key_bytes=min(length, KEY_BYTES))
+    places = crowded.where(F.col("rest") >= length).select("text_no", "start")
     return (
-        texts.distinct()
-        .select("id", F.explode(overlapping_tiles("text", _MOTIFS_PER_TILE, length - 1)).alias("tile"))
-        .where(F.length("tile") >= length)
-        .repartition(task_count(texts.sparkSession))
-        .selectExpr("id", "tile", f"explode(sequence(1, length(tile) - {length - 1})) AS start")
-        .groupBy(F.expr(f"substring(tile, start, {length}) AS motif"))
+        corpus.at_places(places, partial(motifs_at, length=length), "text_no long, motif string")
+        .join(corpus.texts.select("text_no", "id"), "text_no")
+        .groupBy("motif")
         .agg(F.count_distinct("id").alias("id_count"), F.count("*").alias("occurrence_count"))
         .where(F.col("id_count") >= min_ids)
     )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from crosscut.operators import hooks
 from crosscut.operators.aggregates import longest
-from crosscut.operators.joins import lookup
 from crosscut.operators.partitioning import spread, use_all_cores
 from crosscut.operators.substrings import matches, repeats
 from crosscut.operators.substrings.corpus import usable_texts
+from crosscut.operators.substrings.groups import best_match_in_groups
 from crosscut.operators.substrings.pairwise import longest_common_substring
 from crosscut.operators.substrings.support import longest_by_support
 from crosscut.sources.delimited import read_headerless, write_headerless
@@ -57,8 +57,7 @@ def lcs_top_partners(spark: SparkSession, data_dir: str) -> DataFrame:
 def lcs_within_supervisor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's longest substring shared with another student of the same supervisor."""
     supervised = load_table(spark, data_dir, "students").where("supervisor != ''").select("id", "supervisor")
-    members = lookup(_genes(spark, data_dir).distinct(), supervised.distinct(), "id")
-    return matches.best_match(members, group="supervisor").select("supervisor", "id", "shared_text", "match_length")
+    return best_match_in_groups(_genes(spark, data_dir), supervised).withColumnRenamed("group", "supervisor")
 
 
 def lcs_probe_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

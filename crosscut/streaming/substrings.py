@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from crosscut.operators.substrings.matches import best_match
+from crosscut.operators.substrings.matches import matches_after_arrivals
 from crosscut.sources.batch_log import BatchLog, UpsertTable, batch_name
 from crosscut.streaming.job import StreamJob
 
 
 class BestMatchTracker(StreamJob):
-    """Keeps each id's longest shared substring current as ``(id, text)`` rows arrive."""
+    """Keeps each id's longest shared substring current as ``(id, text)`` rows arrive.
+
+    Any earlier id may gain from a new text, so every batch reads the stored texts. It follows only matches
+    that involve an arrival, and a small batch is sent to the stored texts instead of their being sorted anew.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "string"):
         super().__init__(spark, folder)
@@ -21,11 +25,12 @@ class BestMatchTracker(StreamJob):
         return stream.writeStream.foreachBatch(self._improve)
 
     def _improve(self, arrivals: DataFrame, batch_id: int) -> None:
-        self._texts.append(batch_name(batch_id), arrivals)
-        found = best_match(self._texts.read()).select("id", "shared_text", "match_length")
-        known = self.table.read().selectExpr("id", "match_length AS known_length")
-        improved = found.join(known, "id", "left").where("match_length > ifnull(known_length, -1)")
-        self.table.upsert(batch_id, improved.drop("known_length"))
+        name = batch_name(batch_id)
+        self._texts.append(name, arrivals)
+        found = matches_after_arrivals(self._texts.read(before=name).drop("batch"), self._texts.latest())
+        current = self.table.read().selectExpr("id", "match_length AS current_length")
+        improved = found.join(current, "id", "left").where("match_length > ifnull(current_length, -1)")
+        self.table.upsert(batch_id, improved.select("id", "shared_text", "match_length"))
 
     def result(self) -> DataFrame:
         return self.table.read()

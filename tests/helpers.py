@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -49,6 +50,15 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert not found - wanted and not wanted - found, (list(found - wanted)[:3], list(wanted - found)[:3])
 
 
+def check_concurrently(checks: dict[str, Callable[[], None]]) -> None:
+    """Run named checks side by side; on small tables a Spark job mostly waits."""
+    with ThreadPoolExecutor(len(checks)) as pool:
+        outcomes = {name: pool.submit(check) for name, check in checks.items()}
+    for name, outcome in outcomes.items():
+        if failure := outcome.exception():
+            raise AssertionError(f"Failed for {name}") from failure
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan as text; final once ``frame`` has been collected."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -1,12 +1,13 @@
 """Every job that has SQL beside it gives the same table as that SQL."""
 
+from functools import partial
 from importlib import import_module
 
 import pytest
 
 from crosscut.plans.profiling import WAREHOUSE_TABLES
 from tests import awkward_tables
-from tests.helpers import assert_matches_sql, stored_rows, write_tables
+from tests.helpers import assert_matches_sql, check_concurrently, stored_rows, write_tables
 
 
 def _jobs_with_sql():
@@ -33,7 +34,8 @@ def empty_dir(tmp_path_factory, small_dir):
 
 
 @pytest.mark.parametrize(("job", "sql"), list(_jobs_with_sql()))
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, tables, job, sql):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+def test_job_matches_its_sql(spark, small_dir, awkward_dir, empty_dir, job, sql):
+    def check(data_dir: str) -> None:
+        assert_matches_sql(job(spark.newSession(), data_dir), sql, data_dir)
+
+    check_concurrently({data_dir: partial(check, data_dir) for data_dir in (small_dir, awkward_dir, empty_dir)})

@@ -4,7 +4,8 @@ import random
 from collections import defaultdict
 from difflib import SequenceMatcher
 from fractions import Fraction
-from functools import cache
+from functools import cache, partial, wraps
+from inspect import Signature, signature
 from itertools import permutations
 
 import pytest
@@ -13,9 +14,11 @@ from hypothesis import strategies as st
 
 from crosscut.operators.substrings import matches, pairwise, repeats
 from crosscut.operators.substrings.corpus import TaskSizes
+from crosscut.operators.substrings.groups import best_match_in_groups
 from crosscut.operators.substrings.support import longest_by_support
 from crosscut.plans import genes
-from tests.helpers import rows_of, stored_rows
+from crosscut.sources.tables import from_records
+from tests.helpers import check_concurrently, rows_of, stored_rows
 
 # Small enough that a few thousand characters need many tiles, two shuffles, and several passes and blocks.
 CRAMPED = TaskSizes(tile_characters=50, chunk_characters=400, block_bytes=3_000, max_fan_out=40)
@@ -63,7 +66,17 @@ CORPORA = {
     "dominated": dominated_texts(),
 }
 
-with_each_corpus = pytest.mark.parametrize("rows", CORPORA.values(), ids=CORPORA.keys())
+
+def with_each_corpus(test):
+    """Run a test with each of ``CORPORA`` as its argument ``rows``."""
+
+    @wraps(test)
+    def run(**arguments):
+        check_concurrently({name: partial(test, rows=rows, **arguments) for name, rows in CORPORA.items()})
+
+    parameters = [parameter for name, parameter in signature(test).parameters.items() if name != "rows"]
+    run.__signature__ = Signature(parameters)
+    return run
 
 
 @cache
@@ -88,7 +101,7 @@ def holds(rows, owner, text: str) -> bool:
 
 
 def frame(spark, rows):
-    return spark.createDataFrame(rows, "id string, text string")
+    return from_records(spark, rows, "id string, text string")
 
 
 def assert_best_matches(found, rows) -> None:
@@ -167,13 +180,34 @@ def test_approximate_matches_keep_their_guarantee(spark, rows):
 
 @with_each_corpus
 def test_best_match_within_groups(spark, rows):
-    grouped = [(number % 3, *row) for number, row in enumerate(rows)] + [(7, "alone", "AC"), (7, "alone", "ACG")]
-    texts = spark.createDataFrame(grouped, "team int, id string, text string")
-    found = matches.best_match(texts, "team", CRAMPED).select("team", "id", "shared_text", "match_length").collect()
-    for team in (0, 1, 2, 7):
-        assert_best_matches(
-            [row[1:] for row in found if row[0] == team], [row[1:] for row in grouped if row[0] == team]
-        )
+    # One id has far more text than its peers and is in most groups; another has no peer with a text.
+    texts = [*rows, *(("busy", text[::-1] + text[5:]) for _, text in rows), ("alone", "AC"), ("alone", "ACG")]
+    memberships = [(owner, number % 14) for number, (owner, _) in enumerate(rows)]
+    memberships += [*(("busy", group) for group in range(2, 15)), ("alone", 20), ("no text", 20)]
+    found = best_match_in_groups(frame(spark, texts), from_records(spark, memberships, "id string, team int"), CRAMPED)
+    found = found.collect()
+    for group in range(21):
+        members = [row for row in texts if (row[0], group) in memberships]
+        assert_best_matches([row[1:] for row in found if row[0] == group], members)
+
+
+@with_each_corpus
+def test_a_few_arrivals_are_matched_where_the_known_texts_lie(spark, rows):
+    arrivals = [("new", rows[0][1][:40] + "!"), ("newer", rows[0][1][2:40] + "!?"), (rows[3][0], "?!?")]
+    found = matches.matches_after_arrivals(frame(spark, rows), frame(spark, arrivals))
+    before, after = scores(rows), scores(rows + arrivals)
+    lengths = {row.id: max([row.match_length, *before[row.id].values()]) for row in found.collect()}
+    assert lengths == {owner: max(others.values()) for owner, others in after.items()}
+
+
+@with_each_corpus
+def test_frequent_motifs(spark, rows):
+    owners = defaultdict(list)
+    for owner, text in set(rows):
+        for start in range(len(text) - 11):
+            owners[text[start : start + 12]].append(owner)
+    expected = [(motif, len(set(ids)), len(ids)) for motif, ids in owners.items() if len(set(ids)) >= 3]
+    assert sorted(rows_of(repeats.frequent_motifs(frame(spark, rows), 12, 3, CRAMPED))) == sorted(expected)
 
 
 @pytest.mark.parametrize("partners", [1, 3])
@@ -196,7 +230,7 @@ def test_families_of_near_copies_across_many_range_edges(spark, partners):
 def test_probes_match_only_the_collection(spark, rows, every):
     collection = rows[1::every]
     probes = [(str(number), text) for number, (_, text) in enumerate(rows)] + [("empty", "")]
-    found = matches.probe(frame(spark, probes), frame(spark, collection), CRAMPED).drop("match_start")
+    found = matches.probe(frame(spark, probes), frame(spark, collection), sizes=CRAMPED).drop("match_start")
     assert_probes(found.collect(), probes, collection)
 
 
