@@ -15,8 +15,8 @@ from crosscut.streaming.job import replay
 from crosscut.streaming.scoring import TreeScorer
 from crosscut.streaming.substrings import BestMatchTracker
 from crosscut.streaming.tables import CheckedIngest, Corrections, RunningAggregate
+from tests.brute_force import CORPORA, assert_best_matches
 from tests.helpers import bag, stored_rows
-from tests.test_substrings import CORPORA, assert_best_matches
 
 
 @pytest.fixture
