@@ -47,7 +47,7 @@ def select_foreign_keys(
     A column that is itself unique may be included in another counter by chance, so it needs a fitting
     name, and of two columns that point at each other only the better link is kept.
     """
-    counted = materialize(tables.all_cells().groupBy("column_id", "value").count())
+    counted = materialize(tables.value_counts())
     statistics = materialize(_column_statistics(counted).withColumn("column", tables.describe("column_id")))
     dep = statistics.select(F.col("column_id").alias("dep_id"), F.struct("*").alias("dep"))
     ref = statistics.select(F.col("column_id").alias("ref_id"), F.struct("*").alias("ref"))
@@ -73,9 +73,8 @@ def select_foreign_keys(
 def _resolved_rows(counted: DataFrame, column_count: int) -> DataFrame:
     """``(dep_id, ref_id, resolved)``: how many of the dependent's rows hold a value of the referenced."""
     signatures = Signatures(column_count)
-    values = counted.dropna()
     return (
-        values.join(values.groupBy("value").agg(signatures.aggregate().alias("signature")), "value")
+        signatures.attach(counted.dropna())
         .groupBy(F.col("column_id").alias("dep_id"), "signature")
         .agg(F.sum("count").alias("count"))
         .withColumn("ref_id", F.explode(signatures.members()))

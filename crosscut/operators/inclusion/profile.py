@@ -22,9 +22,7 @@ def table_profile(tables: TableSet) -> DataFrame:
 def column_profile(tables: TableSet) -> DataFrame:
     """Counts, extremes in code point order and whether it could be a key, for every column."""
     statistics = (
-        tables.all_cells()
-        .groupBy("column_id", "value")
-        .count()
+        tables.value_counts()
         .groupBy("column_id")
         .agg(
             F.expr("sum(count) FILTER (WHERE value IS NOT NULL) AS value_count"),

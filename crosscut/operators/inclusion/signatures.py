@@ -41,11 +41,23 @@ class Signatures:
         ids = f"sequence(0, {max(self.column_count - 1, 0)})"
         return F.expr(f"filter({ids}, id -> getbit({signature}[id div 64], id % 64) = 1)")
 
+    def contains(self, column_id: str, signature: str = "signature") -> Column:
+        """Whether a signature has an id."""
+        if self.column_count > MAX_BITMAP_COLUMNS:
+            return F.array_contains(signature, F.col(column_id))
+        return F.expr(f"getbit({signature}[{column_id} div 64], {column_id} % 64) = 1")
+
+    def attach(self, distinct_cells: DataFrame) -> DataFrame:
+        """Add its value's ``signature`` to each cell. A value has at most one cell per column, so none is hot."""
+        return distinct_cells.join(self._by_value(distinct_cells), "value")
+
+    def _by_value(self, cells: DataFrame) -> DataFrame:
+        return cells.groupBy("value").agg(self.aggregate().alias("signature"))
+
     def count(self, cells: DataFrame) -> DataFrame:
         """``(columns, value_count)``: how many distinct values occur in exactly these columns."""
         return (
-            cells.groupBy("value")
-            .agg(self.aggregate().alias("signature"))
+            self._by_value(cells)
             .groupBy("signature")
             .agg(F.count("*").alias("value_count"))
             .select(self.members().alias("columns"), "value_count")

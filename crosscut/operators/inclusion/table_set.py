@@ -1,7 +1,7 @@
 """Any number of tables with any schemas, as one DataFrame of text fields."""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -42,24 +42,30 @@ class TableSet:
 
     tables: tuple[Table, ...]
     rows: DataFrame
+    thinned_cells: DataFrame | None = None
 
     @classmethod
-    def from_frames(cls, frames: Mapping[str, DataFrame]) -> "TableSet":
-        """Typed tables, compared by the text of their values. Nested columns are left out."""
-        atomic = {
-            name: [(index, field) for index, field in enumerate(frame.schema) if isinstance(field.dataType, AtomicType)]
-            for name, frame in frames.items()
-        }
-        tables = _number({name: [field.name for _, field in fields] for name, fields in atomic.items() if fields})
-
-        def rows_of(table: Table) -> DataFrame:
-            frame = frames[table.name]
-            texts = [as_text(column_at(frame, index), field.dataType) for index, field in atomic[table.name]]
-            return frame.select(F.lit(table.first_id), F.lit(len(texts)), F.array(*texts))
+    def from_frames(cls, frames: Mapping[str, DataFrame], columnar: Collection[str] = ()) -> "TableSet":
+        """Typed tables, compared by the text of their values. Nested columns are left out.
 
+        Name large Parquet or ORC tables as ``columnar``. ``cells`` then scans them column by column and
+        drops repeated values before turning them into text, which about halves the work.
+        """
+        flat = {name: _atomic_columns(frame) for name, frame in frames.items()}
+        tables = _number({name: frame.columns for name, frame in flat.items() if frame.columns})
         if not tables:
             raise ValueError("There is no column to compare")
-        return cls(tables, reduce(DataFrame.union, map(rows_of, tables)).toDF("first_id", "width", "fields"))
+        rows, cells = [], []
+        for table in tables:
+            frame = flat[table.name].toDF(*(f"column_{column_id}" for column_id in table.column_ids))
+            texts = [as_text(F.col(field.name), field.dataType) for field in frame.schema]
+            layout = F.lit(table.first_id).alias("first_id"), F.lit(len(texts)).alias("width")
+            rows.append(frame.select(*layout, F.array(*texts).alias("fields")))
+            if table.name in columnar:
+                cells += [_distinct_cells(frame, f"column_{column_id}", column_id) for column_id in table.column_ids]
+            else:
+                cells.append(_cells(rows[-1]))
+        return cls(tables, reduce(DataFrame.union, rows), reduce(DataFrame.union, cells))
 
     @classmethod
     def from_lines(cls, headers: DataFrame, lines: DataFrame, separator: str = ";") -> "TableSet":
@@ -110,19 +116,17 @@ class TableSet:
     def column_count(self) -> int:
         return sum(len(table.columns) for table in self.tables)
 
-    def all_cells(self) -> DataFrame:
-        """``(column_id, value)`` for every row and column, nulls included."""
-        return self.rows.selectExpr("first_id", "fields", "explode(sequence(0, width - 1)) AS index").selectExpr(
-            "first_id + index AS column_id", "nullif(get(fields, index), '') AS value"
+    def value_counts(self) -> DataFrame:
+        """``(column_id, value, count)``; empty and missing fields count as the null value."""
+        return (
+            self.rows.selectExpr("first_id", "fields", "explode(sequence(0, width - 1)) AS index")
+            .groupBy(F.expr("first_id + index AS column_id"), F.expr("nullif(get(fields, index), '') AS value"))
+            .count()
         )
 
     def cells(self) -> DataFrame:
-        """``(column_id, value)`` for every value that is neither null nor empty."""
-        return (
-            self.rows.selectExpr("first_id", "width", "posexplode_outer(fields) AS (index, value)")
-            .where("index < width AND value != ''")
-            .selectExpr("first_id + index AS column_id", "value")
-        )
+        """``(column_id, value)``, at least once for every value that is neither null nor empty."""
+        return _cells(self.rows) if self.thinned_cells is None else self.thinned_cells
 
     def columns(self) -> DataFrame:
         """``(column_id, table, position, name)`` for every column."""
@@ -150,6 +154,26 @@ class TableSet:
         return described.selectExpr(*places, "* EXCEPT (dep, ref, dep_id, ref_id)")
 
 
+def _atomic_columns(frame: DataFrame) -> DataFrame:
+    positions = (index for index, field in enumerate(frame.schema) if isinstance(field.dataType, AtomicType))
+    return frame.select([column_at(frame, position) for position in positions])
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    # With a plain explode, Spark would add a filter for empty arrays that splits every line again.
+    return (
+        rows.selectExpr("first_id", "width", "posexplode_outer(fields) AS (index, value)")
+        .where("index < width AND value != ''")
+        .selectExpr("first_id + index AS column_id", "value")
+    )
+
+
+def _distinct_cells(frame: DataFrame, column: str, column_id: int) -> DataFrame:
+    fields = F.array(as_text(F.col(column), frame.schema[column].dataType))
+    values = frame.select(column).distinct()
+    return _cells(values.select(F.lit(column_id), F.lit(1), fields).toDF("first_id", "width", "fields"))
+
+
 def _number(schemas: Mapping[str, Sequence[str]]) -> tuple[Table, ...]:
     tables, next_id = [], 0
     for name in sorted(schemas):

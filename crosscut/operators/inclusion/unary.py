@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crosscut.functions.text import normalize_key
 from crosscut.operators.inclusion.signatures import Signatures, inclusions, overlaps
 from crosscut.operators.inclusion.table_set import TableSet
+from crosscut.operators.joins import broadcast_if_small
 from crosscut.storage import materialize
 
 
@@ -30,6 +31,18 @@ def partial_inclusions(tables: TableSet, min_share: Fraction) -> DataFrame:
     )
 
 
+def counterexamples(tables: TableSet, min_share: Fraction) -> DataFrame:
+    """``(dep_id, ref_id, missing_value, row_count)`` for each value that a partial dependency lacks."""
+    broken = broadcast_if_small(partial_inclusions(tables, min_share).where("shared_values < dep_values"))
+    signatures = Signatures(tables.column_count)
+    return (
+        signatures.attach(tables.value_counts().dropna())
+        .join(broken, F.col("column_id") == F.col("dep_id"))
+        .where(~signatures.contains("ref_id"))
+        .selectExpr("dep_id", "ref_id", "value AS missing_value", "count AS row_count")
+    )
+
+
 def normalized_inclusions(tables: TableSet) -> DataFrame:
     """``(dep_id, ref_id, holds_exactly)`` for the dependencies that hold after ``normalize_key``.
 

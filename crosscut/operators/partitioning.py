@@ -14,7 +14,12 @@ def spread(rows: DataFrame, partitions: int) -> DataFrame:
     return rows.repartition(partitions).withColumn("partition_no", F.spark_partition_id())
 
 
+def split_count(scan: DataFrame) -> int:
+    """The number of tasks among which Spark divides a file scan."""
+    return scan.rdd.getNumPartitions()
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a file scan that has fewer splits than the cluster has cores; a larger one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if split_count(scan) < cores else scan

@@ -10,7 +10,7 @@ from crosscut.operators.components import connected_components
 from crosscut.operators.joins import group_pairs, lookup
 from crosscut.operators.substrings.blocks import Block
 from crosscut.operators.substrings.corpus import DEFAULT_SIZES, Corpus, TaskSizes
-from crosscut.operators.substrings.keys import KEY_BYTES, MAX_WINDOW, motifs_at, openings_near
+from crosscut.operators.substrings.keys import KEY_BYTES, MAX_WINDOW, SuffixCutter, motifs_at, openings_near
 from crosscut.operators.substrings.pairwise import longest_common_substring
 from crosscut.operators.substrings.search import scan_suffixes
 from crosscut.storage import materialize
@@ -22,7 +22,7 @@ def frequent_motifs(texts: DataFrame, length: int, min_ids: int, sizes: TaskSize
     Nearly all substrings are rarer than that. The suffix sort weeds those out, and the rest are counted.
     """
     corpus = Corpus.of(texts.distinct(), F.col("id"), sizes)
-    crowded = scan_suffixes(corpus, lambda block: block.crowds(min_ids), key_bytes=min(length, KEY_BYTES))
+    crowded = scan_suffixes(corpus, lambda block: block.crowds(min_ids), SuffixCutter(min(length, KEY_BYTES)))
     places = crowded.where(F.col("rest") >= length).select("text_no", "start")
     return (
         corpus.at_places(places, partial(motifs_at, length=length), "text_no long, motif string")
@@ -50,7 +50,7 @@ def _match_openings(corpus: Corpus, length: int) -> DataFrame:
     if length < 2:
         raise ValueError("The least length of a match must be 2 or more")
     window = max(1, min(length - KEY_BYTES + 1, MAX_WINDOW))
-    seeds = scan_suffixes(corpus, Block.ties, window, min(length - window, KEY_BYTES))
+    seeds = scan_suffixes(corpus, Block.ties, SuffixCutter(min(length - window, KEY_BYTES), window))
     openings = corpus.at_places(
         seeds.select("text_no", "start", "depth", "rest"),
         partial(openings_near, length=length, window=window),
@@ -71,7 +71,7 @@ def threshold_pairs(texts: DataFrame, min_length: int, sizes: TaskSizes = DEFAUL
         .distinct()
         .join(corpus.texts.selectExpr("text_no AS left", "text AS left_text"), "left")
         .join(corpus.texts.selectExpr("text_no AS right", "text AS right_text"), "right")
-        .repartition(corpus.tasks, "left", "right")
+        .repartition(corpus.tasks)
         .select("left", "right", F.length(longest_common_substring("left_text", "right_text")).alias("length"))
     )
     across_texts = (

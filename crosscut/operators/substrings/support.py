@@ -13,6 +13,7 @@ from crosscut.functions.numbers import number_array
 from crosscut.functions.text import fingerprint
 from crosscut.operators.substrings.blocks import MATCH, SEED, Block
 from crosscut.operators.substrings.corpus import DEFAULT_SIZES, Corpus, TaskSizes
+from crosscut.operators.substrings.keys import SuffixCutter
 from crosscut.operators.substrings.search import Search, pile_up
 
 
@@ -26,7 +27,7 @@ def longest_by_support(texts: DataFrame, supports: Sequence[int], sizes: TaskSiz
     corpus = Corpus.of(enough_copies, F.col("id"), sizes)
     search, find = Search(corpus, reach=supports[-1]), partial(_deepest_runs, supports=supports)
 
-    found, all_seeds = search.first_pass(find)
+    found, all_seeds = search.first_pass(find, SuffixCutter())
     seeds = all_seeds
     while seeds.size and (step := search.next_step(seeds)):
         # Each answer now lies within one step of a known depth, so all seeds go on from those few depths.

@@ -9,13 +9,15 @@ from crosscut.operators.inclusion import foreign_keys, profile, sketches, unary
 from crosscut.operators.inclusion.composite import composite_inclusions
 from crosscut.operators.inclusion.conditional import conditional_inclusions
 from crosscut.operators.inclusion.table_set import TableSet
-from crosscut.operators.partitioning import use_all_cores
+from crosscut.operators.partitioning import split_count, use_all_cores
 from crosscut.sources.lines import original_name, restore_files, search_folder, with_original_names
 from crosscut.sources.tables import load_table
 from crosscut.storage import new_folder
 
 WAREHOUSE_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem")
 
+NEARLY_ALL = Fraction(9, 10)
+
 PLACES = ("dep_file", "dep_position", "ref_file", "ref_position")
 NAMED_PLACES = ("dep_file", "dep_position", "dep_column", "ref_file", "ref_position", "ref_column")
 
@@ -65,7 +67,8 @@ def folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ind_discover_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inclusion dependency between single columns of the warehouse, whatever their types."""
-    tables = TableSet.from_frames({name: use_all_cores(load_table(spark, data_dir, name)) for name in WAREHOUSE_TABLES})
+    frames = {name: load_table(spark, data_dir, name) for name in WAREHOUSE_TABLES}
+    tables = TableSet.from_frames(frames, columnar=[name for name in frames if split_count(frames[name]) > 1])
     return tables.locate(unary.exact_inclusions(tables)).select("dep_table", "dep_column", "ref_table", "ref_column")
 
 
@@ -78,10 +81,16 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def ind_partial(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dependencies that hold for nine tenths of a column's values, so that dirty foreign keys show too."""
     tables = _export(spark, data_dir)
-    found = unary.partial_inclusions(tables, Fraction(9, 10))
+    found = unary.partial_inclusions(tables, NEARLY_ALL)
     return in_files(tables, found).select(*PLACES, "dep_values", "shared_values", "containment")
 
 
+def ind_counterexamples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that keep a dependency of ``ind_partial`` from holding in full: the list to clean up."""
+    tables = _export(spark, data_dir)
+    return in_files(tables, unary.counterexamples(tables, NEARLY_ALL)).select(*PLACES, "missing_value", "row_count")
+
+
 def ind_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dependencies that hold once padding, letter case and leading zeros are ignored."""
     tables = _export(spark, data_dir)

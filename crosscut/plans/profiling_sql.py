@@ -73,6 +73,14 @@ SELECT {_PLACES}, dep_values, shared_values, shared_values / dep_values AS conta
 FROM {_overlaps()} WHERE 10 * shared_values >= 9 * dep_values
 """
 
+IND_COUNTEREXAMPLES = f"""
+WITH {_EXPORT}
+SELECT {_PLACES}, dep.v AS missing_value, count(*) AS row_count
+FROM {_overlaps()} JOIN cells dep ON dep.file_name = dep_file AND dep.place = dep_position
+     ANTI JOIN cells ref ON ref.file_name = ref_file AND ref.place = ref_position AND ref.v = dep.v
+WHERE 10 * shared_values >= 9 * dep_values AND dep.v IS NOT NULL GROUP BY ALL
+"""
+
 _NORMALIZED = r"""regexp_replace(
     translate(trim(v, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '^0*([0-9]+)$', '\1')"""
 

@@ -27,6 +27,12 @@ SENIORS = "SELECT * FROM employee WHERE age > 95"
 WATCHED_NAMES = ("Orveth", "Kaluna", "Dresmi")
 WATCHED_COMPANIES = ("Quorvane Works", "Belmarix Labs")
 
+# The fixed wording of labels and greetings, and the tags that a widened row carries.
+NUMBER_LABEL = "This is a number: "
+GREETING = " says hello"
+COMPLIMENT = " is cute"
+ROW_TAGS = {"tag": "nonce", "factor": 3.1415, "flag": True}
+
 
 class Person(NamedTuple):
     name: str
@@ -58,12 +64,25 @@ def employee_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_staff_files(spark, restore_staff_files(spark, data_dir), new_folder(spark, "staff-load"))
 
 
-def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The types that each delivered file's columns really have, to see which files break the schema."""
+def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = load_table(spark, data_dir, "employee_lines")
     first_lines = delivered.groupBy("file_name").agg(F.min("line_no").alias("first_line_no"))
     placed = lookup(use_all_cores(delivered), first_lines, "file_name")
-    return delimited.infer_types(placed.withColumn("is_header", F.expr("line_no = first_line_no")))
+    return placed.withColumn("is_header", F.col("line_no") == F.col("first_line_no"))
+
+
+def employee_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the lines of each delivered file are rejected, how often and with an example, to tell its sender."""
+    checked = delimited.check_lines(_delivered_lines(spark, data_dir), STAFF_SCHEMA)
+    rejected = delimited.split_by_status(checked).rejected
+    return rejected.groupBy("file_name", "problem").agg(
+        F.count("*").alias("line_count"), F.min("line").alias("example")
+    )
+
+
+def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The types that each delivered file's columns really have, to see which files break the schema."""
+    return delimited.infer_types(_delivered_lines(spark, data_dir))
 
 
 def formats_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +144,7 @@ def records_as_table(spark: SparkSession, data_dir: str, people: Iterable[Person
 
 def widen_with_constants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's name beside fixed tags, and the age as text and on another scale."""
-    employees = with_constants(_employees(spark, data_dir), tag="nonce", factor=3.1415, flag=True)
+    employees = with_constants(_employees(spark, data_dir), **ROW_TAGS)
     return employees.select(
         F.col("name").alias("employee"),
         "tag",
@@ -139,7 +158,7 @@ def widen_with_constants(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of one numbered label per employee, those that contain the digit 1."""
     numbers = spark.range(_employees(spark, data_dir).count()).toDF("number")
-    labels = numbers.withColumn("sentence", sentence("This is a number: ", F.col("number")))
+    labels = numbers.withColumn("sentence", sentence(NUMBER_LABEL, F.col("number")))
     return labels.where(F.col("sentence").contains("1"))
 
 
@@ -148,8 +167,8 @@ def record_greetings(spark: SparkSession, data_dir: str) -> DataFrame:
     person, pet = F.col("person"), F.col("pet")
     return load_table(spark, data_dir, "pet_owners").select(
         "record_id",
-        F.when(person.isNotNull(), sentence(person["name"], " says hello")).alias("greeting"),
-        F.concat(describe_record(pet, "Pet", ["name", "age"]), F.lit(" is cute")).alias("compliment"),
+        F.when(person.isNotNull(), sentence(person["name"], GREETING)).alias("greeting"),
+        F.concat(describe_record(pet, "Pet", ["name", "age"]), F.lit(COMPLIMENT)).alias("compliment"),
     )
 
 

@@ -6,7 +6,7 @@ _PAID = "(SELECT * FROM employees WHERE NOT isnan(salary))"
 
 _SPLIT_LINES = f"""
 split_lines AS (
-    SELECT file_name, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header, {fields("line", ",")} AS f
+    SELECT *, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header, {fields("line", ",")} AS f
     FROM employee_lines
     QUALIFY is_header OR trim(line, ' ') != ''
 )"""
@@ -25,6 +25,16 @@ SELECT f[1] AS name, TRY_CAST(f[2] AS INTEGER) AS age, TRY_CAST(f[3] AS DOUBLE)
 FROM checked_lines WHERE accepted
 """
 
+EMPLOYEE_REJECTIONS = f"""
+WITH {CHECKED_LINES}
+SELECT file_name,
+       CASE WHEN len(f) != 4 THEN 'wrong number of fields'
+            WHEN f[2] IS NOT NULL AND {integer("f[2]")} IS NULL THEN 'invalid age'
+            ELSE 'invalid salary' END AS problem,
+       count(*) AS line_count, min(line) AS example
+FROM checked_lines WHERE NOT accepted AND NOT is_header GROUP BY ALL
+"""
+
 CSV_INFER_TYPES = f"""
 WITH {_SPLIT_LINES},
 header AS (

@@ -1,8 +1,6 @@
 """Comma-separated files: headerless ones read as text, and delivered ones checked against a schema."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,26 +47,26 @@ def check_lines(lines: DataFrame, schema: T.StructType | str, separator: str = "
     """Parse ``(file_name, line, is_header)`` by position and give each non-blank line a ``status``.
 
     A data line is ``accepted`` if it has one field per column of ``schema`` and each is empty or fits its
-    type. It then fills those columns; a ``rejected`` or ``header`` line keeps its raw ``line`` instead.
+    type. It then fills those columns. A ``header`` keeps its raw ``line`` instead, and so does a
+    ``rejected`` line, along with its first ``problem``.
     """
     columns = as_struct(schema).fields
     fields = F.col("fields")
     texts = [empty_to_null(F.get(fields, position)) for position in range(len(columns))]
     values = [parse_as(text, column.dataType) for text, column in zip(texts, columns)]
-    fits = [text.isNull() | value.isNotNull() for text, value in zip(texts, values)]
-    status = (
-        F.when(F.col("is_header"), "header")
-        .when(reduce(and_, fits, F.size(fields) == len(columns)), "accepted")
-        .otherwise("rejected")
-    )
+    problem = F.when(F.size(fields) != len(columns), "wrong number of fields")
+    for text, value, column in zip(texts, values, columns):
+        problem = problem.when(text.isNotNull() & value.isNull(), f"invalid {column.name}")
     accepted = F.col("status") == "accepted"
     return (
         lines.where(F.col("is_header") | ~is_blank(F.col("line")))
         .withColumn("fields", split_fields(F.col("line"), separator))
-        .withColumn("status", status)
+        .withColumn("problem", F.when(~F.col("is_header"), problem))
+        .withColumn("status", F.expr("IF(is_header, 'header', IF(problem IS NULL, 'accepted', 'rejected'))"))
         .select(
             "file_name",
             F.when(~accepted, F.col("line")).alias("line"),
+            "problem",
             *(F.when(accepted, value).alias(column.name) for value, column in zip(values, columns)),
             "status",
         )
@@ -76,10 +74,10 @@ def check_lines(lines: DataFrame, schema: T.StructType | str, separator: str = "
 
 
 def split_by_status(checked: DataFrame) -> Screened:
-    """The typed rows and the rejected ``(file_name, line)`` of a ``check_lines`` result."""
+    """The typed rows and the rejected ``(file_name, line, problem)`` of a ``check_lines`` result."""
     return Screened(
-        accepted=checked.where("status = 'accepted'").drop("file_name", "line", "status"),
-        rejected=checked.where("status = 'rejected'").select("file_name", "line"),
+        accepted=checked.where("status = 'accepted'").drop("file_name", "line", "problem", "status"),
+        rejected=checked.where("status = 'rejected'").select("file_name", "line", "problem"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from crosscut import storage
+from crosscut.operators.partitioning import split_count
 
 
 class StreamJob(ABC):
@@ -51,5 +52,5 @@ def in_batches(spark: SparkSession, folder: str, batches: int) -> DataStreamRead
 
 def replay(scan: DataFrame, folder: str, batches: int) -> DataFrame:
     """Copy a table to the new ``folder`` and stream it from there in ``batches``, as for a backfill."""
-    scan.repartition(batches * max(1, math.ceil(scan.rdd.getNumPartitions() / batches))).write.parquet(folder)
+    scan.repartition(batches * max(1, math.ceil(split_count(scan) / batches))).write.parquet(folder)
     return in_batches(scan.sparkSession, folder, batches).schema(scan.schema).parquet(folder)

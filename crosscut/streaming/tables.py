@@ -32,7 +32,7 @@ class CheckedIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """All lines so far, as ``check_lines`` gives them."""
-        schema = f"file_name string, line string, {self.schema}, status string"
+        schema = f"file_name string, line string, problem string, {self.schema}, status string"
         return self.spark.read.schema(schema).parquet(f"{self.folder}/lines")
 
 

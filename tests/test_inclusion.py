@@ -55,7 +55,8 @@ def test_a_missing_folder_has_no_tables(spark, tmp_path):
     assert profiling.inventory_of_folder(spark, f"{tmp_path}/missing").isEmpty()
 
 
-def test_typed_values_compare_by_their_text(spark):
+@pytest.mark.parametrize("columnar", [[], ["typed", "texts"]])
+def test_typed_values_compare_by_their_text(spark, columnar):
     typed = from_records(
         spark,
         [(1, 1.0, 1e7, datetime(2024, 1, 2, 3, 4, 5, 600_000), [1])],
@@ -64,7 +65,9 @@ def test_typed_values_compare_by_their_text(spark):
     texts = from_records(
         spark, [("1", "1.0", "10000000.0", "2024-01-02 03:04:05.6")], "a string, b string, c string, d string"
     )
-    tables = TableSet.from_frames({"typed": typed, "texts": texts})
+    blanks = from_records(spark, [("", "", None, None)], texts.schema)
+    tables = TableSet.from_frames({"typed": typed, "texts": texts.union(blanks)}, columnar)
+    assert unary.exact_inclusions(tables).count() == 8
     found = (
         tables.locate(unary.exact_inclusions(tables)).where("dep_table = 'typed'").select("dep_column", "ref_column")
     )

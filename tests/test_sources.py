@@ -61,7 +61,8 @@ def test_a_load_keeps_rejected_lines_with_their_file(spark, tmp_path):
         lines.marked_lines(lines.scan_folder(spark, str(tmp_path))), "name string, age int", f"{tmp_path}/out"
     )
     assert bag(loaded.accepted) == bag([("Ada", 7), ("Bo, Jr.", None)])
-    assert bag(loaded.rejected) == bag([("a.csv", "Name,Age"), ("a.csv", "Cy,7.0"), ("a.csv", "Di")])
+    problems = {"Name,Age": "invalid age", "Cy,7.0": "invalid age", "Di": "wrong number of fields"}
+    assert bag(loaded.rejected) == bag(("a.csv", *problem) for problem in problems.items())
 
 
 def test_only_the_first_line_of_a_split_file_is_its_header(spark, tmp_path):

@@ -56,7 +56,7 @@ def test_ingest(spark, tmp_path, folder):
         lines = CheckedIngest(spark, folder, "name string, age int").catch_up(spark.readStream.text(str(inbox)))
         lose_last_commit(folder)
     accepted, rejected = split_by_status(lines)
-    assert bag(accepted) == {("Ada", 1): 2} and bag(rejected) == {("a.csv", "Bad,x"): 1}
+    assert bag(accepted) == {("Ada", 1): 2} and bag(rejected) == {("a.csv", "Bad,x", "invalid age"): 1}
 
 
 def test_a_late_row_never_replaces_a_newer_one(spark, folder, deliver):
