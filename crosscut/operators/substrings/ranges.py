@@ -35,8 +35,9 @@ def read_in_order(
     ], corpus: Corpus
 ) -> DataFrame:
     """The findings of ``read`` in each range of about ``count`` suffixes that take ``size`` bytes in all."""
-    ranges = math.ceil(size / corpus.sizes.block_bytes)
-    ranges = math.ceil(ranges / corpus.tasks) * corpus.tasks if ranges > 1 else 1
+    blocks = math.ceil(size / corpus.sizes.block_bytes) or 1
+    tasks = min(corpus.tasks, 4 * blocks) if blocks > 1 else 1
+    ranges = math.ceil(blocks / tasks) * tasks
     # With too many ranges a pack would hold few suffixes, so those are reached in two shuffles.
     fan_out = ranges if ranges <= corpus.sizes.max_fan_out else math.ceil(math.sqrt(ranges))
 
@@ -50,8 +51,7 @@ def read_in_order(
     packs = source(partial(_pack, cuts=cuts), 1)
     if fan_out < ranges:
         packs = _subdivide(packs, sample(cuts, ranges), fan_out)
-    by_range = packs.repartitionById(min(ranges, corpus.tasks), "range").groupBy("range")
-    return by_range.applyInArrow(sort_and_read, FINDINGS)
+    return packs.repartitionById(tasks, "range").groupBy("range").applyInArrow(sort_and_read, FINDINGS)
 
 
 def _subdivide(packs: DataFrame, sample: DataFrame, parts: int) -> DataFrame:
