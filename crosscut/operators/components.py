@@ -5,15 +5,14 @@ of the same name merge. That shrinks any graph, a long chain included, by a cons
 no more than a ``min`` that combines in the map tasks.
 """
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosscut.operators.joins import lookup
-from crosscut.storage import materialize, materialize_measured
+from crosscut.sources.tables import store_table
+from crosscut.storage import materialize, new_folder
 
 # The last steps of a contraction are all overhead, so a graph this small is finished by one task.
 MAX_LOCAL_EDGES = 200_000
@@ -24,35 +23,40 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
 
     A node without neighbours is given as an edge to itself.
     """
-    edges = edges.toDF("left", "right")
-    renamings = []
-    for step in count():
-        ordered = edges.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-        edges, measured = materialize_measured(ordered.distinct(), links=F.expr("count_if(left != right)"))
-        if not renamings:
-            nodes = edges.selectExpr("explode(array(left, right)) AS node").distinct()
-        edges = edges.where("left != right")
-        if measured["links"] <= max_local_edges:
-            renamings.append(edges.groupBy().applyInArrow(_merge_locally, edges.toDF("node", "name").schema))
-            break
-        names = materialize(
-            edges.selectExpr("stack(4, left, left, left, right, right, left, right, right) AS (node, name)")
+    edges = _stored(edges.toDF("left", "right"))
+    nodes = edges.selectExpr("explode(array(left, right)) AS node").distinct().withColumn("name", F.col("node"))
+    labels = materialize(_labels(nodes, edges.where("left != right"), max_local_edges, step=0))
+    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(labels, components, "label").select("node", "component", "size")
+
+
+def _stored(edges: DataFrame) -> DataFrame:
+    """The distinct edges as a table. A checkpoint would keep a size estimate that every step raises to a power."""
+    ordered = edges.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
+    return store_table(ordered.distinct(), new_folder(edges.sparkSession, "edges"))
+
+
+def _labels(names: DataFrame, links: DataFrame, max_local_edges: int, step: int) -> DataFrame:
+    """``(node, label)`` for ``(node, name)`` rows, with equal labels where ``links`` connect the names."""
+    if links.count() <= max_local_edges:
+        merged = links.groupBy().applyInArrow(_merge_locally, links.toDF("node", "name").schema)
+        linked = merged.select("node", _own_label(step + 1))
+    else:
+        lowest = materialize(
+            links.selectExpr("stack(4, left, left, left, right, right, left, right, right) AS (node, name)")
             .groupBy("node")
             .agg(F.min(F.struct(F.xxhash64("name", F.lit(step)), "name"))["name"].alias("name"))
         )
-        renamings.append(names)
         for end in ("left", "right"):
-            edges = lookup(edges, names.toDF(end, "name"), end).withColumn(end, F.col("name")).drop("name")
+            links = lookup(links, lowest.toDF(end, "name"), end).withColumn(end, F.col("name")).drop("name")
+        linked = materialize(_labels(lowest, _stored(links.where("left != right")), max_local_edges, step + 1))
+    labelled = lookup(names, linked.toDF("name", "label"), "name", "left")
+    return labelled.select("node", F.ifnull("label", _own_label(step)).alias("label"))
 
-    # A name that drops out of one step may be reused in a later one, so a label also holds its step.
-    labels = renamings.pop().selectExpr("node", f"named_struct('step', {step}, 'name', name) AS label")
-    for earlier, names in reversed(list(enumerate([nodes.withColumn("name", F.col("node")), *renamings], -1))):
-        labels = lookup(names, labels.toDF("name", "label"), "name", "left").selectExpr(
-            "node", f"ifnull(label, named_struct('step', {earlier}, 'name', name)) AS label"
-        )
-    labels = materialize(labels)
-    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(labels, components, "label").select("node", "component", "size")
+
+def _own_label(step: int) -> Column:
+    """A name that drops out in one step may come to stand for other nodes in a later one."""
+    return F.struct(F.lit(step).alias("step"), "name")
 
 
 def _merge_locally(edges: pa.Table) -> pa.Table:

@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, FractionalType
 
 from crosscut import storage
 from crosscut.functions.columns import column_at
@@ -169,9 +169,13 @@ def _cells(rows: DataFrame) -> DataFrame:
 
 
 def _distinct_cells(frame: DataFrame, column: str, column_id: int) -> DataFrame:
-    fields = F.array(as_text(F.col(column), frame.schema[column].dataType))
-    values = frame.select(column).distinct()
-    return _cells(values.select(F.lit(column_id), F.lit(1), fields).toDF("first_id", "width", "fields"))
+    value, data_type = F.col(column), frame.schema[column].dataType
+    text = as_text(value, data_type)
+    # 0.0 and -0.0 are one value to ``distinct``, but two texts.
+    zero = F.when(value == 0, text) if isinstance(data_type, FractionalType) else F.lit(None)
+    values = frame.select(value, zero.cast("string").alias("zero")).distinct()
+    rows = values.select(F.lit(column_id), F.lit(1), F.array(F.coalesce("zero", text)))
+    return _cells(rows.toDF("first_id", "width", "fields"))
 
 
 def _number(schemas: Mapping[str, Sequence[str]]) -> tuple[Table, ...]:

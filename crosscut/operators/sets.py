@@ -27,7 +27,7 @@ def subsets(rows: DataFrame) -> DataFrame:
     )
     holders = members.selectExpr("set AS superset", "element")
     candidates = lookup(
-        sets.join(holders, "element").where("set != superset"),
+        lookup(holders, sets, "element").where("set != superset"),
         sets.selectExpr("set AS superset", "size AS superset_size"),
         "superset",
     )

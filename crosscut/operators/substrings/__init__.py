@@ -4,10 +4,11 @@ Texts are compared whole, case-sensitively and by code point. Except in ``pairwi
 the input, no two texts are ever compared: in sorted order a suffix has most in common with its
 neighbours (Manber and Myers, *Suffix Arrays*, 1993), so the searches are distributed sorts.
 
+The operators are in ``matches``, ``groups``, ``repeats``, ``support`` and ``pairwise``. They build on:
+
 * ``corpus``: the numbered texts, and access to places in them.
-* ``keys``: the sort keys of suffixes.
-* ``ranges``: the sort itself.
-* ``blocks``: what a task reads off its stretch of a sorted order.
-* ``search``: the passes that follow long matches to their end.
-* ``matches``, ``groups``, ``repeats`` and ``support``: the operators.
+* ``keys`` and ``prefixes``: making and comparing the sort keys of suffixes.
+* ``ranges``: the distributed sort.
+* ``blocks``: what a task reads off its stretch of the sorted order.
+* ``search`` and ``nearest``: the passes that follow long matches to their end.
 """

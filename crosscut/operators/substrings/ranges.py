@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosscut.operators.substrings.blocks import FINDINGS, Block, KeyFormat
+from crosscut.operators.substrings.blocks import FINDINGS, Block
 from crosscut.operators.substrings.corpus import Corpus
+from crosscut.operators.substrings.prefixes import KeyFormat
 from crosscut.storage import materialize
 
 PACKS = "range int, suffixes binary"

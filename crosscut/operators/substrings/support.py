@@ -31,7 +31,7 @@ def longest_by_support(texts: DataFrame, supports: Sequence[int], sizes: TaskSiz
     seeds = all_seeds
     while seeds.size and (step := search.next_step(seeds)):
         # Each answer now lies within one step of a known depth, so all seeds go on from those few depths.
-        reached = search.later_pass(seeds, step, find).groupBy("partner_no").agg(F.max("depth").alias("depth"))
+        reached = search.later_pass(seeds, step, find).groupBy("min_support").agg(F.max("depth").alias("depth"))
         depths = reached.agg(F.collect_set("depth")).scalar()
         resumed = (
             all_seeds.rows.withColumn("known", F.explode(depths))
@@ -43,7 +43,7 @@ def longest_by_support(texts: DataFrame, supports: Sequence[int], sizes: TaskSiz
         found = found.unionByName(search.later_pass(seeds, None, find))
 
     best = (
-        found.groupBy(F.col("partner_no").alias("min_support"))
+        found.groupBy("min_support")
         .agg(F.max(F.struct("depth", "text_no", "start")).alias("match"))
         .select("min_support", "match.*")
     )
@@ -59,7 +59,7 @@ def longest_by_support(texts: DataFrame, supports: Sequence[int], sizes: TaskSiz
 
 
 def _deepest_runs(block: Block, supports: Sequence[int]) -> pa.Table:
-    """For each support, a MATCH for the deepest run with that many holders; ``partner_no`` is the support."""
+    """For each support, a MATCH for the deepest run with that many holders."""
     holders = block.suffixes["holder"].combine_chunks().dictionary_encode().indices.to_numpy()
     by_holder = np.sort(holders.astype(np.int64) << 32 | block.index) & 0xFFFFFFFF
     same_holder_at = np.full(len(holders), -1)
@@ -79,5 +79,4 @@ def _deepest_runs(block: Block, supports: Sequence[int]) -> pa.Table:
             depth = depths[deep_enough - 1]
             results.append((widest_run(depth)[1], depth, support))
     rows, depth, support = np.array(results, np.int64).reshape(-1, 3).T
-    matches = block.findings(MATCH, rows, depth)
-    return matches.set_column(matches.schema.get_field_index("partner_no"), "partner_no", pa.array(support))
+    return block.findings(MATCH, rows, depth, min_support=support)

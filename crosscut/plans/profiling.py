@@ -9,6 +9,7 @@ from crosscut.operators.inclusion import foreign_keys, profile, sketches, unary
 from crosscut.operators.inclusion.composite import composite_inclusions
 from crosscut.operators.inclusion.conditional import conditional_inclusions
 from crosscut.operators.inclusion.table_set import TableSet
+from crosscut.operators.joins import keep_known
 from crosscut.operators.partitioning import split_count, use_all_cores
 from crosscut.sources.lines import original_name, restore_files, search_folder, with_original_names
 from crosscut.sources.tables import load_table
@@ -38,8 +39,9 @@ def _export(spark: SparkSession, data_dir: str) -> TableSet:
 
 
 def _restored_export(spark: SparkSession, data_dir: str) -> str:
-    folder = new_folder(spark, "export")
-    restore_files(load_table(spark, data_dir, "export_lines"), folder, export_headers(spark, data_dir))
+    folder, headers = new_folder(spark, "export"), export_headers(spark, data_dir)
+    lines = keep_known(load_table(spark, data_dir, "export_lines"), "file_name", headers.select("file_name"))
+    restore_files(lines, folder, headers)
     return folder
 
 

@@ -50,6 +50,7 @@ def _export(draw: random.Random) -> dict[str, list[tuple]]:
         *([_delimited(draw, ";", keys[:size] + notes[:size]) for _ in range(12)] for size in range(1, 6)),
     ]
     lines = [(name, no, line) for name, content in zip(FILE_NAMES, contents) for no, line in enumerate(content, 2)]
+    lines += [("unlisted.csv", line_no, "1") for line_no in (2, 3)]
     return {"export_files": list(zip(FILE_NAMES, headers)), "export_lines": lines}
 
 
