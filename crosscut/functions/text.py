@@ -6,6 +6,9 @@ from pyspark.sql import types as T
 
 FINGERPRINT_BYTES = 16
 
+# A number format with room for the fraction digits of the smallest double.
+_ALL_DIGITS = "0.0" + "#" * 339
+
 
 def sentence(*parts: str | Column) -> Column:
     """Literal text and values joined into one string; a null value is written as the word ``null``."""
@@ -30,16 +33,8 @@ def as_text(value: Column, data_type: T.DataType) -> Column:
     text = value.cast("string")
     if not isinstance(data_type, (T.FloatType, T.DoubleType)):
         return text
-    return F.when(text.contains("E"), _expand_exponent(text)).otherwise(text)
-
-
-def _expand_exponent(scientific: Column) -> Column:
-    digits = F.regexp_replace(scientific, r"-|\.|0*E.*", "")
-    whole_digits = F.substring_index(scientific, "E", -1).try_cast("int") + 1
-    zero = F.lit("0")
-    padded = F.concat(F.repeat(zero, 1 - whole_digits), digits, F.repeat(zero, whole_digits + 1 - F.length(digits)))
-    unsigned = F.overlay(padded, F.lit("."), F.greatest(whole_digits, F.lit(1)) + 1, 0)
-    return F.concat(F.regexp_extract(scientific, "^-?", 0), unsigned)
+    expanded = F.call_function("format_number", text.cast("double"), F.lit(_ALL_DIGITS))
+    return F.when(text.contains("E"), expanded).otherwise(text)
 
 
 def normalize_key(value: Column) -> Column:

@@ -1,14 +1,15 @@
 """Any number of tables with any schemas, as one DataFrame of text fields."""
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, FractionalType
+from pyspark.sql.types import AtomicType, DataType, FractionalType
 
 from crosscut import storage
 from crosscut.functions.columns import column_at
@@ -20,6 +21,8 @@ from crosscut.sources.tables import from_records
 # Schemas are planned with and sent to every task, so their size is checked.
 MAX_COLUMNS = 100_000
 
+_ROW_COLUMNS = ("first_id", "width", "fields")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -37,35 +40,28 @@ class TableSet:
     """Tables whose columns are numbered consecutively, in order of table name and position.
 
     ``rows`` has ``first_id`` and ``width`` to tell the row's table, and the row's ``fields`` as an array
-    of text, which may be shorter or longer than the width.
+    of text, which may be shorter or longer than the width. ``distinct_values``, if given, has each column's
+    values once, as rows of width 1.
     """
 
     tables: tuple[Table, ...]
     rows: DataFrame
-    thinned_cells: DataFrame | None = None
+    distinct_values: DataFrame | None = None
 
     @classmethod
-    def from_frames(cls, frames: Mapping[str, DataFrame], columnar: Collection[str] = ()) -> "TableSet":
+    def from_frames(cls, frames: Mapping[str, DataFrame], columnar: bool = False) -> "TableSet":
         """Typed tables, compared by the text of their values. Nested columns are left out.
 
-        Name large Parquet or ORC tables as ``columnar``. ``cells`` then scans them column by column and
+        Say so if they are ``columnar``, like Parquet or ORC. ``cells`` then scans them column by column and
         drops repeated values before turning them into text, which about halves the work.
         """
         flat = {name: _atomic_columns(frame) for name, frame in frames.items()}
         tables = _number({name: frame.columns for name, frame in flat.items() if frame.columns})
         if not tables:
             raise ValueError("There is no column to compare")
-        rows, cells = [], []
-        for table in tables:
-            frame = flat[table.name].toDF(*(f"column_{column_id}" for column_id in table.column_ids))
-            texts = [as_text(F.col(field.name), field.dataType) for field in frame.schema]
-            layout = F.lit(table.first_id).alias("first_id"), F.lit(len(texts)).alias("width")
-            rows.append(frame.select(*layout, F.array(*texts).alias("fields")))
-            if table.name in columnar:
-                cells += [_distinct_cells(frame, f"column_{column_id}", column_id) for column_id in table.column_ids]
-            else:
-                cells.append(_cells(rows[-1]))
-        return cls(tables, reduce(DataFrame.union, rows), reduce(DataFrame.union, cells))
+        numbered = [flat[table.name].toDF(*map(str, table.column_ids)) for table in tables]
+        rows = reduce(DataFrame.union, map(_text_rows, numbered))
+        return cls(tables, rows, _distinct_values(numbered) if columnar else None)
 
     @classmethod
     def from_lines(cls, headers: DataFrame, lines: DataFrame, separator: str = ";") -> "TableSet":
@@ -126,7 +122,13 @@ class TableSet:
 
     def cells(self) -> DataFrame:
         """``(column_id, value)``, at least once for every value that is neither null nor empty."""
-        return _cells(self.rows) if self.thinned_cells is None else self.thinned_cells
+        rows = self.rows if self.distinct_values is None else self.distinct_values
+        # With a plain explode, Spark would add a filter for empty arrays that splits every line again.
+        return (
+            rows.selectExpr("first_id", "width", "posexplode_outer(fields) AS (index, value)")
+            .where("index < width AND value != ''")
+            .selectExpr("first_id + index AS column_id", "value")
+        )
 
     def columns(self) -> DataFrame:
         """``(column_id, table, position, name)`` for every column."""
@@ -159,23 +161,26 @@ def _atomic_columns(frame: DataFrame) -> DataFrame:
     return frame.select([column_at(frame, position) for position in positions])
 
 
-def _cells(rows: DataFrame) -> DataFrame:
-    # With a plain explode, Spark would add a filter for empty arrays that splits every line again.
-    return (
-        rows.selectExpr("first_id", "width", "posexplode_outer(fields) AS (index, value)")
-        .where("index < width AND value != ''")
-        .selectExpr("first_id + index AS column_id", "value")
-    )
+def _text_rows(frame: DataFrame) -> DataFrame:
+    """The ``rows`` of a table whose columns are named by their ids."""
+    texts = [as_text(F.col(field.name), field.dataType) for field in frame.schema]
+    return frame.select(F.lit(int(frame.columns[0])), F.lit(len(texts)), F.array(*texts)).toDF(*_ROW_COLUMNS)
+
+
+def _distinct_values(frames: list[DataFrame]) -> DataFrame:
+    """The ``distinct_values`` of such tables; columns of the same type share a shuffle."""
+    by_type = defaultdict(list)
+    for frame in frames:
+        for field in frame.schema:
+            by_type[field.dataType].append(frame.selectExpr(f"{field.name} AS first_id", f"`{field.name}` AS value"))
 
+    def of_type(data_type: DataType) -> DataFrame:
+        # 0.0 and -0.0 are one value to ``distinct``, but two texts.
+        zero = "IF(value = 0, string(value), NULL)" if isinstance(data_type, FractionalType) else "NULL"
+        values = reduce(DataFrame.union, by_type[data_type]).withColumn("zero", F.expr(zero)).distinct()
+        return values.select("first_id", F.lit(1), F.array(F.coalesce("zero", as_text(F.col("value"), data_type))))
 
-def _distinct_cells(frame: DataFrame, column: str, column_id: int) -> DataFrame:
-    value, data_type = F.col(column), frame.schema[column].dataType
-    text = as_text(value, data_type)
-    # 0.0 and -0.0 are one value to ``distinct``, but two texts.
-    zero = F.when(value == 0, text) if isinstance(data_type, FractionalType) else F.lit(None)
-    values = frame.select(value, zero.cast("string").alias("zero")).distinct()
-    rows = values.select(F.lit(column_id), F.lit(1), F.array(F.coalesce("zero", text)))
-    return _cells(rows.toDF("first_id", "width", "fields"))
+    return reduce(DataFrame.union, map(of_type, by_type)).toDF(*_ROW_COLUMNS)
 
 
 def _number(schemas: Mapping[str, Sequence[str]]) -> tuple[Table, ...]:

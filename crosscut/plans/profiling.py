@@ -10,7 +10,7 @@ from crosscut.operators.inclusion.composite import composite_inclusions
 from crosscut.operators.inclusion.conditional import conditional_inclusions
 from crosscut.operators.inclusion.table_set import TableSet
 from crosscut.operators.joins import keep_known
-from crosscut.operators.partitioning import split_count, use_all_cores
+from crosscut.operators.partitioning import use_all_cores
 from crosscut.sources.lines import original_name, restore_files, search_folder, with_original_names
 from crosscut.sources.tables import load_table
 from crosscut.storage import new_folder
@@ -70,7 +70,7 @@ def folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def ind_discover_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inclusion dependency between single columns of the warehouse, whatever their types."""
     frames = {name: load_table(spark, data_dir, name) for name in WAREHOUSE_TABLES}
-    tables = TableSet.from_frames(frames, columnar=[name for name in frames if split_count(frames[name]) > 1])
+    tables = TableSet.from_frames(frames, columnar=True)
     return tables.locate(unary.exact_inclusions(tables)).select("dep_table", "dep_column", "ref_table", "ref_column")
 
 

@@ -15,15 +15,21 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On a cluster these are the operator's to choose.
+LOCAL_SETTINGS = {
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+}
+
 
 def build_session(
     master: str | None = None, partitions: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Whatever is not given is left to ``spark-submit`` and the cluster's defaults."""
-    builder = SparkSession.builder.appName("crosscut").config(map={**SETTINGS, **(settings or {})})
+    local_settings = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("crosscut").config(map={**SETTINGS, **local_settings, **(settings or {})})
     if master:
-        # Unix sockets to the Python workers beat loopback TCP, but need shorter paths than clusters tend to have.
-        builder = builder.master(master).config("spark.python.unix.domain.socket.enabled", master.startswith("local"))
+        builder = builder.master(master)
     if partitions:
         builder = builder.config("spark.sql.shuffle.partitions", partitions)
     return builder.getOrCreate()
