@@ -23,7 +23,7 @@ from crosscut.storage import materialize_measured
 Record = dict[str, Any]
 
 ROWS_PER_BATCH = 10_000
-MAX_GROUP_ROWS = 5_000_000
+MAX_GROUP_ROWS = 100_000
 FOLD_FAN_IN = 256
 
 

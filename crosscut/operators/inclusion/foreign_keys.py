@@ -13,6 +13,10 @@ QUANTILES = 32
 # Words that say that a column is a key, but not of what.
 _KEY_WORDS = ["id", "key", "fk", "pk", "no", "nr", "ref"]
 
+# What a name is worth, beside 1 for matching the target's table: matching only its column, or having a key word.
+_COLUMN_NAME_WEIGHT = 0.75
+_KEY_WORD_WEIGHT = 0.3
+
 
 def key_targets(tables: TableSet) -> DataFrame:
     """``(dep_id, ref_id, coverage, target_rank)`` for the dependencies that point at a strict key.
@@ -111,7 +115,7 @@ def _name_score(min_uniqueness: float) -> Column:
     in_table, in_column = share_found_in("ref.column.table"), share_found_in("ref.column.name")
     looks_like_link = F.arrays_overlap(all_words, F.lit(_KEY_WORDS)).cast("double")
     return F.when(F.col("dep.uniqueness") >= min_uniqueness, in_table).otherwise(
-        F.greatest(F.least(in_table + 0.75 * in_column, F.lit(1.0)), 0.3 * looks_like_link)
+        F.greatest(F.least(in_table + _COLUMN_NAME_WEIGHT * in_column, F.lit(1.0)), _KEY_WORD_WEIGHT * looks_like_link)
     )
 
 

@@ -33,7 +33,7 @@ FROM (SELECT *, count(*) AS windows_in_run FROM hits GROUP BY ALL) GROUP BY ALL
 
 GENE_FAMILIES = f"""
 WITH RECURSIVE {_windows(40)},
-links AS (SELECT DISTINCT a.id, b.id AS other FROM windows a JOIN windows b USING (piece)),
+links AS MATERIALIZED (SELECT DISTINCT a.id, b.id AS other FROM windows a JOIN windows b USING (piece)),
 reach(id, relative) AS (
     SELECT id, id FROM genes UNION SELECT reach.id, other FROM reach JOIN links ON links.id = relative
 )

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosscut import storage
+from crosscut.operators.partitioning import task_count
 
-LINES_PER_VOLUME = 2_000_000
+MIN_VOLUME_LINES = 20_000
 
 # Endings for which Spark would decompress a file or take it for an unfinished upload.
 _SPECIAL_ENDING = r"(?i)\.(?=(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)\z)"
@@ -60,21 +61,22 @@ def _mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def restore_files(
-    lines: DataFrame, folder: str, headers: DataFrame | None = None, lines_per_volume: int = LINES_PER_VOLUME
+    lines: DataFrame, folder: str, headers: DataFrame | None = None, volume_lines: int | None = None
 ) -> None:
     """Write ``(file_name, line_no, line)`` rows as named text files directly in a new ``folder``.
 
-    One task writes one file, so a file of more than ``lines_per_volume`` lines continues in volumes
-    named ``1~name``, ``2~name`` and so on. Each starts with the file's line in ``headers``
-    (``file_name, line``), if given. Names are percent-encoded where a file system or Spark would
-    misread them; ``original_name`` undoes both.
+    One task writes one file. So a file with more than ``volume_lines``, by default a task's share of all
+    lines, continues in volumes named ``1~name``, ``2~name`` and so on. Each starts with the file's line in
+    ``headers`` (``file_name, line``), if given. Names are percent-encoded where a file system or Spark
+    would misread them; ``original_name`` undoes both.
     """
-    spark = lines.sparkSession
-    placed = lines.selectExpr("file_name", f"greatest(line_no, 0) div {lines_per_volume} AS volume", "line_no", "line")
+    spark, extents = lines.sparkSession, _extents(lines, volume_lines)
+    volume = "least(floor((double(line_no) - first_no) / span * volumes), volumes - 1) AS volume"
+    placed = lines.join(extents, "file_name").selectExpr("file_name", volume, "line_no", "line")
     if headers is not None:
-        headers = headers.select("file_name", "line")
-        later_volumes = placed.where(F.col("line_no") >= lines_per_volume).select("file_name", "volume").distinct()
-        volume_headers = headers.withColumn("volume", F.lit(0)).unionByName(later_volumes.join(headers, "file_name"))
+        volume_headers = headers.join(extents, "file_name", "left").selectExpr(
+            "file_name", "explode(sequence(0, ifnull(volumes, 1) - 1)) AS volume", "line"
+        )
         placed = placed.unionByName(volume_headers, allowMissingColumns=True)
 
     staging = f"{folder}/_staging"
@@ -91,6 +93,20 @@ def restore_files(
         storage.move(spark, part, f"{folder}/{name}")
 
 
+def _extents(lines: DataFrame, volume_lines: int | None) -> DataFrame:
+    """Each file's ``first_no``, the ``span`` of its line numbers and its number of ``volumes``."""
+    files, measured = storage.materialize_measured(
+        lines.groupBy("file_name").agg(
+            F.count("*").alias("size"),
+            F.min("line_no").alias("first_no"),
+            F.expr("double(max(line_no)) - min(line_no) + 1 AS span"),
+        ),
+        lines=F.zeroifnull(F.sum("size")),
+    )
+    volume_lines = volume_lines or max(measured["lines"] // task_count(lines.sparkSession), MIN_VOLUME_LINES)
+    return files.withColumn("volumes", F.ceil(F.col("size") / volume_lines))
+
+
 def _stored_name(file_name: Column, volume: Column) -> Column:
     encoded = F.regexp_replace(F.regexp_replace(F.url_encode(file_name), r"\*", "%2A"), _SPECIAL_ENDING, "%2E")
     stands_alone = (volume == 0) & file_name.rlike(r"\A[^_.]")

@@ -5,7 +5,9 @@ from importlib import import_module
 
 import pytest
 
+from crosscut.plans import profiling, profiling_sql, staff, staff_sql, streams, streams_sql
 from crosscut.plans.profiling import WAREHOUSE_TABLES
+from crosscut.sources import lines
 from tests import awkward_tables
 from tests.helpers import assert_matches_sql, check_concurrently, stored_rows, write_tables
 
@@ -39,3 +41,18 @@ def test_job_matches_its_sql(spark, small_dir, awkward_dir, empty_dir, job, sql)
         assert_matches_sql(job(spark.newSession(), data_dir), sql, data_dir)
 
     check_concurrently({data_dir: partial(check, data_dir) for data_dir in (small_dir, awkward_dir, empty_dir)})
+
+
+def test_restoring_files_in_many_volumes_changes_no_result(spark, awkward_dir, monkeypatch):
+    def check(job, sql: str) -> None:
+        assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
+
+    monkeypatch.setattr(lines, "MIN_VOLUME_LINES", 1)
+    statements = {
+        staff.employee_csv_load: staff_sql.EMPLOYEE_CSV_LOAD,
+        streams.stream_employee_ingest: streams_sql.STREAM_EMPLOYEE_INGEST,
+        profiling.ind_discover_folder: profiling_sql.IND_DISCOVER_FOLDER,
+        profiling.folder_inventory: profiling_sql.FOLDER_INVENTORY,
+        profiling.text_line_search: profiling_sql.TEXT_LINE_SEARCH,
+    }
+    check_concurrently({job.__name__: partial(check, job, sql) for job, sql in statements.items()})

@@ -92,7 +92,7 @@ def test_long_files_are_restored_as_volumes_with_headers(spark, tmp_path):
         spark, [("big.csv", no, f"row {no}") for no in range(9, 1, -1)], "file_name string, line_no long, line string"
     )
     headers = from_records(spark, [("big.csv", "head"), ("bare", "only")], "file_name string, line string")
-    lines.restore_files(stored, str(tmp_path), headers, lines_per_volume=6)
+    lines.restore_files(stored, str(tmp_path), headers, volume_lines=6)
     files = {storage.base_name(path) for path in storage.list_files(spark, str(tmp_path))}
     assert {name: (tmp_path / name).read_text().splitlines() for name in files} == {
         "big.csv": ["head", "row 2", "row 3", "row 4", "row 5"],

@@ -8,7 +8,7 @@ from functools import partial, wraps
 from inspect import Signature, signature
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from crosscut.operators.substrings import matches, pairwise, repeats
@@ -166,6 +166,7 @@ def test_long_texts_are_compared_whole(spark):
     assert [found[index].match_start for index in (0, 1, 3, 4)] == [3, 2, 2, None]
 
 
+@settings(deadline=None, database=None)
 @given(*[st.lists(st.sampled_from(["A", "C", "\0", "\U0001d6d9", "ACCAACACCCAACCA"]), max_size=15).map("".join)] * 2)
 def test_both_pairwise_methods_find_the_earliest_longest(first, second):
     match = SequenceMatcher(None, second, first, autojunk=False).find_longest_match()
