@@ -40,8 +40,8 @@ def conditional_inclusions(tables: TableSet, max_kinds: int = 10, min_values: in
         )
         .dropna()
     )
-    found = inclusions(Signatures(next_id).count(tables.cells().unionByName(slice_cells)))
-    found = materialize(found.where(F.col("ref_id") < tables.column_count))
+    counts = Signatures(next_id).count(tables.cells().unionByName(slice_cells))
+    found = materialize(inclusions(counts, ref_limit=tables.column_count))
     slices = slicing.selectExpr("*", "posexplode(kinds) AS (kind_no, condition_value)").selectExpr(
         "first_slice + kind_no AS dep_id", "whole_id", "condition_index + 1 AS condition_position", "condition_value"
     )

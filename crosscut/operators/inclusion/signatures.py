@@ -64,11 +64,17 @@ class Signatures:
         )
 
 
-def overlaps(signature_counts: DataFrame) -> DataFrame:
-    """``(dep_id, ref_id, dep_values, shared_values)`` for columns with a common value, each with itself too."""
+def overlaps(signature_counts: DataFrame, ref_limit: int | None = None) -> DataFrame:
+    """``(dep_id, ref_id, dep_values, shared_values)`` for columns with a common value, each with itself too.
+
+    With a ``ref_limit``, columns from that id on are dependents only.
+    """
+    referenced = "columns" if ref_limit is None else f"filter(columns, id -> id < {ref_limit})"
+    with_itself = "refs" if ref_limit is None else "array_union(refs, array(dep_id))"
     return (
-        signature_counts.withColumn("dep_id", F.explode_outer("columns"))
-        .withColumn("ref_id", F.explode_outer("columns"))
+        signature_counts.withColumn("refs", F.expr(referenced))
+        .withColumn("dep_id", F.explode_outer("columns"))
+        .withColumn("ref_id", F.explode_outer(F.expr(with_itself)))
         .groupBy("dep_id", "ref_id")
         .agg(F.sum("value_count").alias("shared_values"))
         .withColumn("dep_values", F.max("shared_values").over(Window.partitionBy("dep_id")))
@@ -76,6 +82,7 @@ def overlaps(signature_counts: DataFrame) -> DataFrame:
     )
 
 
-def inclusions(signature_counts: DataFrame) -> DataFrame:
-    """``(dep_id, ref_id, dep_values)`` wherever all values of one column occur in another."""
-    return overlaps(signature_counts).where("dep_id != ref_id AND shared_values = dep_values").drop("shared_values")
+def inclusions(signature_counts: DataFrame, ref_limit: int | None = None) -> DataFrame:
+    """``(dep_id, ref_id, dep_values)`` for the ``overlaps`` in which all values of one column occur in another."""
+    pairs = overlaps(signature_counts, ref_limit)
+    return pairs.where("dep_id != ref_id AND shared_values = dep_values").drop("shared_values")
