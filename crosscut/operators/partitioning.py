@@ -9,6 +9,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def parts_for(amount: int, per_part: int) -> int:
+    """How many parts of at most ``per_part`` it takes to hold ``amount``; one at least."""
+    return max(1, -(-amount // per_part))
+
+
 def spread(rows: DataFrame, partitions: int) -> DataFrame:
     """Deal rows out evenly, whatever they hold, and note each row's ``partition_no``."""
     return rows.repartition(partitions).withColumn("partition_no", F.spark_partition_id())

@@ -5,10 +5,13 @@ from collections.abc import Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from crosscut.storage import new_folder
+
 
 def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -25,6 +28,20 @@ def store_table(rows: DataFrame, folder: str, file_format: str = "parquet") -> D
     return rows.sparkSession.read.schema(rows.schema).format(file_format).load(folder)
 
 
+def stash(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder.
+
+    Unlike a checkpoint, the table is compressed, can be read by column, and tells the optimizer its true size.
+    """
+    return store_table(rows, new_folder(rows.sparkSession, purpose))
+
+
+def stash_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """``stash`` the rows, and count them in the same pass."""
+    observation = Observation()
+    return stash(rows.observe(observation, F.count("*").alias("rows")), purpose), observation.get["rows"]
+
+
 def from_records(spark: SparkSession, records: Iterable[Any], schema: StructType | str) -> DataFrame:
     """A table of tuples, mappings or dataclass instances.
 

@@ -4,24 +4,30 @@ Everything a job stores for itself goes under ``spark.checkpoint.dir``, which ou
 Paths are resolved by Hadoop, so every scheme that Spark can read works here too.
 """
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+# The Hadoop schemes that PyArrow can reach from a task, and its names for them.
+ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors see. Only a single-machine session may go without naming one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="crosscut-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
-    return root.rstrip("/")
+    return qualify(spark, root).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -29,6 +35,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for bulky intermediate files, removed again when the block ends."""
+    folder = new_folder(spark, purpose)
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, and cut their lineage."""
     shared_root(rows.sparkSession)
@@ -47,6 +65,26 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority of the file system that Spark takes it to be on."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def folder_for_tasks(spark: SparkSession, folder: str) -> str:
+    """Create ``folder`` if it is missing, and return the URI by which PyArrow finds the same place.
+
+    Mount tables are resolved. A file system that PyArrow cannot reach is refused.
+    """
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+    scheme, rest = file_system.resolvePath(location).toUri().toASCIIString().split(":", 1)
+    if scheme not in ARROW_SCHEMES:
+        raise ValueError(f"Tasks cannot open {folder}: its scheme {scheme} is none of {', '.join(ARROW_SCHEMES)}")
+    return f"{ARROW_SCHEMES[scheme]}:{rest}"
+
+
 def base_name(path: str) -> str:
     return path.rsplit("/", 1)[-1]
 
