@@ -1,70 +1,61 @@
 """Connected components by randomised contraction.
 
 In each step every node takes the name of whichever of its neighbours, or itself, hashes lowest, and nodes
-of the same name merge. That shrinks any graph, a long chain included, by a constant factor. A hub costs
-no more than a ``min`` that combines in the map tasks.
+of the same name merge. That shrinks any graph, a long chain included, by a constant factor, and is repeated
+until no link is left. A hub costs no more than a ``min`` that combines in the map tasks.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosscut.operators.joins import lookup
-from crosscut.sources.tables import store_table
-from crosscut.storage import materialize, new_folder
+from crosscut.operators.partitioning import parts_for
+from crosscut.sources.tables import stash, stash_counted
 
-# The last steps of a contraction are all overhead, so a graph this small is finished by one task.
-MAX_LOCAL_EDGES = 200_000
+LINKS_PER_TASK = 250_000
 
 
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component, size)`` for the nodes of two-column ``edges``; a component is named by its least node.
 
     A node without neighbours is given as an edge to itself.
     """
-    edges = _stored(edges.toDF("left", "right"))
-    nodes = edges.selectExpr("explode(array(left, right)) AS node").distinct().withColumn("name", F.col("node"))
-    labels = materialize(_labels(nodes, edges.where("left != right"), max_local_edges, step=0))
+    links, count = stash_counted(_undirected(edges.toDF("left", "right")), "links")
+    renamings: list[DataFrame] = []
+    while count or not renamings:
+        tasks = parts_for(count, LINKS_PER_TASK)
+        names = stash(_lowest_neighbours(links, seed=len(renamings)).coalesce(tasks), "names")
+        renamings.append(names)
+        for end in ("left", "right"):
+            links = lookup(links, names.toDF(end, "name"), end).withColumn(end, F.col("name")).drop("name")
+        links, count = stash_counted(_undirected(links.where("left != right")).coalesce(tasks), "links")
+    labels = stash(_last_names(renamings), "labels")
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labels, components, "label").select("node", "component", "size")
 
 
-def _stored(edges: DataFrame) -> DataFrame:
-    """The distinct edges as a table. A checkpoint would keep a size estimate that every step raises to a power."""
-    ordered = edges.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-    return store_table(ordered.distinct(), new_folder(edges.sparkSession, "edges"))
+def _undirected(links: DataFrame) -> DataFrame:
+    return links.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct()
 
 
-def _labels(names: DataFrame, links: DataFrame, max_local_edges: int, step: int) -> DataFrame:
-    """``(node, label)`` for ``(node, name)`` rows, with equal labels where ``links`` connect the names."""
-    if links.count() <= max_local_edges:
-        merged = links.groupBy().applyInArrow(_merge_locally, links.toDF("node", "name").schema)
-        linked = merged.select("node", _own_label(step + 1))
-    else:
-        lowest = materialize(
-            links.selectExpr("stack(4, left, left, left, right, right, left, right, right) AS (node, name)")
-            .groupBy("node")
-            .agg(F.min(F.struct(F.xxhash64("name", F.lit(step)), "name"))["name"].alias("name"))
-        )
-        for end in ("left", "right"):
-            links = lookup(links, lowest.toDF(end, "name"), end).withColumn(end, F.col("name")).drop("name")
-        linked = materialize(_labels(lowest, _stored(links.where("left != right")), max_local_edges, step + 1))
-    labelled = lookup(names, linked.toDF("name", "label"), "name", "left")
-    return labelled.select("node", F.ifnull("label", _own_label(step)).alias("label"))
+def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """``(node, name)`` for both ends of every link."""
+    return (
+        links.selectExpr("stack(4, left, left, left, right, right, left, right, right) AS (node, name)")
+        .groupBy("node")
+        .agg(F.min(F.struct(F.xxhash64("name", F.lit(seed)), "name"))["name"].alias("name"))
+    )
 
 
-def _own_label(step: int) -> Column:
-    """A name that drops out in one step may come to stand for other nodes in a later one."""
-    return F.struct(F.lit(step).alias("step"), "name")
+def _last_names(renamings: list[DataFrame]) -> DataFrame:
+    """``(node, label)``: where each node's chain of renamings ends. The smallest tables are joined first."""
+    labels = renamings[-1].select("node", _own_label(len(renamings) - 1))
+    for step in reversed(range(len(renamings) - 1)):
+        followed = lookup(renamings[step], labels.toDF("name", "label"), "name", "left")
+        labels = followed.select("node", F.ifnull("label", _own_label(step)).alias("label"))
+    return labels
 
 
-def _merge_locally(edges: pa.Table) -> pa.Table:
-    ends = pa.concat_arrays(edges["left"].chunks + edges["right"].chunks).dictionary_encode()
-    left, right = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
-    while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while (root[root] != root).any():
-            root = root[root]
-    return pa.table({"node": ends.dictionary, "name": ends.dictionary.take(root)})
+def _own_label(step: int) -> Column:
+    """A name that drops out in one step may come to stand for other nodes in a later one."""
+    return F.struct(F.lit(step).alias("step"), "name").alias("label")

@@ -142,11 +142,10 @@ def test_subsets(spark, memberships):
     assert bag(sets.subsets(from_records(spark, memberships, "name string, element string"))) == bag(expected)
 
 
-@pytest.mark.parametrize("max_local_edges", [0, 40, 10_000])
-def test_components_of_chains_stars_and_loners(spark, max_local_edges):
+def test_components_of_chains_stars_and_loners(spark):
     nodes = random.Random(1).sample(range(1000), 400)
     chain, star, loners, couples = nodes[:200], nodes[200:340], nodes[340:350], list(zip(nodes[350::2], nodes[351::2]))
     edges = [*zip(chain, chain[1:]), *((node, star[0]) for node in star), *zip(loners, loners), *couples]
-    found = connected_components(from_records(spark, edges, "a int, b int"), max_local_edges)
+    found = connected_components(from_records(spark, edges, "a int, b int"))
     components = [chain, star, *couples, *([node] for node in loners)]
     assert bag(found) == bag((node, min(members), len(members)) for members in components for node in members)
