@@ -15,7 +15,7 @@ WINDOW = 2**21
 # Symbols that UTF-8 never uses.
 START, END, DITTO = b"\xff", b"\xfe", b"\xfd"
 
-_FOLDED = bytes.maketrans(b"\x00123456789", b" 000000000")
+_ONE_DIGIT = bytes.maketrans(b"123456789", b"000000000")
 
 
 def to_symbols(text: str, order: int) -> bytes:
@@ -24,11 +24,11 @@ def to_symbols(text: str, order: int) -> bytes:
     A word that repeats the one before it becomes ``DITTO``. Contexts are shorter than words, so without that mark
     the model could not tell that trusted text rarely stutters.
     """
-    words = text.lower().encode().translate(_FOLDED).split()
+    words = text.lower().encode().replace(b"\0", b" ").split()
     if not words:
         return b""
     marked = [words[0], *[DITTO if word == previous else word for previous, word in zip(words, words[1:])]]
-    return START * (order - 1) + b" ".join(marked).replace(b" " + DITTO, DITTO) + END
+    return START * (order - 1) + b" ".join(marked).replace(b" " + DITTO, DITTO).translate(_ONE_DIGIT) + END
 
 
 def windows(symbols: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray]]:
