@@ -3,6 +3,7 @@
 What is usual differs by language, so each language gets its limits from quantiles of its own documents. A plain
 quantile would reject a fixed share of any corpus, however clean. The limits therefore lie a factor beyond the
 quantiles: what goes is far more surprising than the bulk of its language, or far more predictable.
+One address or key can dominate a short text, so every text is also forgiven a fixed amount of surprise.
 """
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from crosscut.operators.joins import broadcast_if_small, lookup
 
 QUANTILES = (0.1, 0.7)
 TOLERANCE = 2.0
+FORGIVEN_NATS = 100.0
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -29,13 +31,18 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def judge_quality(
-    docs: DataFrame, model: KneserNey, quantiles: tuple[float, float] = QUANTILES, tolerance: float = TOLERANCE
+    docs: DataFrame,
+    model: KneserNey,
+    quantiles: tuple[float, float] = QUANTILES,
+    tolerance: float = TOLERANCE,
+    forgiven_nats: float = FORGIVEN_NATS,
 ) -> DataFrame:
     """Per row of ``docs``: ``(doc_id, lang, perplexity, min_perplexity, max_perplexity, kept, text_hash)``.
 
-    The limits are the lower quantile divided by ``tolerance``, and the upper one times it. Both are inclusive, so
-    ties are kept together. The quantiles are exact to three decimals, over all distinct texts of the language, so
-    copies and repeated rows get the same verdict and shift no limit.
+    The limits are the lower quantile divided by ``tolerance``, and the upper one times it, raised by
+    ``forgiven_nats`` spread over the text. Both are inclusive, so ties are kept together. The quantiles are exact
+    to three decimals, over all distinct texts of the language, so copies and repeated rows get the same verdict
+    and shift no limit.
 
     A null or blank text has no perplexity and is not kept. A null ``lang`` is the language ``""``. In a language
     without trusted text all texts score alike and are kept. Other columns are ignored; no documents give no rows.
@@ -54,13 +61,13 @@ def judge_quality(
         )
     )
     kept = F.ifnull(rounded.between(F.col("min_perplexity"), F.col("max_perplexity")), F.lit(False))
-    return lookup(scores, broadcast_if_small(limits), "lang").select(
-        "doc_id", "lang", "perplexity", "min_perplexity", "max_perplexity", kept.alias("kept"), "text_hash"
+    return (
+        lookup(scores, broadcast_if_small(limits), "lang")
+        .withColumn("max_perplexity", F.col("max_perplexity") * F.exp(F.try_divide(F.lit(forgiven_nats), "n_symbols")))
+        .select("doc_id", "lang", "perplexity", "min_perplexity", "max_perplexity", kept.alias("kept"), "text_hash")
     )
 
 
-def keep_fluent(
-    docs: DataFrame, model: KneserNey, quantiles: tuple[float, float] = QUANTILES, tolerance: float = TOLERANCE
-) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns."""
-    return without_documents(docs, judge_quality(docs, model, quantiles, tolerance).where("NOT kept"))
+def keep_fluent(docs: DataFrame, model: KneserNey, **limits) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with all their columns. ``limits`` are its keyword arguments."""
+    return without_documents(docs, judge_quality(docs, model, **limits).where("NOT kept"))
