@@ -5,6 +5,7 @@ ones cannot, so every parser here checks the spelling first and gives null for a
 """
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from pyspark.sql import types as T
 INTEGER = r"[+-]?[0-9]++"
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
+_BREAKS = {"n": "\n", "r": "\r"}
+
 
 def is_spelled(text: Column, pattern: str) -> Column:
     """Whether the whole text matches a regular expression."""
@@ -42,20 +45,36 @@ def parse_int(text: Column) -> Column:
     return parse_as(text, T.IntegerType())
 
 
-def split_fields(line: Column, separator: str) -> Column:
-    """All fields of a line, however many, as an array; the separator is one character.
+def split_fields(line: Column, separator: str, escaped_breaks: bool = False) -> Column:
+    r"""All fields of a line, however many, as an array; the separator is one character.
 
-    A field may be enclosed in double quotes, inside which a backslash escapes a quote or a backslash.
-    Nothing is trimmed.
+    A field may be enclosed in double quotes, inside which a backslash escapes a quote or a backslash; with
+    ``escaped_breaks``, ``\n`` and ``\r`` stand for line breaks there. Nothing is trimmed.
     """
     mark = re.escape(separator)
     # Most lines quote nothing that needs it, and are split in half the time by dropping their quotes.
     is_plain = is_spelled(line, rf'(?:(?:"[^"\\{mark}]*+"|[^"{mark}]*+)(?:{mark}|\z))*+')
     field = rf'(?s)("(?:[^"\\]++|\\.)*+"|[^{mark}]*+){mark}'
     raw_fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1)
-    return F.when(is_plain, F.split(F.replace(line, F.lit('"')), mark)).otherwise(F.transform(raw_fields, _unquote))
+    unquoted = F.transform(raw_fields, lambda raw: _unquote(raw, escaped_breaks))
+    return F.when(is_plain, F.split(F.replace(line, F.lit('"')), mark)).otherwise(unquoted)
+
+
+def join_fields(fields: Iterable[Column], separator: str) -> Column:
+    """One line that ``split_fields`` takes apart again with ``escaped_breaks``. Null becomes the empty field."""
+
+    def quoted(field: Column) -> Column:
+        text = F.regexp_replace(field, r'["\\]', r"\\$0")
+        for letter, line_break in _BREAKS.items():
+            text = F.replace(text, F.lit(line_break), F.lit(f"\\{letter}"))
+        return F.ifnull(F.concat(F.lit('"'), text, F.lit('"')), F.lit(""))
+
+    return F.concat_ws(separator, *map(quoted, fields))
 
 
-def _unquote(field: Column) -> Column:
-    unescaped = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), r'\\(["\\])', "$1")
-    return F.when(field.like('"%"'), unescaped).otherwise(field)
+def _unquote(field: Column, escaped_breaks: bool) -> Column:
+    text = field.substr(F.lit(2), F.length(field) - 2)
+    if escaped_breaks:
+        for letter, line_break in _BREAKS.items():
+            text = F.regexp_replace(text, rf"(?<!\\)((?:\\\\)*+)\\{letter}", f"$1{line_break}")
+    return F.when(field.like('"%"'), F.regexp_replace(text, r'\\(["\\])', "$1")).otherwise(field)

@@ -12,18 +12,16 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crosscut.sources.tables import as_struct
-from crosscut.storage import materialize_measured
 
 Record = dict[str, Any]
 
 ROWS_PER_BATCH = 10_000
-MAX_GROUP_ROWS = 100_000
 FOLD_FAN_IN = 256
 
 
@@ -56,37 +54,49 @@ def filter_rows(rows: DataFrame, predicate: Callable[[Record], Any]) -> DataFram
     return rows.mapInArrow(apply, rows.schema)
 
 
+class Group:
+    """All rows of one key, in ascending order of their columns, nulls first. They can be read once.
+
+    ``len`` is known beforehand, so a median or any other place in the order needs no list of the rows.
+    """
+
+    def __init__(self, size: int, entries: Iterator[Record]):
+        self._size, self._entries = size, entries
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __iter__(self) -> Iterator[Record]:
+        return (dict(row) for row, repeats in self.counted() for _ in range(repeats))
+
+    def counted(self) -> Iterator[tuple[Record, int]]:
+        """Each distinct row, and how often it occurs."""
+        return map(itemgetter("row", "repeats"), self._entries)
+
+
 def map_groups(
-    rows: DataFrame,
-    key: str,
-    function: Callable[[Any, Iterator[Record]], Record],
-    schema: StructType | str,
-    oversized: Callable[[DataFrame], DataFrame] | None = None,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    rows: DataFrame, key: str, function: Callable[[Any, Group], Record], schema: StructType | str
 ) -> DataFrame:
     """One row of ``schema`` per value of ``key``, null included: ``function(value, all its rows)``.
 
-    The rows stream past the function, so a group need not fit in memory; it does occupy a single task.
-    To avoid that too, give ``oversized``, the same computation on a DataFrame. It then gets the rows of
-    all groups beyond ``max_group_rows``, and the whole cluster to work on them.
+    Equal rows are counted by the whole cluster first, so a large group reaches its task as distinct rows only.
+    There Spark sorts them, on disk if need be, and they stream past the function. Columns must be sortable.
     """
-
-    def apply(part: DataFrame) -> DataFrame:
-        return _map_partitions(
-            part.repartition(key).sortWithinPartitions(key),
-            lambda partition: (function(value, group) for value, group in groupby(partition, itemgetter(key))),
-            schema,
-        )
-
-    if oversized is None:
-        return apply(rows)
-    sizes = rows.groupBy(F.col(key).alias("_key")).count()
-    large, measured = materialize_measured(sizes.where(F.col("count") > max_group_rows), groups=F.count("*"))
-    if not measured["groups"]:
-        return apply(rows)
-    same_key = F.col(key).eqNullSafe(F.col("_key"))
-    ordinary, outsized = (rows.join(large.select("_key"), same_key, how) for how in ("left_anti", "left_semi"))
-    return apply(ordinary).unionByName(oversized(outsized))
+    entries = (
+        rows.select(F.col(key).alias("key"), F.struct("*").alias("row"))
+        .groupBy("key", "row")
+        .agg(F.count("*").alias("repeats"))
+        .withColumn("size", F.sum("repeats").over(Window.partitionBy("key")))
+        .sortWithinPartitions("key", "row")
+    )
+
+    def apply(partition: Iterator[Record]) -> Iterator[Record]:
+        # Keys are told apart by their text, as in Python NaN does not equal itself.
+        for _, group in groupby(partition, lambda entry: repr(entry["key"])):
+            first = next(group)
+            yield function(first["key"], Group(first["size"], chain([first], group)))
+
+    return _map_partitions(entries, apply, schema)
 
 
 def fold(

@@ -6,8 +6,9 @@ Otherwise both sides are shuffled.
 
 import math
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosscut.operators.partitioning import task_count
@@ -22,8 +23,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     Adaptive execution would find that out too, but only after it has shuffled the large side.
     """
-    stored, measured = materialize_measured(table, size=F.expr("sum(octet_length(string(struct(*))) + 32)"))
-    return F.broadcast(stored) if (measured["size"] or 0) <= MAX_BROADCAST_BYTES else stored
+    return measure_for_broadcast(table)[0]
+
+
+def measure_for_broadcast(table: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``broadcast_if_small``, and the named aggregates from the same pass."""
+    size = F.expr("sum(octet_length(string(struct(*))) + 32)")
+    stored, measured = materialize_measured(table, size=size, **measures)
+    return F.broadcast(stored) if (measured["size"] or 0) <= MAX_BROADCAST_BYTES else stored, measured
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,15 +1,16 @@
 """Loads, checks and reports of the campus tables: ``students``, ``courses`` and ``enrollments``."""
 
 from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosscut import storage
-from crosscut.functions.parsing import parse_int
+from crosscut.functions.parsing import empty_to_null, parse_int
 from crosscut.functions.text import pseudonym
 from crosscut.operators import joins, sets
-from crosscut.operators.aggregates import greatest_per_key, join_sorted
+from crosscut.operators.aggregates import count_in_passing, greatest_per_key, join_sorted
 from crosscut.operators.inclusion.incremental import DeliveryLedger
 from crosscut.operators.inclusion.sketches import estimate_distinct
 from crosscut.operators.inclusion.unary import violations
@@ -17,7 +18,7 @@ from crosscut.operators.schema import conform, with_empty_columns, with_load_sta
 from crosscut.sources import database
 from crosscut.sources.delimited import through_headerless_files
 from crosscut.sources.sinks import FolderSink, for_each_row
-from crosscut.sources.tables import load_table
+from crosscut.sources.tables import from_records, load_table
 from crosscut.storage import materialize, new_folder
 
 FILE_COLUMNS = {
@@ -105,9 +106,25 @@ def database_table_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_sink_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand each student to a sink function on the executors, and return what the sink recorded."""
     students = load_table(spark, data_dir, "students")
-    sink = FolderSink(new_folder(spark, "student-sink"), students.schema)
-    for_each_row(students, sink)
-    return sink.recorded(spark)
+    sink = FolderSink(spark, new_folder(spark, "student-sink"), students.schema)
+    return sink.recorded(spark, expected_rows=for_each_row(students, sink))
+
+
+def enrollment_load_counters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the sound enrollments, with integer credits, to ``output``; count them and the rest, by reason.
+
+    The counts are a by-product of the one pass that writes the table, and a retried task does not add to them.
+    """
+    credits = parse_int(F.col("credits"))
+    problems = {
+        "no_student": empty_to_null(F.col("student_id")).isNull(),
+        "no_course": empty_to_null(F.col("course_id")).isNull(),
+        "bad_credits": credits.isNull(),
+    }
+    is_sound = ~reduce(or_, problems.values())
+    rows, counters = count_in_passing(load_table(spark, data_dir, "enrollments"), problems | {"written": is_sound})
+    rows.where(is_sound).withColumn("credits", credits).write.parquet(output or new_folder(spark, "enrollment-load"))
+    return from_records(spark, counters.get.items(), "counter_name string, row_count bigint")
 
 
 def student_topic_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,3 +120,16 @@ SELECT delivery, dep_column, ref_table, ref_column, count(checks.v) AS dep_value
 FROM (SELECT * FROM so_far, targets) checks LEFT JOIN ref USING (ref_table, ref_column, v)
 GROUP BY delivery, dep_column, ref_table, ref_column
 """
+
+ENROLLMENT_LOAD_COUNTERS = f"""
+WITH reasons AS (
+    SELECT CASE WHEN coalesce(student_id, '') = '' THEN 'no_student'
+                WHEN coalesce(course_id, '') = '' THEN 'no_course'
+                WHEN {integer("credits")} IS NULL THEN 'bad_credits'
+                ELSE 'written' END AS reason
+    FROM enrollments
+)
+SELECT counter_name, count(reason) AS row_count
+FROM (VALUES ('no_student'), ('no_course'), ('bad_credits'), ('written')) AS counters(counter_name)
+LEFT JOIN reasons ON reason = counter_name GROUP BY counter_name
+"""

@@ -1,11 +1,9 @@
 """Loads and reports of the staff list: ``employees``, and the files delivered as ``employee_lines``."""
 
-import math
-import statistics
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosscut.functions.columns import column_at
@@ -14,10 +12,11 @@ from crosscut.functions.text import describe_record, sentence
 from crosscut.operators import hooks, ranking
 from crosscut.operators.aggregates import count_by_condition, highest_known, holder_of_highest
 from crosscut.operators.filters import is_listed, query_view, stack_selections
-from crosscut.operators.joins import lookup
+from crosscut.operators.joins import broadcast_if_small, lookup
 from crosscut.operators.partitioning import use_all_cores
 from crosscut.operators.schema import with_constants
 from crosscut.sources import delimited, lines
+from crosscut.sources.files import TextFiles
 from crosscut.sources.tables import from_records, load_table, store_table
 from crosscut.storage import materialize, new_folder
 
@@ -49,13 +48,13 @@ def _employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_staff_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """The typed rows of the staff files in ``folder``. ``output`` receives them and the rejected lines."""
-    return delimited.load_checked(lines.marked_lines(lines.scan_folder(spark, folder)), STAFF_SCHEMA, output).accepted
+    return delimited.load_checked(TextFiles.in_folder(spark, folder).marked_lines(), STAFF_SCHEMA, output).accepted
 
 
 def restore_staff_files(spark: SparkSession, data_dir: str) -> str:
     """Write ``employee_lines`` to a new folder as the files they came from, and return the folder."""
-    delivered, folder = load_table(spark, data_dir, "employee_lines"), new_folder(spark, "staff-files")
-    lines.restore_files(delivered.where("line_no != 1"), folder, headers=delivered.where("line_no = 1"))
+    delivered, folder = _delivered_lines(spark, data_dir), new_folder(spark, "staff-files")
+    lines.restore_files(delivered.where("NOT is_header"), folder, headers=delivered.where("is_header"))
     return folder
 
 
@@ -67,7 +66,7 @@ def employee_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = load_table(spark, data_dir, "employee_lines")
     first_lines = delivered.groupBy("file_name").agg(F.min("line_no").alias("first_line_no"))
-    placed = lookup(use_all_cores(delivered), first_lines, "file_name")
+    placed = lookup(use_all_cores(delivered), broadcast_if_small(first_lines), "file_name")
     return placed.withColumn("is_header", F.col("line_no") == F.col("first_line_no"))
 
 
@@ -172,46 +171,26 @@ def record_greetings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def company_pay_summaries(spark: SparkSession, data_dir: str, max_group_rows: int = hooks.MAX_GROUP_ROWS) -> DataFrame:
-    """Each company's head count, median salary and the top salary's lead, by a Python group function.
-
-    Companies of more than ``max_group_rows`` are summarized by the whole cluster instead of by one task.
-    """
-    return hooks.map_groups(
-        _employees(spark, data_dir).select("company", "salary"),
-        "company",
-        _pay_summary,
-        "company string, head_count bigint, median_salary double, lead_over_second double",
-        oversized=_distributed_pay_summaries,
-        max_group_rows=max_group_rows,
-    )
+def company_pay_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's head count, median salary and the top salary's lead, by a Python group function."""
+    salary = F.when(is_known("salary"), F.col("salary")).alias("salary")
+    schema = "company string, head_count bigint, median_salary double, lead_over_second double"
+    return hooks.map_groups(_employees(spark, data_dir).select("company", salary), "company", _pay_summary, schema)
 
 
-def _pay_summary(company: str | None, rows: Iterator[hooks.Record]) -> hooks.Record:
-    salaries = [row["salary"] for row in rows]
-    known = sorted(salary for salary in salaries if salary is not None and not math.isnan(salary))
+def _pay_summary(company: str | None, staff: hooks.Group) -> hooks.Record:
+    """Unknown salaries arrive first. That fixes the places of the four salaries needed, and no other is kept."""
+    known, passed, salary_at = len(staff), 0, {}
+    for row, repeats in staff.counted():
+        if row["salary"] is None:
+            known -= repeats
+            continue
+        needed = ((known - 1) // 2, known // 2, known - 2, known - 1)
+        salary_at |= {place: row["salary"] for place in needed if passed <= place < passed + repeats}
+        passed += repeats
     return {
         "company": company,
-        "head_count": len(salaries),
-        "median_salary": statistics.median(known) if known else None,
-        "lead_over_second": known[-1] - known[-2] if len(known) > 1 else None,
+        "head_count": len(staff),
+        "median_salary": (salary_at[(known - 1) // 2] + salary_at[known // 2]) / 2 if known else None,
+        "lead_over_second": salary_at[known - 1] - salary_at[known - 2] if known > 1 else None,
     }
-
-
-def _distributed_pay_summaries(rows: DataFrame) -> DataFrame:
-    counts = rows.groupBy("company", F.ifnull("salary", F.lit(math.nan)).alias("salary")).agg(
-        F.count("*").alias("heads"), F.count_if(is_known("salary")).alias("known")
-    )
-
-    def salary_at(place: str) -> Column:
-        return F.expr(f"max(IF({place} BETWEEN known_through - known + 1 AND known_through, salary, NULL))")
-
-    return (
-        ranking.running_totals(materialize(counts), ["company"], "salary", ["known"])
-        .groupBy("company")
-        .agg(
-            F.sum("heads").alias("head_count"),
-            ((salary_at("(known_total + 1) div 2") + salary_at("known_total div 2 + 1")) / 2).alias("median_salary"),
-            (salary_at("known_total") - salary_at("known_total - 1")).alias("lead_over_second"),
-        )
-    )

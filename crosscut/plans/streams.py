@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crosscut.operators.aggregates import highest_known, holder_of_highest
 from crosscut.operators.inclusion.table_set import TableSet
+from crosscut.operators.joins import broadcast_if_small
 from crosscut.operators.substrings.corpus import usable_texts
 from crosscut.operators.trees.features import with_vectors
 from crosscut.operators.trees.model import TreeModel
@@ -39,7 +40,7 @@ def company_standings(employees: DataFrame) -> DataFrame:
 
 def daily_enrollments(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     """Each day's enrollments, with those for unknown courses and those over a day late, for a table or a stream."""
-    catalog = courses.select("id").distinct()
+    catalog = broadcast_if_small(courses.select("id").distinct())
     return (
         enrollments.where("enrolled_at IS NOT NULL")
         .join(catalog, F.col("course_id") == F.col("id"), "left")

@@ -1,24 +1,30 @@
-"""Comma-separated files: headerless ones read as text, and delivered ones checked against a schema."""
+"""Delimited files: headerless ones read as text, and headed ones checked against a schema or typed by inference."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crosscut.functions.columns import column_at
 from crosscut.functions.parsing import empty_to_null, is_blank, parse_as, split_fields
 from crosscut.operators.schema import Screened
+from crosscut.sources.files import TextFiles
 from crosscut.sources.tables import as_struct
 
+FILE_RECORDS = 500_000
+
 # The types that a column may be inferred to have, narrowest first.
 INFERRED_TYPES = (T.IntegerType(), T.LongType(), T.DoubleType(), T.StringType())
 
 
 def write_headerless(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` as headerless, double-quoted files that keep padding and line breaks."""
-    rows.write.csv(
-        folder, quoteAll=True, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    """Write ``rows`` as headerless, double-quoted files that keep padding and line breaks.
+
+    Such a file cannot be split among tasks, so it gets at most ``FILE_RECORDS`` records.
+    """
+    writer = rows.write.option("maxRecordsPerFile", FILE_RECORDS)
+    writer.csv(folder, quoteAll=True, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_headerless(spark: SparkSession, path: str, names: Sequence[str], multi_line: bool = False) -> DataFrame:
@@ -34,7 +40,10 @@ def read_headerless(spark: SparkSession, path: str, names: Sequence[str], multi_
     message = F.format_string(
         f"Expected {len(names)} columns in %s near: %s", "_metadata.file_path", F.concat_ws(",", *names)
     )
-    return records.where(F.assert_true(F.isnull("_malformed"), message).isNull()).select(*names)
+    # The check is part of every column, as a caller's filter could otherwise drop a short record before it.
+    refusal = F.when(F.isnotnull("_malformed"), F.raise_error(message))
+    checked = records.where(refusal.otherwise(True))
+    return checked.select([refusal.otherwise(column_at(checked, at)).alias(name) for at, name in enumerate(names)])
 
 
 def through_headerless_files(rows: DataFrame, folder: str) -> DataFrame:
@@ -112,3 +121,29 @@ def infer_types(lines: DataFrame, separator: str = ",") -> DataFrame:
         .where("in_header")
         .drop("in_header")
     )
+
+
+def read_inferred(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+    """A headed file of unknown schema, with one column of the narrowest type that fits per header field."""
+    tables = inferred_tables(TextFiles.open(spark, {path: path}), separator)
+    if not tables:
+        raise ValueError(f"{path} is empty, and so has no header")
+    return tables[path]
+
+
+def inferred_tables(files: TextFiles, separator: str = ",") -> dict[str, DataFrame]:
+    """``read_inferred`` for each name among ``files``. One scan finds the types of all, from all their values.
+
+    Blank lines are skipped, missing fields are null and extra ones are ignored.
+    """
+    columns = infer_types(files.marked_lines(), separator).fillna("", ["column_name"]).collect()
+    fields: dict[str, list[Column]] = {}
+    for name, position, column_name, type_name, _ in sorted(columns):
+        text = empty_to_null(F.get("fields", position - 1))
+        fields.setdefault(name, []).append(text.cast(type_name).alias(column_name))
+
+    def typed(name: str) -> DataFrame:
+        rows = files.named(name).marked_lines().where(~F.col("is_header") & ~is_blank(F.col("line")))
+        return rows.select(split_fields(F.col("line"), separator).alias("fields")).select(fields[name])
+
+    return {name: typed(name) for name in fields}

@@ -1,64 +1,19 @@
-"""Folders of text files, seen as tables of ``(file_name, line)``, and the way back."""
+"""Archives of ``(file_name, line_no, line)`` rows, written out again as the files that they came from."""
 
-from collections.abc import Iterator
+from typing import Any
 from urllib.parse import unquote, unquote_plus
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosscut import storage
 from crosscut.operators.partitioning import task_count
+from crosscut.sources.files import SPECIAL_ENDINGS
+from crosscut.sources.sinks import for_each_row
 
 MIN_VOLUME_LINES = 20_000
 
-# Endings for which Spark would decompress a file or take it for an unfinished upload.
-_SPECIAL_ENDING = r"(?i)\.(?=(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)\z)"
-
-
-def scan_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """A text scan of exactly these files."""
-    return spark.read.text([storage.escape_glob(path) for path in paths])
-
-
-def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A text scan of the regular files directly in ``folder``; empty if the folder is missing."""
-    return scan_files(spark, storage.list_files(spark, folder))
-
-
-def _file_name() -> Column:
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
-
-
-def search_folder(spark: SparkSession, folder: str, literal: str) -> DataFrame:
-    """``(file_name, line)`` for the lines that contain ``literal``, in which no character is special."""
-    hits = scan_folder(spark, folder).where(F.col("value").contains(literal))
-    return hits.select(_file_name(), F.col("value").alias("line"))
-
-
-def marked_lines(scan: DataFrame) -> DataFrame:
-    """``(file_name, line, is_header)`` for every line of a batch or streaming text scan.
-
-    The header is known by its place, not by its text, so a copy of it further down stays a data line.
-    """
-    lines = scan.select(
-        _file_name(),
-        F.col("value").alias("line"),
-        F.expr("IF(_metadata.file_block_start = 0, xxhash64(_metadata.file_path), 0) AS opening_split"),
-    )
-    return lines.mapInArrow(_mark_headers, "file_name string, line string, is_header boolean")
-
-
-def _mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    last = pa.array([0], pa.int64())
-    for batch in batches:
-        split = batch["opening_split"]
-        shifted = pa.concat_arrays([last, split])
-        last = shifted[-1:]
-        is_header = pc.and_(pc.not_equal(split, 0), pc.not_equal(split, shifted[:-1]))
-        yield batch.drop_columns("opening_split").append_column("is_header", is_header)
-
 
 def restore_files(
     lines: DataFrame, folder: str, headers: DataFrame | None = None, volume_lines: int | None = None
@@ -71,7 +26,7 @@ def restore_files(
     would misread them; ``original_name`` undoes both.
     """
     spark, extents = lines.sparkSession, _extents(lines, volume_lines)
-    volume = "least(floor((double(line_no) - first_no) / span * volumes), volumes - 1) AS volume"
+    volume = "greatest(0, least(floor((double(line_no) - first_no) / span * volumes), volumes - 1)) AS volume"
     placed = lines.join(extents, "file_name").selectExpr("file_name", volume, "line_no", "line")
     if headers is not None:
         volume_headers = headers.join(extents, "file_name", "left").selectExpr(
@@ -79,7 +34,7 @@ def restore_files(
         )
         placed = placed.unionByName(volume_headers, allowMissingColumns=True)
 
-    staging = f"{folder}/_staging"
+    staging = f"{folder}/~staging"
     (
         placed.select(_stored_name(F.col("file_name"), F.col("volume")).alias("name"), "line_no", "line")
         .repartition("name")
@@ -88,9 +43,15 @@ def restore_files(
         .write.partitionBy("name")
         .text(staging, compression="none")
     )
-    for part in storage.find(spark, staging, "name=*/part-*"):
-        name = unquote(part.split("/")[-2].removeprefix("name="))
-        storage.move(spark, part, f"{folder}/{name}")
+    target = storage.folder_for_tasks(spark, folder)
+
+    def publish(part: dict[str, Any]) -> None:
+        (files, root), staged = FileSystem.from_uri(target), part["path"].split("/")[-3:]
+        published = f"{root}/{unquote(staged[1].removeprefix('name='))}"
+        if not files.get_file_info(published).is_file:
+            files.move("/".join([root, *staged]), published)
+
+    for_each_row(spark.read.load(staging, "binaryFile", recursiveFileLookup=True).select("path"), publish)
 
 
 def _extents(lines: DataFrame, volume_lines: int | None) -> DataFrame:
@@ -108,7 +69,8 @@ def _extents(lines: DataFrame, volume_lines: int | None) -> DataFrame:
 
 
 def _stored_name(file_name: Column, volume: Column) -> Column:
-    encoded = F.regexp_replace(F.regexp_replace(F.url_encode(file_name), r"\*", "%2A"), _SPECIAL_ENDING, "%2E")
+    special_dot = rf"(?i)\.(?=(?:{'|'.join(SPECIAL_ENDINGS)})\z)"
+    encoded = F.regexp_replace(F.regexp_replace(F.url_encode(file_name), r"\*", "%2A"), special_dot, "%2E")
     stands_alone = (volume == 0) & file_name.rlike(r"\A[^_.]")
     return F.when(stands_alone, encoded).otherwise(F.concat_ws("~", volume, encoded))
 

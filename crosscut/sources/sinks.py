@@ -18,38 +18,41 @@ from crosscut import storage
 RowSink = Callable[[dict[str, Any]], Any]
 
 
-def for_each_row(rows: DataFrame, sink: RowSink) -> None:
-    """Call ``sink`` with every row, as a dict, in the task that holds the row.
+def for_each_row(rows: DataFrame, sink: RowSink) -> int:
+    """Call ``sink`` with every row, as a dict, in the task that holds the row; return the number of rows.
 
     A sink that is also a context manager is entered once per task: the place to open a connection, and
     to commit it. A retried task delivers its rows again, so a sink should commit as ``FolderSink`` does.
     """
 
     def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        delivered = 0
         with sink if isinstance(sink, AbstractContextManager) else nullcontext():
             for batch in batches:
                 for row in batch.to_pylist():
                     sink(row)
-        return iter(())
+                delivered += len(batch)
+        yield pa.record_batch({"delivered": [delivered]})
 
-    rows.mapInArrow(deliver, "nothing int").write.format("noop").mode("append").save()
+    return sum(task.delivered for task in rows.mapInArrow(deliver, "delivered long").collect())
 
 
 class FolderSink:
     """A row sink that records each row exactly once in a shared folder.
 
     Every attempt at a partition writes a hidden file, and publishes it only when complete, under the
-    partition's number. Failed attempts stay invisible, and a second success changes nothing.
+    partition's number. Failed attempts stay invisible, and a second success changes nothing. The folder is
+    where Spark takes it to be, and is refused if tasks cannot write there.
     """
 
-    def __init__(self, folder: str, schema: StructType, rows_per_write: int = 50_000):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, rows_per_write: int = 50_000):
         self.folder = folder
+        self._uri = storage.folder_for_tasks(spark, folder)
         self.schema = schema
         self.rows_per_write = rows_per_write
 
     def __enter__(self) -> "FolderSink":
-        self._files, self._root = FileSystem.from_uri(self.folder.replace("s3a://", "s3://", 1))
-        self._files.create_dir(self._root)
+        self._files, self._root = FileSystem.from_uri(self._uri)
         self._draft = f"{self._root}/_attempt-{uuid.uuid4().hex}"
         self._writer = pq.ParquetWriter(self._draft, to_arrow_schema(self.schema), filesystem=self._files)
         self._buffer: list[dict[str, Any]] = []
@@ -72,7 +75,9 @@ class FolderSink:
             self._writer.write_table(pa.Table.from_pylist(self._buffer, self._writer.schema))
             self._buffer.clear()
 
-    def recorded(self, spark: SparkSession) -> DataFrame:
-        """All published rows."""
-        folders = [self.folder] if storage.exists(spark, self.folder) else []
-        return spark.read.schema(self.schema).parquet(*folders)
+    def recorded(self, spark: SparkSession, expected_rows: int | None = None) -> DataFrame:
+        """All published rows. Given the number that was delivered, it fails unless all are there."""
+        rows = spark.read.schema(self.schema).parquet(self.folder)
+        if expected_rows is not None and (found := rows.count()) != expected_rows:
+            raise OSError(f"{self.folder} holds {found} of {expected_rows} rows; do all executors share it?")
+        return rows

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 # The Hadoop schemes that PyArrow can reach from a task, and its names for them.
 ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
 
+_BOOKKEEPING = re.compile(r"_SUCCESS|\..+\.crc")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors see. Only a single-machine session may go without naming one."""
@@ -97,13 +99,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """The regular files directly in ``folder``, sorted; none if the folder is missing.
 
-    Names that start with ``_`` or ``.`` are markers and checksums to Spark, and are left out.
+    Only the markers and checksums that Hadoop's writers leave behind are left out.
     """
     file_system, location = _resolve(spark, folder)
     if not file_system.isDirectory(location):
         return []
     paths = (entry.getPath().toString() for entry in file_system.listStatus(location) if entry.isFile())
-    return sorted(path for path in paths if not base_name(path).startswith(("_", ".")))
+    return sorted(path for path in paths if not _BOOKKEEPING.fullmatch(base_name(path)))
 
 
 def escape_glob(path: str) -> str:
@@ -117,20 +119,6 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a UTF-8 text file, decompressed as Spark would; None if the file is empty."""
-    file_system, location = _resolve(spark, path)
-    java = spark._jvm
-    codec = java.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
-    stream = file_system.open(location)
-    try:
-        content = codec.createInputStream(stream) if codec else stream
-        line = java.java.io.BufferedReader(java.java.io.InputStreamReader(content, "UTF-8")).readLine()
-    finally:
-        stream.close()
-    return line and line.removeprefix("\N{BYTE ORDER MARK}")
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _resolve(spark, folder)
     file_system.mkdirs(location)
@@ -140,12 +128,3 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file that does not exist yet."""
     file_system, location = _resolve(spark, path)
     file_system.create(location, False).close()
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a new path; an existing target is never replaced."""
-    file_system, location = _resolve(spark, target)
-    if file_system.exists(location):
-        raise FileExistsError(target)
-    if not file_system.rename(_resolve(spark, source)[1], location):
-        raise OSError(f"Cannot move {source} to {target}")

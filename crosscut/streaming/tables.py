@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from crosscut.operators.aggregates import greatest_per_key
 from crosscut.sources.batch_log import BatchLog, UpsertTable, batch_name
 from crosscut.sources.delimited import check_lines
-from crosscut.sources.lines import marked_lines
+from crosscut.sources.files import marked_lines
 from crosscut.streaming.job import StreamJob, advance_state
 
 

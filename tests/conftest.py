@@ -7,10 +7,17 @@ from crosscut.session import build_session
 
 pytest.register_assert_rewrite("tests.helpers")
 
+SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.log.level": "ERROR",
+    # On small tables, the optimizing compiler costs more than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", 8, {"spark.driver.memory": "4g", "spark.log.level": "ERROR"})
+    session = build_session("local[*]", 8, SETTINGS)
     yield session
     session.stop()
 

@@ -8,7 +8,7 @@ import pytest
 
 from crosscut import cli
 from crosscut.functions.text import pseudonym
-from crosscut.plans import campus, campus_sql, genes, profiling, staff, staff_sql, suite
+from crosscut.plans import campus, campus_sql, genes, profiling, staff, suite
 from crosscut.sources.tables import from_records
 from tests import awkward_tables
 from tests.helpers import assert_matches_sql, bag, physical_plan, stored_rows, write_tables
@@ -25,14 +25,18 @@ def test_the_age_selection_is_the_callers_sql(spark, small_dir):
     assert {row.age for row in found.collect()} == {30}
 
 
-def test_oversized_companies_get_the_same_summary(spark, tmp_path, small_dir):
-    employees = [
-        *awkward_tables.build()["employees"], *[("x", 1, None, "unpaid")] * 20, *[("x", 1, None, "one paid")] * 20
-    ]
-    data_dir = write_tables(tmp_path, small_dir, employees=[*employees, ("x", 1, 5.0, "one paid")])
-    assert_matches_sql(
-        staff.company_pay_summaries(spark, data_dir, max_group_rows=15), staff_sql.COMPANY_PAY_SUMMARIES, data_dir
-    )
+def test_companies_with_hardly_a_known_salary(spark, tmp_path, small_dir):
+    employees = [*[("x", 1, None, "unpaid")] * 20, *[("x", 1, None, "one paid")] * 20, ("x", 1, 5.0, "one paid")]
+    found = staff.company_pay_summaries(spark, write_tables(tmp_path, small_dir, employees=employees))
+    assert bag(found) == bag([("unpaid", 20, None, None), ("one paid", 21, 5.0, None)])
+
+
+def test_the_counted_load_writes_the_sound_rows_typed(spark, tmp_path, small_dir):
+    rows = [("1", "KV", "+6"), ("1", "KV", "+6"), ("", None, "x"), ("2", "", "x"), ("3", "KV", "7.5")]
+    data_dir = write_tables(tmp_path, small_dir, enrollments=[(*row, None, None) for row in rows])
+    counters = campus.enrollment_load_counters(spark, data_dir, f"{tmp_path}/table")
+    assert dict(counters.collect()) == {"no_student": 1, "no_course": 1, "bad_credits": 1, "written": 2}
+    assert bag(spark.read.parquet(f"{tmp_path}/table")) == {("1", "KV", 6, None, None): 2}
 
 
 def test_pseudonyms(spark, tmp_path, small_dir):

@@ -1,7 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, permutations, product
+from itertools import combinations, islice, permutations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +97,15 @@ def test_a_group_function_sees_a_whole_group_across_arrow_batches(spark):
         assert bag(sums) == bag(rows.groupBy("key").sum("id"))
 
 
+def test_the_same_function_gets_a_huge_group_sized_and_in_order(spark):
+    def middle(key, group):
+        return {"key": key, "size": len(group), "value": next(islice(group, len(group) // 2, None))["value"]}
+
+    rows = spark.range(150_003).selectExpr("IF(id < 3, 1D, double('NaN')) AS key", "-(id div 3) AS value")
+    found = hooks.map_groups(rows, "key", middle, "key double, size long, value long")
+    assert bag(found) == bag([(1.0, 3, 0), (math.nan, 150_000, -25_000)])
+
+
 def test_fold_merges_in_a_tree_and_counts_the_initial_value_once(spark):
     def add(one, other):
         return {"id": one["id"] + other["id"]}

@@ -1,3 +1,4 @@
+import bz2
 import gzip
 from dataclasses import dataclass
 from itertools import product
@@ -9,25 +10,35 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from crosscut import storage
+from crosscut.plans import genes, staff, streams
 from crosscut.sources import database, delimited, lines
 from crosscut.sources.batch_log import BatchLog, UpsertTable
+from crosscut.sources.files import TextFiles
 from crosscut.sources.libsvm import parse_libsvm
 from crosscut.sources.sinks import FolderSink, for_each_row
 from crosscut.sources.tables import from_records
 from tests.awkward_tables import FILE_NAMES
-from tests.helpers import bag, rows_of, settings
+from tests.helpers import bag, rows_of, settings, write_tables
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_working_folders_lie_in_the_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs:///shared/application")
-    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert storage.new_folder(session, "model").startswith("hdfs:///shared/model-")
+def test_working_folders_lie_in_the_shared_folder(spark):
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "file:/shared/application")
+    conf = {"spark.checkpoint.dir": "/shared/"}
+    session = SimpleNamespace(sparkContext=context, conf=conf, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert storage.new_folder(session, "model").startswith("file:/shared/model-")
+
+
+def test_a_scratch_folder_is_removed_with_its_files(spark):
+    with storage.scratch_folder(spark, "trial") as folder:
+        storage.touch(spark, f"{folder}/file")
+    assert not storage.exists(spark, folder) and storage.exists(spark, storage.shared_root(spark))
 
 
 def test_records_may_be_tuples_mappings_or_dataclasses(spark):
@@ -55,10 +66,27 @@ def test_a_file_of_the_wrong_width_is_refused_whichever_columns_are_used(spark,
         delimited.read_headerless(spark, str(tmp_path), ["a", "b", "c"]).select("a").collect()
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("content", ["1,a,ACGT\n2,b,ACGA\n", "1,a,x,ACGT\n2,b,ACGA\n3,c,y,CGTT\n"])
+def test_a_short_record_is_refused_even_if_a_filter_would_drop_it(spark, tmp_path, content, multi_line):
+    (tmp_path / "genes.csv").write_text(content)
+    with pytest.raises(Exception, match="Expected 4 columns"):
+        genes.best_match_in_files(spark, str(tmp_path), multi_line).collect()
+
+
+def test_a_file_is_loaded_by_its_inferred_types(spark, tmp_path):
+    (tmp_path / "rows").write_text('n,n,a.b,note,none\n007,1,.5,"x,y"\n\n-3,9999999999,5.,1,,extra\n')
+    (tmp_path / "bare").write_text("a;b\n")
+    table, bare = delimited.read_inferred(spark, f"{tmp_path}/rows"), delimited.read_inferred(spark, f"{tmp_path}/bare", ";")
+    assert table.dtypes == [("n", "int"), ("n", "bigint"), ("a.b", "double"), ("note", "string"), ("none", "string")]
+    assert rows_of(table) == [(7, 1, 0.5, "x,y", None), (-3, 9999999999, 5.0, "1", None)]
+    assert bare.dtypes == [("a", "string"), ("b", "string")] and bare.isEmpty()
+
+
 def test_a_load_keeps_rejected_lines_with_their_file(spark, tmp_path):
     (tmp_path / "a.csv").write_text('Name,Age\nAda,+7\n\nName,Age\n"Bo, Jr.",\nCy,7.0\nDi\n')
     loaded = delimited.load_checked(
-        lines.marked_lines(lines.scan_folder(spark, str(tmp_path))), "name string, age int", f"{tmp_path}/out"
+        TextFiles.in_folder(spark, str(tmp_path)).marked_lines(), "name string, age int", f"{tmp_path}/out"
     )
     assert bag(loaded.accepted) == bag([("Ada", 7), ("Bo, Jr.", None)])
     problems = {"Name,Age": "invalid age", "Cy,7.0": "invalid age", "Di": "wrong number of fields"}
@@ -69,22 +97,35 @@ def test_only_the_first_line_of_a_split_file_is_its_header(spark, tmp_path):
     for name in "ab":
         (tmp_path / name).write_text("head\n" + "row\nhead\n" * 200)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 500, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
-        marked = bag(lines.marked_lines(lines.scan_folder(spark, str(tmp_path))))
+        marked = bag(TextFiles.in_folder(spark, str(tmp_path)).marked_lines())
     per_file = {("head", True): 1, ("head", False): 200, ("row", False): 200}
     assert marked == {(name, *line): count for name in "ab" for line, count in per_file.items()}
 
 
-def test_listing_skips_subfolders_and_markers(spark, tmp_path):
+def test_a_filter_on_the_lines_does_not_move_the_header(spark, tmp_path):
+    (tmp_path / "file").write_text("head\nrow\n")
+    marked = TextFiles.in_folder(spark, str(tmp_path)).marked_lines()
+    assert rows_of(marked.where("line != 'head'")) == [("file", "row", False)]
+
+
+def test_every_regular_file_is_read_by_its_content_whatever_its_name(spark, tmp_path):
     (tmp_path / "k=v").mkdir()
-    for name in ("k=v/inner.csv", "_SUCCESS", "no extension", "a[1]+.txt"):
-        (tmp_path / name).write_text("hit\n")
-    (tmp_path / "packed.gz").write_bytes(gzip.compress(b"hit\nmiss\n"))
-    assert sorted(row.file_name for row in lines.search_folder(spark, str(tmp_path), "hit").collect()) == [
-        "a[1]+.txt",
-        "no extension",
-        "packed.gz",
-    ]
-    assert storage.first_line(spark, f"{tmp_path}/packed.gz") == "hit"
+    plain = b"hit\nmiss\n"
+    contents = dict.fromkeys(["no extension", "a[1]+%41.txt", "_a.csv", ".a", "a.gz", "c:d", "a._COPYING_"], plain)
+    contents |= {"packed.gz": gzip.compress(plain), "packed.csv": bz2.compress(plain), "_packed": gzip.compress(plain)}
+    for name, content in (contents | dict.fromkeys(["k=v/inner.csv", "_SUCCESS", ".gone.crc"], plain)).items():
+        (tmp_path / name).write_bytes(content)
+    files = TextFiles.in_folder(spark, str(tmp_path))
+    assert bag(files.lines().where("line != 'miss'")) == bag(files.headers) == bag((name, "hit") for name in contents)
+
+
+@pytest.mark.parametrize("first_no", [0, 2])
+def test_large_files_load_whole_however_their_lines_are_numbered(spark, tmp_path, small_dir, first_no):
+    content = ["Name,Age,Salary,Company", *["Ada,1,2.5,Works"] * 50_000]
+    rows = [("staff.csv", *numbered) for numbered in enumerate(content, first_no)]
+    data_dir = write_tables(tmp_path, small_dir, employee_lines=rows)
+    assert staff.employee_csv_load(spark, data_dir).count() == 50_000
+    assert rows_of(streams.stream_employee_ingest(spark, data_dir)) == [("staff.csv", 50_000, 0, 2.5)]
 
 
 def test_long_files_are_restored_as_volumes_with_headers(spark, tmp_path):
@@ -139,7 +180,7 @@ def test_a_sink_that_failed_and_ran_again_records_each_row_once(spark, tmp_path)
                 raise OSError("lost connection")
 
     rows = spark.range(30, numPartitions=3)
-    sink = FailsOnce(f"{tmp_path}/sink", rows.schema, rows_per_write=2)
+    sink = FailsOnce(spark, f"{tmp_path}/sink", rows.schema, rows_per_write=2)
     with pytest.raises(Exception, match="lost connection"):
         for_each_row(rows, sink)
     assert not sink.recorded(spark).where("id BETWEEN 10 AND 19").count()
@@ -148,6 +189,26 @@ def test_a_sink_that_failed_and_ran_again_records_each_row_once(spark, tmp_path)
     assert bag(sink.recorded(spark)) == bag(rows)
 
 
+def test_a_sink_writes_where_spark_reads_under_a_mount_table(spark, tmp_path):
+    hadoop, rows = spark._jsc.hadoopConfiguration(), spark.range(30, numPartitions=3)
+    hadoop.set("fs.viewfs.mounttable.mounted.link./scratch", tmp_path.as_uri())
+    usual = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.defaultFS", "viewfs://mounted/")
+    try:
+        sink = FolderSink(spark, "/scratch/a sink", rows.schema)
+        assert bag(sink.recorded(spark, expected_rows=for_each_row(rows, sink))) == bag(rows)
+        with pytest.raises(OSError, match="30 of 31 rows"):
+            sink.recorded(spark, expected_rows=31)
+    finally:
+        hadoop.set("fs.defaultFS", usual)
+
+
+def test_a_sink_refuses_a_file_system_that_tasks_cannot_reach(spark, tmp_path, monkeypatch):
+    monkeypatch.delitem(storage.ARROW_SCHEMES, "file")
+    with pytest.raises(ValueError, match="Tasks cannot open"):
+        FolderSink(spark, str(tmp_path), spark.range(0).schema)
+
+
 def test_a_plain_function_is_a_sink(spark, tmp_path):
     for_each_row(spark.range(5), lambda row: Path(tmp_path, str(row["id"])).touch())
     assert sorted(path.name for path in tmp_path.iterdir()) == list("01234")
