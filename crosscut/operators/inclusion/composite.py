@@ -1,141 +1,115 @@
-"""Dependencies between tuples of columns, such as composite foreign keys.
+"""Dependencies and keys that span several columns, such as composite foreign keys and what they point at.
 
-A *match* is a set of ``(dep_id, ref_id)`` pairs between two tables. The search keeps the largest matches
-that contain nothing known to fail. Each pass over the data tests their subsets of the next arity, and the
-matches themselves, so that a wide copy of a table is confirmed without visiting all its subsets. Only
-column ids are handled outside Spark.
+Candidates are DataFrames throughout. The rows are parsed once, reduced to the columns that can take part, and
+stored without repeats; ``lattice.explore`` then reads them once per arity.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable
-from itertools import combinations
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosscut.functions.numbers import number_array
-from crosscut.operators.inclusion.signatures import Signatures, inclusions
-from crosscut.operators.inclusion.table_set import Table, TableSet
+from crosscut.operators.inclusion.lattice import explore, largest_passing, smallest_failing
+from crosscut.operators.inclusion.table_set import TableSet
 from crosscut.operators.inclusion.unary import exact_inclusions
-from crosscut.sources.tables import from_records
-
-Match = frozenset[tuple[int, int]]
-
-MAX_UNARY_DEPENDENCIES = 1_000_000
-MATCHES_PER_PASS = 5_000
-MAX_NULL_PATTERNS = 2_000
+from crosscut.operators.joins import broadcast_if_small, lookup
+from crosscut.operators.partitioning import use_all_cores
+from crosscut.sources.tables import stash
+from crosscut.storage import materialize
 
 
 def composite_inclusions(tables: TableSet) -> DataFrame:
     """``(dep_table, dep_positions, ref_table, ref_positions, arity)`` for the maximal matches that hold.
 
-    A match holds if the dependent table has a null-free tuple in its columns, each such tuple occurs in a
-    row of the referenced table, and the same goes for all its subsets.
+    A match pairs columns of one table with columns of another. It holds if the dependent table has a null-free
+    tuple in its columns, each such tuple occurs in a row of the referenced table, and the same goes for all its
+    subsets.
     """
-    table_of = {column_id: table for table in tables.tables for column_id in table.column_ids}
+    unary = tables.describe(tables.describe(exact_inclusions(tables), "dep_id", "dep"), "ref_id", "ref")
+    singles = stash(
+        unary.where("dep.first_id != ref.first_id").selectExpr(
+            "struct(dep.first_id AS dep, ref.first_id AS ref) AS scope",
+            "struct(ref.position AS ref, dep.position AS dep) AS item",
+        ),
+        "column-pairs",
+    )
+    used = singles.selectExpr("stack(2, scope.dep, item.dep, scope.ref, item.ref) AS (first_id, position)")
+    matches = largest_passing(explore(singles, partial(_test_matches, _distinct_rows(tables, used)))).selectExpr(
+        "scope.dep AS dep_id",
+        "scope.ref AS ref_id",
+        "sort_array(transform(items, pair -> struct(pair.dep AS dep, pair.ref AS ref))) AS pairs",
+    )
+    located = tables.locate(matches).selectExpr(
+        "dep_table", "pairs.dep AS dep_positions", "ref_table", "pairs.ref AS ref_positions", "size(pairs) AS arity"
+    )
+    return located.orderBy(located.columns)
 
-    def spell(column_ids: tuple[int, ...]) -> tuple[str, list[int]]:
-        table = table_of[column_ids[0]]
-        return table.name, [column_id - table.first_id + 1 for column_id in column_ids]
 
-    sides = map(_sides, _maximal_matches(tables, table_of))
-    return from_records(
-        tables.spark,
-        sorted((*spell(dep), *spell(ref), len(dep)) for dep, ref in sides),
-        "dep_table string, dep_positions array<int>, ref_table string, ref_positions array<int>, arity int",
+def minimal_keys(tables: TableSet) -> DataFrame:
+    """``(table, positions, distinct_rows)`` for each key that holds no smaller one.
+
+    A key is a set of columns without nulls on which no two different rows agree.
+    """
+    rows = _distinct_rows(tables, tables.columns)
+    sizes = broadcast_if_small(rows.groupBy(F.col("first_id").alias("scope")).agg(F.count("*").alias("distinct_rows")))
+    filled = materialize(
+        rows.selectExpr("first_id AS scope", "posexplode(fields) AS (index, value)")
+        .groupBy("scope", (F.col("index") + 1).alias("item"), "value")
+        .count()
+        .groupBy("scope", "item")
+        .agg(F.bool_and(F.isnotnull("value")).alias("is_filled"), (F.max("count") > 1).alias("repeats"))
+        .where("is_filled")
     )
 
+    def repeats(sets: DataFrame) -> DataFrame:
+        tuples = _project(rows, sets.toDF("first_id", "positions")).groupBy("first_id", "positions", "values").count()
+        return tuples.groupBy("first_id", "positions").agg(F.max("count") > 1).toDF("scope", "items", "passes")
+
+    composite = smallest_failing(explore(filled.where("repeats").select("scope", "item"), repeats))
+    keys = composite.union(filled.where("NOT repeats").select("scope", F.array("item"))).join(sizes, "scope")
+    return tables.describe(keys, "scope", "first").selectExpr("first.table", "items AS positions", "distinct_rows")
+
 
-def _sides(match: Match) -> tuple[tuple[int, ...], tuple[int, ...]]:
-    dep, ref = zip(*sorted(match))
-    return dep, ref
-
-
-def _maximal_matches(tables: TableSet, table_of: dict[int, Table]) -> list[Match]:
-    unary = exact_inclusions(tables).limit(MAX_UNARY_DEPENDENCIES + 1).collect()
-    if len(unary) > MAX_UNARY_DEPENDENCIES:
-        raise ValueError("Too many single-column dependencies to combine; search fewer tables at a time")
-    between = defaultdict(set)
-    for dep_id, ref_id, _ in unary:
-        if table_of[dep_id] is not table_of[ref_id]:
-            between[table_of[dep_id].name, table_of[ref_id].name].add((dep_id, ref_id))
-
-    candidates = [frozenset(pairs) for pairs in between.values() if len(pairs) > 1]
-    confirmed: set[Match] = set()
-    patterns = None
-    arity = 2
-    while undecided := [match for match in candidates if len(match) >= arity and match not in confirmed]:
-        subsets = {frozenset(pairs) for match in undecided for pairs in combinations(match, arity)}
-        tests = {subset for subset in subsets if not any(subset <= match for match in confirmed)}
-        if arity == 3 and any(len(match) > arity for match in undecided):
-            patterns = _null_patterns(tables, undecided)
-        proofs = {match: _proof(match, patterns) for match in undecided} if patterns is not None else {}
-        tests = tests.union(*proofs.values())
-        passed = _included(tables, table_of, tests)
-        confirmed.update(match for match, proof in proofs.items() if proof <= passed)
-        candidates = _avoiding(candidates, tests - passed)
-        arity += 1
-    return candidates
-
-
-def _null_patterns(tables: TableSet, matches: list[Match]) -> list[set[int]] | None:
-    """The sets of dependent columns that are null together in some row.
-
-    None if there are too many to list; the search then goes on one arity at a time.
+def _distinct_rows(tables: TableSet, columns: DataFrame) -> DataFrame:
+    """``(first_id, fields)`` with nulls for empty fields and for those outside the ``(first_id, position)`` given."""
+    wanted = broadcast_if_small(columns.groupBy("first_id").agg(F.collect_set("position").alias("wanted")))
+    field = "IF(array_contains(wanted, position), nullif(get(fields, position - 1), ''), NULL)"
+    rows = lookup(tables.rows, wanted, "first_id").selectExpr(
+        "first_id", f"transform(sequence(1, width), position -> {field}) AS fields"
+    )
+    return use_all_cores(stash(rows.distinct(), "distinct-rows"))
+
+
+def _project(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(first_id, positions, values)`` for each row and each ``(first_id, positions)`` of its table."""
+    values = F.transform("positions", lambda position: F.element_at("fields", position)).alias("values")
+    return lookup(rows, broadcast_if_small(sets.distinct()), "first_id").select("first_id", "positions", values)
+
+
+def _test_matches(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """All subsets of a match hold just if, in every dependent row, what is left of it beside the nulls is found.
+
+    Both tables are projected in the order of their own columns; only the distinct dependent tuples are permuted.
+    Matches that use a column twice get no verdict.
     """
-    dep_ids = number_array(sorted({dep_id for match in matches for dep_id, _ in match}), "int")
-    is_null = "id - first_id BETWEEN 0 AND width - 1 AND ifnull(get(fields, id - first_id), '') = ''"
-    patterns = tables.rows.withColumn("ids", dep_ids).selectExpr(f"filter(ids, id -> {is_null})").distinct()
-    found = patterns.limit(MAX_NULL_PATTERNS + 1).collect()
-    return None if len(found) > MAX_NULL_PATTERNS else [set(row[0]) for row in found]
-
-
-def _proof(match: Match, patterns: list[set[int]]) -> set[Match]:
-    """The subsets whose inclusion implies that of all others: what is left of the match in each row."""
-    remains = {frozenset(pair for pair in match if pair[0] not in nulls) for nulls in patterns}
-    return {match, *(subset for subset in remains if len(subset) > 1)}
-
-
-def _avoiding(candidates: list[Match], failures: Iterable[Match]) -> list[Match]:
-    """The maximal subsets of ``candidates`` that have two or more pairs and contain no failure."""
-    for failure in sorted(failures, key=lambda match: sorted(match, reverse=True)):
-        intact = [match for match in candidates if not failure <= match]
-        shrunk = {match - {pair} for match in candidates if failure <= match for pair in failure}
-        candidates = intact + [part for part in shrunk if len(part) > 1 and not any(part <= match for match in intact)]
-    return candidates
-
-
-def _included(tables: TableSet, table_of: dict[int, Table], matches: set[Match]) -> set[Match]:
-    """The matches that use no column twice and whose null-free dependent tuples all are referenced ones."""
-    testable = [match for match in matches if all(len(set(side)) == len(match) for side in _sides(match))]
-    passed = set()
-    for start in range(0, len(testable), MATCHES_PER_PASS):
-        passed.update(_test(tables, table_of, testable[start : start + MATCHES_PER_PASS]))
-    return passed
-
-
-def _test(tables: TableSet, table_of: dict[int, Table], matches: list[Match]) -> list[Match]:
-    """Treat each distinct side of a match as one column of tuples, and search those as single columns."""
-    number_of = {side: number for number, side in enumerate({side for match in matches for side in _sides(match)})}
-    projections = from_records(
-        tables.spark,
-        [(table_of[side[0]].first_id, number, side) for side, number in number_of.items()],
-        "first_id int, column_id int, ids array<int>",
+    matches = matches.where(_is_distinct("items.dep") & _is_distinct("items.ref")).select(
+        "*", F.col("scope.dep").alias("first_id"), F.sort_array("items.dep").alias("positions")
     )
-    wanted = from_records(
-        tables.spark,
-        [(index, *map(number_of.get, _sides(match))) for index, match in enumerate(matches)],
-        "index int, dep_id int, ref_id int",
+    dependent = _project(rows, matches.select("first_id", "positions")).distinct()
+    cell = "struct(pair.ref AS position, element_at(values, int(array_position(positions, pair.dep))) AS value)"
+    sought = stash(
+        lookup(dependent, matches, ["first_id", "positions"])
+        .selectExpr("scope", "items", f"filter(transform(items, pair -> {cell}), cell -> cell.value IS NOT NULL) AS cells")
+        .selectExpr("scope", "items", "scope.ref AS first_id", "cells.position AS positions", "cells.value AS values"),
+        "sought-tuples",
+    ).where("size(positions) > 1")
+    referenced = _project(rows, sought.select("first_id", "positions")).distinct().withColumn("found", F.lit(True))
+    return (
+        lookup(sought, referenced, ["first_id", "positions", "values"], "left")
+        .groupBy("scope", "items")
+        .agg(F.expr("count(found) = count(*) AND max(size(positions)) = size(items) AS passes"))
     )
-    tuples = _tuples(tables.rows.join(F.broadcast(projections), "first_id"), max(map(len, matches)))
-    found = inclusions(Signatures(len(number_of)).count(tuples)).join(F.broadcast(wanted), ["dep_id", "ref_id"])
-    return [matches[row["index"]] for row in found.select("index").collect()]
-
-
-def _tuples(projected: DataFrame, max_arity: int) -> DataFrame:
-    """``(column_id, value)`` for the rows whose fields at ``ids`` are all filled; lengths keep the fields apart."""
-    slots = range(max_arity)
-    field = "IF({0} < size(ids), nullif(get(fields, ids[{0}] - first_id), ''), '') AS field_{0}"
-    encoded = " || ".join(f"octet_length(field_{slot}) || ':' || field_{slot}" for slot in slots)
-    picked = projected.selectExpr("column_id", f"inline(array(struct({', '.join(map(field.format, slots))})))")
-    return picked.dropna().selectExpr("column_id", f"{encoded} AS value")
+
+
+def _is_distinct(array: str) -> Column:
+    return F.size(F.array_distinct(array)) == F.size(array)

@@ -4,14 +4,12 @@ The part of a column that meets a condition is a *slice*. Slices get column ids
 real ones, and go through the same shuffle as whole columns.
 """
 
-from itertools import permutations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosscut.operators.inclusion.signatures import Signatures, inclusions
 from crosscut.operators.inclusion.table_set import TableSet
-from crosscut.sources.tables import from_records
+from crosscut.operators.joins import lookup, measure_for_broadcast
 from crosscut.storage import materialize
 
 
@@ -21,26 +19,16 @@ def conditional_inclusions(tables: TableSet, max_kinds: int = 10, min_values: in
     A condition column has 2 to ``max_kinds`` values. A slice is reported if it has at least
     ``min_values`` values and the dependency does not hold for the whole column anyway.
     """
-    some_values = _first_values(tables, max(max_kinds, min_values) + 1)
-    cuts, next_id = [], tables.column_count
-    for table in tables.tables:
-        for dep_id, condition_id in permutations(table.column_ids, 2):
-            kinds = some_values.get(condition_id, [])
-            if 2 <= len(kinds) <= max_kinds and len(some_values.get(dep_id, [])) > min_values:
-                cuts.append((table.first_id, dep_id, condition_id - table.first_id, kinds, next_id))
-                next_id += len(kinds)
-    slicing = from_records(
-        tables.spark, cuts, "first_id int, whole_id int, condition_index int, kinds array<string>, first_slice int"
-    )
+    slicing, slice_count = _slicing(tables, max_kinds, min_values)
     slice_cells = (
-        tables.rows.join(slicing, "first_id")
+        lookup(tables.rows, slicing, "first_id")
         .selectExpr(
             "first_slice - 1 + int(nullif(array_position(kinds, get(fields, condition_index)), 0)) AS column_id",
             "nullif(get(fields, whole_id - first_id), '') AS value",
         )
         .dropna()
     )
-    counts = Signatures(next_id).count(tables.cells().unionByName(slice_cells))
+    counts = Signatures(tables.column_count + slice_count).count(tables.cells().unionByName(slice_cells))
     found = materialize(inclusions(counts, ref_limit=tables.column_count))
     slices = slicing.selectExpr("*", "posexplode(kinds) AS (kind_no, condition_value)").selectExpr(
         "first_slice + kind_no AS dep_id", "whole_id", "condition_index + 1 AS condition_position", "condition_value"
@@ -53,8 +41,30 @@ def conditional_inclusions(tables: TableSet, max_kinds: int = 10, min_values: in
     )
 
 
-def _first_values(tables: TableSet, count: int) -> dict[int, list[str]]:
-    """Up to ``count`` distinct values of each column: all of them, or proof that there are that many."""
+def _slicing(tables: TableSet, max_kinds: int, min_values: int) -> tuple[DataFrame, int]:
+    """``(first_id, whole_id, condition_index, kinds, first_slice)`` per column and condition; and all slices' number."""
+    columns = materialize(_first_values(tables, max(max_kinds, min_values) + 1).join(tables.columns, "column_id"))
+    sliceable = columns.where(F.size("values") > min_values).groupBy("first_id")
+    conditions = (
+        columns.where(F.size("values").between(2, max_kinds))
+        .join(sliceable.agg(F.sort_array(F.collect_list("column_id")).alias("wholes")), "first_id")
+        .withColumn("wholes", F.array_remove("wholes", F.col("column_id")))
+        .withColumn("slices", F.size("wholes") * F.size("values"))
+        .withColumn("earlier", F.sum("slices").over(Window.orderBy("column_id")) - F.col("slices"))
+    )
+    slicing = conditions.selectExpr("*", "posexplode(wholes) AS (whole_no, whole_id)").selectExpr(
+        "first_id",
+        "whole_id",
+        "position - 1 AS condition_index",
+        "values AS kinds",
+        f"int({tables.column_count} + earlier + whole_no * size(values)) AS first_slice",
+    )
+    slicing, measured = measure_for_broadcast(slicing, slices=F.zeroifnull(F.sum(F.size("kinds"))))
+    return slicing, measured["slices"]
+
+
+def _first_values(tables: TableSet, count: int) -> DataFrame:
+    """Up to ``count`` distinct ``values`` of each column: all of them, or proof that there are that many."""
     place = F.row_number().over(Window.partitionBy("column_id").orderBy("value"))
     first = tables.cells().distinct().withColumn("place", place).where(F.col("place") <= count)
-    return dict(first.groupBy("column_id").agg(F.collect_list("value")).collect())
+    return first.groupBy("column_id").agg(F.sort_array(F.collect_list("value")).alias("values"))

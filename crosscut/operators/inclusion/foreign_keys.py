@@ -52,7 +52,7 @@ def select_foreign_keys(
     name, and of two columns that point at each other only the better link is kept.
     """
     counted = materialize(tables.value_counts())
-    statistics = materialize(_column_statistics(counted).withColumn("column", tables.describe("column_id")))
+    statistics = materialize(tables.describe(_column_statistics(counted), "column_id", "column"))
     dep = statistics.select(F.col("column_id").alias("dep_id"), F.struct("*").alias("dep"))
     ref = statistics.select(F.col("column_id").alias("ref_id"), F.struct("*").alias("ref"))
     scored = (

@@ -13,9 +13,7 @@ def table_profile(tables: TableSet) -> DataFrame:
         F.expr("count_if(size(fields) != width) AS ragged_rows"),
         F.expr("sum(width - size(filter(slice(fields, 1, width), field -> field != ''))) AS null_cells"),
     )
-    widths = tables.columns().groupBy("table").agg(
-        F.min("column_id").alias("first_id"), F.max("position").alias("column_count")
-    )
+    widths = tables.layout.selectExpr("first_id", "file_name AS table", "size(names) AS column_count")
     return widths.join(counts, "first_id", "left").drop("first_id").fillna(0)
 
 
@@ -34,7 +32,7 @@ def column_profile(tables: TableSet) -> DataFrame:
         )
     )
     return (
-        tables.columns()
+        tables.columns.drop("first_id")
         .join(statistics, "column_id", "left")
         .fillna(0, ["value_count", "null_count", "distinct_count"])
         .withColumn("is_key", F.expr("value_count > 0 AND null_count = 0 AND distinct_count = value_count"))

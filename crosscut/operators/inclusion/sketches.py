@@ -1,8 +1,5 @@
 """Cheap estimates. None of them shuffles more than a fixed-size summary per task and column."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +12,11 @@ from crosscut.operators.partitioning import task_count
 # Sketches keep 2**14 entries, for a standard error under 1%.
 SKETCH_BITS = 14
 
-# If a tenth of a column's values are missing from another, this many all hit with a chance of 2e-12.
-WITNESSES = 256
+# A column's values are dealt into 2**6 bins, three times over, and the two extreme hashes of each bin are its
+# witnesses: some 200 values of a large column, and almost surely all of a small one. If a tenth of the values are
+# missing from another column, no witness is among them with a chance below 1e-7.
+BIN_BITS = 6
+DEALS = 3
 
 
 def estimate_distinct(rows: DataFrame) -> DataFrame:
@@ -44,8 +44,7 @@ def estimate_similarity(tables: TableSet) -> DataFrame:
     sketches = tables.cells().groupBy("column_id").agg(F.theta_sketch_agg("value", SKETCH_BITS).alias("sketch"))
     last_of_table = F.max("column_id").over(Window.partitionBy("table"))
     pairs = (
-        tables.columns()
-        .select(F.col("column_id").alias("left_id"), (last_of_table + 1).alias("next_table"))
+        tables.columns.select(F.col("column_id").alias("left_id"), (last_of_table + 1).alias("next_table"))
         .where(F.col("next_table") < tables.column_count)
         .selectExpr("left_id", f"explode(sequence(next_table, {tables.column_count - 1})) AS right_id")
     )
@@ -59,23 +58,24 @@ def estimate_similarity(tables: TableSet) -> DataFrame:
     )
 
 
-def screen_inclusions(tables: TableSet, witnesses: int = WITNESSES) -> DataFrame:
+def screen_inclusions(tables: TableSet) -> DataFrame:
     """``(dep_id, ref_id)`` for every dependency, and perhaps for a few pairs that nearly are one.
 
-    A first scan draws each column's ``witnesses`` values with the smallest hashes. A second looks for
+    A first scan draws some of each column's values as witnesses, by an aggregate of fixed size. A second looks for
     those values alone in all columns, and a pair stands unless one of them refutes it.
     """
     hashed = tables.cells().select("column_id", F.xxhash64("value").alias("value"))
+    sighted = hashed.join(broadcast_if_small(draw_witnesses(hashed)), "value", "left_semi")
+    return inclusions(Signatures(tables.column_count).count(sighted)).drop("dep_values")
 
-    def smallest_per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
-        for batch in batches:
-            kept = pd.concat([kept, batch]).drop_duplicates().sort_values("value").groupby("column_id").head(witnesses)
-        if kept is not None:
-            yield kept
 
-    place = F.dense_rank().over(Window.partitionBy("column_id").orderBy("value"))
-    drawn = hashed.mapInPandas(smallest_per_task, hashed.schema).withColumn("place", place)
-    sample = broadcast_if_small(drawn.where(F.col("place") <= witnesses).select("value").distinct())
-    sighted = hashed.join(sample, "value", "left_semi")
-    return inclusions(Signatures(tables.column_count).count(sighted)).drop("dep_values")
+def draw_witnesses(hashed: DataFrame) -> DataFrame:
+    """The witnesses among ``(column_id, value)`` rows of hashes; how often a value occurs plays no part."""
+    bins = (f"shiftright(value, {deal * BIN_BITS}) & {2**BIN_BITS - 1} | {deal << BIN_BITS}" for deal in range(DEALS))
+    return (
+        hashed.selectExpr("*", f"stack({DEALS}, {', '.join(bins)}) AS bin")
+        .groupBy("column_id", "bin")
+        .agg(F.array(F.min("value"), F.max("value")).alias("extremes"))
+        .select(F.explode("extremes").alias("value"))
+        .distinct()
+    )

@@ -1,50 +1,37 @@
 """Any number of tables with any schemas, as one DataFrame of text fields."""
 
-import json
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, FractionalType
 
-from crosscut import storage
 from crosscut.functions.columns import column_at
 from crosscut.functions.parsing import is_blank, split_fields
 from crosscut.functions.text import as_text
-from crosscut.sources.lines import marked_lines, scan_files
+from crosscut.operators.joins import measure_for_broadcast
+from crosscut.sources.files import TextFiles
 from crosscut.sources.tables import from_records
 
-# Schemas are planned with and sent to every task, so their size is checked.
-MAX_COLUMNS = 100_000
-
 _ROW_COLUMNS = ("first_id", "width", "fields")
 
 
-@dataclass(frozen=True)
-class Table:
-    name: str
-    columns: tuple[str, ...]
-    first_id: int
-
-    @property
-    def column_ids(self) -> range:
-        return range(self.first_id, self.first_id + len(self.columns))
-
-
 @dataclass(frozen=True)
 class TableSet:
-    """Tables whose columns are numbered consecutively, in order of table name and position.
+    """Tables whose ``column_count`` columns are numbered consecutively, in order of table name and position.
 
+    ``layout`` has each table's ``file_name``, the ``names`` of its columns and the ``first_id`` among them.
     ``rows`` has ``first_id`` and ``width`` to tell the row's table, and the row's ``fields`` as an array
     of text, which may be shorter or longer than the width. ``distinct_values``, if given, has each column's
     values once, as rows of width 1.
     """
 
-    tables: tuple[Table, ...]
+    layout: DataFrame
+    column_count: int
     rows: DataFrame
     distinct_values: DataFrame | None = None
 
@@ -55,18 +42,21 @@ class TableSet:
         Say so if they are ``columnar``, like Parquet or ORC. ``cells`` then scans them column by column and
         drops repeated values before turning them into text, which about halves the work.
         """
-        flat = {name: _atomic_columns(frame) for name, frame in frames.items()}
-        tables = _number({name: frame.columns for name, frame in flat.items() if frame.columns})
-        if not tables:
+        flat = {name: frame for name in sorted(frames) if (frame := _atomic_columns(frames[name])).columns}
+        if not flat:
             raise ValueError("There is no column to compare")
-        numbered = [flat[table.name].toDF(*map(str, table.column_ids)) for table in tables]
+        names = [frame.columns for frame in flat.values()]
+        first_ids = list(accumulate(map(len, names), initial=0))
+        numbered = [frame.toDF(*map(str, range(*ids))) for frame, *ids in zip(flat.values(), first_ids, first_ids[1:])]
         rows = reduce(DataFrame.union, map(_text_rows, numbered))
-        return cls(tables, rows, _distinct_values(numbered) if columnar else None)
+        schema = "file_name string, names array<string>, first_id int"
+        layout = from_records(rows.sparkSession, zip(flat, names, first_ids), schema)
+        return cls(layout, first_ids[-1], rows, _distinct_values(numbered) if columnar else None)
 
     @classmethod
     def from_lines(cls, headers: DataFrame, lines: DataFrame, separator: str = ";") -> "TableSet":
         """Delimited files, given as ``(file_name, line)`` rows for their headers and for their other lines."""
-        return cls._parse(headers, lines, separator, table_name=str)
+        return cls._parse([(headers, lines, split_fields(F.col("line"), separator))])
 
     @classmethod
     def from_folder(
@@ -76,41 +66,76 @@ class TableSet:
 
         Files to which ``table_name`` gives the same name are parts of one table.
         """
-        paths = storage.list_files(spark, folder)
-        with ThreadPoolExecutor() as pool:
-            first_lines = list(pool.map(lambda path: (storage.base_name(path), storage.first_line(spark, path)), paths))
-        headers = from_records(spark, first_lines, "file_name string, line string").dropna()
-        lines = marked_lines(scan_files(spark, paths)).where("NOT is_header")
-        return cls._parse(headers, lines, separator, table_name)
+        return cls._read({separator: TextFiles.in_folder(spark, folder, table_name)})
 
     @classmethod
-    def _parse(
-        cls, headers: DataFrame, lines: DataFrame, separator: str, table_name: Callable[[str], str]
+    def from_files(
+        cls,
+        spark: SparkSession,
+        paths: Sequence[str],
+        separators: str | Sequence[str] = ";",
+        table_name: Callable[[str], str] = str,
+        escaped_breaks: bool = False,
     ) -> "TableSet":
-        fields = split_fields(F.col("line"), separator).alias("fields")
-        files = headers.select("file_name", fields).limit(MAX_COLUMNS + 1).collect()
-        if len(files) > MAX_COLUMNS:
-            raise ValueError(f"More than {MAX_COLUMNS} files; profile them in parts")
-        schemas: dict[str, list[str]] = {}
-        for file_name, columns in files:
-            if schemas.setdefault(table_name(file_name), columns) != columns:
-                raise ValueError(f"{file_name} has another header than the other parts of its table")
-        tables = {table.name: table for table in _number(schemas)}
-        layout = from_records(
-            lines.sparkSession,
-            [(file_name, tables[table_name(file_name)].first_id, len(columns)) for file_name, columns in files],
-            "file_name string, first_id int, width int",
+        """The files at ``paths``, in any folders, with one separator for all or one each.
+
+        A table is named by ``table_name`` of its path, so equally named files of different folders stay apart.
+        ``escaped_breaks`` is that of ``split_fields``.
+        """
+        names: dict[str, dict[str, str]] = {}
+        separators = [separators] * len(paths) if isinstance(separators, str) else separators
+        for path, separator in zip(paths, separators, strict=True):
+            names.setdefault(separator, {})[path] = table_name(path)
+        opened = {separator: TextFiles.open(spark, some) for separator, some in (names or {";": {}}).items()}
+        return cls._read(opened, escaped_breaks)
+
+    @classmethod
+    def _read(cls, by_separator: Mapping[str, TextFiles], escaped_breaks: bool = False) -> "TableSet":
+        return cls._parse(
+            (
+                files.headers,
+                files.marked_lines().where("NOT is_header"),
+                split_fields(F.col("line"), separator, escaped_breaks),
+            )
+            for separator, files in by_separator.items()
         )
-        rows = lines.where(~is_blank(F.col("line"))).join(F.broadcast(layout), "file_name")
-        return cls(tuple(tables.values()), rows.select("first_id", "width", fields))
+
+    @classmethod
+    def _parse(cls, sources: Iterable[tuple[DataFrame, DataFrame, Column]]) -> "TableSet":
+        """Each source has headers, other lines, and the expression that splits a ``line`` of either."""
+        sources = list(sources)
+        headers = (headers.select("file_name", fields.alias("names")) for headers, _, fields in sources)
+        mismatch = F.raise_error(F.concat(F.lit("The parts of this table differ in their header: "), "file_name"))
+        # The running sum has one row per table, however many files and rows there are.
+        first_id = F.sum(F.size("names")).over(Window.orderBy("file_name")) - F.size("names")
+        layout, measured = measure_for_broadcast(
+            reduce(DataFrame.union, headers)
+            .groupBy("file_name")
+            .agg(F.when(F.min("names") == F.max("names"), F.min("names")).otherwise(mismatch).alias("names"))
+            .withColumn("first_id", first_id.cast("int")),
+            column_count=F.zeroifnull(F.sum(F.size("names"))),
+        )
+        widths = layout.select("file_name", "first_id", F.size("names").alias("width"))
+        rows = (
+            lines.where(~is_blank(F.col("line"))).join(widths, "file_name").select("first_id", "width", fields)
+            for _, lines, fields in sources
+        )
+        return cls(layout, measured["column_count"], reduce(DataFrame.union, rows).toDF(*_ROW_COLUMNS))
 
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
     @property
-    def column_count(self) -> int:
-        return sum(len(table.columns) for table in self.tables)
+    def columns(self) -> DataFrame:
+        """``(column_id, first_id, table, position, name)`` for every column; positions count from 1."""
+        return self.layout.selectExpr("*", "posexplode(names) AS (index, name)").selectExpr(
+            "first_id + index AS column_id",
+            "first_id",
+            "file_name AS table",
+            "index + 1 AS position",
+            "nullif(name, '') AS name",
+        )
 
     def value_counts(self) -> DataFrame:
         """``(column_id, value, count)``; empty and missing fields count as the null value."""
@@ -130,20 +155,9 @@ class TableSet:
             .selectExpr("first_id + index AS column_id", "value")
         )
 
-    def columns(self) -> DataFrame:
-        """``(column_id, table, position, name)`` for every column."""
-        ids = self.spark.range(self.column_count, numPartitions=1).selectExpr("int(id) AS column_id")
-        return ids.withColumn("found", self.describe("column_id")).select("column_id", "found.*")
-
-    def describe(self, column_id: str) -> Column:
-        """The struct ``(table, position, name)`` for a column of ids; positions count from 1."""
-        catalog = [
-            {"table": table.name, "position": position, "name": name or None}
-            for table in self.tables
-            for position, name in enumerate(table.columns, 1)
-        ]
-        entries = F.from_json(F.lit(json.dumps(catalog)), "array<struct<table string, position int, name string>>")
-        return F.get(entries, column_id)
+    def describe(self, rows: DataFrame, column_id: str, alias: str) -> DataFrame:
+        """``rows`` with the struct ``alias``: the row of ``columns`` for the id in ``column_id``."""
+        return rows.join(self.columns.select(F.col("column_id").alias(column_id), F.struct("*").alias(alias)), column_id)
 
     def locate(self, pairs: DataFrame) -> DataFrame:
         """Replace ``dep_id`` and ``ref_id`` by ``<side>_table``, ``<side>_position`` and ``<side>_column``."""
@@ -152,7 +166,7 @@ class TableSet:
             for side in ("dep", "ref")
             for field, name in (("table", "table"), ("position", "position"), ("name", "column"))
         ]
-        described = pairs.withColumns({"dep": self.describe("dep_id"), "ref": self.describe("ref_id")})
+        described = self.describe(self.describe(pairs, "dep_id", "dep"), "ref_id", "ref")
         return described.selectExpr(*places, "* EXCEPT (dep, ref, dep_id, ref_id)")
 
 
@@ -181,13 +195,3 @@ def _distinct_values(frames: list[DataFrame]) -> DataFrame:
         return values.select("first_id", F.lit(1), F.array(F.coalesce("zero", as_text(F.col("value"), data_type))))
 
     return reduce(DataFrame.union, map(of_type, by_type)).toDF(*_ROW_COLUMNS)
-
-
-def _number(schemas: Mapping[str, Sequence[str]]) -> tuple[Table, ...]:
-    tables, next_id = [], 0
-    for name in sorted(schemas):
-        tables.append(Table(name, tuple(schemas[name]), next_id))
-        next_id += len(schemas[name])
-    if next_id > MAX_COLUMNS:
-        raise ValueError(f"More than {MAX_COLUMNS} columns; profile the tables in parts")
-    return tuple(tables)

@@ -1,19 +1,24 @@
 """Profiles of databases without declared keys: a folder of exported files, and a typed order warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crosscut.operators.inclusion import foreign_keys, profile, sketches, unary
-from crosscut.operators.inclusion.composite import composite_inclusions
+from crosscut.functions.parsing import join_fields
+from crosscut.operators.inclusion import composite, foreign_keys, profile, sketches, unary
 from crosscut.operators.inclusion.conditional import conditional_inclusions
 from crosscut.operators.inclusion.table_set import TableSet
 from crosscut.operators.joins import keep_known
 from crosscut.operators.partitioning import use_all_cores
-from crosscut.sources.lines import original_name, restore_files, search_folder, with_original_names
-from crosscut.sources.tables import load_table
-from crosscut.storage import new_folder
+from crosscut.plans.campus import FILE_COLUMNS
+from crosscut.sources.delimited import inferred_tables
+from crosscut.sources.files import TextFiles
+from crosscut.sources.lines import original_name, restore_files
+from crosscut.sources.tables import from_records, load_table
+from crosscut.storage import list_files, new_folder
 
 WAREHOUSE_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem")
 
@@ -22,6 +27,9 @@ NEARLY_ALL = Fraction(9, 10)
 PLACES = ("dep_file", "dep_position", "ref_file", "ref_position")
 NAMED_PLACES = ("dep_file", "dep_position", "dep_column", "ref_file", "ref_position", "ref_column")
 
+TYPED_CELLS = """file_name string, column_position int, column_name string, column_type string,
+                 integer_value bigint, double_value double, text_value string"""
+
 
 def export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(file_name, line)`` for the header of each exported file."""
@@ -45,15 +53,41 @@ def _restored_export(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def inclusions_in_folder(spark: SparkSession, folder: str, table_name: Callable[[str], str] = str) -> DataFrame:
-    """Every inclusion dependency between single columns of the semicolon-separated files in ``folder``."""
-    tables = TableSet.from_folder(spark, folder, table_name=table_name)
+def _restored_campus(spark: SparkSession, data_dir: str) -> str:
+    """The campus tables as comma-separated files with headers."""
+    folder, names = new_folder(spark, "campus"), {table: f"{table}.csv" for table in FILE_COLUMNS}
+
+    def lines_of(table: str) -> DataFrame:
+        line = join_fields(map(F.col, FILE_COLUMNS[table]), ",")
+        return load_table(spark, data_dir, table).select(F.lit(names[table]), F.monotonically_increasing_id(), line)
+
+    headers = [(names[table], ",".join(columns)) for table, columns in FILE_COLUMNS.items()]
+    lines = reduce(DataFrame.union, map(lines_of, FILE_COLUMNS)).toDF("file_name", "line_no", "line")
+    restore_files(lines, folder, from_records(spark, headers, "file_name string, line string"))
+    return folder
+
+
+def inclusions_in_folder(
+    spark: SparkSession, folder: str, table_name: Callable[[str], str] = str, separator: str = ";"
+) -> DataFrame:
+    """Every inclusion dependency between single columns of the headed files in ``folder``."""
+    tables = TableSet.from_folder(spark, folder, separator, table_name)
     return in_files(tables, unary.exact_inclusions(tables)).select(*NAMED_PLACES)
 
 
-def inventory_of_folder(spark: SparkSession, folder: str, table_name: Callable[[str], str] = str) -> DataFrame:
-    """The width, row count, ragged rows and empty cells of each semicolon-separated file in ``folder``."""
-    tables = TableSet.from_folder(spark, folder, table_name=table_name)
+def inclusions_in_files(
+    spark: SparkSession, paths: Sequence[str], separators: str | Sequence[str] = ";", **options
+) -> DataFrame:
+    """The same for a list of files, with one separator or one each. ``options`` go to ``TableSet.from_files``."""
+    tables = TableSet.from_files(spark, paths, separators, **options)
+    return in_files(tables, unary.exact_inclusions(tables)).select(*NAMED_PLACES)
+
+
+def inventory_of_folder(
+    spark: SparkSession, folder: str, table_name: Callable[[str], str] = str, separator: str = ";"
+) -> DataFrame:
+    """The width, row count, ragged rows and empty cells of each headed file in ``folder``."""
+    tables = TableSet.from_folder(spark, folder, separator, table_name)
     return profile.table_profile(tables).withColumnRenamed("table", "file_name")
 
 
@@ -67,6 +101,38 @@ def folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory_of_folder(spark, _restored_export(spark, data_dir), original_name)
 
 
+def ind_discover_file_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dependencies within and across two deliveries: the campus files and the ``.csv`` files of the export."""
+    deliveries = {"campus": (_restored_campus(spark, data_dir), ","), "export": (_restored_export(spark, data_dir), ";")}
+    names, separators = {}, []
+    for delivery, (folder, separator) in deliveries.items():
+        for path in list_files(spark, folder):
+            if (name := original_name(path.removeprefix(f"{folder}/"))).endswith(".csv"):
+                names[path] = f"{delivery}/{name}"
+                separators.append(separator)
+    return inclusions_in_files(spark, list(names), separators, table_name=names.get, escaped_breaks=True)
+
+
+def csv_load_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the export as files, load each as a table of inferred types, and list all cells of those tables."""
+    files = TextFiles.in_folder(spark, _restored_export(spark, data_dir), original_name)
+    cells = (_typed_cells(name, table) for name, table in inferred_tables(files, ";").items())
+    return reduce(DataFrame.union, cells, from_records(spark, [], TYPED_CELLS))
+
+
+def _typed_cells(file_name: str, table: DataFrame) -> DataFrame:
+    def cell(position: int, name: str, kind: str) -> Column:
+        values = (
+            f"field_{position}" if kind in kinds else "NULL" for kinds in (("int", "bigint"), ("double",), ("string",))
+        )
+        typed = map("{}({})".format, ("bigint", "double", "string"), values)
+        return F.struct(F.lit(position), F.lit(name or None).cast("string"), F.lit(kind), *map(F.expr, typed))
+
+    cells = F.array(*(cell(position, *column) for position, column in enumerate(table.dtypes, 1)))
+    by_position = table.toDF(*(f"field_{position}" for position in range(1, len(table.columns) + 1)))
+    return by_position.select(F.lit(file_name), F.inline(cells))
+
+
 def ind_discover_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inclusion dependency between single columns of the warehouse, whatever their types."""
     frames = {name: load_table(spark, data_dir, name) for name in WAREHOUSE_TABLES}
@@ -101,7 +167,7 @@ def ind_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ind_nary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maximal dependencies between tuples of columns of two files, such as composite foreign keys."""
-    return composite_inclusions(_export(spark, data_dir)).selectExpr(
+    return composite.composite_inclusions(_export(spark, data_dir)).selectExpr(
         "dep_table AS dep_file",
         "array_join(dep_positions, ',') AS dep_positions",
         "ref_table AS ref_file",
@@ -110,6 +176,13 @@ def ind_nary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def minimal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest sets of columns that tell each file's rows apart: what a foreign key can point at."""
+    return composite.minimal_keys(_export(spark, data_dir)).selectExpr(
+        "table AS file_name", "array_join(positions, ',') AS key_positions", "size(positions) AS arity", "distinct_rows"
+    )
+
+
 def ind_conditional(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dependencies that hold only for rows of one kind, as when a column refers to different files."""
     tables = _export(spark, data_dir)
@@ -145,12 +218,12 @@ def foreign_key_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How similar the values of each two columns of different files are, to suggest joins."""
     tables = _export(spark, data_dir)
-    left, right = tables.describe("left_id"), tables.describe("right_id")
-    return sketches.estimate_similarity(tables).select(
-        left["table"].alias("left_file"),
-        left["position"].alias("left_position"),
-        right["table"].alias("right_file"),
-        right["position"].alias("right_position"),
+    pairs = tables.describe(sketches.estimate_similarity(tables), "left_id", "one")
+    return tables.describe(pairs, "right_id", "other").selectExpr(
+        "one.table AS left_file",
+        "one.position AS left_position",
+        "other.table AS right_file",
+        "other.position AS right_position",
         "similarity",
     )
 
@@ -159,4 +232,4 @@ def text_line_search(spark: SparkSession, data_dir: str, literal: str = "; see m
     """Restore the export's lines as plain text files and find those that contain ``literal``."""
     folder = new_folder(spark, "export-text")
     restore_files(load_table(spark, data_dir, "export_lines"), folder)
-    return with_original_names(search_folder(spark, folder, literal))
+    return TextFiles.in_folder(spark, folder, original_name).lines().where(F.col("line").contains(literal))

@@ -1,7 +1,8 @@
 """The results of the ``profiling`` jobs in DuckDB's SQL, by joining the columns' values with each other."""
 
+from crosscut.plans.campus import FILE_COLUMNS
 from crosscut.plans.profiling import WAREHOUSE_TABLES
-from crosscut.plans.shared_sql import fields
+from crosscut.plans.shared_sql import fields, integer, is_decimal
 
 _EXPORT = f"""
 headers AS (SELECT file_name, {fields("header_line", ";")} AS names FROM export_files),
@@ -16,12 +17,12 @@ cells AS (SELECT file_name, line_no, place, f[place] AS v FROM file_rows JOIN fi
 _PLACES = "dep_file, dep_position, ref_file, ref_position"
 
 
-def _overlaps(value: str = "v") -> str:
+def _overlaps(value: str = "v", cells: str = "cells") -> str:
     """The sizes of each two columns' sets of ``value``, and of their intersection if it is not empty."""
     return f"""(
         WITH sets AS (
             SELECT *, count(*) OVER (PARTITION BY file_name, place) AS size
-            FROM (SELECT DISTINCT file_name, place, {value} AS member FROM cells) WHERE member != ''
+            FROM (SELECT DISTINCT file_name, place, {value} AS member FROM {cells}) WHERE member != ''
         )
         SELECT a.file_name AS dep_file, a.place AS dep_position, b.file_name AS ref_file, b.place AS ref_position,
                a.size AS dep_values, b.size AS ref_values, count(*) AS shared_values
@@ -138,3 +139,42 @@ FROM inclusions WHERE ref_values = (SELECT count(*) FROM file_rows WHERE file_na
 """
 
 TEXT_LINE_SEARCH = "SELECT file_name, line FROM export_lines WHERE contains(line, '; see memo')"
+
+_CAMPUS_CELLS = " UNION ALL ".join(
+    f"SELECT 'campus/{table}.csv', {place}, '{column}', {column} FROM {table}"
+    for table, columns in FILE_COLUMNS.items()
+    for place, column in enumerate(columns, 1)
+)
+
+IND_DISCOVER_FILE_LIST = f"""
+WITH {_EXPORT},
+listed AS (
+    SELECT 'export/' || file_name AS file_name, place, name, v
+    FROM cells JOIN file_columns USING (file_name, place) WHERE ends_with(cells.file_name, '.csv')
+    UNION ALL {_CAMPUS_CELLS}
+),
+named AS (SELECT DISTINCT file_name, place, name FROM listed)
+SELECT dep_file, dep_position, dep.name AS dep_column, ref_file, ref_position, ref.name AS ref_column
+FROM {_overlaps(cells="listed")}
+JOIN named dep ON dep.file_name = dep_file AND dep.place = dep_position
+JOIN named ref ON ref.file_name = ref_file AND ref.place = ref_position
+WHERE shared_values = dep_values
+"""
+
+CSV_LOAD_INFERRED = f"""
+WITH {_EXPORT},
+types AS (
+    SELECT file_name, place,
+           CASE WHEN count(v) = 0 THEN 'string'
+                WHEN count({integer("v")}) = count(v) THEN 'int'
+                WHEN count({integer("v", "BIGINT")}) = count(v) THEN 'bigint'
+                WHEN bool_and({is_decimal("v")}) THEN 'double'
+                ELSE 'string' END AS column_type
+    FROM cells GROUP BY ALL
+)
+SELECT file_name, place AS column_position, name AS column_name, column_type,
+       CASE WHEN column_type IN ('int', 'bigint') THEN TRY_CAST(v AS BIGINT) END AS integer_value,
+       CASE WHEN column_type = 'double' THEN TRY_CAST(v AS DOUBLE) END AS double_value,
+       CASE WHEN column_type = 'string' THEN v END AS text_value
+FROM cells JOIN types USING (file_name, place) JOIN file_columns USING (file_name, place)
+"""

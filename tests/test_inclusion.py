@@ -2,8 +2,10 @@
 
 import csv
 import random
+import re
 from datetime import datetime
-from itertools import combinations, permutations
+from itertools import combinations, permutations, product
+from pathlib import Path
 
 import pytest
 
@@ -13,7 +15,7 @@ from crosscut.operators.inclusion.incremental import DeliveryLedger
 from crosscut.operators.inclusion.table_set import TableSet
 from crosscut.plans import profiling
 from crosscut.sources.tables import from_records
-from tests.helpers import bag, rows_of, stored_rows
+from tests.helpers import bag, physical_plan, rows_of, stored_rows
 
 
 def table_set(spark, tables: dict[str, list[tuple]]) -> TableSet:
@@ -26,17 +28,26 @@ def table_set(spark, tables: dict[str, list[tuple]]) -> TableSet:
     )
 
 
-@pytest.fixture(scope="module")
-def value_sets(medium_dir) -> dict[tuple[str, int], set[str]]:
+def exported_tables(data_dir: str) -> dict[str, list[tuple]]:
     def split(line: str) -> list[str]:
         return next(csv.reader([line], delimiter=";", escapechar="\\", doublequote=False))
 
-    widths, found = {name: len(split(header)) for name, header in stored_rows(medium_dir, "export_files")}, {}
-    for name, _, line in stored_rows(medium_dir, "export_lines"):
-        for position, value in enumerate(split(line)[: widths[name]], 1):
-            if value and line.strip(" "):
-                found.setdefault((name, position), set()).add(value)
-    return found
+    widths, tables = {name: len(split(header)) for name, header in stored_rows(data_dir, "export_files")}, {}
+    for name, _, line in stored_rows(data_dir, "export_lines"):
+        if line.strip(" "):
+            fields = split(line) + [""] * widths[name]
+            tables.setdefault(name, []).append(tuple(field or None for field in fields[: widths[name]]))
+    return tables
+
+
+@pytest.fixture(scope="module")
+def value_sets(medium_dir) -> dict[tuple[str, int], set[str]]:
+    return {
+        (name, position): set(values) - {None}
+        for name, rows in exported_tables(medium_dir).items()
+        for position, values in enumerate(zip(*rows), 1)
+        if any(values)
+    }
 
 
 def test_a_folder_of_files(spark, tmp_path):
@@ -50,6 +61,29 @@ def test_a_folder_of_files(spark, tmp_path):
     )
 
 
+def test_files_that_spark_would_skip_or_decompress_are_tables(spark, tmp_path):
+    (tmp_path / "_a.csv").write_text("id\n1\n")
+    (tmp_path / "a.gz").write_text("key\n1\n2\n")
+    assert rows_of(profiling.inclusions_in_folder(spark, str(tmp_path))) == [("_a.csv", 1, "id", "a.gz", 1, "key")]
+
+
+def test_a_list_of_equally_named_files_with_their_own_separators(spark, tmp_path):
+    one, other = paths = [f"{tmp_path}/{folder}/t.csv" for folder in ("one", "other")]
+    for path, content in zip(map(Path, paths), ("a;b\n1;x,y\n", "c,d\n1,3\n2,4\n")):
+        path.parent.mkdir()
+        path.write_text(content)
+        path.with_name("unlisted.csv").write_text(content)
+    assert rows_of(profiling.inclusions_in_files(spark, paths, [";", ","])) == [(one, 1, "a", other, 1, "c")]
+    assert profiling.inclusions_in_files(spark, []).isEmpty()
+
+
+def test_the_number_of_tables_has_no_limit(spark):
+    headers = spark.range(120_000).selectExpr("string(id) AS file_name", "'key' AS line")
+    tables = TableSet.from_lines(headers, headers.selectExpr("file_name", "string(int(file_name) % 119999) AS line"))
+    found = tables.locate(unary.exact_inclusions(tables)).select("dep_table", "ref_table")
+    assert bag(found) == bag([("0", "119999"), ("119999", "0")])
+
+
 def test_a_missing_folder_has_no_tables(spark, tmp_path):
     assert profiling.inclusions_in_folder(spark, f"{tmp_path}/missing").isEmpty()
     assert profiling.inventory_of_folder(spark, f"{tmp_path}/missing").isEmpty()
@@ -88,18 +122,18 @@ def maximal_matches(tables: dict[str, list[tuple]]) -> list[tuple]:
     def tuples(name: str, positions) -> set[tuple]:
         return {values for row in tables[name] if None not in (values := tuple(row[at - 1] for at in positions))}
 
+    def holds(dep: str, ref: str, match) -> bool:
+        left, right = zip(*match)
+        return len(set(left)) == len(set(right)) == len(match) and set() < tuples(dep, left) <= tuples(ref, right)
+
     results = []
     for dep, ref in permutations(tables, 2):
         dep_columns, ref_columns = (range(1, len(tables[name][0]) + 1) for name in (dep, ref))
-        holding = {frozenset()}
-        for arity in dep_columns:
-            for left in combinations(dep_columns, arity):
-                for right in permutations(ref_columns, arity):
-                    match = frozenset(zip(left, right))
-                    if all(match - {pair} in holding for pair in match) and set() < tuples(dep, left) <= tuples(
-                        ref, right
-                    ):
-                        holding.add(match)
+        holding, level = set(), {frozenset()}
+        while level:
+            larger = {match | {pair} for match in level for pair in product(dep_columns, ref_columns)} - level
+            level = {match for match in larger if all(match - {pair} in level for pair in match) and holds(dep, ref, match)}
+            holding |= level
         for match in holding:
             if len(match) > 1 and not any(match < other for other in holding):
                 left, right = map(list, zip(*sorted(match)))
@@ -107,9 +141,8 @@ def maximal_matches(tables: dict[str, list[tuple]]) -> list[tuple]:
     return sorted(results)
 
 
-@pytest.mark.parametrize(("seed", "max_null_patterns"), [(0, 2000), (1, 2000), (2, 2000), (3, 0)])
-def test_composite_dependencies(spark, monkeypatch, seed, max_null_patterns):
-    monkeypatch.setattr(composite, "MAX_NULL_PATTERNS", max_null_patterns)
+@pytest.mark.parametrize("seed", range(4))
+def test_composite_dependencies(spark, seed):
     draw = random.Random(seed)
     parent = [tuple(draw.randrange(2 + column) for column in range(5)) for _ in range(14)]
     child = [tuple(None if draw.random() < 0.2 else value for value in reversed(row)) for row in parent[:8]]
@@ -130,6 +163,38 @@ def test_a_wide_copy_is_found_without_visiting_its_subsets(spark):
     assert rows_of(found) == [("some", positions, "all", positions, 22)]
 
 
+def test_seven_flags_match_in_every_order(spark):
+    rows = [tuple(int(column == raised) for column in range(7)) for raised in range(7)]
+    found = composite.composite_inclusions(table_set(spark, {"all": [*rows, (2,) * 7], "some": rows}))
+    positions = range(1, 8)
+    assert rows_of(found) == [("some", list(positions), "all", list(order), 7) for order in permutations(positions)]
+
+
+def test_composite_dependencies_of_the_export(spark, small_dir):
+    expected = [
+        (dep, ",".join(map(str, left)), ref, ",".join(map(str, right)), arity)
+        for dep, left, ref, right, arity in maximal_matches(exported_tables(small_dir))
+    ]
+    assert bag(profiling.ind_nary(spark, small_dir)) == bag(expected)
+
+
+def test_minimal_keys_of_the_export(spark, small_dir):
+    expected = []
+    for name, rows in exported_tables(small_dir).items():
+        keys, filled = [], [position for position, values in enumerate(zip(*rows), 1) if all(values)]
+        for columns in (columns for arity in range(len(filled)) for columns in combinations(filled, arity + 1)):
+            is_key = len({tuple(row[at - 1] for at in columns) for row in rows}) == len(set(rows))
+            if is_key and not any(set(key) < set(columns) for key in keys):
+                keys.append(columns)
+        expected += [(name, ",".join(map(str, key)), len(key), len(set(rows))) for key in keys]
+    assert bag(profiling.minimal_keys(spark, small_dir)) == bag(expected)
+
+
+def test_witnesses_are_few_and_drawn_without_python(spark):
+    witnesses = sketches.draw_witnesses(spark.range(100_000).selectExpr("0 AS column_id", "xxhash64(id) AS value"))
+    assert not re.search("Python|Arrow|Pandas", physical_plan(witnesses)) and 128 <= witnesses.count() <= 384
+
+
 @pytest.mark.parametrize("max_broadcast", [0, 10**8])
 def test_screening_misses_nothing_and_adds_only_near_misses(spark, monkeypatch, medium_dir, value_sets, max_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast)
