@@ -14,8 +14,15 @@ _TAIL = 12
 
 
 def longest_common_substring(first: Column | str, second: Column | str) -> Column:
-    """The longest text in both; of several, the earliest in ``second``. Null if either is null."""
-    return F.arrow_udf(_match_batch, StringType())(first, second)
+    """The longest text in both; of several, the earliest in ``second``. Null if either is null.
+
+    Pairs in which one text begins or ends the other, as empty and equal ones do, never leave the JVM.
+    """
+    first, second = (F.col(text) if isinstance(text, str) else text for text in (first, second))
+    settled = F.when(first.startswith(second) | first.endswith(second), second)
+    settled = settled.when(second.startswith(first) | second.endswith(first), first)
+    is_open = first.isNotNull() & second.isNotNull() & settled.isNull()
+    return F.ifnull(settled, F.arrow_udf(_match_batch, StringType())(F.when(is_open, first), F.when(is_open, second)))
 
 
 def _match_batch(firsts: pa.Array, seconds: pa.Array) -> pa.Array:

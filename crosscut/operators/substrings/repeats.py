@@ -10,9 +10,10 @@ from crosscut.operators.components import connected_components
 from crosscut.operators.joins import group_pairs, lookup
 from crosscut.operators.substrings.blocks import Block
 from crosscut.operators.substrings.corpus import DEFAULT_SIZES, Corpus, TaskSizes
-from crosscut.operators.substrings.keys import KEY_BYTES, MAX_WINDOW, SuffixCutter, motifs_at, openings_near
+from crosscut.operators.substrings.keys import motifs_at, openings_near
 from crosscut.operators.substrings.pairwise import longest_common_substring
 from crosscut.operators.substrings.search import scan_suffixes
+from crosscut.operators.substrings.suffixes import KEY_BYTES, MAX_WINDOW, SuffixCutter
 from crosscut.storage import materialize
 
 

@@ -13,8 +13,8 @@ from crosscut.functions.numbers import number_array
 from crosscut.functions.text import fingerprint
 from crosscut.operators.substrings.blocks import MATCH, SEED, Block
 from crosscut.operators.substrings.corpus import DEFAULT_SIZES, Corpus, TaskSizes
-from crosscut.operators.substrings.keys import SuffixCutter
 from crosscut.operators.substrings.search import Search, pile_up
+from crosscut.operators.substrings.suffixes import SuffixCutter
 
 
 def longest_by_support(texts: DataFrame, supports: Sequence[int], sizes: TaskSizes = DEFAULT_SIZES) -> DataFrame:

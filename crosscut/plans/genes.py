@@ -12,6 +12,7 @@ from crosscut.operators.substrings import matches, repeats
 from crosscut.operators.substrings.corpus import usable_texts
 from crosscut.operators.substrings.groups import best_match_in_groups
 from crosscut.operators.substrings.pairwise import longest_common_substring
+from crosscut.operators.substrings.store import MatchStore
 from crosscut.operators.substrings.support import longest_by_support
 from crosscut.sources.delimited import read_headerless, write_headerless
 from crosscut.sources.tables import load_table
@@ -42,6 +43,16 @@ def lcs_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_match_in_files(spark, folder, multi_line=True)
 
 
+def lcs_batch_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store ``student_genes`` with their best matches, merge ``new_genes`` in, and tell whose match has changed."""
+    store = MatchStore(spark, new_folder(spark, "gene-store"))
+    store.merge(_genes(spark, data_dir))
+    previous = store.matches().selectExpr("id", "match_length AS previous_length")
+    store.merge(usable_texts(load_table(spark, data_dir, "new_genes"), "id", "gene"))
+    is_changed = F.expr("ifnull(previous_length < match_length, true)")
+    return store.matches().join(previous, "id", "left").withColumn("is_changed", is_changed)
+
+
 def lcs_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shared substring per student, at least four fifths as long as the best if the student has relatives."""
     found = matches.approximate_best_match(_genes(spark, data_dir), RELATED_LENGTH, Fraction(4, 5))

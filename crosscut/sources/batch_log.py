@@ -98,18 +98,24 @@ class UpsertTable:
 
     def upsert(self, batch_id: int, changes: DataFrame) -> bool:
         """Apply ``changes`` and return True, unless this batch is already finished."""
-        name, live = batch_name(batch_id), self._live_batches()
-        if live and max(live) >= name:
+        if self.has_applied(batch_id):
             return False
+        name, live = batch_name(batch_id), self._live_batches()
         if len(live) < self.snapshot_every:
             return self.log.append(name, changes)
         versions = changes.withColumn("batch", F.lit(name)).unionByName(self.log.scan(list(live.values())))
         return self.log.append(name + _SNAPSHOT, greatest_per_key(versions, self.keys, self.precedence).drop("batch"))
 
+    def has_applied(self, batch_id: int) -> bool:
+        return max(self.log.batches(), default="") >= batch_name(batch_id)
+
     def read(self) -> DataFrame:
         """The current row of every key."""
-        versions = self.log.scan(list(self._live_batches().values()))
-        return greatest_per_key(versions, self.keys, self.precedence).drop("batch")
+        return greatest_per_key(self.versions(), self.keys, self.precedence).drop("batch")
+
+    def versions(self) -> DataFrame:
+        """The current rows among some that they supersede, unmerged and so without a shuffle."""
+        return self.log.scan(list(self._live_batches().values()))
 
     def _live_batches(self) -> dict[str, str]:
         batches = self.log.batches()

@@ -3,34 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from crosscut.operators.substrings.matches import matches_after_arrivals
-from crosscut.sources.batch_log import BatchLog, UpsertTable, batch_name
+from crosscut.operators.substrings.store import MatchStore
 from crosscut.streaming.job import StreamJob
 
 
 class BestMatchTracker(StreamJob):
-    """Keeps each id's longest shared substring current as ``(id, text)`` rows arrive.
-
-    Any earlier id may gain from a new text, so every batch reads the stored texts. It follows only matches
-    that involve an arrival, and a small batch is sent to the stored texts instead of their being sorted anew.
-    """
+    """Merges each batch of ``(id, text)`` rows into a ``MatchStore``, which ignores a batch that is repeated."""
 
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "string"):
         super().__init__(spark, folder)
-        self._texts = BatchLog(spark, f"{folder}/texts", f"id {id_type}, text string")
-        matches = BatchLog(spark, f"{folder}/matches", f"id {id_type}, shared_text string, match_length int")
-        self.table = UpsertTable(matches, ["id"])
+        self.store = MatchStore(spark, folder, id_type)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._improve)
-
-    def _improve(self, arrivals: DataFrame, batch_id: int) -> None:
-        name = batch_name(batch_id)
-        self._texts.append(name, arrivals)
-        found = matches_after_arrivals(self._texts.read(before=name).drop("batch"), self._texts.latest())
-        current = self.table.read().selectExpr("id", "match_length AS current_length")
-        improved = found.join(current, "id", "left").where("match_length > ifnull(current_length, -1)")
-        self.table.upsert(batch_id, improved.select("id", "shared_text", "match_length"))
+        return stream.writeStream.foreachBatch(lambda batch, _: self.store.merge(batch))
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.store.matches()

@@ -1,6 +1,7 @@
 """The substring operators against comparing every text with every other."""
 
 import random
+import re
 from collections import defaultdict
 from difflib import SequenceMatcher
 from fractions import Fraction
@@ -12,11 +13,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from crosscut.operators.substrings import matches, pairwise, repeats
-from crosscut.operators.substrings.corpus import TaskSizes
+from crosscut.operators.substrings.blocks import Block
+from crosscut.operators.substrings.corpus import Corpus, TaskSizes
 from crosscut.operators.substrings.groups import best_match_in_groups
+from crosscut.operators.substrings.search import scan_suffixes
+from crosscut.operators.substrings.store import MatchStore
+from crosscut.operators.substrings.suffixes import SuffixCutter
 from crosscut.operators.substrings.support import longest_by_support
 from crosscut.plans import genes
-from crosscut.sources.tables import from_records
+from crosscut.sources.batch_log import UpsertTable
+from crosscut.sources.tables import from_records, store_table
 from tests.brute_force import (
     CORPORA,
     assert_best_matches,
@@ -27,10 +33,10 @@ from tests.brute_force import (
     common_length,
     scores,
 )
-from tests.helpers import check_concurrently, rows_of, stored_rows
+from tests.helpers import check_concurrently, physical_plan, rows_of, stored_rows
 
-# Small enough that a few thousand characters need many tiles, two shuffles, and several passes and blocks.
-CRAMPED = TaskSizes(tile_characters=50, chunk_characters=400, block_bytes=3_000, max_fan_out=40)
+# Small enough that a few thousand characters need many tiles, and several ranges, passes and blocks.
+CRAMPED = TaskSizes(tile_characters=50, chunk_characters=400, task_characters=2_000, block_bytes=3_000)
 
 with_both_sizes = pytest.mark.parametrize("sizes", [TaskSizes(), CRAMPED], ids=["roomy", "cramped"])
 
@@ -83,12 +89,34 @@ def test_best_match_within_groups(spark, rows):
 
 
 @with_each_corpus
-def test_a_few_arrivals_are_matched_where_the_known_texts_lie(spark, rows):
-    arrivals = [("new", rows[0][1][:40] + "!"), ("newer", rows[0][1][2:40] + "!?"), (rows[3][0], "?!?")]
-    found = matches.matches_after_arrivals(frame(spark, rows), frame(spark, arrivals))
-    before, after = scores(rows), scores(rows + arrivals)
-    lengths = {row.id: max([row.match_length, *before[row.id].values()]) for row in found.collect()}
-    assert lengths == {owner: max(others.values()) for owner, others in after.items()}
+def test_a_few_arrivals_are_matched_where_the_stored_texts_lie(spark, tmp_path, rows):
+    arrivals = [("new", rows[0][1][:40] + "!"), ("newer", rows[0][1][2:] + "!?"), (rows[3][0], "?!?"), rows[1]]
+    store = MatchStore(spark, f"{tmp_path}/{id(rows)}", sizes=CRAMPED)
+    store.merge(frame(spark, rows))
+    store.merge(frame(spark, arrivals))
+    assert_best_matches(store.matches().collect(), rows + arrivals)
+
+
+def test_a_store_ignores_a_repeated_batch_and_finishes_an_interrupted_one(spark, tmp_path, monkeypatch):
+    rows = [("1", "GATTACA"), ("2", "TTACG"), ("3", "xyz"), ("4", "GATTAG")]
+    store = MatchStore(spark, str(tmp_path), sizes=TaskSizes(broadcast_characters=0))
+    store.merge(frame(spark, rows[:3]))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(UpsertTable, "upsert", lambda *_: 1 / 0)
+        store.merge(frame(spark, rows[3:]))
+    store.merge(frame(spark, rows[3:]))
+    assert sorted(rows_of(store.table.log.latest())) == [("1", "GATTA", 5), ("4", "GATTA", 5)]
+    files = set(tmp_path.rglob("*"))
+    store.merge(frame(spark, rows[3:]))
+    assert set(tmp_path.rglob("*")) == files
+    assert_best_matches(store.matches().collect(), rows)
+
+
+def test_stored_texts_are_not_shuffled_for_a_batch(spark, tmp_path):
+    texts = spark.range(50).selectExpr("id AS text_no", "id AS holder", "md5(string(id)) AS text", "IF(id < 2, 3Y, 2Y) AS role")
+    corpus = Corpus.in_storage(store_table(texts, f"{tmp_path}/texts"), TaskSizes())
+    plan = physical_plan(scan_suffixes(corpus, Block.ties, SuffixCutter()))
+    assert "BroadcastExchange" in plan and not re.search("hashpartitioning|rangepartitioning", plan)
 
 
 @with_each_corpus
@@ -180,6 +208,9 @@ def test_pairwise_column(spark):
         ("CDyAB", "ABxCD", "AB"),
         ("acgt", "ACGT", ""),
         ("", "ACGT", ""),
+        ("ACGT", "ACGT", "ACGT"),
+        ("GT", "ACGT", "GT"),
+        ("ACGT", "CG", "CG"),
         ("café noir", "thé noir", "é noir"),
         ("AC" * 2000, "G" + "CA" * 1000, "CA" * 1000),
         (None, "ACGT", None),
@@ -196,6 +227,13 @@ class TestJobs:
     def test_best_match(self, spark, small_dir, rows):
         assert_best_matches(genes.lcs_best_match(spark, small_dir).collect(), rows)
 
+    def test_batch_update(self, spark, small_dir, rows):
+        batch = [row for row in stored_rows(small_dir, "new_genes", "id", "gene") if all(row)]
+        found = genes.lcs_batch_update(spark, small_dir).collect()
+        assert_best_matches([row[:3] for row in found], rows + batch)
+        before = {owner: max(others.values()) for owner, others in scores(rows).items()}
+        assert all(row[3:] == (before.get(row.id), before.get(row.id) != row.match_length) for row in found)
+
     def test_top_partners(self, spark, small_dir, rows):
         assert_top_partners(genes.lcs_top_partners(spark, small_dir).collect(), rows)
 
