@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosscut.functions.numbers import uniform_draw
-from crosscut.operators.trees.features import with_vectors
-from crosscut.operators.trees.model import TreeModel, dense_encoding
+from crosscut.operators.trees.features import NothingToLearn, fit_category_codes, with_vectors
+from crosscut.operators.trees.model import TreeModel
 from crosscut.operators.trees.rules import Node
 
 
@@ -25,12 +25,17 @@ def confusion(predictions: DataFrame) -> DataFrame:
     return _with_overall(counts, accuracy=accuracy, test_error=1 - accuracy)
 
 
-def holdout_errors(predictions: DataFrame) -> DataFrame:
-    """Per ``label`` its rows, those not marked ``is_train`` and those of them mispredicted, with the overall error."""
-    counts = predictions.groupBy("label").agg(
-        F.count("*").alias("row_count"),
-        F.expr("count_if(NOT is_train) AS test_count"),
-        F.expr("count_if(NOT is_train AND prediction != label) AS wrong_count"),
+def holdout_errors(training: DataFrame, held_out: DataFrame) -> DataFrame:
+    """Per ``label`` its rows, those held out and those whose ``prediction`` is wrong or null, with the overall error."""
+    tested = held_out.selectExpr("label", "prediction IS DISTINCT FROM label AS is_wrong")
+    counts = (
+        tested.unionByName(training.select("label"), allowMissingColumns=True)
+        .groupBy("label")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count("is_wrong").alias("test_count"),
+            F.count_if("is_wrong").alias("wrong_count"),
+        )
     )
     return _with_overall(counts, test_error=F.try_divide(F.sum("wrong_count"), F.sum("test_count")))
 
@@ -39,15 +44,18 @@ def cross_validate_depths(rows: DataFrame, key: str, max_depth: int, folds: int
     """``(max_depth, scored_rows, accuracy, is_best)`` for each depth from 1; ``features`` is an array.
 
     A greedy tree of one depth is the top of every deeper one, so one tree per fold serves all depths,
-    and one scan scores them all.
+    and one scan scores them all. A fold that leaves no row to train on counts as mispredicted.
     """
     folded = rows.withColumn("fold", F.floor(uniform_draw(key, seed) * folds))
     vectors = with_vectors(folded)
-    encoding = dense_encoding(vectors)
+    codes = fit_category_codes(vectors)
 
     @inheritable_thread_target(rows.sparkSession)
     def train_without(fold: int) -> Node:
-        return TreeModel.fit(vectors.where(F.col("fold") != fold), encoding, max_depth).rules()
+        try:
+            return TreeModel.fit(vectors.where(F.col("fold") != fold), codes, max_depth).rules()
+        except NothingToLearn:
+            return Node(prediction=None)
 
     with ThreadPoolExecutor(folds) as pool:
         trees = list(pool.map(train_without, range(folds)))

@@ -4,93 +4,92 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.feature import VectorIndexerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosscut import storage
 from crosscut.operators.trees.features import NothingToLearn, fit_category_codes
 from crosscut.operators.trees.rules import Node
 
 BINS = 32
 
-# MLlib keeps statistics for every slot in every task.
-MAX_SLOTS = 1_000_000
-
-
-def dense_encoding(rows: DataFrame) -> PipelineModel:
-    """Category codes for all slots of the vectors ``features``."""
-    return PipelineModel([fit_category_codes(rows)])
-
-
-def sparse_encoding(rows: DataFrame) -> PipelineModel:
-    """Category codes for only those slots of sparse ``features`` that occur, however high their numbers."""
-    slots = rows.select(F.explode(F.unwrap_udt("features")["indices"])).distinct().limit(MAX_SLOTS + 1).collect()
-    if not slots:
-        raise NothingToLearn("No row has a feature")
-    if len(slots) > MAX_SLOTS:
-        raise ValueError(f"More than {MAX_SLOTS} slots are in use; select or hash the features first")
-    slicer = VectorSlicer(inputCol="features", outputCol="used_features", indices=sorted(row[0] for row in slots))
-    return PipelineModel([slicer, fit_category_codes(slicer.transform(rows), "used_features")])
+# MLlib refuses fewer rows than a slot has categories. Cutting each row into this many shares gives the same tree.
+_LEAST_ROWS = 8
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """An MLlib pipeline of an encoding and a decision tree. Slots and values are reported as they were given."""
+    """An MLlib pipeline of category codes and a decision tree. Slots and values are reported as they were given.
+
+    If the slots were renumbered, ``numbering`` has each ``slot`` with the ``index``, from 1, that it stands for.
+    """
 
     pipeline: PipelineModel
+    numbering: DataFrame | None = None
 
     @classmethod
-    def fit(cls, rows: DataFrame, encoding: PipelineModel | None = None, max_depth: int = 5) -> "TreeModel":
+    def fit(cls, rows: DataFrame, codes: VectorIndexerModel | None = None, max_depth: int = 5) -> "TreeModel":
         """Train on ``label`` and ``features`` by Gini impurity.
 
-        Pass an ``encoding`` that was fixed on more rows, and none of those holds an unseen category.
+        Pass ``codes`` that were fixed on more rows, and none of those holds an unseen category.
         """
-        if rows.isEmpty():
+        if not (some_rows := len(rows.select(F.lit(0)).take(_LEAST_ROWS))):
             raise NothingToLearn("There is no training row")
-        encoding = encoding or dense_encoding(rows)
+        codes = codes or fit_category_codes(rows)
         learner = DecisionTreeClassifier(featuresCol="indexed_features", maxDepth=max_depth, maxBins=BINS, seed=0)
+        encoded = codes.transform(rows).select("label", "indexed_features")
+        if some_rows < _LEAST_ROWS:
+            encoded = encoded.withColumn("weight", F.explode(F.array_repeat(F.lit(1 / _LEAST_ROWS), _LEAST_ROWS)))
+            learner.setWeightCol("weight")
         # MLlib reads its input four times before it starts on the tree.
-        encoded = encoding.transform(rows).select("label", "indexed_features").persist()
+        encoded.persist()
         try:
-            return cls(PipelineModel([*encoding.stages, learner.fit(encoded)]))
+            return cls(PipelineModel([codes, learner.fit(encoded)]))
         finally:
             encoded.unpersist()
 
     @classmethod
     def load(cls, folder: str) -> "TreeModel":
-        return cls(PipelineModel.load(folder))
+        spark, numbering = SparkSession.active(), f"{folder}/numbering"
+        return cls(PipelineModel.load(folder), spark.read.parquet(numbering) if storage.exists(spark, numbering) else None)
 
     def save(self, folder: str) -> None:
         self.pipeline.save(folder)
+        if self.numbering is not None:
+            self.numbering.write.parquet(f"{folder}/numbering")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``indexed_features``, ``prediction`` and ``confidence``, the predicted label's share in the leaf."""
         confidence = F.array_max(vector_to_array("probability")).alias("confidence")
         return self.pipeline.transform(rows).select(*rows.columns, "indexed_features", "prediction", confidence)
 
-    def _slots(self) -> list[int]:
-        first = self.pipeline.stages[0]
-        return first.getIndices() if isinstance(first, VectorSlicer) else list(range(first.numFeatures))
-
     def importances(self) -> list[tuple[int, bool, float]]:
-        """``(slot, is_categorical, importance)``: each slot's share of the impurity that the splits remove."""
-        codes, tree = self.pipeline.stages[-2:]
-        categorical, shares = set(codes.categoryMaps), tree.featureImportances.toArray().tolist()
-        return [(slot, index in categorical, shares[index]) for index, slot in enumerate(self._slots())]
+        """``(slot, is_categorical, importance)``: each vector slot's share of the impurity that the splits remove."""
+        codes, tree = self.pipeline.stages
+        categorical = set(codes.categoryMaps)
+        return [(slot, slot in categorical, share) for slot, share in enumerate(tree.featureImportances.toArray().tolist())]
+
+    def _given_slots(self) -> dict[int, int]:
+        """What the few renumbered slots that the tree splits on were called, counting from 0."""
+        if self.numbering is None:
+            return {}
+        used = self.numbering.where(F.col("slot").isin(self.pipeline.stages[-1].featureImportances.indices.tolist()))
+        return {row.slot: int(row["index"]) - 1 for row in used.collect()}
 
     def rules(self) -> Node:
         """The root of the tree."""
-        codes, tree = self.pipeline.stages[-2:]
-        slots, category_maps = self._slots(), codes.categoryMaps
+        codes, tree = self.pipeline.stages
+        given_slots, category_maps = self._given_slots(), codes.categoryMaps
 
         def convert(node) -> Node:
             leaf = Node(node.prediction(), label_counts=tuple(node.impurityStats().stats()))
             if not node.numDescendants():
                 return leaf
             split = node.split()
-            index = split.featureIndex()
-            inner = replace(leaf, slot=slots[index], left=convert(node.leftChild()), right=convert(node.rightChild()))
+            index, left, right = split.featureIndex(), convert(node.leftChild()), convert(node.rightChild())
+            inner = replace(leaf, slot=given_slots.get(index, index), left=left, right=right)
             if index not in category_maps:
                 return replace(inner, threshold=split.threshold())
             left_codes = set(split.leftCategories())

@@ -39,7 +39,7 @@ class Node:
 
     def _as_sql(self, depth: float) -> str:
         if self.slot is None or not depth:
-            return f"{self.prediction}D"
+            return "double(NULL)" if self.prediction is None else f"{self.prediction}D"
         return f"IF({self._condition('D')}, {self.left._as_sql(depth - 1)}, {self.right._as_sql(depth - 1)})"
 
     def _condition(self, number_suffix: str = "") -> str:

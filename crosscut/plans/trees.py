@@ -1,6 +1,7 @@
 """Decision trees on the dense ``labeled_points`` and on the sparse ``libsvm_lines``."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 
 from crosscut.operators.partitioning import use_all_cores
 from crosscut.operators.trees import evaluation, features, splits
-from crosscut.operators.trees.model import TreeModel, dense_encoding, sparse_encoding
+from crosscut.operators.trees.model import TreeModel
 from crosscut.operators.trees.rules import RULES_SCHEMA, Node
-from crosscut.sources.libsvm import parse_libsvm, vector_entries
+from crosscut.sources.libsvm import parse_libsvm, parse_renumbered, vector_entries
 from crosscut.sources.tables import from_records, load_table, store_table
 from crosscut.storage import new_folder
 
@@ -28,7 +29,7 @@ HAND_WRITTEN_TREE = Node(
 
 
 def _empty_without_training_rows(schema: str) -> Callable[[Job], Job]:
-    """Let a job that has nothing to learn from return no rows."""
+    """Let a job that describes the usable points return no rows if there is none."""
 
     def decorate(job: Job) -> Job:
         @wraps(job)
@@ -60,27 +61,32 @@ def _unlabeled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_vectors(_complete_points(spark, data_dir).where("label IS NULL"))
 
 
+def _unpredicted(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(dict.fromkeys(("prediction", "confidence"), F.lit(None).cast("double")))
+
+
 def classify_libsvm_files(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Train a tree on 70% of the lines in LIBSVM files and report its errors on the rest, per label.
 
-    ``output`` receives the ``model``, its readable ``rules``, the ``held_out`` rows with their
-    predictions and the ``quarantine`` of lines that could not be used.
+    ``output`` receives the ``model``, its readable ``rules``, the ``held_out`` rows with their predictions and the
+    ``quarantine`` of lines that could not be used. Vectors have a slot per index that occurs, as the model's
+    ``numbering`` lists them. If chance holds out every line, there is no model and nothing is predicted.
     """
-    lines = use_all_cores(spark.read.text(path)).selectExpr("monotonically_increasing_id() AS line_id", "value AS line")
-    rows = parse_libsvm(lines, features.is_class_label).quarantine(f"{output}/quarantine")
-    rows = features.mark_training(store_table(rows, f"{output}/vectors"), "line_id")
-    model = TreeModel.fit(rows.where("is_train"), sparse_encoding(rows))
-    model.save(f"{output}/model")
-    from_records(spark, [(str(model.rules()),)], "rules string").write.text(f"{output}/rules")
-    predictions = model.predict(rows)
-    held_out = predictions.where("NOT is_train").select("prediction", "label", "features", "indexed_features")
-    held_out.write.parquet(f"{output}/held_out")
-    return evaluation.holdout_errors(predictions).withColumnRenamed("row_count", "line_count")
-
-
-@_empty_without_training_rows(
-    "label double, line_count bigint, test_count bigint, wrong_count bigint, test_error double"
-)
+    screened, numbering = parse_renumbered(spark.read.text(path).toDF("line"), features.is_class_label)
+    rows = screened.quarantine(f"{output}/quarantine")
+    training, test = features.split_for_training(rows, "line_key")
+    try:
+        model = replace(TreeModel.fit(training, features.fit_category_codes(rows)), numbering=numbering)
+    except features.NothingToLearn:
+        scored = _unpredicted(test).withColumn("indexed_features", F.col("features"))
+    else:
+        model.save(f"{output}/model")
+        from_records(spark, [(str(model.rules()),)], "rules string").write.text(f"{output}/rules")
+        scored = model.predict(test)
+    held_out = store_table(scored.select("prediction", "label", "features", "indexed_features"), f"{output}/held_out")
+    return evaluation.holdout_errors(training, held_out).withColumnRenamed("row_count", "line_count")
+
+
 def tree_classify_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ``libsvm_lines`` out as text files and run ``classify_libsvm_files`` on them."""
     folder = new_folder(spark, "libsvm-tree")
@@ -90,10 +96,8 @@ def tree_classify_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def libsvm_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid lines as labelled vectors, quarantine the broken ones, and list the stored entries."""
-    folder = new_folder(spark, "libsvm-load")
     lines = use_all_cores(load_table(spark, data_dir, "libsvm_lines"))
-    vectors = parse_libsvm(lines).quarantine(f"{folder}/quarantine")
-    entries = vector_entries(store_table(vectors, f"{folder}/vectors"))
+    entries = vector_entries(parse_libsvm(lines).quarantine(new_folder(spark, "libsvm-quarantine")))
     return entries.select("line_id", "slot", "label", "feature_value", "vector_size")
 
 
@@ -137,20 +141,24 @@ def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return TreeModel.fit(_usable_vectors(spark, data_dir)).rules().as_table(spark)
 
 
-@_empty_without_training_rows("point_id bigint, label double, is_train boolean, prediction double")
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A prediction for every usable point, by a tree trained on 70% of them."""
+    """A prediction for every usable point, by a tree trained on 70% of them; null if chance draws none."""
     rows = features.mark_training(_usable_vectors(spark, data_dir), "point_id")
-    model = TreeModel.fit(rows.where("is_train"), dense_encoding(rows))
-    return model.predict(rows).select("point_id", "label", "is_train", "prediction")
+    try:
+        scored = TreeModel.fit(rows.where("is_train"), features.fit_category_codes(rows)).predict(rows)
+    except features.NothingToLearn:
+        scored = _unpredicted(rows)
+    return scored.select("point_id", "label", "is_train", "prediction")
 
 
-@_empty_without_training_rows("point_id bigint, prediction double, confidence double")
 def tree_score_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store a tree, then classify the unlabelled points with the stored copy."""
-    folder = new_folder(spark, "tree-model")
-    TreeModel.fit(_usable_vectors(spark, data_dir)).save(folder)
-    scored = TreeModel.load(folder).predict(_unlabeled_vectors(spark, data_dir))
+    """Train and store a tree, then classify the unlabelled points with the stored copy; null without usable points."""
+    folder, rows = new_folder(spark, "tree-model"), _unlabeled_vectors(spark, data_dir)
+    try:
+        TreeModel.fit(_usable_vectors(spark, data_dir)).save(folder)
+        scored = TreeModel.load(folder).predict(rows)
+    except features.NothingToLearn:
+        scored = _unpredicted(rows)
     return scored.select("point_id", "prediction", "confidence")
 
 

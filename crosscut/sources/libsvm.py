@@ -6,54 +6,98 @@ Spark's own reader fails the whole job on one broken line. This one sets such li
 from collections.abc import Callable
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crosscut.functions.numbers import is_finite
-from crosscut.functions.parsing import DECIMAL, INTEGER, is_spelled
+from crosscut.functions.parsing import DECIMAL, is_spelled
+from crosscut.functions.text import fingerprint
+from crosscut.operators.joins import lookup, measure_for_broadcast
+from crosscut.operators.partitioning import task_count
 from crosscut.operators.schema import Screened
-from crosscut.storage import materialize_measured
+from crosscut.storage import materialize, materialize_measured, new_folder
 
+_INDEX = r"\+?0*+([1-9][0-9]*+)"
+_COPIES_PER_ROW = 100_000
 
-def parse_libsvm(lines: DataFrame, is_label: Callable[[Column], Column] = is_finite) -> Screened:
+
+def parse_libsvm(lines: DataFrame) -> Screened:
     """Turn the column ``line`` into ``label`` and a sparse vector ``features``; other columns are kept.
 
-    Blank lines and ``#`` comments are skipped. A line is rejected unless its label passes ``is_label``,
-    its values are finite and its indexes ascend from 1. The vectors are as long as the highest index.
+    Blank lines and ``#`` comments are skipped. A line is rejected unless its label and values are finite and its
+    indexes ascend from 1 within 32 bits. The vectors are as long as the highest index.
     """
-    line, indexes = F.col("line"), F.col("indexes")
-    is_valid = (
-        is_spelled(line, f" *+{DECIMAL}(?: ++{INTEGER}:{DECIMAL})*+ *+")
-        & is_label(F.col("label"))
-        & F.forall("values", is_finite)
-        & F.forall(indexes, lambda index: index > 0)
-        & (indexes == F.sort_array(F.array_distinct(indexes)))
-    )
+    slots = F.transform(F.col("indexes").try_cast("array<int>"), lambda index: index - 1)
     parsed, measured = materialize_measured(
-        lines.where(~line.rlike(r"\A *+(#|\z)"))
-        .selectExpr(
-            "*",
-            "try_cast(substring_index(ltrim(line), ' ', 1) AS double) + 0 AS label",
-            "try_cast(regexp_extract_all(line, ' ([^ :]++):') AS array<int>) AS indexes",
-            "try_cast(regexp_extract_all(line, ':([^ ]++)') AS array<double>) AS values",
-        )
-        .withColumn("is_valid", F.ifnull(is_valid, F.lit(False))),
-        size=F.expr("max(IF(is_valid, array_max(indexes), NULL))"),
+        _parsed(lines, is_finite)
+        .withColumn("slots", slots)
+        .withColumn("is_valid", F.col("is_valid") & F.forall("slots", F.isnotnull)),
+        size=F.expr("max(IF(is_valid, array_max(slots) + 1, NULL))"),
     )
     kept = [column for column in lines.columns if column != "line"]
-    slots = F.transform(indexes, lambda index: index - 1)
-    features = _sparse_vector(measured["size"] or 0, slots, F.col("values")).alias("features")
-    return Screened(
-        accepted=parsed.where("is_valid").select(*kept, "label", features),
-        rejected=parsed.where("NOT is_valid").select(lines.columns),
+    valid = parsed.where("is_valid").select(*kept, "label", "slots", "values")
+    return Screened(_with_vectors(valid, measured["size"] or 0), parsed.where("NOT is_valid").select(lines.columns))
+
+
+def parse_renumbered(lines: DataFrame, is_label: Callable[[Column], Column]) -> tuple[Screened, DataFrame]:
+    """Like ``parse_libsvm`` for indexes of any size: the vectors have a slot for each index that occurs, or one.
+
+    Also returns ``(slot, index)``, in the order of the indexes, which are text. Accepted rows have ``label``,
+    ``features`` and a ``line_key``. That key tells copies of a line apart, and depends neither on the order of the
+    lines nor on how they are divided among files and tasks.
+    """
+    first_copy = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_ROW)))
+    copy_no = F.explode(F.sequence("first_copy", F.least(F.col("first_copy") + _COPIES_PER_ROW, "count") - 1))
+    runs = lines.groupBy("line").count().withColumn("first_copy", first_copy)
+    parsed = materialize(_parsed(runs.repartition(task_count(lines.sparkSession), "line", "first_copy"), is_label))
+    valid = parsed.where("is_valid").withColumn("digest", fingerprint("line"))
+    # One task numbers the distinct indexes; every task of a learner holds more than that about each.
+    slot = F.row_number().over(Window.orderBy(F.length("index"), "index")) - 1
+    occurring = valid.select(F.explode("indexes").alias("index")).distinct()
+    numbering, measured = measure_for_broadcast(occurring.select(slot.alias("slot"), "index"), slots=F.count("*"))
+    run = ["digest", "first_copy", "count", "label"]
+    entries = valid.select(*run, F.inline_outer(F.arrays_zip("indexes", "values")).alias("index", "value"))
+    rows = (
+        lookup(entries, numbering, "index", "left")
+        .groupBy(run)
+        .agg(F.sort_array(F.collect_list(F.when(F.isnotnull("slot"), F.struct("slot", "value")))).alias("entries"))
+        .withColumn("copy_no", copy_no)
+        .selectExpr("xxhash64(digest, copy_no) AS line_key", "label", "entries.slot AS slots", "entries.value AS values")
     )
+    rejected = parsed.where("NOT is_valid").withColumn("copy_no", copy_no).select("line")
+    return Screened(_with_vectors(rows, max(1, measured["slots"])), rejected), numbering
 
 
-def _sparse_vector(size: int, slots: Column, values: Column) -> Column:
-    """SQL has no constructor for sparse vectors, but it reads their JSON form without leaving the JVM."""
-    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), slots.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+def _parsed(lines: DataFrame, is_label: Callable[[Column], Column]) -> DataFrame:
+    """The lines that are not skipped, with ``label``, ``indexes`` as plain digits, ``values`` and ``is_valid``."""
+    line, by_size = F.col("line"), F.transform("indexes", lambda index: F.struct(F.length(index), index))
+    is_valid = (
+        is_spelled(line, f" *+{DECIMAL}(?: ++{_INDEX}:{DECIMAL})*+ *+")
+        & is_label(F.col("label"))
+        & F.forall("values", is_finite)
+        & (by_size == F.sort_array(by_size))
+        & (F.size(F.array_distinct("indexes")) == F.size("indexes"))
+    )
+    parts = {
+        "label": F.substring_index(F.ltrim(line), " ", 1).try_cast("double") + 0,
+        "indexes": F.regexp_extract_all(line, F.lit(f" {_INDEX}:")),
+        "values": F.regexp_extract_all(line, F.lit(":([^ ]++)")).try_cast("array<double>"),
+    }
+    unskipped = lines.where(~line.rlike(r"\A *+(#|\z)"))
+    return unskipped.withColumns(parts).withColumn("is_valid", F.ifnull(is_valid, F.lit(False)))
+
+
+def _with_vectors(rows: DataFrame, size: int) -> DataFrame:
+    """Store ``rows`` with ``features`` in place of ``slots`` and ``values``.
+
+    SQL has no constructor for sparse vectors, but reads them from Parquet structs of the same layout.
+    """
+    kind, folder = F.lit(0).cast("tinyint").alias("type"), new_folder(rows.sparkSession, "vectors")
+    layout = F.struct(kind, F.lit(size).alias("size"), F.col("slots").alias("indices"), "values")
+    others = rows.drop("slots", "values")
+    rows.select(*others.columns, layout.alias("features")).write.parquet(folder)
+    return rows.sparkSession.read.schema(StructType(list(others.schema)).add("features", VectorUDT())).parquet(folder)
 
 
 def vector_entries(rows: DataFrame) -> DataFrame:

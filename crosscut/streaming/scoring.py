@@ -1,12 +1,13 @@
 """Classification of a stream with a stored tree."""
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from crosscut.operators.trees.features import is_complete, with_vectors
+from crosscut.operators.trees.features import NothingToLearn, is_complete, with_vectors
 from crosscut.operators.trees.model import TreeModel
 from crosscut.sources.batch_log import finished_attempt, write_once
 from crosscut.streaming.job import StreamJob
@@ -15,13 +16,16 @@ from crosscut.streaming.job import StreamJob
 class TreeScorer(StreamJob):
     """Appends ``(point_id, is_complete, prediction)`` once for each ``(point_id, features)`` row.
 
-    ``train`` is called only if the folder holds no model yet, so a resumed job scores as it did before.
+    ``train`` is called only if the folder holds no model yet, so a resumed job scores as it did before. If it has
+    nothing to learn from, all predictions of this run are null.
     """
 
     def __init__(self, spark: SparkSession, folder: str, slots: int, train: Callable[[], TreeModel]):
         super().__init__(spark, folder)
-        write_once(spark, f"{folder}/model", lambda path: train().save(path))
-        self.model = TreeModel.load(finished_attempt(spark, f"{folder}/model"))
+        with suppress(NothingToLearn):
+            write_once(spark, f"{folder}/model", lambda path: train().save(path))
+        stored = finished_attempt(spark, f"{folder}/model")
+        self.model = TreeModel.load(stored) if stored else None
         self.slots = slots
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -29,7 +33,10 @@ class TreeScorer(StreamJob):
         scorable = stream.withColumn("is_complete", is_complete(F.col("features"), self.slots)).selectExpr(
             "point_id", "is_complete", f"IF(is_complete, features, array_repeat(0D, {self.slots})) AS features"
         )
-        scored = self.model.predict(with_vectors(scorable))
+        if self.model:
+            scored = self.model.predict(with_vectors(scorable))
+        else:
+            scored = scorable.withColumn("prediction", F.lit(None).cast("double"))
         predictions = scored.selectExpr("point_id", "is_complete", "IF(is_complete, prediction, NULL) AS prediction")
         return predictions.writeStream.format("parquet").option("path", f"{self.folder}/predictions")
 

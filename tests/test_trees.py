@@ -1,13 +1,16 @@
 """The tree jobs against an exact greedy tree, grown in NumPy over every possible threshold."""
 
 import math
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
 import pytest
 
+from crosscut.operators.trees.features import is_class_label
 from crosscut.operators.trees.model import TreeModel
 from crosscut.plans import streams, trees
+from crosscut.sources import libsvm
 from tests.helpers import bag, settings, stored_rows, write_tables
 
 
@@ -179,10 +182,40 @@ def test_libsvm_job_delivers_its_model_rules_predictions_and_quarantine(spark, t
     assert spark.read.text(f"{tmp_path}/rules", wholetext=True).first().value.strip() == rules
 
 
+@pytest.mark.parametrize(
+    ("lines", "line_counts"),
+    [
+        (["0", "1"] * 25, {0: 25, 1: 25}),
+        (["7 3000000000:1", f"8 9:1 +010:1 {10**40}:2", "9 10:1 9:1", "9 1:1 01:2"] * 10, {7: 10, 8: 10}),
+        (["1 1:1"], {1: 1}),
+        ([], {}),
+    ],
+    ids=["labels alone", "wide indexes", "one line", "no line"],
+)
+def test_every_usable_line_is_reported(spark, tmp_path, small_dir, lines, line_counts):
+    report = trees.tree_classify_libsvm(spark, write_tables(tmp_path, small_dir, libsvm_lines=list(enumerate(lines))))
+    assert {row.label: row.line_count for row in report.collect()} == line_counts
+
+
+def test_line_keys_are_unique_and_independent_of_order_and_partitioning(spark, monkeypatch):
+    def keyed(lines) -> Counter:
+        return bag(libsvm.parse_renumbered(lines, is_class_label)[0].accepted.select("line_key", "label"))
+
+    lines = spark.range(300, numPartitions=2).selectExpr("concat(id % 3, ' 1:', id % 10) AS line")
+    on_two = keyed(lines)
+    monkeypatch.setattr(libsvm, "_COPIES_PER_ROW", 3)
+    assert len(on_two) == 300 and keyed(lines.repartition(8)) == on_two
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_very_few_usable_rows(spark, tmp_path, small_dir, size):
     points = [(number, float(number % 2), [float(number)] * 16) for number in range(size)] + [(9, None, [5.0] * 16)]
     data_dir = write_tables(tmp_path, small_dir, labeled_points=points)
     assert [row.row_count for row in trees.tree_rules(spark, data_dir).collect()][:1] == [size][:size]
-    assert trees.tree_score_unlabeled(spark, data_dir).count() == min(size, 1)
+    assert [row.prediction is None for row in trees.tree_score_unlabeled(spark, data_dir).collect()] == [size == 0]
+    assert trees.tree_predict(spark, data_dir).count() == size
+    depths = trees.tree_depth_selection(spark, data_dir).collect()
+    assert len(depths) == 6 * bool(size) and (size != 1 or {row.accuracy for row in depths} == {0})
+    streamed = streams.stream_tree_scoring(spark, data_dir).selectExpr("is_complete", "prediction IS NULL")
+    assert bag(streamed) == {(True, size == 0): size + 1}
     assert trees.tree_feature_importance(spark, data_dir).count() == 16
