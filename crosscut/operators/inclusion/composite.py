@@ -99,7 +99,7 @@ def _test_matches(rows: DataFrame, matches: DataFrame) -> DataFrame:
     cell = "struct(pair.ref AS position, element_at(values, int(array_position(positions, pair.dep))) AS value)"
     sought = stash(
         lookup(dependent, matches, ["first_id", "positions"])
-        .selectExpr("scope", "items", f"filter(transform(items, pair -> {cell}), cell -> cell.value IS NOT NULL) AS cells")
+        .withColumn("cells", F.expr(f"filter(transform(items, pair -> {cell}), cell -> cell.value IS NOT NULL)"))
         .selectExpr("scope", "items", "scope.ref AS first_id", "cells.position AS positions", "cells.value AS values"),
         "sought-tuples",
     ).where("size(positions) > 1")

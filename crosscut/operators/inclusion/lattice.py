@@ -73,7 +73,8 @@ def _branch(grown: DataFrame) -> DataFrame:
 
 
 def _steps(nodes: DataFrame) -> DataFrame:
-    return nodes.select("scope", "head", F.explode("tail").alias("item")).withColumn("items", _with_head(F.array("item")))
+    steps = nodes.select("scope", "head", F.explode("tail").alias("item"))
+    return steps.withColumn("items", _with_head(F.array("item")))
 
 
 def _with_head(items: Column) -> Column:
@@ -85,7 +86,8 @@ def _all_but_one() -> Column:
 
 
 def _nested(sets: DataFrame) -> DataFrame:
-    """``(scope, smaller, larger)`` for the sets within others. A set meets only those that have its first item."""
-    smaller = sets.selectExpr("scope", "items[0] AS item", "items AS smaller")
+    """``(scope, smaller, larger)`` for the sets within others. A set meets only larger ones with its first item."""
+    smaller = sets.selectExpr("scope", "items[0] AS item", "size(items) AS size", "items AS smaller")
     larger = sets.selectExpr("scope", "explode(items) AS item", "items AS larger")
-    return smaller.join(larger, ["scope", "item"]).where("size(smaller) < size(larger) AND array_except(smaller, larger) = array()")
+    larger = larger.selectExpr("*", "explode(sequence(1, size(larger) - 1)) AS size")
+    return smaller.join(larger, ["scope", "item", "size"]).where(F.size(F.array_except("smaller", "larger")) == 0)

@@ -157,7 +157,7 @@ class TableSet:
 
     def describe(self, rows: DataFrame, column_id: str, alias: str) -> DataFrame:
         """``rows`` with the struct ``alias``: the row of ``columns`` for the id in ``column_id``."""
-        return rows.join(self.columns.select(F.col("column_id").alias(column_id), F.struct("*").alias(alias)), column_id)
+        return rows.join(self.columns.select("column_id", F.struct("*")).toDF(column_id, alias), column_id)
 
     def locate(self, pairs: DataFrame) -> DataFrame:
         """Replace ``dep_id`` and ``ref_id`` by ``<side>_table``, ``<side>_position`` and ``<side>_column``."""

@@ -26,7 +26,7 @@ def confusion(predictions: DataFrame) -> DataFrame:
 
 
 def holdout_errors(training: DataFrame, held_out: DataFrame) -> DataFrame:
-    """Per ``label`` its rows, those held out and those whose ``prediction`` is wrong or null, with the overall error."""
+    """Per ``label`` its rows, those held out and those with a wrong or null ``prediction``; and the overall error."""
     tested = held_out.selectExpr("label", "prediction IS DISTINCT FROM label AS is_wrong")
     counts = (
         tested.unionByName(training.select("label"), allowMissingColumns=True)

@@ -52,8 +52,8 @@ class TreeModel:
 
     @classmethod
     def load(cls, folder: str) -> "TreeModel":
-        spark, numbering = SparkSession.active(), f"{folder}/numbering"
-        return cls(PipelineModel.load(folder), spark.read.parquet(numbering) if storage.exists(spark, numbering) else None)
+        spark, table = SparkSession.active(), f"{folder}/numbering"
+        return cls(PipelineModel.load(folder), spark.read.parquet(table) if storage.exists(spark, table) else None)
 
     def save(self, folder: str) -> None:
         self.pipeline.save(folder)
@@ -68,8 +68,8 @@ class TreeModel:
     def importances(self) -> list[tuple[int, bool, float]]:
         """``(slot, is_categorical, importance)``: each vector slot's share of the impurity that the splits remove."""
         codes, tree = self.pipeline.stages
-        categorical = set(codes.categoryMaps)
-        return [(slot, slot in categorical, share) for slot, share in enumerate(tree.featureImportances.toArray().tolist())]
+        categorical, shares = set(codes.categoryMaps), tree.featureImportances.toArray().tolist()
+        return [(slot, slot in categorical, share) for slot, share in enumerate(shares)]
 
     def _given_slots(self) -> dict[int, int]:
         """What the few renumbered slots that the tree splits on were called, counting from 0."""

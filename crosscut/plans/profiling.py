@@ -18,7 +18,7 @@ from crosscut.sources.delimited import inferred_tables
 from crosscut.sources.files import TextFiles
 from crosscut.sources.lines import original_name, restore_files
 from crosscut.sources.tables import from_records, load_table
-from crosscut.storage import list_files, new_folder
+from crosscut.storage import base_name, list_files, new_folder
 
 WAREHOUSE_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem")
 
@@ -103,11 +103,10 @@ def folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ind_discover_file_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dependencies within and across two deliveries: the campus files and the ``.csv`` files of the export."""
-    deliveries = {"campus": (_restored_campus(spark, data_dir), ","), "export": (_restored_export(spark, data_dir), ";")}
     names, separators = {}, []
-    for delivery, (folder, separator) in deliveries.items():
-        for path in list_files(spark, folder):
-            if (name := original_name(path.removeprefix(f"{folder}/"))).endswith(".csv"):
+    for delivery, restore, separator in (("campus", _restored_campus, ","), ("export", _restored_export, ";")):
+        for path in list_files(spark, restore(spark, data_dir)):
+            if (name := original_name(base_name(path))).endswith(".csv"):
                 names[path] = f"{delivery}/{name}"
                 separators.append(separator)
     return inclusions_in_files(spark, list(names), separators, table_name=names.get, escaped_breaks=True)

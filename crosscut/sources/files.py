@@ -122,9 +122,8 @@ def _opens_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _decoded(uri: str) -> Column:
-    return F.when(F.contains(uri, F.lit("%")), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(
-        F.col(uri)
-    )
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(F.col(uri).contains("%"), decoded).otherwise(F.col(uri))
 
 
 def _path() -> Column:
@@ -144,8 +143,8 @@ def _inspect(file: Record, staging: str) -> Record:
         raise ValueError(f"{name} is compressed, but by none of gzip, bzip2 and zstandard")
     with files.open_input_stream(f"{folder}/{name}", ending and _COMPRESSIONS[ending][0]) as content:
         line = io.TextIOWrapper(content, "utf-8-sig", "replace").readline()
-    copy = None
-    if name.startswith(("_", ".")) or ":" in name or (not name.endswith(f".{ending}") if ending else has_special_ending):
+    copy, ends_rightly = None, name.endswith(f".{ending}") if ending else not has_special_ending
+    if name.startswith(("_", ".")) or ":" in name or not ends_rightly:
         copy, (shared, root) = f"{file['number']}.{ending or 'txt'}", FileSystem.from_uri(staging)
         copy_files(f"{folder}/{name}", f"{root}/{copy}", files, shared)
     return {"file_name": file["file_name"], "line": line.removesuffix("\n") if line else None, "copy": copy}

@@ -63,7 +63,8 @@ def parse_renumbered(lines: DataFrame, is_label: Callable[[Column], Column]) ->
         .groupBy(run)
         .agg(F.sort_array(F.collect_list(F.when(F.isnotnull("slot"), F.struct("slot", "value")))).alias("entries"))
         .withColumn("copy_no", copy_no)
-        .selectExpr("xxhash64(digest, copy_no) AS line_key", "label", "entries.slot AS slots", "entries.value AS values")
+        .withColumn("line_key", F.xxhash64("digest", "copy_no"))
+        .selectExpr("line_key", "label", "entries.slot AS slots", "entries.value AS values")
     )
     rejected = parsed.where("NOT is_valid").withColumn("copy_no", copy_no).select("line")
     return Screened(_with_vectors(rows, max(1, measured["slots"])), rejected), numbering

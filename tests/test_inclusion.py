@@ -132,7 +132,8 @@ def maximal_matches(tables: dict[str, list[tuple]]) -> list[tuple]:
         holding, level = set(), {frozenset()}
         while level:
             larger = {match | {pair} for match in level for pair in product(dep_columns, ref_columns)} - level
-            level = {match for match in larger if all(match - {pair} in level for pair in match) and holds(dep, ref, match)}
+            closed = [match for match in larger if all(match - {pair} in level for pair in match)]
+            level = {match for match in closed if holds(dep, ref, match)}
             holding |= level
         for match in holding:
             if len(match) > 1 and not any(match < other for other in holding):

@@ -77,7 +77,8 @@ def test_a_short_record_is_refused_even_if_a_filter_would_drop_it(spark, tmp_pat
 def test_a_file_is_loaded_by_its_inferred_types(spark, tmp_path):
     (tmp_path / "rows").write_text('n,n,a.b,note,none\n007,1,.5,"x,y"\n\n-3,9999999999,5.,1,,extra\n')
     (tmp_path / "bare").write_text("a;b\n")
-    table, bare = delimited.read_inferred(spark, f"{tmp_path}/rows"), delimited.read_inferred(spark, f"{tmp_path}/bare", ";")
+    table = delimited.read_inferred(spark, f"{tmp_path}/rows")
+    bare = delimited.read_inferred(spark, f"{tmp_path}/bare", ";")
     assert table.dtypes == [("n", "int"), ("n", "bigint"), ("a.b", "double"), ("note", "string"), ("none", "string")]
     assert rows_of(table) == [(7, 1, 0.5, "x,y", None), (-3, 9999999999, 5.0, "1", None)]
     assert bare.dtypes == [("a", "string"), ("b", "string")] and bare.isEmpty()

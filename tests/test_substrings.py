@@ -113,7 +113,9 @@ def test_a_store_ignores_a_repeated_batch_and_finishes_an_interrupted_one(spark,
 
 
 def test_stored_texts_are_not_shuffled_for_a_batch(spark, tmp_path):
-    texts = spark.range(50).selectExpr("id AS text_no", "id AS holder", "md5(string(id)) AS text", "IF(id < 2, 3Y, 2Y) AS role")
+    texts = spark.range(50).selectExpr(
+        "id AS text_no", "id AS holder", "md5(string(id)) AS text", "IF(id < 2, 3Y, 2Y) AS role"
+    )
     corpus = Corpus.in_storage(store_table(texts, f"{tmp_path}/texts"), TaskSizes())
     plan = physical_plan(scan_suffixes(corpus, Block.ties, SuffixCutter()))
     assert "BroadcastExchange" in plan and not re.search("hashpartitioning|rangepartitioning", plan)

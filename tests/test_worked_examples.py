@@ -40,7 +40,8 @@ def test_partial_dependencies(spark, data_dir):
 
 
 def test_counterexamples(spark, data_dir):
-    assert bag(profiling.ind_counterexamples(spark, data_dir)) == bag([(*KEYS, *LINK, "20", 1), (*LINK, *KEYS, "99", 1)])
+    expected = [(*KEYS, *LINK, "20", 1), (*LINK, *KEYS, "99", 1)]
+    assert bag(profiling.ind_counterexamples(spark, data_dir)) == bag(expected)
 
 
 def test_normalized_dependencies(spark, data_dir):
@@ -76,7 +77,8 @@ def test_column_profile(spark, data_dir):
 
 
 def test_rejections(spark, data_dir):
-    problems = [("invalid age", 2, "Al,1.0,y,A"), ("invalid salary", 1, "Cy,1,48k,A"), ("wrong number of fields", 1, "Di,1")]
+    problems = [("invalid age", 2, "Al,1.0,y,A"), ("invalid salary", 1, "Cy,1,48k,A")]
+    problems += [("wrong number of fields", 1, "Di,1")]
     assert bag(staff.employee_rejections(spark, data_dir)) == bag(("a.csv", *problem) for problem in problems)
 
 
