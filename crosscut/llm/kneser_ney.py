@@ -151,10 +151,10 @@ def _adjusted_counts(raw: DataFrame, order: int) -> DataFrame:
     """``(lang, length, gram, count)``. Below the full order, an n-gram counts the distinct symbols seen before it."""
 
     def tail(length: int) -> Column:
-        return F.col("gram").bitwiseAND(256**length - 1)
+        return F.col("gram").bitwiseAND(256 ** min(length, order) - 1)
 
     levels = [
-        F.struct(F.lit(length).alias("length"), tail(length).alias("tail"), tail(min(length + 1, order)).alias("longer"))
+        F.struct(F.lit(length).alias("length"), tail(length).alias("tail"), tail(length + 1).alias("longer"))
         for length in range(1, order + 1)
     ]
     return (

@@ -132,7 +132,9 @@ def _mask(positions: tuple[int, ...]) -> int:
     return int.from_bytes(bytes(0xFF * (place in positions) for place in range(_POSITIONS)), "little", signed=True)
 
 
-def _list_mates(prints: np.ndarray, members: np.ndarray, positions: tuple[int, ...], max_distance: int) -> Iterator[Pairs]:
+def _list_mates(
+    prints: np.ndarray, members: np.ndarray, positions: tuple[int, ...], max_distance: int
+) -> Iterator[Pairs]:
     """The ``members`` that meet in the lists of ``positions``, in batches no larger than ``members``."""
     members = members[np.argsort(prints[members] & _mask(positions))]
     _, starts, sizes = np.unique(prints[members] & _mask(positions), return_index=True, return_counts=True)

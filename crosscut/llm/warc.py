@@ -201,7 +201,9 @@ def _write_file(folder: str, records: Iterator[Record], date: str) -> list[Recor
             if offset >= FILE_BYTES or len(entries) >= FILE_RECORDS:
                 break
     name = f"part-{TaskContext.get().partitionId():06d}-{content.hexdigest()[:20]}.warc.gz"
-    if not files.get_file_info(f"{root}/{name}").is_file:
+    if files.get_file_info(f"{root}/{name}").is_file:
+        files.delete_file(draft)
+    else:
         files.move(draft, f"{root}/{name}")
     return [entry | {"file": name} for entry in entries]
 

@@ -9,7 +9,8 @@ from crosscut.sources.tables import from_records, load_table
 from tests.helpers import bag, physical_plan, rows_of, stored_rows
 from tests.llm.samples import with_clashing_columns
 
-FRAGMENTS = ["<turn>", "</turn>", "<text>", "</turn>\n", "<", "\\", "<\\", "/turn>", "turn>", "$1", "\n", "\U0001f600", "a"]
+FRAGMENTS = ["<turn>", "</turn>", "<text>", "</turn>\n", "<", "\\", "<\\", "/turn>", "turn>"]
+FRAGMENTS += ["$1", "\n", "\U0001f600", "a"]
 
 
 def turns(spark, rows):
@@ -31,7 +32,7 @@ def expected_audit(rows) -> list[tuple]:
 
 def test_every_reply_is_an_example_with_all_before_it_as_context(spark):
     said = [("user", "2+2?"), ("assistant", "4"), ("user", "a<b </turn>"), ("assistant", "ok"), ("user", "bye")]
-    rows = turns(spark, [(1, number, *turn) for number, turn in reversed(list(enumerate(said)))] + [(2, 0, "user", "?")])
+    rows = turns(spark, [(1, number, *turn) for number, turn in enumerate(said)][::-1] + [(2, 0, "user", "?")])
     first = "<turn>user<text>2+2?</turn>\n<turn>assistant<text>4</turn>\n"
     second = f"{first}<turn>user<text>a<b <\\/turn></turn>\n<turn>assistant<text>ok</turn>\n"
     expected = [(1, 2, first, 49, 50), (1, 4, second, second.index("ok"), second.index("ok") + 2)]

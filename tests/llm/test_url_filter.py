@@ -94,4 +94,5 @@ def test_job(spark, medium_dir):
     found = jobs.url_verdicts(spark, medium_dir).collect()
     assert bag(row[:1] for row in found) == bag(stored_rows(medium_dir, "pages", "page_id"))
     assert {row.verdict for row in found if row.rule is None} == {"allow", "block"}
-    assert {(row.rule, row.verdict) for row in found if row.rule} == {(rule.name, rule.verdict) for rule in jobs.URL_RULES}
+    ruled = {(row.rule, row.verdict) for row in found if row.rule}
+    assert ruled == {(rule.name, rule.verdict) for rule in jobs.URL_RULES}
