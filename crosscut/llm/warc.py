@@ -1,8 +1,9 @@
 """Web archives in the WARC 1.1 format, read through their index.
 
 Every record is a gzip member of its own. While tasks write the archives, they note each record's file, offset,
-length, URL and payload digest in a Parquet index. A reader first selects records on that index, with any
-DataFrame operation, and then fetches only their bytes: sorted by place, and neighbours in one read.
+length, URL and payload digest in a Parquet index; files from elsewhere are indexed by one scan. A reader first
+selects records on that index, with any DataFrame operation, and then fetches only their bytes: sorted by place,
+and neighbours in one read.
 """
 
 import base64
@@ -12,7 +13,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import Any
 from urllib.parse import quote
@@ -29,7 +30,7 @@ from crosscut.llm.frames import text_or_empty
 from crosscut.operators.joins import broadcast_if_small, lookup
 from crosscut.operators.partitioning import task_count
 from crosscut.sources.tables import as_struct
-from crosscut.storage import folder_for_tasks
+from crosscut.storage import base_name, escape_glob, folder_for_tasks
 
 MIN_REVISIT_BYTES = 1_000
 FILE_BYTES = 2**30
@@ -86,9 +87,26 @@ class WebArchive:
 
         _planned_records(pages, min_revisit_bytes).mapInArrow(store, INDEX).write.parquet(f"{self.folder}/index")
 
+    def index_files(self) -> None:
+        """Index the ``*.warc.gz`` files that a crawler left under ``warc``, for a folder that has no index yet.
+
+        Records of every type are listed, with null for the fields that they lack.
+        """
+        source = folder_for_tasks(self.spark, f"{self.folder}/warc")
+        schema = to_arrow_schema(as_struct(INDEX))
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+                entries = _index_file(source, base_name(path))
+                while some := list(islice(entries, FILE_RECORDS)):
+                    yield pa.RecordBatch.from_pylist(some, schema)
+
+        paths = self.spark.read.load(escape_glob(f"{self.folder}/warc"), "binaryFile", pathGlobFilter="*.warc.gz")
+        paths.select("path").mapInArrow(scan, INDEX).write.parquet(f"{self.folder}/index")
+
     def index(self) -> DataFrame:
         """One row per record, with the columns of ``INDEX``. The digest is SHA-1 in lower-case hex."""
-        return self.spark.read.schema(INDEX).parquet(f"{self.folder}/index")
+        return self.spark.read.schema(INDEX).parquet(escape_glob(f"{self.folder}/index"))
 
     def read(self, selected: DataFrame | None = None, max_gap_bytes: int = MAX_GAP_BYTES) -> DataFrame:
         """The records of the ``selected`` rows of the index, by default all, with the columns of ``RECORDS``.
@@ -108,7 +126,8 @@ class WebArchive:
                         start = run[0][0]
                         data = file.read_at(sum(run[-1]) - start, start)
                         members = (data[offset - start : offset - start + length] for offset, length in run)
-                        yield pa.RecordBatch.from_pylist(list(map(_parse, members)), schema)
+                        records = [_parse(zlib.decompress(member, _GZIP)) for member in members]
+                        yield pa.RecordBatch.from_pylist(records, schema)
 
         return (
             (self.index() if selected is None else selected)
@@ -236,21 +255,44 @@ def _urn(digest: str) -> str:
     return f"<{uuid.UUID(digest, version=3).urn}>"
 
 
-def _parse(member: bytes) -> Record:
-    header, _, block = zlib.decompress(member, _GZIP).partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
-    digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    payload = None
-    if fields["WARC-Type"] == "response":
-        payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
-        if hashlib.sha1(payload).hexdigest() != digest:
-            raise ValueError(f"The payload of {fields['WARC-Record-ID']} does not match its digest")
+def _index_file(folder: str, name: str) -> Iterator[Record]:
+    files, root = FileSystem.from_uri(folder)
+    with files.open_input_stream(f"{root}/{name}", compression=None, buffer_size=MAX_READ_BYTES) as file:
+        offset, pending = 0, b""
+        while pending := pending or file.read(MAX_GAP_BYTES):
+            inflate, parts, length = zlib.decompressobj(_GZIP), [], 0
+            while not inflate.eof:
+                if not (pending := pending or file.read(MAX_GAP_BYTES)):
+                    raise EOFError(f"{name} ends within the record at offset {offset}")
+                parts.append(inflate.decompress(pending))
+                length, pending = length + len(pending) - len(inflate.unused_data), inflate.unused_data
+            yield _parse(b"".join(parts)) | {"file": name, "offset": offset, "length": length, "payload": None}
+            offset += length
+
+
+def _parse(record: bytes) -> Record:
+    header, _, rest = record.partition(b"\r\n\r\n")
+    named = (line.partition(":") for line in header.decode(errors="replace").split("\r\n")[1:])
+    fields = {name.lower(): value.strip() for name, _, value in named}
+    block = rest[: int(fields["content-length"])]
+    if rest[len(block) :].strip():
+        raise ValueError("Every record must be a gzip member of its own")
+    algorithm, _, stated = fields.get("warc-payload-digest", "").lower().partition(":")
+    digest = payload = None
+    if algorithm == "sha1":
+        digest = stated if len(stated) == 40 else base64.b32decode(stated, casefold=True).hex()
+    if fields["warc-type"] in ("response", "resource"):
+        is_http = fields.get("content-type", "").startswith("application/http")
+        payload = block.partition(b"\r\n\r\n")[2] if is_http else block
+        expected, digest = digest, hashlib.sha1(payload).hexdigest()
+        if expected not in (None, digest):
+            raise ValueError(f"The payload of {fields['warc-record-id']} does not match its digest")
     return {
-        "page_id": int(fields["WARC-Page-ID"]) if "WARC-Page-ID" in fields else None,
-        "url": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
-        "record_id": fields["WARC-Record-ID"],
-        "refers_to_record": fields.get("WARC-Refers-To"),
+        "page_id": int(fields["warc-page-id"]) if "warc-page-id" in fields else None,
+        "url": fields.get("warc-target-uri"),
+        "record_type": fields["warc-type"],
+        "record_id": fields["warc-record-id"],
+        "refers_to_record": fields.get("warc-refers-to"),
         "payload_digest": digest,
         "payload": payload,
     }

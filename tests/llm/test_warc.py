@@ -2,6 +2,7 @@
 
 import gzip
 import re
+import shutil
 from datetime import datetime, timezone
 from hashlib import sha1
 from pathlib import Path
@@ -58,6 +59,37 @@ def test_the_index_tiles_the_files_with_standard_records(archive):
     assert ends == {path.name: path.stat().st_size for path in Path(archive.folder, "warc").iterdir()}
 
 
+def test_scanning_the_files_rebuilds_the_index(spark, archive, tmp_path):
+    shutil.copytree(Path(archive.folder, "warc"), tmp_path / "warc")
+    scanned = warc.WebArchive(spark, str(tmp_path))
+    scanned.index_files()
+    assert bag(scanned.index().drop("url")) == bag(archive.index().drop("url"))
+
+
+def test_files_of_another_crawler_are_indexed_and_read(spark, tmp_path):
+    def record(kind: str, block: bytes, *fields: str) -> bytes:
+        header = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID: <urn:{kind}>", f"Content-Length:{len(block)}"]
+        return gzip.compress("\r\n".join([*header, *fields, "", ""]).encode() + block + b"\r\n\r\n")
+
+    def indexed(name: str, content: bytes) -> warc.WebArchive:
+        (tmp_path / name / "warc").mkdir(parents=True)
+        (tmp_path / name / "warc" / "crawl.warc.gz").write_bytes(content)
+        found = warc.WebArchive(spark, str(tmp_path / name))
+        found.index_files()
+        return found
+
+    http, reply = ("WARC-Target-URI: http://a.test/", "Content-Type: application/http"), b"HTTP/1.0 200 OK\r\n\r\n<p>"
+    content = record("warcinfo", b"") + record("request", b"GET /\r\n\r\n", *http) + record("response", reply, *http)
+    crawl = indexed("whole", content)
+    assert bag(crawl.index().select("record_type")) == bag(zip(["warcinfo", "request", "response"]))
+    assert bag(crawl.read_pages()) == bag([(None, "http://a.test/", "<p>")])
+    # These two files are corrupted on purpose.
+    with pytest.raises(Exception, match="ends within the record"):
+        indexed("cut", content[:-9])
+    with pytest.raises(Exception, match="does not match its digest"):
+        indexed("altered", record("response", reply, *http, f"WARC-Payload-Digest: sha1:{'0' * 40}"))
+
+
 def test_ranges_are_merged_across_small_gaps_up_to_a_span():
     ranges = [(0, 10), (0, 10), (10, 5), (18, 2), (30, 5), (35, 20), (55, 100), (155, 1)]
     runs = [ranges[:4], ranges[4:6], ranges[6:7], ranges[7:]]
