@@ -42,7 +42,7 @@ def conditional_inclusions(tables: TableSet, max_kinds: int = 10, min_values: in
 
 
 def _slicing(tables: TableSet, max_kinds: int, min_values: int) -> tuple[DataFrame, int]:
-    """``(first_id, whole_id, condition_index, kinds, first_slice)`` per column and condition; and all slices' number."""
+    """``(first_id, whole_id, condition_index, kinds, first_slice)`` per column and condition; and the slice count."""
     columns = materialize(_first_values(tables, max(max_kinds, min_values) + 1).join(tables.columns, "column_id"))
     sliceable = columns.where(F.size("values") > min_values).groupBy("first_id")
     conditions = (

@@ -5,6 +5,8 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial, wraps
+from inspect import Signature, signature
 from pathlib import Path
 
 import duckdb
@@ -59,6 +61,21 @@ def check_concurrently(checks: dict[str, Callable[[], None]]) -> None:
             raise AssertionError(f"Failed for {name}") from failure
 
 
+def with_each(argument: str, cases: dict[str, object]):
+    """Like ``pytest.mark.parametrize``, but the named cases run side by side, as one test."""
+
+    def decorate(test):
+        @wraps(test)
+        def run(**arguments):
+            check_concurrently({name: partial(test, **arguments, **{argument: case}) for name, case in cases.items()})
+
+        parameters = [parameter for name, parameter in signature(test).parameters.items() if name != argument]
+        run.__signature__ = Signature(parameters)
+        return run
+
+    return decorate
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan as text; final once ``frame`` has been collected."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -15,7 +15,7 @@ from crosscut.operators.inclusion.incremental import DeliveryLedger
 from crosscut.operators.inclusion.table_set import TableSet
 from crosscut.plans import profiling
 from crosscut.sources.tables import from_records
-from tests.helpers import bag, physical_plan, rows_of, stored_rows
+from tests.helpers import bag, physical_plan, rows_of, stored_rows, with_each
 
 
 def table_set(spark, tables: dict[str, list[tuple]]) -> TableSet:
@@ -142,7 +142,7 @@ def maximal_matches(tables: dict[str, list[tuple]]) -> list[tuple]:
     return sorted(results)
 
 
-@pytest.mark.parametrize("seed", range(4))
+@with_each("seed", {f"seed {seed}": seed for seed in range(4)})
 def test_composite_dependencies(spark, seed):
     draw = random.Random(seed)
     parent = [tuple(draw.randrange(2 + column) for column in range(5)) for _ in range(14)]

@@ -5,8 +5,6 @@ import re
 from collections import defaultdict
 from difflib import SequenceMatcher
 from fractions import Fraction
-from functools import partial, wraps
-from inspect import Signature, signature
 
 import pytest
 from hypothesis import given, settings
@@ -33,24 +31,13 @@ from tests.brute_force import (
     common_length,
     scores,
 )
-from tests.helpers import check_concurrently, physical_plan, rows_of, stored_rows
+from tests.helpers import physical_plan, rows_of, stored_rows, with_each
 
 # Small enough that a few thousand characters need many tiles, and several ranges, passes and blocks.
 CRAMPED = TaskSizes(tile_characters=50, chunk_characters=400, task_characters=2_000, block_bytes=3_000)
 
 with_both_sizes = pytest.mark.parametrize("sizes", [TaskSizes(), CRAMPED], ids=["roomy", "cramped"])
-
-
-def with_each_corpus(test):
-    """Run a test with each of ``CORPORA`` as its argument ``rows``."""
-
-    @wraps(test)
-    def run(**arguments):
-        check_concurrently({name: partial(test, rows=rows, **arguments) for name, rows in CORPORA.items()})
-
-    parameters = [parameter for name, parameter in signature(test).parameters.items() if name != "rows"]
-    run.__signature__ = Signature(parameters)
-    return run
+with_each_corpus = with_each("rows", CORPORA)
 
 
 def frame(spark, rows):
@@ -131,7 +118,7 @@ def test_frequent_motifs(spark, rows):
     assert sorted(rows_of(repeats.frequent_motifs(frame(spark, rows), 12, 3, CRAMPED))) == sorted(expected)
 
 
-@pytest.mark.parametrize("partners", [1, 3])
+@with_each("partners", {"one partner": 1, "three partners": 3})
 def test_families_of_near_copies_across_many_range_edges(spark, partners):
     draw, families = random.Random(partners), []
     for family in range(30):
