@@ -1,4 +1,4 @@
-"""Inclusion dependencies, shared substrings and decision trees on PySpark."""
+"""Inclusion dependencies, shared substrings, decision trees and training data on PySpark."""
 
 import sys
 
