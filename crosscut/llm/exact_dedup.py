@@ -14,6 +14,7 @@ from crosscut import storage
 from crosscut.llm.frames import document_key, numbered, one_row_each, text_hash, text_or_empty
 from crosscut.operators.joins import lookup
 from crosscut.sources.bucketed import BucketedTable, default_buckets
+from crosscut.sources.tables import stash
 
 # The characters that are ignored when texts are compared.
 WHITE_SPACE = "\t\n\x0b\x0c\r "
@@ -65,18 +66,18 @@ class DigestIndex:
             docs.select("doc_id", text_hash(), text_digest(text).alias("digest"), F.length(text).alias("length")),
             "digests",
         )
-        groups = rows.groupBy("digest").agg(
-            F.min(F.struct(-F.col("length"), document_key(), "row_no")).alias("best"), F.count("*").alias("group_size")
-        )
-        additions = self.unseen(groups).select("digest", F.col("best.key.doc_id").cast("long"), delivery)
+        best = F.min(F.struct(-F.col("length"), document_key(), "row_no"))
+        groups = rows.groupBy("digest").agg(best.key.doc_id.cast("long"), best.row_no, F.count("*"))
+        # Stored, or Spark would move the anti-join with a small index before the aggregate, and shuffle every copy.
+        groups = stash(groups.toDF("digest", "best_id", "best_row", "size"), "digest-groups")
+        additions = self.unseen(groups).select("digest", "best_id", delivery)
         self._table.append(additions.repartition(self._table.buckets, "digest"))
-        keepers = groups.join(self.entries().hint("merge"), "digest").select(
-            "digest", "keep_id", "group_size", F.when(F.col("delivery") == delivery, F.col("best.row_no")).alias("stays")
-        )
+        stays = F.when(F.col("delivery") == delivery, F.col("best_row")).alias("stays")
+        keepers = groups.join(self.entries().hint("merge"), "digest").select("digest", "keep_id", "size", stays)
         return lookup(rows, keepers, "digest").select(
             "doc_id",
             "keep_id",
-            "group_size",
+            F.col("size").alias("group_size"),
             F.equal_null("row_no", "stays").alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
             "text_hash",
