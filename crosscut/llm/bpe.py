@@ -33,10 +33,7 @@ def encode(rows: DataFrame, tokenizer_file: str | None = None, text: str = "text
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in slices(bytes_of(texts)[1]):
-                values, offsets = encoder().encode(texts[part])
-                yield pa.ListArray.from_arrays(offsets, values)
+        yield from _id_lists(encoder(), batches)
 
     return rows.withColumn(ids, token_ids(text_or_empty(text)))
 
@@ -59,6 +56,28 @@ def decode(rows: DataFrame, tokenizer_file: str | None = None, ids: str = "ids",
     return rows.withColumn(text, decoded_text(F.coalesce(ids, F.array().cast("array<int>"))))
 
 
+def round_trip(rows: DataFrame, tokenizer_file: str | None = None, text: str = "text") -> DataFrame:
+    """``rows`` with ``ids`` and ``decoded``, as ``encode`` and then ``decode`` add them, but in one Python worker."""
+    definition = read_definition(tokenizer_file)
+    tools = per_worker(rows.sparkSession, lambda source: (queue_encoder(source), Vocabulary(source)), definition)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, vocabulary = tools()
+        for ids in _id_lists(encoder, batches):
+            yield pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
+
+    both = rows.withColumn("ids", there_and_back(text_or_empty(text)))
+    return both.withColumns({"decoded": F.col("ids.decoded"), "ids": F.col("ids.ids")})
+
+
+def _id_lists(encoder: TextEncoder, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+    for texts in batches:
+        for part in slices(bytes_of(texts)[1]):
+            values, offsets = encoder.encode(texts[part])
+            yield pa.ListArray.from_arrays(offsets, values)
+
+
 def queue_encoder(definition: str) -> TextEncoder:
     """An encoder that merges by ``MergeRules``."""
     return TextEncoder(definition, MergeRules(json.loads(definition)["model"]).merge)

@@ -58,7 +58,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of tokens, and digests of their ids and of the text decoded from them."""
-    return bpe.decode(bpe.encode(_documents(spark, data_dir).select("doc_id", "text"))).select(
+    return bpe.round_trip(_documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -73,7 +73,8 @@ def test_odd_rows_survive_a_byte_level_round_trip_without_a_shuffle(spark):
     result = bpe.decode(bpe.encode(documents(spark, rows), path), path)
     assert bag(result.select("doc_id", "decoded", "score")) == bag((key, text or "", "mine") for key, text, _ in rows)
     assert "Exchange" not in physical_plan(result)
-    assert bpe.decode(bpe.encode(documents(spark, []))).isEmpty()
+    assert bpe.round_trip(documents(spark, rows), path).collect() == result.collect()
+    assert bpe.round_trip(documents(spark, [])).isEmpty()
 
 
 def test_null_and_unknown_ids_are_skipped(spark):
