@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from crosscut.llm.frames import text_or_empty
 from crosscut.operators.joins import broadcast_if_small, lookup
+from crosscut.operators.partitioning import use_all_cores
 from crosscut.sources.tables import stash
 
 ORDER = 5
@@ -56,7 +57,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], order: int = ORDER, thre
     URLs are allowed. Every row is kept, but a repeated URL trains once. Columns named as the new ones are replaced.
     """
     rows = pages.select(F.struct("*").alias("row"), text_or_empty("url").alias("url"))
-    urls = stash(apply_rules(rows.select("url").distinct(), rules), "urls")
+    urls = use_all_cores(stash(apply_rules(rows.select("url").distinct(), rules), "urls"))
     held_out = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
     counts = count_grams(urls.where(F.col("verdict").isNotNull() & ~held_out), order)
     scored = stash(score_urls(urls, counts, order), "url-scores")
@@ -95,7 +96,7 @@ def count_grams(labelled: DataFrame, order: int = ORDER) -> DataFrame:
 def score_urls(
     urls: DataFrame, counts: DataFrame, order: int = ORDER, min_context_count: int = MIN_CONTEXT_COUNT
 ) -> DataFrame:
-    """Distinct ``urls`` with their ``score``: per character, how much likelier the blocked model finds them, in nats."""
+    """Distinct ``urls`` with their ``score``: how much likelier they are if blocked, in nats per character."""
     keyed = urls.withColumn("url_key", F.unhex(F.md5("url")))
     occurrences = keyed.select("url_key", _grams(order))
     ratios = _log_ratios(occurrences.select("gram").distinct(), counts, order, min_context_count)
