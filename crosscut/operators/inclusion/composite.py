@@ -61,9 +61,13 @@ def minimal_keys(tables: TableSet) -> DataFrame:
         .where("is_filled")
     )
 
+    # Among this many rows, columns that repeat as a rule repeat too. Only the other sets need all rows.
+    is_sampled = F.pmod(F.xxhash64("fields"), "distinct_rows") < 8 * F.sqrt("distinct_rows")
+    sample = materialize(lookup(rows, sizes.toDF("first_id", "distinct_rows"), "first_id").where(is_sampled))
+
     def repeats(sets: DataFrame) -> DataFrame:
-        tuples = _project(rows, sets.toDF("first_id", "positions")).groupBy("first_id", "positions", "values").count()
-        return tuples.groupBy("first_id", "positions").agg(F.max("count") > 1).toDF("scope", "items", "passes")
+        refuted = stash(_repeats_in(sample, sets).where("passes"), "no-keys")
+        return refuted.union(_repeats_in(rows, sets.join(refuted, ["scope", "items"], "left_anti")))
 
     composite = smallest_failing(explore(filled.where("repeats").select("scope", "item"), repeats))
     keys = composite.union(filled.where("NOT repeats").select("scope", F.array("item"))).join(sizes, "scope")
@@ -86,6 +90,12 @@ def _project(rows: DataFrame, sets: DataFrame) -> DataFrame:
     return lookup(rows, broadcast_if_small(sets.distinct()), "first_id").select("first_id", "positions", values)
 
 
+def _repeats_in(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """A set of columns ``passes`` if two of ``rows`` agree in all of them."""
+    tuples = _project(rows, sets.toDF("first_id", "positions")).groupBy("first_id", "positions", "values").count()
+    return tuples.groupBy("first_id", "positions").agg(F.max("count") > 1).toDF("scope", "items", "passes")
+
+
 def _test_matches(rows: DataFrame, matches: DataFrame) -> DataFrame:
     """All subsets of a match hold just if, in every dependent row, what is left of it beside the nulls is found.
 

@@ -41,10 +41,12 @@ class MatchStore:
         arrivals = batch.select("id", "text").distinct().withColumn("digest", fingerprint("id", "text"))
         next_no = stored.agg(F.ifnull(F.max("text_no") + 1, F.lit(0))).scalar()
         fresh = arrivals.join(stored, "digest", "left_anti").withColumn("text_no", F.monotonically_increasing_id())
-        fresh, measured = materialize_measured(fresh, count=F.count("*"))
+        fresh, measured = materialize_measured(fresh, count=F.count("*"), characters=F.sum(F.length("text")))
         if measured["count"]:
-            name = batch_name(len(self._texts.batches()))
-            self._texts.append(name, fresh.withColumn("text_no", F.col("text_no") + next_no))
+            # Later merges search these texts where they lie, with a task per file.
+            files = self._sizes.tasks_for(measured["characters"], batch.sparkSession.sparkContext.defaultParallelism)
+            numbered = fresh.withColumn("text_no", F.col("text_no") + next_no).repartition(files, "digest")
+            self._texts.append(batch_name(len(self._texts.batches())), numbered)
             self._match_last_batch()
 
     def _match_last_batch(self) -> None:

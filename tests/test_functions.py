@@ -1,11 +1,12 @@
 import math
 import random
+from itertools import product
 
 import numpy as np
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crosscut.functions.parsing import parse_as, split_fields
+from crosscut.functions.parsing import join_fields, parse_as, split_fields
 from crosscut.functions.text import as_text, normalize_key, pseudonym
 from tests.helpers import bag
 
@@ -57,3 +58,11 @@ def test_key_normalization(spark):
 
 def test_pseudonyms_are_stable(spark):
     assert_maps(spark, pseudonym, {"Kaluna": -726034657, "Spark": 228093765, None: 42})
+
+
+def test_joined_fields_fit_on_one_line_and_split_again(spark):
+    texts = ["".join(letters) for size in range(5) for letters in product('n,"\\\n\r', repeat=size)]
+    rows = spark.createDataFrame(list(zip(texts, reversed(texts))), "a string, b string")
+    line = join_fields([rows["a"], rows["b"]], ",")
+    for first, second, written, read in rows.select("*", line, split_fields(line, ",", escaped_breaks=True)).collect():
+        assert read == [first, second] and not set(written) & set("\r\n")
