@@ -26,7 +26,7 @@ from crosscut.sources.tables import stash
 from crosscut.storage import scratch_folder
 
 ORDER = 5
-BLOCK_BYTES = 40_000_000
+BLOCK_BYTES = 24_000_000
 
 # For counts of one, two, and three or more, where the counts are too few to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -190,7 +190,7 @@ def _contexts_of(block: pa.Table, order: int) -> pa.Table:
     for lang, rows in _by_language(block):
         longest = np.empty(0, np.int64)
         for _, grams in windows(bytes_of(rows["symbols"].combine_chunks())[0], order):
-            longest = np.union1d(longest, pd.unique(grams[is_predicted(grams)] >> 8))
+            longest = pd.unique(np.append(longest, grams[is_predicted(grams)] >> 8))
         contexts = np.unique(np.concatenate([suffix(longest, length) for length in range(order)]))
         asker, language = pa.repeat(block["block"][0], len(contexts)), pa.repeat(lang, len(contexts))
         questions.append(pa.table({"block": asker, "lang": language, "context": contexts}))

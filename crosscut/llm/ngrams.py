@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 
 MAX_ORDER = 7
-WINDOW = 2**21
+WINDOW = 2**19
 
 # Symbols that UTF-8 never uses.
 START, END, DITTO = b"\xff", b"\xfe", b"\xfd"
