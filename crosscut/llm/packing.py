@@ -55,7 +55,7 @@ def cut_pieces(
         for batch in batches:
             for part in slices(bytes_of(batch["text"])[1]):
                 ids, offsets = encoder().encode(batch["text"][part])
-                ended = np.insert(ids, offsets[1:], end_id)
+                ended = np.insert(ids, offsets[1:], end_id).astype("<u4")
                 yield _pieces(batch["doc_id"][part], ended, np.diff(offsets) + 1, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))

@@ -8,7 +8,8 @@ import json
 import os
 import re
 import string
-import struct
+from array import array
+from codecs import charmap_decode
 from collections.abc import Callable
 from pathlib import Path
 
@@ -19,18 +20,19 @@ from tokenizers import Tokenizer
 from crosscut.llm.batches import binary_array, bytes_of
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 LONGEST_CACHED_WORD = 64
 
 # Byte-level vocabularies spell a printable byte as itself, and the others as the code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = sorted(set(range(256)) - set(_PRINTABLE))
-BYTE_SYMBOLS = [chr(byte if byte in _PRINTABLE else 256 + _UNPRINTABLE.index(byte)) for byte in range(256)]
+BYTE_SYMBOLS = "".join(chr(byte if byte in _PRINTABLE else 256 + _UNPRINTABLE.index(byte)) for byte in range(256))
 
 _SPACE, _OPENER, _LETTER, _MARK = 1, 2, 4, 8
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_PLAIN_WORD = re.compile("([ \n]?)([A-Za-zÀ-ÖØ-öø-ÿ]+)")
+# Letters of Latin-1, in UTF-8.
+_PLAIN_WORD = re.compile(rb"[ \n]?((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]){1,64})")
 _PROBE = "It's  a Probe, with 12345 Straßen...\n\nÉté\tand  more!\n x_y/z\nEnd. "
 
 
@@ -71,7 +73,7 @@ class TextEncoder:
         words = binary_array(data, cuts).dictionary_encode()
         known = list(map(self._cache.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
         ids, word_offsets = bytes_of(pa.array(known, pa.large_binary()).take(words.indices))
-        return ids.view("<i4"), word_offsets[np.searchsorted(cuts, offsets)] // 4
+        return ids.view(np.int32), word_offsets[np.searchsorted(cuts, offsets)] // 4
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Places that no token spans: before the space that leads a word, and between a letter and a mark."""
@@ -84,20 +86,24 @@ class TextEncoder:
         cuts[offsets] = True
         return np.flatnonzero(cuts)
 
-    def _encode_word(self, word: str) -> list[int]:
+    def _encode_word(self, word: bytes) -> bytes:
+        """A word's ids, packed. A plain word is a single pre-token, and needs neither normalizer nor splitter."""
         plain = _PLAIN_WORD.fullmatch(word)
-        if plain and (self._drops_space or plain[1] != "\n"):
-            piece = plain[2] if self._drops_space else word
-            piece = piece.lower() if self._folds_case else piece
-            return self._merge(piece.encode().decode("latin-1").translate(BYTE_SYMBOLS))
-        ids = []
-        for part in self._special_pattern.split(word):
+        if plain and (self._drops_space or word[0] != 0x0A):
+            piece = plain[1] if self._drops_space else word
+            if self._folds_case:
+                piece = piece.decode().lower().encode()
+            if self._drops_space and word != (usual := b" " + piece):
+                return self._cache[usual]
+            return array("I", self._merge(charmap_decode(piece, "strict", BYTE_SYMBOLS)[0])).tobytes()
+        ids = array("I")
+        for part in self._special_pattern.split(word.decode(errors="replace")):
             if part in self._special:
                 ids.append(self._special[part])
             else:
                 for piece in self._pieces(part):
-                    ids += self._merge(piece)
-        return ids
+                    ids.extend(self._merge(piece))
+        return ids.tobytes()
 
     def _pieces(self, text: str) -> list[str]:
         return [piece for piece, _ in self._split(self._normalize(text))]
@@ -117,13 +123,12 @@ def _byte_classes(special_bytes: bytes, special_leads: set[int]) -> bytes:
 class _WordCache(dict):
     """Words and their packed ids. When full it forgets its newer half, as frequent words turn up early."""
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, encode: Callable[[bytes], bytes]):
         super().__init__()
         self._encode = encode
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word.decode(errors="replace"))
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+        packed = self._encode(word)
         if len(self) >= CACHED_WORDS:
             for _ in range(CACHED_WORDS // 2):
                 self.popitem()
