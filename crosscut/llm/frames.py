@@ -21,8 +21,12 @@ def text_hash() -> Column:
 
 
 def document_key() -> Column:
-    """One value for ``doc_id`` and ``text_hash``. It equals itself even with a null id, and sorts null ids last."""
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash").alias("key")
+    """One value for ``doc_id`` and ``text_hash``. It equals itself even with a null id, and sorts null ids last.
+
+    Its type is fixed, as keys that differ in nullability would be cast for a join, and so shuffled again.
+    """
+    key = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
+    return key.cast("struct<unnamed: boolean, doc_id: long, text_hash: long>").alias("key")
 
 
 def numbered(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
@@ -39,7 +43,8 @@ def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``(doc_id, text_hash)`` in ``chosen``; the texts are shuffled once."""
     repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
     firsts = _keyed(docs).withColumn("place", F.row_number().over(repeats)).where("place = 1")
-    return firsts.join(chosen.select(document_key()), "key", "left_semi").select("row.*")
+    # Spark would move a semi-join before the window, and then shuffle every repeat of a row.
+    return firsts.join(chosen.select(document_key()).distinct(), "key").select("row.*")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ import pyarrow.parquet as pq
 
 from crosscut.llm import jobs, jobs_sql
 from crosscut.llm.exact_dedup import DigestIndex
-from tests.helpers import assert_matches_sql, bag, physical_plan, write_tables
+from crosscut.llm.frames import one_row_each, text_hash
+from crosscut.sources.tables import load_table, store_table
+from tests.helpers import assert_matches_sql, bag, physical_plan, settings, write_tables
 from tests.llm.samples import documents, odd_documents
 
 
@@ -59,5 +61,12 @@ def test_one_row_of_each_text_stays_with_all_its_columns(spark, tmp_path):
     assert bag(kept.select("doc_id", "text", "key")) == bag((*row, "mine") for row in expected)
 
 
+def test_texts_are_shuffled_once_to_meet_their_verdicts(spark, tmp_path, small_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        docs = load_table(spark, small_dir, "documents")
+        chosen = store_table(docs.select("doc_id", text_hash()), f"{tmp_path}/chosen")
+        assert physical_plan(one_row_each(docs, chosen)).count("Exchange") == 2
+
+
 def test_no_documents(spark, tmp_path):
     assert DigestIndex(spark, str(tmp_path)).add(delivery(spark)).isEmpty()
