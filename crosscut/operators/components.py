@@ -2,7 +2,8 @@
 
 In each step every node takes the name of whichever of its neighbours, or itself, hashes lowest, and nodes
 of the same name merge. That shrinks any graph, a long chain included, by a constant factor, and is repeated
-until no link is left. A hub costs no more than a ``min`` that combines in the map tasks.
+until no link is left. A hub costs no more than a ``min`` that combines in the map tasks. Each hash serves two
+steps: in the first a hub takes the lowest name around it, and in the second all its neighbours do.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings: list[DataFrame] = []
     while count or not renamings:
         tasks = parts_for(count, LINKS_PER_TASK)
-        names = stash(_lowest_neighbours(links, seed=len(renamings)).coalesce(tasks), "names")
+        names = stash(_lowest_neighbours(links, seed=len(renamings) // 2).coalesce(tasks), "names")
         renamings.append(names)
         for end in ("left", "right"):
             links = lookup(links, names.toDF(end, "name"), end).withColumn(end, F.col("name")).drop("name")
