@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 Built = TypeVar("Built")
 
-SLICE_SIZE = 2**22
+SLICE_SIZE = 2**21
 
 
 def per_worker(spark: SparkSession, build: Callable[[Any], Built], source: Any) -> Callable[[], Built]:

@@ -11,6 +11,7 @@ import string
 from array import array
 from codecs import charmap_decode
 from collections.abc import Callable
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,7 @@ from tokenizers import Tokenizer
 from crosscut.llm.batches import binary_array, bytes_of
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 650_000
 LONGEST_CACHED_WORD = 64
 
 # Byte-level vocabularies spell a printable byte as itself, and the others as the code points from 256 on.
@@ -130,8 +131,9 @@ class _WordCache(dict):
     def __missing__(self, word: bytes) -> bytes:
         packed = self._encode(word)
         if len(self) >= CACHED_WORDS:
-            for _ in range(CACHED_WORDS // 2):
-                self.popitem()
+            older = list(islice(self.items(), CACHED_WORDS // 2))
+            self.clear()
+            self.update(older)
         if len(word) <= LONGEST_CACHED_WORD:
             self[word] = packed
         return packed
