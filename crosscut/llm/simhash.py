@@ -6,8 +6,9 @@ their shared bytes tallied, pairs that reach that minimum are retained, and thei
 
 A plain list holds 1/256 of the corpus, far too many to pair up. But a pair that can still reach the minimum
 also shares a later byte, so a list is split by the byte at each later position, and no pair is lost. Spark deals
-the lists out after one such split; tasks split long ones further. Copies count once, a list too long for one task
-is tiled over several, and a task reports a spanning forest rather than its pairs.
+the lists out once they fit a task, and tasks split them further. A list that stays too long with all guaranteed
+bytes fixed is tiled over several tasks. Copies count once, members of a crowded list that are connected already
+are not compared, and a task reports a spanning forest rather than its pairs.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from crosscut.llm.frames import document_key, one_row_each, text_hash, text_or_empty
 from crosscut.operators.components import connected_components
-from crosscut.operators.joins import lookup
+from crosscut.operators.joins import lookup, measure_for_broadcast
 from crosscut.operators.partitioning import parts_for
 from crosscut.sources.tables import stash, stash_counted
 
@@ -32,6 +33,7 @@ TASK_POSTINGS = 200_000
 
 _POSITIONS = 8
 _SHORT_LIST = 32
+_CROWDED_LIST = 256
 _SHINGLES_AT_ONCE = 2**16
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
@@ -88,16 +90,15 @@ def spanning_links(
     """``(left, right)`` links that connect the ``total`` distinct ``fingerprints`` just as their close pairs do."""
     if not 0 <= max_distance < _POSITIONS:
         raise ValueError(f"Equal bytes are guaranteed only for distances from 0 to {_POSITIONS - 1}")
-    depth = min(2, _POSITIONS - max_distance)
-    positions_of = {_mask(positions): positions for positions in combinations(range(max_distance + depth), depth)}
-    masks = F.array(*(F.lit(mask).cast("long") for mask in positions_of))
-    postings = fingerprints.withColumn("mask", F.explode(masks)).withColumn("bytes", F.expr("fingerprint & mask"))
-    # Whatever the corpus, there are at most 28 masks with 65,536 lists each.
-    long_lists = F.broadcast(postings.groupBy("mask", "bytes").count().where(F.col("count") > task_postings))
+    positions_of = {
+        _mask(positions): positions
+        for depth in range(1, _POSITIONS - max_distance + 1)
+        for positions in combinations(range(max_distance + depth), depth)
+    }
     tile = F.xxhash64("bytes", F.least("block", "other"), F.greatest("block", "other"))
     shard = F.pmod(F.xxhash64("bytes"), F.lit(parts_for(total, task_postings)))
     dealt = (
-        postings.join(long_lists, ["mask", "bytes"], "left")
+        posting_lists(fingerprints, max_distance, task_postings)
         .withColumn("blocks", F.ceil(2 * F.col("count") / task_postings))
         .withColumn("block", F.pmod(F.xxhash64("fingerprint"), "blocks"))
         .withColumn("other", F.explode_outer(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -115,6 +116,29 @@ def spanning_links(
     return dealt.groupBy("mask", "shard").applyInArrow(link, "left long, right long")
 
 
+def posting_lists(fingerprints: DataFrame, max_distance: int, task_postings: int) -> DataFrame:
+    """The inverted index: each ``fingerprint`` under its ``bytes`` at the positions of a ``mask``.
+
+    Every close pair meets in some list. Lists of over ``task_postings`` are split by later bytes, so a fingerprint
+    has at most 70 postings in a corpus of any size. Those that are still too long have their size in ``count``.
+    """
+    guaranteed = _POSITIONS - max_distance
+    first_depth = min(2, guaranteed)
+    first_masks = map(_mask, combinations(range(max_distance + first_depth), first_depth))
+    postings, masks = fingerprints, F.array(*(F.lit(mask).cast("long") for mask in first_masks))
+    for depth in range(first_depth, guaranteed + 1):
+        postings = postings.select("fingerprint", F.explode(masks).alias("mask"))
+        postings = postings.withColumn("bytes", F.expr("fingerprint & mask"))
+        too_long = postings.groupBy("mask", "bytes").count().where(F.col("count") > task_postings)
+        too_long, measured = measure_for_broadcast(too_long, lists=F.count("*"))
+        postings = lookup(postings, too_long, ["mask", "bytes"], "left")
+        if not measured["lists"]:
+            break
+        later = f"filter(sequence(0, {8 * (depth + max_distance)}, 8), bit -> shiftright(mask, bit) = 0)"
+        masks = F.expr(f"IF(count IS NULL, array(mask), transform({later}, bit -> mask | shiftleft(255L, bit)))")
+    return postings
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     width = min(shingle_words, len(words))
@@ -144,7 +168,10 @@ def _list_mates(
         # A close pair has at most ``max_distance`` unequal bytes before its next equal one.
         for position in range(positions[-1] + 1, len(positions) + max_distance + 1):
             yield from _list_mates(prints, members[split], (*positions, position), max_distance)
-    places = np.flatnonzero(~split)
+    crowded = (sizes > _CROWDED_LIST) & ~split[starts]
+    for start, size in zip(starts[crowded], sizes[crowded]):
+        yield _flood(prints, members[start : start + size], max_distance)
+    places = np.flatnonzero(~split & ~np.repeat(crowded, sizes))
     for gap in count(1):
         places = places[places + gap < ends[places]]
         if not len(places):
@@ -152,16 +179,37 @@ def _list_mates(
         yield members[places], members[places + gap]
 
 
+def _flood(prints: np.ndarray, members: np.ndarray, max_distance: int) -> Pairs:
+    """A spanning forest of one list. A member is tallied only against those that no link has reached yet."""
+    waiting, waiting_prints = members, prints[members]
+    frontier, sources, reached = [], [], []
+    while len(waiting):
+        if not frontier:
+            frontier, waiting, waiting_prints = [waiting[0]], waiting[1:], waiting_prints[1:]
+        member = frontier.pop()
+        if len(close := _verified(waiting_prints ^ prints[member], max_distance)):
+            found = waiting[close].tolist()
+            frontier += found
+            reached += found
+            sources += [member] * len(found)
+            waiting, waiting_prints = np.delete(waiting, close), np.delete(waiting_prints, close)
+    return np.array(sources, np.int64), np.array(reached, np.int64)
+
+
 def _close(prints: np.ndarray, pairs: Pairs, max_distance: int) -> Pairs:
-    """Tally each pair's shared bytes, retain the pairs with the guaranteed minimum, and verify their distance."""
     left, right = pairs
-    difference = (prints[left] ^ prints[right]).view(np.uint64)
-    shared_bytes = np.bitwise_count((difference.view(np.uint8) == 0).view(np.uint64))
-    retained = np.flatnonzero(shared_bytes >= _POSITIONS - max_distance)
-    verified = retained[np.bitwise_count(difference[retained]) <= max_distance]
+    verified = _verified(prints[left] ^ prints[right], max_distance)
     return left[verified], right[verified]
 
 
+def _verified(differences: np.ndarray, max_distance: int) -> np.ndarray:
+    """Tally each pair's shared bytes, retain the pairs with the guaranteed minimum, and verify their distance."""
+    differences = differences.view(np.uint64)
+    shared_bytes = np.bitwise_count((differences.view(np.uint8) == 0).view(np.uint64))
+    retained = np.flatnonzero(shared_bytes >= _POSITIONS - max_distance)
+    return retained[np.bitwise_count(differences[retained]) <= max_distance]
+
+
 def _roots(size: int, batches: Iterable[Pairs]) -> np.ndarray:
     """For each of ``size`` members, the least member that the pairs connect it to."""
     roots = np.arange(size)
