@@ -32,13 +32,13 @@ _ONLY_LETTERS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for
 def fit_dictionaries(
     docs: DataFrame, sample_docs: int = SAMPLE_DOCS, dictionary_bytes: int = DICTIONARY_BYTES
 ) -> dict[str, bytes]:
-    """A dictionary of at most ``dictionary_bytes`` per ``lang``, the most frequent language first.
+    """A dictionary of at most ``dictionary_bytes`` per ``lang``, that with the most distinct texts first.
 
     It is drawn from about ``sample_docs`` whole texts of the language, chosen by their hash; copies count once.
     Rows with a null ``lang`` or without words teach nothing.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text_or_empty().alias("text"))
-    sizes = dict(labelled.groupBy("lang").count().collect())
+    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).collect())
     if not sizes:
         return {}
     size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
