@@ -16,6 +16,8 @@ WINDOW = 2**19
 START, END, DITTO = b"\xff", b"\xfe", b"\xfd"
 
 _ONE_DIGIT = bytes.maketrans(b"123456789", b"000000000")
+# Arbitrary odd multipliers, one for every eight bytes of a passage.
+_PASSAGE_WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93], np.uint64)
 
 
 def to_symbols(text: str, order: int) -> bytes:
@@ -31,6 +33,15 @@ def to_symbols(text: str, order: int) -> bytes:
     return START * (order - 1) + b" ".join(marked).replace(b" " + DITTO, DITTO).translate(_ONE_DIGIT) + END
 
 
+def family_of(symbols: bytes) -> int:
+    """The least hash of the 32-byte passages that begin at a text's words: a MinHash that near copies mostly share."""
+    width = _PASSAGE_WEIGHTS.nbytes
+    padded = b" " + symbols + bytes(width)
+    passages = np.ndarray(len(padded) - width, f"V{width}", padded, strides=(1,))
+    at_words = passages[np.flatnonzero(np.frombuffer(padded, np.uint8) == ord(" "))]
+    return int((at_words.view("<u8").reshape(len(at_words), -1) @ _PASSAGE_WEIGHTS).view(np.int64).min())
+
+
 def windows(symbols: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray]]:
     """The n-gram that ends at each of the ``symbols``, a window at a time, with the place where the window starts."""
     for start in range(0, len(symbols), WINDOW):

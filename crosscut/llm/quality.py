@@ -4,6 +4,9 @@ What is usual differs by language, so each language gets its limits from quantil
 quantile would reject a fixed share of any corpus, however clean. The limits therefore lie a factor beyond the
 quantiles: what goes is far more surprising than the bulk of its language, or far more predictable.
 One address or key can dominate a short text, so every text is also forgiven a fixed amount of surprise.
+
+Near copies of one text can outnumber the rest of a language. So each family of them has one vote in the quantiles,
+and a family so large that the model may know it by heart is not rejected for being predictable.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +19,7 @@ from crosscut.operators.joins import broadcast_if_small, lookup
 QUANTILES = (0.1, 0.7)
 TOLERANCE = 2.0
 FORGIVEN_NATS = 100.0
+DOMINANT_SHARE = 0.01
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -41,28 +45,19 @@ def judge_quality(
 
     The limits are the lower quantile divided by ``tolerance``, and the upper one times it, raised by
     ``forgiven_nats`` spread over the text. Both are inclusive, so ties are kept together. The quantiles are exact
-    to three decimals, over all distinct texts of the language, so copies and repeated rows get the same verdict
-    and shift no limit.
+    to three decimals, over the lowest perplexity of every family of near copies in the language. Copies and repeated
+    rows get the same verdict and shift no quantile. A family of several rows that holds over ``DOMINANT_SHARE`` of
+    its language has no lower limit; it is left to deduplication.
 
     A null or blank text has no perplexity and is not kept. A null ``lang`` is the language ``""``. In a language
     without trusted text all texts score alike and are kept. Other columns are ignored; no documents give no rows.
     """
-    scores = model.perplexities(docs)
-    rounded = F.round("perplexity", 3)
-    limits = (
-        scores.select("lang", "text_hash", rounded.alias("rounded"))
-        .distinct()
-        .groupBy("lang")
-        .agg(F.percentile("rounded", list(quantiles)).alias("quantiles"))
-        .select(
-            "lang",
-            (F.col("quantiles")[0] / tolerance).alias("min_perplexity"),
-            (F.col("quantiles")[1] * tolerance).alias("max_perplexity"),
-        )
-    )
-    kept = F.ifnull(rounded.between(F.col("min_perplexity"), F.col("max_perplexity")), F.lit(False))
+    scores = model.perplexities(docs).withColumn("rounded", F.round("perplexity", 3))
+    memorized = F.array_contains("dominant_families", F.col("family"))
+    kept = F.ifnull(F.col("rounded").between(F.col("min_perplexity"), F.col("max_perplexity")), F.lit(False))
     return (
-        lookup(scores, broadcast_if_small(limits), "lang")
+        lookup(scores, broadcast_if_small(_limits(scores, quantiles, tolerance)), "lang")
+        .withColumn("min_perplexity", F.when(memorized, 1.0).otherwise(F.col("min_perplexity")))
         .withColumn("max_perplexity", F.col("max_perplexity") * F.exp(F.try_divide(F.lit(forgiven_nats), "n_symbols")))
         .select("doc_id", "lang", "perplexity", "min_perplexity", "max_perplexity", kept.alias("kept"), "text_hash")
     )
@@ -71,3 +66,23 @@ def judge_quality(
 def keep_fluent(docs: DataFrame, model: KneserNey, **limits) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns. ``limits`` are its keyword arguments."""
     return without_documents(docs, judge_quality(docs, model, **limits).where("NOT kept"))
+
+
+def _limits(scores: DataFrame, quantiles: tuple[float, float], tolerance: float) -> DataFrame:
+    """Per ``lang``: ``min_perplexity``, ``max_perplexity``, and fewer than ``1 / DOMINANT_SHARE`` dominant families."""
+    families = scores.groupBy("lang", "family").agg(F.min("rounded").alias("rounded"), F.count("*").alias("members"))
+    languages = families.groupBy("lang").agg(
+        F.percentile("rounded", list(quantiles)).alias("quantiles"), F.sum("members").alias("total")
+    )
+    dominant = (
+        lookup(families.where("members > 1"), languages, "lang")
+        .where(F.col("members") > DOMINANT_SHARE * F.col("total"))
+        .groupBy("lang")
+        .agg(F.collect_list("family").alias("dominant_families"))
+    )
+    return languages.join(dominant, "lang", "left").select(
+        "lang",
+        (F.col("quantiles")[0] / tolerance).alias("min_perplexity"),
+        (F.col("quantiles")[1] * tolerance).alias("max_perplexity"),
+        "dominant_families",
+    )
