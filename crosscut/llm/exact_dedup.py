@@ -70,8 +70,7 @@ class DigestIndex:
         groups = rows.groupBy("digest").agg(best.key.doc_id.cast("long"), best.row_no, F.count("*"))
         # Stored, or Spark would move the anti-join with a small index before the aggregate, and shuffle every copy.
         groups = stash(groups.toDF("digest", "best_id", "best_row", "size"), "digest-groups")
-        additions = self.unseen(groups).select("digest", "best_id", delivery)
-        self._table.append(additions.repartition(self._table.buckets, "digest"))
+        self._append_unseen(groups.select("digest", "best_id", delivery))
         stays = F.when(F.col("delivery") == delivery, F.col("best_row")).alias("stays")
         keepers = groups.join(self.entries().hint("merge"), "digest").select("digest", "keep_id", "size", stays)
         return lookup(rows, keepers, "digest").select(
@@ -86,3 +85,16 @@ class DigestIndex:
     def deduplicate(self, docs: DataFrame, delivery: str | None = None) -> DataFrame:
         """Admit ``docs``, and return the rows that ``add`` keeps, with all their columns."""
         return one_row_each(docs, self.add(docs, delivery).where("kept"))
+
+    def compacted(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in a new ``folder``, with one sorted file per bucket. This index is left as it is.
+
+        Every delivery adds a file to each bucket, and a growing corpus comes to need more ``buckets``. Repeating
+        the call, as after a crash, copies only what is missing.
+        """
+        copy = DigestIndex(self._table.spark, folder, buckets or self._table.buckets)
+        copy._append_unseen(self.entries())
+        return copy
+
+    def _append_unseen(self, entries: DataFrame) -> None:
+        self._table.append(self.unseen(entries).repartition(self._table.buckets, "digest"))

@@ -70,3 +70,14 @@ def test_texts_are_shuffled_once_to_meet_their_verdicts(spark, tmp_path, small_d
 
 def test_no_documents(spark, tmp_path):
     assert DigestIndex(spark, str(tmp_path)).add(delivery(spark)).isEmpty()
+
+
+def test_compaction_leaves_one_file_per_bucket_and_forgets_nothing(spark, tmp_path):
+    index, rows = DigestIndex(spark, str(tmp_path / "old"), 2), [(key, f"text {key}", None) for key in range(61)]
+    for delivered in (rows[:30], rows[20:60]):
+        index.add(documents(spark, delivered))
+    for _ in range(2):
+        compact = index.compacted(str(tmp_path / "new"), buckets=3)
+    assert len(list((tmp_path / "new").rglob("*.parquet"))) == 3
+    assert bag(compact.entries()) == bag(index.entries())
+    assert bag(compact.deduplicate(documents(spark, rows)).select("doc_id")) == bag([(60,)])
