@@ -3,6 +3,7 @@
 What is usual differs by language, so each language gets its limits from quantiles of its own documents. A plain
 quantile would reject a fixed share of any corpus, however clean. The limits therefore lie a factor beyond the
 quantiles: what goes is far more surprising than the bulk of its language, or far more predictable.
+The upper limit rests on the median, which junk cannot reach while it is the smaller part of its language's texts.
 One address or key can dominate a short text, so every text is also forgiven a fixed amount of surprise.
 
 Near copies of one text can outnumber the rest of a language. So each family of them has one vote in the quantiles,
@@ -16,7 +17,7 @@ from crosscut.llm.frames import without_documents
 from crosscut.llm.kneser_ney import KneserNey
 from crosscut.operators.joins import broadcast_if_small, lookup
 
-QUANTILES = (0.1, 0.7)
+QUANTILES = (0.1, 0.5)
 TOLERANCE = 2.0
 FORGIVEN_NATS = 100.0
 DOMINANT_SHARE = 0.01
