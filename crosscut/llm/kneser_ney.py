@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from crosscut.llm.batches import bytes_of, slices
 from crosscut.llm.frames import text_hash, text_or_empty
-from crosscut.llm.ngrams import MAX_ORDER, family_of, is_predicted, suffix, to_symbols, windows
+from crosscut.llm.ngrams import MAX_ORDER, family_keys, is_predicted, suffix, to_symbols, windows
 from crosscut.operators.joins import lookup
 from crosscut.sources.bucketed import BucketedTable, default_buckets
 from crosscut.sources.tables import stash
@@ -35,7 +35,7 @@ _UNIFORM = 1 / 256
 # Log-probabilities are summed in whole multiples of this, so that a score cannot depend on a text's neighbours.
 _LOG_UNIT = 2**-24
 _BLOCKS = "block long, doc_id long, text_hash long, lang string, symbols binary"
-_SCORES = "doc_id long, text_hash long, lang string, family long, n_symbols long, log_likelihood double"
+_SCORES = "doc_id long, text_hash long, lang string, family_keys array<long>, n_symbols long, log_likelihood double"
 
 Discounts = Mapping[int, Sequence[float]]
 
@@ -72,10 +72,10 @@ class KneserNey:
         return cls(counts.drop("length"), discounts, order)
 
     def perplexities(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-        """``(doc_id, text_hash, lang, family, n_symbols, perplexity)`` per row, by the model of its ``lang``.
+        """``(doc_id, text_hash, lang, family_keys, n_symbols, perplexity)`` per row, by the model of its ``lang``.
 
         Perplexity is per symbol of the whole text, and null for a null or blank text. A language without counts
-        has the uniform model, with perplexity 256. Copies, and most near copies, have the same ``family``.
+        has the uniform model, with perplexity 256. Copies share all ``family_keys``, and near copies some.
         """
         spark, order, discounts = docs.sparkSession, self.order, self.discounts
 
@@ -209,7 +209,7 @@ def _score_block(block: pa.Table, answers: pa.Table, discounts: Mapping[str, Dis
             running = np.append(0, np.cumsum(logs[codes]))
             units += np.diff(running[np.clip(offsets - start, 0, len(grams))])
         sized = rows.select(["doc_id", "text_hash", "lang"])
-        sized = sized.append_column("family", [[family_of(text.as_py()) for text in rows["symbols"]]])
+        sized = sized.append_column("family_keys", [[family_keys(text.as_py()) for text in rows["symbols"]]])
         sized = sized.append_column("n_symbols", [np.maximum(0, np.diff(offsets) - (order - 1))])
         scores.append(sized.append_column("log_likelihood", [units * _LOG_UNIT]))
     return pa.concat_tables(scores)

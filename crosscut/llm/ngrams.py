@@ -11,6 +11,7 @@ import numpy as np
 
 MAX_ORDER = 7
 WINDOW = 2**19
+FAMILY_KEYS = 8
 
 # Symbols that UTF-8 never uses.
 START, END, DITTO = b"\xff", b"\xfe", b"\xfd"
@@ -18,6 +19,8 @@ START, END, DITTO = b"\xff", b"\xfe", b"\xfd"
 _ONE_DIGIT = bytes.maketrans(b"123456789", b"000000000")
 # Arbitrary odd multipliers, one for every eight bytes of a passage.
 _PASSAGE_WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93], np.uint64)
+# And one for every third of every family key; each puts the passages in another order.
+_KEY_WEIGHTS = np.random.PCG64(0).random_raw((3, FAMILY_KEYS, 1)) | 1
 
 
 def to_symbols(text: str, order: int) -> bytes:
@@ -33,13 +36,22 @@ def to_symbols(text: str, order: int) -> bytes:
     return START * (order - 1) + b" ".join(marked).replace(b" " + DITTO, DITTO).translate(_ONE_DIGIT) + END
 
 
-def family_of(symbols: bytes) -> int:
-    """The least hash of the 32-byte passages that begin at a text's words: a MinHash that near copies mostly share."""
+def family_keys(symbols: bytes) -> np.ndarray:
+    """``FAMILY_KEYS`` hashes of a text, of which its near copies nearly always share at least one.
+
+    A key joins independent MinHashes of the 32-byte passages that begin at words, one from each third of the text.
+    So texts have a key in common only if they share passages in every third, not for one line among many.
+    """
     width = _PASSAGE_WEIGHTS.nbytes
     padded = b" " + symbols + bytes(width)
     passages = np.ndarray(len(padded) - width, f"V{width}", padded, strides=(1,))
-    at_words = passages[np.flatnonzero(np.frombuffer(padded, np.uint8) == ord(" "))]
-    return int((at_words.view("<u8").reshape(len(at_words), -1) @ _PASSAGE_WEIGHTS).view(np.int64).min())
+    starts = np.flatnonzero(np.frombuffer(padded, np.uint8) == ord(" "))
+    hashes = passages[starts].view("<u8").reshape(len(starts), -1) @ _PASSAGE_WEIGHTS
+    hashes ^= hashes >> 32
+    # A word and its repeats count in every third that they reach into, so no third is empty.
+    cuts = starts.searchsorted([len(symbols) * third // 3 for third in range(4)], "right").tolist()
+    thirds = (hashes[first - 1 : last] for first, last in zip(cuts, cuts[1:]))
+    return sum((weights * third).min(axis=1) for weights, third in zip(_KEY_WEIGHTS, thirds)).view(np.int64)
 
 
 def windows(symbols: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray]]:

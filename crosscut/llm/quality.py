@@ -3,7 +3,7 @@
 What is usual differs by language, so each language gets its limits from quantiles of its own documents. A plain
 quantile would reject a fixed share of any corpus, however clean. The limits therefore lie a factor beyond the
 quantiles: what goes is far more surprising than the bulk of its language, or far more predictable.
-The upper limit rests on the median, which junk cannot reach while it is the smaller part of its language's texts.
+The upper limit rests on the median, which junk cannot reach while it has under half of its language's votes.
 One address or key can dominate a short text, so every text is also forgiven a fixed amount of surprise.
 
 Near copies of one text can outnumber the rest of a language. So each family of them has one vote in the quantiles,
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from crosscut.llm.frames import without_documents
 from crosscut.llm.kneser_ney import KneserNey
 from crosscut.operators.joins import broadcast_if_small, lookup
+from crosscut.sources.tables import stash
 
 QUANTILES = (0.1, 0.5)
 TOLERANCE = 2.0
@@ -53,7 +54,7 @@ def judge_quality(
     A null or blank text has no perplexity and is not kept. A null ``lang`` is the language ``""``. In a language
     without trusted text all texts score alike and are kept. Other columns are ignored; no documents give no rows.
     """
-    scores = model.perplexities(docs).withColumn("rounded", F.round("perplexity", 3))
+    scores = with_families(model.perplexities(docs)).withColumn("rounded", F.round("perplexity", 3))
     memorized = F.array_contains("dominant_families", F.col("family"))
     kept = F.ifnull(F.col("rounded").between(F.col("min_perplexity"), F.col("max_perplexity")), F.lit(False))
     return (
@@ -69,6 +70,24 @@ def keep_fluent(docs: DataFrame, model: KneserNey, **limits) -> DataFrame:
     return without_documents(docs, judge_quality(docs, model, **limits).where("NOT kept"))
 
 
+def with_families(scores: DataFrame) -> DataFrame:
+    """``scores`` with one ``family`` for its ``family_keys``: the key that most distinct texts of the language have.
+
+    An edit changes some of a text's keys, so any fixed choice would scatter near copies over many families.
+    """
+    keys = scores.select("lang", "text_hash", "family_keys").distinct()
+    keys = keys.select("lang", "text_hash", F.explode("family_keys").alias("family"))
+    shared = keys.groupBy("lang", "family").agg(F.count("*").alias("texts")).where("texts > 1")
+    chosen = (
+        lookup(keys, shared, ["lang", "family"])
+        .groupBy("lang", "text_hash")
+        .agg(F.max_by("family", F.struct("texts", "family")).alias("family"))
+    )
+    family = F.coalesce("family", F.col("family_keys")[0])
+    named = lookup(scores, chosen, ["lang", "text_hash"], "left").withColumn("family", family)
+    return stash(named.drop("family_keys"), "families")
+
+
 def _limits(scores: DataFrame, quantiles: tuple[float, float], tolerance: float) -> DataFrame:
     """Per ``lang``: ``min_perplexity``, ``max_perplexity``, and fewer than ``1 / DOMINANT_SHARE`` dominant families."""
     families = scores.groupBy("lang", "family").agg(F.min("rounded").alias("rounded"), F.count("*").alias("members"))
