@@ -99,10 +99,12 @@ def _with_block(rows: DataFrame, value: str) -> tuple[DataFrame, int]:
     halvings = len(cuts).bit_length()
     cut_array = number_array(cuts + [math.nan] * (2**halvings - len(cuts)), "double")
 
-    below, number = F.col("_block"), F.col(value)
-    searched = rows.withColumn("_block", F.lit(0))
-    for step in (2**power for power in reversed(range(halvings))):
-        is_above = F.get(cut_array, below + (step - 1)) < number
-        searched = searched.withColumn("_block", F.when(is_above, below + step).otherwise(below))
-    block = 2 * below + (F.get(cut_array, below) == number).cast("int")
-    return searched.withColumn("_block", block), 2 * len(cuts) + 2
+    def narrow(below: Column, step: Column) -> Column:
+        return F.when(F.get(cut_array, below + step - 1) < F.col(value), below + step).otherwise(below)
+
+    def as_block(below: Column) -> Column:
+        return 2 * below + (F.get(cut_array, below) == F.col(value)).cast("int")
+
+    # As a chain of columns, the search would triple in size with each step wherever Spark inlines it into a filter.
+    steps = number_array([*(2**power for power in reversed(range(halvings))), 0], "int")
+    return rows.withColumn("_block", F.aggregate(steps, F.lit(0), narrow, as_block)), 2 * len(cuts) + 2

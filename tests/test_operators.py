@@ -158,3 +158,12 @@ def test_components_of_chains_stars_and_loners(spark):
     found = connected_components(from_records(spark, edges, "a int, b int"))
     components = [chain, star, *couples, *([node] for node in loners)]
     assert bag(found) == bag((node, min(members), len(members)) for members in components for node in members)
+
+
+def test_the_plan_of_running_totals_does_not_grow_with_the_number_of_blocks(spark):
+    counts = spark.range(2_000).selectExpr("0 AS slot", "nullif(double(id), -1) AS value", "1 AS weight")
+    with settings(spark, {"spark.sql.shuffle.partitions": 200}):
+        totals = ranking.running_totals(counts, ["slot"], "value", ["weight"])
+        assert physical_plan(totals).count("CASE WHEN") < 20
+        found = rows_of(totals.select("value", "weight_through", "weight_total"))
+    assert sorted(found) == [(value, value + 1, 2_000) for value in range(2_000)]
