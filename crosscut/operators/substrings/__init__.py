@@ -2,12 +2,13 @@
 
 Texts are compared whole, case-sensitively and by code point. Except in ``pairwise``, where the pairs are
 the input, no two texts are ever compared: in sorted order a suffix has most in common with its
-neighbours (Manber and Myers, *Suffix Arrays*, 1993), so the searches are Spark's range sorts.
+neighbours (Manber and Myers, *Suffix Arrays*, 1993), so the searches shuffle suffixes by range of keys.
 
 The operators are in ``matches``, ``groups``, ``repeats``, ``support``, ``store`` and ``pairwise``. They build on:
 
 * ``corpus``: the numbered texts, and access to places in them.
 * ``suffixes``, ``keys`` and ``prefixes``: the sort keys of the first pass, of later passes, and their comparison.
+* ``parcels``: the compact form in which the first pass shuffles its suffixes.
 * ``blocks``: what a task reads off its stretch of the sorted order.
 * ``search`` and ``nearest``: the passes that follow long matches to their end.
 """

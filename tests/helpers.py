@@ -8,11 +8,13 @@ from contextlib import contextmanager
 from functools import partial, wraps
 from inspect import Signature, signature
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -81,6 +83,26 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_sizes(job: Callable[[], DataFrame]) -> list[int]:
+    """The bytes written by each shuffle behind the checkpoints and the result of ``job``."""
+    with patch.object(ClassicFrame, "checkpoint", autospec=True, side_effect=ClassicFrame.checkpoint) as checkpoint:
+        result = job()
+    result.collect()
+    frames = [result, *(call.args[0] for call in checkpoint.call_args_list)]
+    nodes, sizes = [frame._jdf.queryExecution().executedPlan() for frame in frames], []
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        nodes += map(children.apply, range(children.size()))
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name == "Exchange":
+            sizes.append(node.metrics().apply("shuffleBytesWritten").value())
+    return sizes
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}
