@@ -65,3 +65,13 @@ def test_a_finished_pass_can_free_its_shuffle(spark):
     before = last_shuffle()
     stored, measured = materialize_measured(spark.range(100).repartition(3), free_shuffles=True, size=F.count("*"))
     assert last_shuffle() <= before and len(stored.collect()) == measured["size"] == 100
+
+
+def test_large_batches_are_merged_within_the_budget(spark, tmp_path):
+    def merged():
+        store = MatchStore(spark, str(tmp_path), sizes=TaskSizes(broadcast_characters=0, task_characters=50_000))
+        store.merge(frame(spark, GENES[:50]))
+        store.merge(frame(spark, GENES[50:]))
+        return store.matches()
+
+    assert sum(shuffle_sizes(merged)) < 1.5 * BUDGET
