@@ -75,3 +75,11 @@ def test_large_batches_are_merged_within_the_budget(spark, tmp_path):
         return store.matches()
 
     assert sum(shuffle_sizes(merged)) < 1.5 * BUDGET
+
+
+def test_a_small_batch_reports_few_matches_per_stored_text(spark):
+    texts = frame(spark).selectExpr(
+        "bigint(id) AS text_no", "bigint(id) AS holder", "text", "IF(int(id) < 10, 3Y, 2Y) AS role"
+    )
+    corpus = Corpus.in_storage(texts, TaskSizes(block_bytes=30_000))
+    assert corpus.in_place and nearest.longest_matches(corpus).count() < 50 * len(GENES)
