@@ -83,3 +83,7 @@ def test_a_small_batch_reports_few_matches_per_stored_text(spark):
     )
     corpus = Corpus.in_storage(texts, TaskSizes(block_bytes=30_000))
     assert corpus.in_place and nearest.longest_matches(corpus).count() < 50 * len(GENES)
+
+
+def test_probes_stay_within_the_budget(spark):
+    assert sum(shuffle_sizes(lambda: matches.probe(frame(spark, GENES[:40]), frame(spark, GENES[40:])))) < BUDGET
