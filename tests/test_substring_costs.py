@@ -87,3 +87,13 @@ def test_a_small_batch_reports_few_matches_per_stored_text(spark):
 
 def test_probes_stay_within_the_budget(spark):
     assert sum(shuffle_sizes(lambda: matches.probe(frame(spark, GENES[:40]), frame(spark, GENES[40:])))) < BUDGET
+
+
+def test_top_partners_stay_within_the_budget(spark):
+    assert sum(shuffle_sizes(lambda: matches.top_partners(frame(spark), 3))) < BUDGET
+
+
+def test_a_long_match_is_not_reported_from_every_block(spark):
+    twins = [(f"{owner}{end}", gene + end) for owner, gene in GENES[:20] for end in "xy"]
+    corpus = Corpus.of(frame(spark, twins), F.col("id"), TaskSizes(block_bytes=200_000))
+    assert nearest.longest_matches(corpus, partners=3).where("depth >= 32").count() <= 4 * len(twins)
