@@ -97,3 +97,8 @@ def test_a_long_match_is_not_reported_from_every_block(spark):
     twins = [(f"{owner}{end}", gene + end) for owner, gene in GENES[:20] for end in "xy"]
     corpus = Corpus.of(frame(spark, twins), F.col("id"), TaskSizes(block_bytes=200_000))
     assert nearest.longest_matches(corpus, partners=3).where("depth >= 32").count() <= 4 * len(twins)
+
+
+def test_gene_files_are_searched_within_the_budget(spark, tmp_path):
+    (tmp_path / "genes.csv").write_text("".join(f'"{owner}","","","{gene}"\n' for owner, gene in GENES))
+    assert sum(shuffle_sizes(lambda: genes.best_match_in_files(spark, str(tmp_path)))) < BUDGET
