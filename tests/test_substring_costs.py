@@ -102,3 +102,7 @@ def test_a_long_match_is_not_reported_from_every_block(spark):
 def test_gene_files_are_searched_within_the_budget(spark, tmp_path):
     (tmp_path / "genes.csv").write_text("".join(f'"{owner}","","","{gene}"\n' for owner, gene in GENES))
     assert sum(shuffle_sizes(lambda: genes.best_match_in_files(spark, str(tmp_path)))) < BUDGET
+
+
+def test_best_matches_stay_within_the_budget(spark):
+    assert sum(shuffle_sizes(lambda: matches.best_match(frame(spark)))) < BUDGET
