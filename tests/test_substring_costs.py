@@ -106,3 +106,7 @@ def test_gene_files_are_searched_within_the_budget(spark, tmp_path):
 
 def test_best_matches_stay_within_the_budget(spark):
     assert sum(shuffle_sizes(lambda: matches.best_match(frame(spark)))) < BUDGET
+
+
+def test_supports_stay_within_the_budget(spark):
+    assert sum(shuffle_sizes(lambda: longest_by_support(frame(spark), [2, 5, 10]))) < BUDGET
