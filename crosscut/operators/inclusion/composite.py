@@ -4,19 +4,21 @@ Candidates are DataFrames throughout. The rows are parsed once, reduced to the c
 stored without repeats; ``lattice.explore`` then reads them once per arity.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosscut.operators.inclusion.lattice import explore, largest_passing, smallest_failing
+from crosscut.operators.inclusion.lattice import explore, holding_any, largest_passing, smallest_failing
 from crosscut.operators.inclusion.table_set import TableSet
 from crosscut.operators.inclusion.unary import exact_inclusions
-from crosscut.operators.joins import broadcast_if_small, lookup
-from crosscut.operators.partitioning import use_all_cores
-from crosscut.sources.tables import stash
+from crosscut.operators.joins import broadcast_if_small, lookup, measure_for_broadcast
+from crosscut.operators.partitioning import parts_for, task_count, use_all_cores
+from crosscut.sources.tables import stash, stash_counted
 from crosscut.storage import materialize
 
+_HASHES_PER_TASK = 1_000_000
+
 
 def composite_inclusions(tables: TableSet) -> DataFrame:
     """``(dep_table, dep_positions, ref_table, ref_positions, arity)`` for the maximal matches that hold.
@@ -50,7 +52,7 @@ def minimal_keys(tables: TableSet) -> DataFrame:
 
     A key is a set of columns without nulls on which no two different rows agree.
     """
-    rows = _distinct_rows(tables, tables.columns)
+    rows = stash(_distinct_rows(tables, tables.columns), "spread-rows")
     sizes = broadcast_if_small(rows.groupBy(F.col("first_id").alias("scope")).agg(F.count("*").alias("distinct_rows")))
     filled = materialize(
         rows.selectExpr("first_id AS scope", "posexplode(fields) AS (index, value)")
@@ -65,9 +67,18 @@ def minimal_keys(tables: TableSet) -> DataFrame:
     is_sampled = F.pmod(F.xxhash64("fields"), "distinct_rows") < 8 * F.sqrt("distinct_rows")
     sample = materialize(lookup(rows, sizes.toDF("first_id", "distinct_rows"), "first_id").where(is_sampled))
 
+    tested: list[DataFrame] = []
+
     def repeats(sets: DataFrame) -> DataFrame:
-        refuted = stash(_repeats_in(sample, sets).where("passes"), "no-keys")
-        return refuted.union(_repeats_in(rows, sets.join(refuted, ["scope", "items"], "left_anti")))
+        settled = _repeats_in(sample, sets).where("passes")
+        if tested:
+            # Whatever holds a key is one too.
+            with_key = holding_any(sets, reduce(DataFrame.union, tested).where("NOT passes"))
+            settled = settled.union(with_key.withColumn("passes", F.lit(False)))
+        settled = stash(settled, "settled-sets")
+        undecided = sets.join(settled, ["scope", "items"], "left_anti")
+        tested.append(_rare_repeats_in(rows, undecided.join(sizes, "scope")))
+        return settled.union(tested[-1])
 
     composite = smallest_failing(explore(filled.where("repeats").select("scope", "item"), repeats))
     keys = composite.union(filled.where("NOT repeats").select("scope", F.array("item"))).join(sizes, "scope")
@@ -86,14 +97,59 @@ def _distinct_rows(tables: TableSet, columns: DataFrame) -> DataFrame:
 
 def _project(rows: DataFrame, sets: DataFrame) -> DataFrame:
     """``(first_id, positions, values)`` for each row and each ``(first_id, positions)`` of its table."""
-    values = F.transform("positions", lambda position: F.element_at("fields", position)).alias("values")
-    return lookup(rows, broadcast_if_small(sets.distinct()), "first_id").select("first_id", "positions", values)
+    paired = lookup(rows, broadcast_if_small(sets.distinct()), "first_id")
+    return paired.select("first_id", "positions", _values().alias("values"))
+
+
+def _values() -> Column:
+    return F.transform("positions", lambda position: F.element_at("fields", position))
+
+
+def _values_hash() -> Column:
+    return F.xxhash64(_values())
 
 
 def _repeats_in(rows: DataFrame, sets: DataFrame) -> DataFrame:
     """A set of columns ``passes`` if two of ``rows`` agree in all of them."""
-    tuples = _project(rows, sets.toDF("first_id", "positions")).groupBy("first_id", "positions", "values").count()
-    return tuples.groupBy("first_id", "positions").agg(F.max("count") > 1).toDF("scope", "items", "passes")
+    return _any_twice(_project(rows, sets.toDF("first_id", "positions")))
+
+
+def _any_twice(tuples: DataFrame) -> DataFrame:
+    counts = tuples.groupBy("first_id", "positions", "values").count()
+    return counts.groupBy("first_id", "positions").agg(F.max("count") > 1).toDF("scope", "items", "passes")
+
+
+def _rare_repeats_in(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """``_repeats_in`` for ``(scope, items, distinct_rows)`` whose tuples nearly all differ, shuffling only hashes.
+
+    Tuples differ if their hashes do. A set with repeated hashes passes on the values behind the least of them, and
+    should those turn out to differ, all its values are compared.
+    """
+    numbered = sets.toDF("first_id", "positions", "distinct_rows").withColumn("set_no", F.monotonically_increasing_id())
+    numbered, measured = measure_for_broadcast(numbered, tuples=F.sum("distinct_rows"))
+    unique = numbered.selectExpr("first_id AS scope", "positions AS items", "false AS passes")
+    if not measured["tuples"]:
+        return unique
+    repeated = (
+        lookup(rows, numbered, "first_id")
+        .select("set_no", _values_hash().alias("hash"))
+        .repartition(max(task_count(rows.sparkSession), parts_for(measured["tuples"], _HASHES_PER_TASK)), "hash")
+        .groupBy("set_no", "hash")
+        .count()
+        .where("count > 1")
+        .groupBy("set_no")
+        .agg(F.min("hash").alias("hash"))
+    )
+    suspects, measured = measure_for_broadcast(repeated.join(numbered, "set_no"), count=F.count("*"))
+    if not measured["count"]:
+        return unique
+    witnesses = lookup(rows, suspects, "first_id").where(_values_hash() == F.col("hash"))
+    verdicts, proven = stash_counted(_any_twice(witnesses.withColumn("values", _values())).where("passes"), "no-keys")
+    if proven < measured["count"]:
+        suspected = suspects.selectExpr("first_id AS scope", "positions AS items")
+        unproven = suspected.join(verdicts, ["scope", "items"], "left_anti")
+        verdicts = verdicts.union(stash(_repeats_in(rows, unproven), "compared-sets"))
+    return verdicts.union(unique).groupBy("scope", "items").agg(F.bool_or("passes").alias("passes"))
 
 
 def _test_matches(rows: DataFrame, matches: DataFrame) -> DataFrame:

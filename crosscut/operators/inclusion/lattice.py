@@ -57,6 +57,13 @@ def smallest_failing(verdicts: DataFrame) -> DataFrame:
     return left.join(_nested(left).selectExpr("scope", "larger AS items"), _SET, "left_anti")
 
 
+def holding_any(sets: DataFrame, parts: DataFrame) -> DataFrame:
+    """``(scope, items)`` for the ``sets`` that hold one of ``parts``. A part meets only sets with its first item."""
+    by_item = sets.withColumn("item", F.explode("items"))
+    met = lookup(by_item, parts.selectExpr("scope", "items[0] AS item", "items AS part"), ["scope", "item"])
+    return met.where(F.size(F.array_except("part", "items")) == 0).select(_SET).distinct()
+
+
 def _branch(grown: DataFrame) -> DataFrame:
     """``(scope, head, tail)``: each head with one of the items that can join it, and the later ones as its tail."""
     return (

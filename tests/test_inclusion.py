@@ -8,12 +8,14 @@ from itertools import combinations, permutations, product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from crosscut.operators import joins
 from crosscut.operators.inclusion import composite, sketches, unary
 from crosscut.operators.inclusion.incremental import DeliveryLedger
 from crosscut.operators.inclusion.table_set import TableSet
 from crosscut.plans import profiling
+from crosscut.sources.batch_log import BatchLog
 from crosscut.sources.tables import from_records
 from tests.helpers import bag, physical_plan, rows_of, stored_rows, with_each
 
@@ -191,6 +193,17 @@ def test_minimal_keys_of_the_export(spark, small_dir):
     assert bag(profiling.minimal_keys(spark, small_dir)) == bag(expected)
 
 
+@pytest.mark.parametrize("collide", [False, True], ids=["distinct hashes", "colliding hashes"])
+def test_keys_found_by_hashes_are_exact(spark, monkeypatch, collide):
+    if collide:
+        monkeypatch.setattr(composite, "_values_hash", lambda: F.xxhash64(composite._values()) % 7)
+    fields = [[str(number % 20), str(number // 20), str(min(number, 398))] for number in range(400)]
+    rows = from_records(spark, [(0, row) for row in fields], "first_id int, fields array<string>")
+    sets = [(0, [1, 2], 400), (0, [1, 3], 400), (0, [2, 3], 400)]
+    found = composite._rare_repeats_in(rows, from_records(spark, sets, "scope int, items array<int>, size long"))
+    assert sorted(rows_of(found)) == [(0, [1, 2], False), (0, [1, 3], False), (0, [2, 3], True)]
+
+
 def test_witnesses_are_few_and_drawn_without_python(spark):
     witnesses = sketches.draw_witnesses(spark.range(100_000).selectExpr("0 AS column_id", "xxhash64(id) AS value"))
     assert not re.search("Python|Arrow|Pandas", physical_plan(witnesses)) and 128 <= witnesses.count() <= 384
