@@ -110,3 +110,8 @@ def test_best_matches_stay_within_the_budget(spark):
 
 def test_supports_stay_within_the_budget(spark):
     assert sum(shuffle_sizes(lambda: longest_by_support(frame(spark), [2, 5, 10]))) < BUDGET
+
+
+def test_motifs_stay_within_the_budget(spark):
+    with_motif = frame(spark, [(owner, gene[20:] + "GATTACAGGC" * 2) for owner, gene in GENES])
+    assert sum(shuffle_sizes(lambda: repeats.frequent_motifs(with_motif, 20, 5))) < BUDGET
