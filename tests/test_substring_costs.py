@@ -115,3 +115,13 @@ def test_supports_stay_within_the_budget(spark):
 def test_motifs_stay_within_the_budget(spark):
     with_motif = frame(spark, [(owner, gene[20:] + "GATTACAGGC" * 2) for owner, gene in GENES])
     assert sum(shuffle_sizes(lambda: repeats.frequent_motifs(with_motif, 20, 5))) < BUDGET
+
+
+def test_matches_in_groups_stay_within_the_budget(spark):
+    memberships = frame(spark).selectExpr("id", "int(id) % 3 AS team")
+    assert sum(shuffle_sizes(lambda: best_match_in_groups(frame(spark), memberships))) < BUDGET
+
+
+def test_a_large_group_reports_few_matches_per_text(spark):
+    corpus = Corpus.of(frame(spark).withColumn("scope", F.lit(bytes(16))), F.col("id"), TaskSizes(block_bytes=30_000))
+    assert nearest.longest_matches(corpus).count() < 50 * len(GENES)
