@@ -35,8 +35,11 @@ class DeliveryLedger:
             return
         if any(name > delivery for name in finished):
             raise ValueError(f"Delivery {delivery} is older than {max(finished)}, which is already merged")
-        known = self._log.scan(list(finished.values()))
-        new = _as_cells(rows.select(self.columns)).distinct().join(known, ["column", "value"], "left_anti")
+        known = self._log.scan(list(finished.values())).selectExpr("column", "value", "true AS is_known")
+        cells = known.union(_as_cells(rows.select(self.columns)).withColumn("is_known", F.lit(False)))
+        # In a join, the compressed ledger would pass for small and be broadcast again for every delivery.
+        grouped = cells.groupBy("column", "value").agg(F.bool_or("is_known").alias("is_known"))
+        new = grouped.where("NOT is_known").drop("is_known")
         # A null per column marks the delivery even if it brings nothing new.
         marks = from_records(rows.sparkSession, [(column, None) for column in self.columns], _CELLS)
         self._log.append(delivery, new.union(marks.coalesce(1)))

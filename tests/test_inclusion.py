@@ -254,6 +254,15 @@ def test_foreign_keys_are_told_from_coincidences(spark, medium_dir):
     }
 
 
+def test_a_ledger_is_not_broadcast_to_merge_a_delivery(spark, tmp_path, monkeypatch):
+    ledger, appended = DeliveryLedger(spark, str(tmp_path), ["id"]), []
+    ledger.merge("2024-01", spark.range(100))
+    monkeypatch.setattr(BatchLog, "append", lambda _, name, rows: appended.append(rows))
+    ledger.merge("2024-02", spark.range(98, 102))
+    assert sorted(value for _, value in rows_of(appended[0]) if value) == ["100", "101"]
+    assert "Broadcast" not in physical_plan(appended[0])
+
+
 def test_a_ledger_resumes_and_ignores_a_repeated_delivery(spark, tmp_path):
     def delivery(*keys):
         return from_records(spark, [(key,) for key in keys], "key string")
