@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from crosscut.operators.substrings import matches, nearest, parcels, repeats
+from crosscut.operators.substrings import matches, minimizers, nearest, parcels, repeats
 from crosscut.operators.substrings.blocks import Block
 from crosscut.operators.substrings.corpus import Corpus, TaskSizes
 from crosscut.operators.substrings.groups import best_match_in_groups
@@ -125,3 +125,18 @@ def test_matches_in_groups_stay_within_the_budget(spark):
 def test_a_large_group_reports_few_matches_per_text(spark):
     corpus = Corpus.of(frame(spark).withColumn("scope", F.lit(bytes(16))), F.col("id"), TaskSizes(block_bytes=30_000))
     assert nearest.longest_matches(corpus).count() < 50 * len(GENES)
+
+
+def test_minimizers_are_hashed_as_spark_hashes(spark):
+    stretches = [random.Random(size).randbytes(size) for size in range(70)]
+    hashed = from_records(spark, zip(stretches), "stretch binary").select("stretch", F.xxhash64("stretch"))
+    for stretch, expected in hashed.collect():
+        assert minimizers.xxhash64(np.frombuffer(stretch, np.uint8)[None]).tolist() == [expected]
+
+
+def test_minimizers_are_picked_once_and_shuffled_compactly(spark):
+    corpus = Corpus.of(frame(spark), F.col("id"), TaskSizes())
+    # Spark evaluates the input of a range partitioning twice.
+    assert "rangepartitioning" not in physical_plan(scan_suffixes(corpus, Block.ties, SuffixCutter(window=9)))
+    shuffles = shuffle_sizes(lambda: matches.approximate_best_match(frame(spark), 40, Fraction(4, 5)))
+    assert max(shuffles) < BUDGET / 4
