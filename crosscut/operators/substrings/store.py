@@ -55,11 +55,16 @@ class MatchStore:
             return
         role = F.when(F.col("batch") == batch_name(number), ASKS | OFFERS).otherwise(OFFERS).cast("tinyint")
         texts = self._texts.read().withColumns({"role": role, "holder": F.xxhash64("id")})
-        found = longest_matches(Corpus.in_storage(texts, self._sizes)).select("text_no", "start", "depth")
+        current = self.table.versions().groupBy("id").agg(F.max("match_length").alias("current_length"))
+        corpus = Corpus.in_storage(texts, self._sizes)
+        if number:
+            # An id has no use for a match that is no longer than the one it has.
+            lengths = texts.selectExpr("id", "text_no", "length(text) AS length").join(current, "id")
+            corpus = corpus.with_floors(lengths.selectExpr("text_no", "length", "current_length AS floor"))
+        found = longest_matches(corpus).select("text_no", "start", "depth")
         # Every new text has the empty match, which stands if nothing beats it.
         empty = texts.where(F.col("role") != OFFERS).selectExpr("text_no", "0", "0")
         best = greatest_per_key(found.union(empty).join(texts.select("text_no", "id"), "text_no"), ["id"], ["depth"])
-        current = self.table.versions().groupBy("id").agg(F.max("match_length").alias("current_length"))
         improved = best.join(current, "id", "left").where("depth > ifnull(current_length, -1)")
         spelled = texts.join(broadcast_if_small(improved.select("text_no", "start", "depth")), "text_no").selectExpr(
             "id", "substring(text, start + 1, depth) AS shared_text", "depth AS match_length"

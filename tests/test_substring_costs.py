@@ -140,3 +140,20 @@ def test_minimizers_are_picked_once_and_shuffled_compactly(spark):
     assert "rangepartitioning" not in physical_plan(scan_suffixes(corpus, Block.ties, SuffixCutter(window=9)))
     shuffles = shuffle_sizes(lambda: matches.approximate_best_match(frame(spark), 40, Fraction(4, 5)))
     assert max(shuffles) < BUDGET / 4
+
+
+def test_a_merge_reports_only_matches_that_beat_the_stored_ones(spark, tmp_path, monkeypatch):
+    reported = []
+
+    def search(corpus):
+        reported.append(nearest.longest_matches(corpus))
+        return reported[-1]
+
+    monkeypatch.setattr("crosscut.operators.substrings.store.longest_matches", search)
+    twins = [(f"{owner}{end}", gene[:100] + end) for owner, gene in GENES[:5] for end in "xy"]
+    arrivals = [(owner, gene[:100]) for owner, gene in GENES[5:10]]
+    store = MatchStore(spark, str(tmp_path), sizes=TaskSizes(broadcast_characters=0))
+    store.merge(frame(spark, twins))
+    store.merge(frame(spark, arrivals))
+    assert reported[-1].count() == len(arrivals)
+    assert_best_matches(store.matches().collect(), twins + arrivals)
