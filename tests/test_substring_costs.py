@@ -28,6 +28,9 @@ CHARACTERS = 200_000
 # A row per suffix takes over thirty bytes.
 BUDGET = 20 * CHARACTERS
 
+# A key of four letters takes eight bytes as a code, and its place about three more.
+CODED_BUDGET = 11.5 * CHARACTERS
+
 
 def frame(spark, rows=GENES):
     return from_records(spark, rows, "id string, text string")
@@ -157,3 +160,8 @@ def test_a_merge_reports_only_matches_that_beat_the_stored_ones(spark, tmp_path,
     store.merge(frame(spark, arrivals))
     assert reported[-1].count() == len(arrivals)
     assert_best_matches(store.matches().collect(), twins + arrivals)
+
+
+def test_probes_and_genes_travel_as_codes(spark):
+    shuffles = shuffle_sizes(lambda: matches.probe(frame(spark, GENES[:40]), frame(spark, GENES[40:])))
+    assert max(shuffles) < CODED_BUDGET
