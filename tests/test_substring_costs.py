@@ -20,7 +20,7 @@ from crosscut.plans import genes
 from crosscut.sources.tables import from_records
 from crosscut.storage import materialize_measured
 from tests.brute_force import CORPORA, assert_best_matches
-from tests.helpers import physical_plan, shuffle_sizes, with_each
+from tests.helpers import physical_plan, settings, shuffle_sizes, with_each
 
 GENES = [(str(number), "".join(random.Random(number).choices("ACGT", k=2_000))) for number in range(100)]
 CHARACTERS = 200_000
@@ -165,3 +165,8 @@ def test_a_merge_reports_only_matches_that_beat_the_stored_ones(spark, tmp_path,
 def test_probes_and_genes_travel_as_codes(spark):
     shuffles = shuffle_sizes(lambda: matches.probe(frame(spark, GENES[:40]), frame(spark, GENES[40:])))
     assert max(shuffles) < CODED_BUDGET
+
+
+def test_gene_files_are_searched_as_codes(spark, tmp_path):
+    (tmp_path / "genes.csv").write_text("".join(f'"{owner}","","","{gene}"\n' for owner, gene in GENES))
+    assert max(shuffle_sizes(lambda: genes.best_match_in_files(spark, str(tmp_path)))) < CODED_BUDGET
