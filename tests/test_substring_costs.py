@@ -170,3 +170,9 @@ def test_probes_and_genes_travel_as_codes(spark):
 def test_gene_files_are_searched_as_codes(spark, tmp_path):
     (tmp_path / "genes.csv").write_text("".join(f'"{owner}","","","{gene}"\n' for owner, gene in GENES))
     assert max(shuffle_sizes(lambda: genes.best_match_in_files(spark, str(tmp_path)))) < CODED_BUDGET
+
+
+def test_ids_with_several_genes_cost_no_shuffle_of_the_texts(spark):
+    texts = frame(spark, [(owner[0], gene) for owner, gene in GENES])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert sum(shuffle_sizes(lambda: Corpus.of(texts, F.col("id"), TaskSizes()).texts)) < CHARACTERS / 10
