@@ -176,3 +176,7 @@ def test_ids_with_several_genes_cost_no_shuffle_of_the_texts(spark):
     texts = frame(spark, [(owner[0], gene) for owner, gene in GENES])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert sum(shuffle_sizes(lambda: Corpus.of(texts, F.col("id"), TaskSizes()).texts)) < CHARACTERS / 10
+
+
+def test_supports_are_searched_as_codes(spark):
+    assert max(shuffle_sizes(lambda: longest_by_support(frame(spark), [2, 5, 10]))) < CODED_BUDGET
