@@ -180,3 +180,9 @@ def test_ids_with_several_genes_cost_no_shuffle_of_the_texts(spark):
 
 def test_supports_are_searched_as_codes(spark):
     assert max(shuffle_sizes(lambda: longest_by_support(frame(spark), [2, 5, 10]))) < CODED_BUDGET
+
+
+def test_motifs_travel_as_short_codes(spark):
+    with_motif = frame(spark, [(owner, gene[20:] + "GATTACAGGC" * 2) for owner, gene in GENES])
+    # Twenty letters take three bytes less than a whole key.
+    assert max(shuffle_sizes(lambda: repeats.frequent_motifs(with_motif, 20, 5))) < CODED_BUDGET - 3 * CHARACTERS
