@@ -9,6 +9,7 @@ The operators are in ``matches``, ``groups``, ``repeats``, ``support``, ``store`
 * ``corpus``: the numbered texts, and access to places in them.
 * ``suffixes``, ``keys`` and ``prefixes``: the sort keys of the first pass, of later passes, and their comparison.
 * ``parcels`` and ``alphabet``: the compact form in which the first pass shuffles its suffixes.
+* ``pieces`` and ``openings``: a smaller form for all but the shortest matches, and the search for those.
 * ``blocks``: what a task reads off its stretch of the sorted order.
 * ``search`` and ``nearest``: the passes that follow long matches to their end.
 """
