@@ -2,15 +2,20 @@
 
 import random
 from dataclasses import replace
+from functools import partial
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from crosscut.operators.substrings import matches, nearest, pieces
+from crosscut.operators.substrings.blocks import best_matches
 from crosscut.operators.substrings.corpus import Corpus, TaskSizes
+from crosscut.operators.substrings.search import Search
 from crosscut.operators.substrings.store import MatchStore
 from crosscut.operators.substrings.suffixes import SuffixCutter, Suffixes
+from crosscut.storage import materialize_measured
 from tests.brute_force import CORPORA, assert_best_matches, assert_probes, assert_top_partners
 from tests.helpers import check_concurrently, physical_plan, shuffle_sizes, with_each
 from tests.test_substring_costs import CHARACTERS, GENES, frame
@@ -88,3 +93,24 @@ def test_texts_are_dealt_out_only_if_they_lie_unevenly(spark):
         return "hashpartitioning" in physical_plan(SuffixCutter().tiles(corpus))
 
     assert is_dealt_out(frame(spark).coalesce(1)) and not is_dealt_out(frame(spark).repartition(4))
+
+
+def test_only_texts_with_a_long_match_move_for_later_passes(spark):
+    texts = frame(spark, [*GENES, ("twin", GENES[70][1][:100])])
+    search = Search(Corpus.of(texts, F.col("id"), TaskSizes(least_task_characters=10**6, broadcast_characters=0)), 1)
+    match = partial(best_matches, partners=1)
+    seeds, found = search.first_pass(match, SuffixCutter())[1], []
+
+    def followed():
+        found.append(search.later_pass(seeds, None, match))
+        return found[0]
+
+    assert sum(shuffle_sizes(followed)) < CHARACTERS / 4
+    assert found[0].where("depth = 100").select("text_no").distinct().count() == 2
+
+
+def test_pieces_that_fit_one_sweep_need_no_stored_copy_of_the_tiles(spark):
+    corpus = Corpus.of(frame(spark), F.col("id"), TaskSizes(task_characters=50_000, sweep_characters=CHARACTERS // 2))
+    with patch("crosscut.operators.substrings.search.materialize_measured", wraps=materialize_measured) as stored:
+        Search(corpus, 1).first_pass(partial(best_matches, partners=1), SuffixCutter(shared_bytes=14))
+    assert stored.called and not any("tile" in call.args[0].columns for call in stored.call_args_list)
