@@ -114,3 +114,18 @@ def test_pieces_that_fit_one_sweep_need_no_stored_copy_of_the_tiles(spark):
     with patch("crosscut.operators.substrings.search.materialize_measured", wraps=materialize_measured) as stored:
         Search(corpus, 1).first_pass(partial(best_matches, partners=1), SuffixCutter(shared_bytes=14))
     assert stored.called and not any("tile" in call.args[0].columns for call in stored.call_args_list)
+
+
+def test_picking_the_ids_that_stand_in_for_copies_shuffles_the_texts_once(spark):
+    def numbered():
+        with patch.object(matches, "longest_matches", side_effect=InterruptedError), pytest.raises(InterruptedError):
+            matches.best_match(frame(spark))
+        return spark.range(0)
+
+    once = sum(shuffle_sizes(lambda: frame(spark).repartition("id")))
+    assert sum(shuffle_sizes(numbered)) < 1.5 * once
+
+
+def test_best_matches_travel_in_pieces(spark):
+    shuffles = shuffle_sizes(lambda: matches.best_match(frame(spark, RELATED), sizes=TaskSizes(block_bytes=80_000)))
+    assert max(shuffles) < PIECE_BUDGET
