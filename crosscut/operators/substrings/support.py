@@ -6,28 +6,37 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosscut.functions.numbers import number_array
 from crosscut.functions.text import fingerprint
 from crosscut.operators.substrings.blocks import MATCH, SEED, Block
-from crosscut.operators.substrings.corpus import DEFAULT_SIZES, Corpus, TaskSizes
+from crosscut.operators.substrings.corpus import DEFAULT_SIZES, Corpus, TaskSizes, first_copies
 from crosscut.operators.substrings.search import Search, pile_up
 from crosscut.operators.substrings.suffixes import SuffixCutter
 
+# The first pass may miss a substring of up to so many bytes, and a second one then has keys of that size.
+_SHORT_BYTES = 16
+
 
 def longest_by_support(texts: DataFrame, supports: Sequence[int], sizes: TaskSizes = DEFAULT_SIZES) -> DataFrame:
     """``(min_support, shared_text, match_length)`` for each of ``supports`` that there are enough ids for."""
     supports = sorted(set(supports))
     if supports[0] < 2:
         raise ValueError("A shared substring has a support of at least 2")
-    copy_no = F.row_number().over(Window.partitionBy(fingerprint("text")).orderBy("id"))
-    enough_copies = texts.distinct().withColumn("copy_no", copy_no).where(F.col("copy_no") <= supports[-1])
+    entries = texts.select("id", "text", fingerprint("text").alias("digest"))
+    enough_copies = first_copies(entries, supports[-1]).select("id", "text")
     corpus = Corpus.of(enough_copies, F.col("id"), sizes)
     search, find = Search(corpus, reach=supports[-1]), partial(_deepest_runs, supports=supports)
+    ids = corpus.texts.agg(F.count_distinct("id")).first()[0]
 
-    found, all_seeds = search.first_pass(find, SuffixCutter())
+    found, all_seeds = search.first_pass(find, SuffixCutter(shared_bytes=_SHORT_BYTES + 1))
+    settled = found.where(F.col("depth") >= _SHORT_BYTES).agg(F.collect_set("min_support")).first()[0]
+    if short := [support for support in supports if support <= ids and support not in settled]:
+        find_short = partial(_deepest_runs, supports=short)
+        shortest = Search(corpus, reach=short[-1]).short_pass(find_short, SuffixCutter(_SHORT_BYTES))
+        found = found.where(~F.col("min_support").isin(short)).unionByName(shortest)
     seeds = all_seeds
     while seeds.size and (step := search.next_step(seeds)):
         # Each answer now lies within one step of a known depth, so all seeds go on from those few depths.
@@ -50,12 +59,9 @@ def longest_by_support(texts: DataFrame, supports: Sequence[int], sizes: TaskSiz
     spelled = corpus.texts.join(F.broadcast(best), "text_no").selectExpr(
         "min_support", "substring(text, start + 1, depth) AS shared_text", "depth AS match_length"
     )
-    possible = (
-        corpus.texts.agg(F.count_distinct("id").alias("ids"))
-        .select("ids", F.explode(number_array(supports, "int")).alias("min_support"))
-        .where("min_support <= ids")
-    )
-    return possible.drop("ids").join(spelled, "min_support", "left").fillna({"shared_text": "", "match_length": 0})
+    wanted = texts.sparkSession.range(1).select(F.explode(number_array(supports, "int")).alias("min_support"))
+    answered = wanted.where(F.col("min_support") <= ids).join(spelled, "min_support", "left")
+    return answered.fillna({"shared_text": "", "match_length": 0})
 
 
 def _deepest_runs(block: Block, supports: Sequence[int]) -> pa.Table:

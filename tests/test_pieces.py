@@ -15,6 +15,7 @@ from crosscut.operators.substrings.corpus import Corpus, TaskSizes
 from crosscut.operators.substrings.search import Search
 from crosscut.operators.substrings.store import MatchStore
 from crosscut.operators.substrings.suffixes import SuffixCutter, Suffixes
+from crosscut.operators.substrings.support import longest_by_support
 from crosscut.storage import materialize_measured
 from tests.brute_force import CORPORA, assert_best_matches, assert_probes, assert_top_partners
 from tests.helpers import check_concurrently, physical_plan, shuffle_sizes, with_each
@@ -129,3 +130,7 @@ def test_picking_the_ids_that_stand_in_for_copies_shuffles_the_texts_once(spark)
 def test_best_matches_travel_in_pieces(spark):
     shuffles = shuffle_sizes(lambda: matches.best_match(frame(spark, RELATED), sizes=TaskSizes(block_bytes=80_000)))
     assert max(shuffles) < PIECE_BUDGET
+
+
+def test_supports_are_searched_in_pieces(spark):
+    assert max(shuffle_sizes(lambda: longest_by_support(frame(spark, RELATED), [2, 5, 10, 1000]))) < PIECE_BUDGET
