@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from crosscut.functions.text import fingerprint
 from crosscut.operators.components import connected_components
 from crosscut.operators.joins import group_pairs, lookup
-from crosscut.operators.substrings.blocks import Block
+from crosscut.operators.substrings.blocks import EDGE, MATCH, SEED, Block, recurring
 from crosscut.operators.substrings.corpus import DEFAULT_SIZES, Corpus, TaskSizes
 from crosscut.operators.substrings.keys import motifs_at, openings_near
 from crosscut.operators.substrings.pairwise import longest_common_substring
-from crosscut.operators.substrings.search import scan_suffixes
+from crosscut.operators.substrings.pieces import LEAST_SHARED_BYTES
+from crosscut.operators.substrings.search import pile_up, scan_suffixes
 from crosscut.operators.substrings.suffixes import KEY_BYTES, MAX_WINDOW, SuffixCutter
 from crosscut.storage import materialize
 
@@ -20,17 +21,24 @@ from crosscut.storage import materialize
 def frequent_motifs(texts: DataFrame, length: int, min_ids: int, sizes: TaskSizes = DEFAULT_SIZES) -> DataFrame:
     """``(motif, id_count, occurrence_count)`` for the substrings of ``length`` in at least ``min_ids`` ids.
 
-    Nearly all substrings are rarer than that. The suffix sort weeds those out, and the rest are counted.
+    The suffix sort brings equal substrings together, and nearly all are counted there. Only those that reach the end
+    of a block, or that take more bytes than a key has, are shuffled again.
     """
-    corpus = Corpus.of(texts.distinct(), F.col("id"), sizes)
-    crowded = scan_suffixes(corpus, lambda block: block.crowds(min_ids), SuffixCutter(min(length, KEY_BYTES)))
-    places = crowded.where(F.col("rest") >= length).select("text_no", "start")
+    corpus, key_bytes = Corpus.of(texts.distinct(), F.col("id"), sizes), min(length, KEY_BYTES)
+    cutter = SuffixCutter(key_bytes, shared_bytes=key_bytes if key_bytes >= LEAST_SHARED_BYTES else 0)
+    find, sieve = partial(Block.crowds, length=length, holders=min_ids), partial(recurring, count=min_ids)
+    piles = pile_up(scan_suffixes(corpus, find, cutter, sieve=sieve))
+    uncounted = piles[EDGE].rows.selectExpr("holder", "string(key) AS motif", "places")
+    if piles[SEED].size:
+        starts = piles[SEED].rows.select("text_no", "start")
+        spell = partial(motifs_at, length=length)
+        spelled = corpus.narrowed_to(starts).at_places(starts, spell, "holder long, motif string")
+        uncounted = uncounted.unionByName(spelled.withColumn("places", F.lit(1)))
     return (
-        corpus.at_places(places, partial(motifs_at, length=length), "text_no long, motif string")
-        .join(corpus.texts.select("text_no", "id"), "text_no")
-        .groupBy("motif")
-        .agg(F.count_distinct("id").alias("id_count"), F.count("*").alias("occurrence_count"))
+        uncounted.groupBy("motif")
+        .agg(F.count_distinct("holder").alias("id_count"), F.sum("places").alias("occurrence_count"))
         .where(F.col("id_count") >= min_ids)
+        .union(piles[MATCH].rows.selectExpr("string(key)", "min_support", "places"))
     )
 
 

@@ -1,6 +1,7 @@
 """Searches that shuffle pieces of text instead of single suffixes. The genes are made up for the test."""
 
 import random
+from collections import defaultdict
 from dataclasses import replace
 from functools import partial
 from unittest.mock import patch
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crosscut.operators.substrings import matches, nearest, pieces
+from crosscut.operators.substrings import matches, nearest, pieces, repeats
 from crosscut.operators.substrings.blocks import best_matches
 from crosscut.operators.substrings.corpus import Corpus, TaskSizes
 from crosscut.operators.substrings.search import Search
@@ -134,3 +135,19 @@ def test_best_matches_travel_in_pieces(spark):
 
 def test_supports_are_searched_in_pieces(spark):
     assert max(shuffle_sizes(lambda: longest_by_support(frame(spark, RELATED), [2, 5, 10, 1000]))) < PIECE_BUDGET
+
+
+def test_motifs_travel_in_pieces_and_are_counted_where_they_meet(spark):
+    texts = frame(spark, [(f"{owner}/{copy}", gene) for owner, gene in GENES[:20] for copy in range(5)])
+    assert sum(shuffle_sizes(lambda: repeats.frequent_motifs(texts, 20, 5))) < PIECE_BUDGET
+
+
+@with_each("length", {"too short for pieces": 3, "as long as a key": 32, "longer than a key": 40})
+def test_motifs_of_any_length_are_counted(spark, length):
+    rows, owners = [*CORPORA["dominated"], *CORPORA["periodic"]], defaultdict(list)
+    for owner, text in set(rows):
+        for start in range(len(text) - length + 1):
+            owners[text[start : start + length]].append(owner)
+    expected = [(motif, len(set(ids)), len(ids)) for motif, ids in owners.items() if len(set(ids)) >= 2]
+    found = repeats.frequent_motifs(frame(spark, rows), length, 2, replace(CRAMPED, broadcast_characters=0))
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
